@@ -55,15 +55,18 @@ def _best_kmeans(points: DataFrame, k: int, restarts: int) -> KMeansModel:
     return min(side_by_side(points.sparkSession, fit, range(restarts)), key=shortfall)
 
 
-def cluster_profiles(profiles: DataFrame, k: int = 6, restarts: int = 8) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, k: int = 6) -> DataFrame:
     """Add ``cluster``, the best of several k-means runs, numbered from 1 by smallest asset.
 
     With ``k`` distinct profiles or fewer, each is a cluster of its own.
     """
     profiles = materialize(profiles, "profiles")
-    if profiles.select("profile").distinct().limit(k + 1).count() <= k:
+    n_distinct = profiles.select("profile").distinct().count()
+    if n_distinct <= k:
         grouped = profiles.withColumn("group", F.col("profile"))
     else:
+        # Poor local optima are a trouble of small samples; on large ones the runs end alike.
+        restarts = 12 if n_distinct < 30 * k else 3
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))
         grouped = _best_kmeans(points, k, restarts).transform(points)
     # At most k rows.

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.numeric import basis_points
@@ -31,6 +30,8 @@ _FEATURES = [f"size_{span}" for span in _SPANS]
 _MOVE_CAP_PCT = 30.0
 # Added before taking logarithms, for assets that stand still.
 _FLOOR_PCT = 0.1
+# Features are logarithms between those of the floor and the cap, so each takes 58 grid values.
+_GRID_STEP = 0.1
 
 
 def _with_history(returns: DataFrame) -> DataFrame:
@@ -52,11 +53,25 @@ def _with_history(returns: DataFrame) -> DataFrame:
     )
 
 
+def _assembled(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(_FEATURES)))
+
+
 def _split(examples: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:
-    """The examples whose outcome was ``known_on`` a day before the cutoff, and those after it."""
+    """The examples whose outcome was ``known_on`` a day before the cutoff, and those from it on.
+
+    Training features are snapped to a fine grid. Grouped by it, any number of examples becomes a
+    bounded table of weighted cells, so the fit never passes over the examples again.
+    """
     stored = materialize(examples.where("known_on IS NOT NULL").drop(RETURN), "examples")
-    assembled = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(stored)
-    return assembled.where(F.col("known_on") < cutoff), assembled.where(F.col("date") >= cutoff)
+    snapped = {name: F.rint(F.col(name) / _GRID_STEP) * _GRID_STEP for name in _FEATURES}
+    training = stored.where(F.col("known_on") < cutoff).withColumns(snapped)
+    return training, stored.where(F.col("date") >= cutoff)
+
+
+def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    terms = (F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients))
+    return sum(terms, F.lit(model.intercept))
 
 
 def forecast_volatility(returns: DataFrame, cutoff: dt.date) -> DataFrame:
@@ -73,17 +88,17 @@ def forecast_volatility(returns: DataFrame, cutoff: dt.date) -> DataFrame:
         }
     )
     training, held_out = _split(examples, cutoff)
-    if training.isEmpty():
-        forecasts = held_out.withColumn("forecast_pct", F.col("past_pct"))
-    else:
+    cells = training.groupBy(_FEATURES).agg(
+        F.avg(F.ln(F.col("actual_pct") + _FLOOR_PCT)).alias("label"),
         # Errors count in percent, so an example weighs as much as its asset usually moves.
-        labelled = training.withColumns(
-            {"label": F.ln(F.col("actual_pct") + _FLOOR_PCT), "weight": F.exp("size_half_year")}
-        )
-        model = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight").fit(labelled)
-        forecast = F.greatest(F.exp("prediction") - _FLOOR_PCT, F.lit(0.0))
-        forecasts = model.transform(held_out).withColumn("forecast_pct", forecast)
-    return forecasts.select("asset", "date", "past_pct", "actual_pct", "forecast_pct")
+        F.sum(F.exp("size_half_year")).alias("weight"),
+    )
+    forecast = F.col("past_pct")
+    if not training.isEmpty():
+        learner = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
+        model = learner.fit(_assembled(materialize(cells, "cells")))
+        forecast = F.greatest(F.exp(_linear_score(model)) - _FLOOR_PCT, F.lit(0.0))
+    return held_out.select("asset", "date", "past_pct", "actual_pct", forecast.alias("forecast_pct"))
 
 
 def classify_extreme_moves(
@@ -101,12 +116,10 @@ def classify_extreme_moves(
         }
     )
     training, held_out = _split(examples, cutoff)
-    n_examples, n_extreme = training.agg(F.count("*"), F.count_if("label")).first()
-    if n_extreme in (0, n_examples):
-        scored = held_out.withColumn("probability", F.lit((n_extreme + 1) / (n_examples + 2)))
-    else:
-        learner = LogisticRegression(labelCol="outcome", regParam=1e-4, maxIter=25, tol=1e-4)
-        model = learner.fit(training.withColumn("outcome", F.col("label").cast("double")))
-        scored = model.transform(held_out)
-        scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
-    return scored.select("asset", "date", "label", "probability")
+    cells = materialize(training.groupBy(*_FEATURES, F.expr("int(label) AS label")).count(), "cells")
+    outcomes = dict(cells.groupBy("label").sum("count").collect())
+    probability = F.lit((outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2))
+    if len(outcomes) == 2:
+        learner = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=25, tol=1e-4)
+        probability = 1 / (1 + F.exp(-_linear_score(learner.fit(_assembled(cells)))))
+    return held_out.select("asset", "date", "label", probability.alias("probability"))

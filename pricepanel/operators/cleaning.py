@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType
 
 from pricepanel.functions.numeric import is_finite
 from pricepanel.functions.parsing import parse_cell, standard_name
@@ -14,6 +14,8 @@ from pricepanel.sources.schemas import MEASURES, PRICE_FILE
 
 BAR_KEY = ["asset", "date"]
 
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType)
+
 
 def normalize_columns(table: DataFrame) -> DataFrame:
     """Give every column its standard name, leaving values and order as they are."""
@@ -42,12 +44,16 @@ def drop_invalid_bars(rows: DataFrame, finite: bool = False) -> DataFrame:
 def latest_per_key(rows: DataFrame, key: list[str], version: str) -> DataFrame:
     """The row with the highest ``version`` of each key. Rows that tie must be copies.
 
-    An aggregate rather than a ranking window: repeats of a key collapse before the shuffle, and
-    Spark prunes the columns that the caller does not go on to use.
+    Either plan below collapses the repeats of a key within each task before the shuffle. The
+    aggregate hashes instead of sorting, but only as long as all its values have a fixed width.
     """
-    others = [name for name in rows.columns if name not in key]
-    winners = [F.expr(f"max_by(`{name}`, `{version}`) AS `{name}`") for name in others]
-    return rows.groupBy(key).agg(*winners)
+    others = [field for field in rows.schema if field.name not in key]
+    if all(isinstance(field.dataType, _FIXED_WIDTH) for field in others):
+        winners = (f"max_by(`{field.name}`, `{version}`) AS `{field.name}`" for field in others)
+        return rows.groupBy(key).agg(*map(F.expr, winners))
+    newest_first = Window.partitionBy(key).orderBy(F.desc(version))
+    ranked = rows.withColumn("_age", F.row_number().over(newest_first))
+    return ranked.where("_age = 1").select(*key, *(f"`{field.name}`" for field in others))
 
 
 def current_bars(deliveries: DataFrame, finite: bool = False) -> DataFrame:

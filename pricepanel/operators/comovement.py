@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pricepanel.functions.numeric import basis_points, exact_mean, share
 from pricepanel.functions.statistics import clip, correlation, covariance
 from pricepanel.operators.features import RETURN, defined_returns
+from pricepanel.operators.ordering import rank_assets
 from pricepanel.operators.series import last_bars, series_window, with_moving_sums
 
 BENCHMARK = "Bitcoin"
@@ -54,7 +55,7 @@ def benchmark_comovement(returns: DataFrame, benchmark: str = BENCHMARK) -> Data
     def mean(total: str, weight: str, scale: int) -> Column:
         return F.round(F.expr(f"try_divide(sum({total}), sum(double({weight})))"), scale)
 
-    return (
+    per_asset = (
         others.join(F.broadcast(daily), "date")
         .groupBy("asset")
         .agg(
@@ -62,8 +63,8 @@ def benchmark_comovement(returns: DataFrame, benchmark: str = BENCHMARK) -> Data
             mean("r * copies", "nvl2(r, copies, 0)", 2).alias("mean_return_pct"),
             mean("total", "defined", 2).alias("benchmark_mean_return_pct"),
         )
-        .orderBy(F.desc_nulls_last("mean_cross_product"), "asset")
     )
+    return rank_assets(per_asset, "mean_cross_product")
 
 
 def benchmark_correlation(returns: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:

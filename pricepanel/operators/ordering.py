@@ -1,4 +1,4 @@
-"""``row_number`` and ``lag`` for groups too large for one task.
+"""Sorting, and ``row_number`` and ``lag`` for groups too large for one task.
 
 A window sends each group to a single task. Here the rows are sorted into ranges of even size
 instead, each range is handled on its own, and a small table of range edges stitches them
@@ -16,6 +16,13 @@ from pyspark.sql import functions as F
 from pricepanel.sources.storage import materialize
 
 
+def rank_assets(per_asset: DataFrame, measure: str) -> DataFrame:
+    """Sort a table with a row per asset by a measure: highest first, nulls last, then by asset."""
+    # A sort runs its input twice, first to sample it. Behind a shuffle that repeats only the
+    # reading of these rows, not the windows over all bars that produced them.
+    return per_asset.repartition(measure, "asset").orderBy(F.desc_nulls_last(measure), "asset")
+
+
 def _sorted_ranges(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
     """Add ``_range`` and ``_seq``, which rises with the order and has no holes within a range."""
     # The last sort key lets a run of equal rows be cut as well.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.functions.numeric import rounded
 from pricepanel.operators.features import RETURN
+from pricepanel.operators.ordering import rank_assets
 
 
 def return_measures(scale: int | None = 2) -> list[Column]:
@@ -22,16 +23,13 @@ def asset_summary(returns: DataFrame, price_scale: int | None = 2) -> DataFrame:
 
     Raise ``price_scale`` for assets that trade below a cent.
     """
-    return (
-        returns.groupBy("asset")
-        .agg(
-            F.count("*").alias("trading_days"),
-            *return_measures(),
-            rounded(F.max("close"), price_scale).alias("max_close"),
-            rounded(F.min("close"), price_scale).alias("min_close"),
-        )
-        .orderBy(F.desc_nulls_last("volatility_pct"), "asset")
+    per_asset = returns.groupBy("asset").agg(
+        F.count("*").alias("trading_days"),
+        *return_measures(),
+        rounded(F.max("close"), price_scale).alias("max_close"),
+        rounded(F.min("close"), price_scale).alias("min_close"),
     )
+    return rank_assets(per_asset, "volatility_pct")
 
 
 def _coverage(bars: DataFrame, *keys: str) -> DataFrame:

@@ -15,11 +15,11 @@ from pricepanel.operators.comovement import BENCHMARK
 from pricepanel.operators.features import RETURN, with_row_features
 from pricepanel.operators.ordering import with_previous
 from pricepanel.plans.report import report_sections
-from pricepanel.sources.file_checks import quarantine_lines
+from pricepanel.sources.file_checks import rejected_lines
 from pricepanel.sources.monthly_table import MAX_FILE_ROWS, MonthlyTable
 from pricepanel.sources.price_csv import read_price_files
 from pricepanel.sources.raw_folder import MAX_WARNINGS, RawFolder
-from pricepanel.sources.storage import cached, join_path
+from pricepanel.sources.storage import cached, join_path, save_table
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +39,11 @@ class JobPaths:
     reports: str | None = None
     quarantine: str | None = None
 
+    @classmethod
+    def between_folders(cls, raw: str, output: str) -> JobPaths:
+        """From a folder of files to ``processed/`` and ``reports/`` in an output folder."""
+        return cls(str(raw), join_path(output, "processed"), join_path(output, "reports"))
+
     @classmethod
     def between_roots(cls, source: str, target: str) -> JobPaths:
         """The object-store layout: from ``raw/`` under one root to ``processed/`` under another."""
@@ -82,8 +87,7 @@ def _write_analyses(table: MonthlyTable, uri: str, benchmark: str) -> dict[str,
         sections = report_sections(returns, benchmark, _line_order())
 
         def write(name: str) -> DataFrame:
-            sections[name].write.parquet(join_path(uri, name), mode="overwrite")
-            return spark.read.schema(sections[name].schema).parquet(join_path(uri, name))
+            return save_table(sections[name], join_path(uri, name))
 
         return dict(zip(sections, side_by_side(spark, write, sections)))
 
@@ -110,7 +114,7 @@ def run_daily_job(
             table.overwrite(line_features(lines.drop("file_name")))
         analyses = _write_analyses(table, paths.reports, benchmark) if paths.reports else {}
         if paths.quarantine:
-            quarantine_lines(folder, paths.quarantine)
+            save_table(rejected_lines(folder), paths.quarantine)
     except Exception:
         log.exception("The price job from %s to %s failed", paths.raw, paths.table)
         raise

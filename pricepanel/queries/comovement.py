@@ -54,11 +54,14 @@ def benchmark_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return comovement.benchmark_correlation(load_returns(spark, data_dir))
 
 
-BENCHMARK_CORRELATION_SQL = f"""{WITH_RETURNS}
-SELECT asset, count(r * benchmark_r) AS n_pairs,
-    {sql_round("round(covar_samp(r, benchmark_r), 11)", 4)} AS covariance,
-    {sql_round("nullif(corr(r, benchmark_r), 'NaN')", 4)} AS correlation
-FROM aligned GROUP BY asset
+BENCHMARK_CORRELATION_SQL = f"""{WITH_RETURNS}, moments AS (
+    SELECT asset, count(r * benchmark_r) AS n_pairs, round(covar_samp(r, benchmark_r), 11) AS cov,
+        corr(r, benchmark_r) FILTER (isfinite(r * benchmark_r)) AS pearson
+    FROM aligned GROUP BY asset
+)
+SELECT asset, n_pairs, {sql_round("cov", 4)} AS covariance,
+    {sql_round("if(isnan(cov), cov, nullif(pearson, 'NaN'))", 4)} AS correlation
+FROM moments
 """
 
 

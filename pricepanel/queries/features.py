@@ -9,6 +9,7 @@ from pricepanel.queries.inputs import (
     DAILY_RANGE,
     WITH_RETURNS,
     load_bars,
+    load_features,
     load_returns,
     sql_date,
     sql_number,
@@ -19,7 +20,7 @@ from pricepanel.sources.tables import read_table
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar with its calendar parts, labels, previous close, return and range."""
-    return features.feature_table(load_bars(spark, data_dir)).select(FEATURES.names)
+    return load_features(spark, data_dir)
 
 
 FEATURE_TABLE_SQL = f"""{WITH_RETURNS}

@@ -17,7 +17,7 @@ from pricepanel.sources import file_checks, price_csv
 from pricepanel.sources.archive import archived_headers
 from pricepanel.sources.raw_folder import RawFolder
 from pricepanel.sources.schemas import PRICE_FILE
-from pricepanel.sources.storage import scratch_folder
+from pricepanel.sources.storage import save_table, scratch_folder
 from pricepanel.sources.tables import read_table
 
 
@@ -105,7 +105,7 @@ FROM listed LEFT JOIN lines USING (file_name) GROUP BY file_name
 def rejected_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: every raw line that cleaning drops, with its place and the reason."""
     folder = restore_raw_folder(spark, data_dir)
-    return file_checks.quarantine_lines(folder, scratch_folder(spark, "quarantine"))
+    return save_table(file_checks.rejected_lines(folder), scratch_folder(spark, "quarantine"))
 
 
 REJECTED_LINE_QUARANTINE_SQL = f"""{WITH_LINES}

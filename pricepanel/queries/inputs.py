@@ -6,17 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.functions.dates import DAY_NAMES, MONTH_NAMES
 from pricepanel.operators.cleaning import current_bars
-from pricepanel.operators.features import with_returns
+from pricepanel.operators.features import feature_table, with_returns
 from pricepanel.sources.archive import restore_files
 from pricepanel.sources.raw_folder import RawFolder
-from pricepanel.sources.schemas import MEASURES, PRICE_FILE
+from pricepanel.sources.schemas import FEATURES, MEASURES, PRICE_FILE
 from pricepanel.sources.storage import scratch_folder
 from pricepanel.sources.tables import read_table
 
 
 def load_bars(spark: SparkSession, data_dir: str, finite: bool = False) -> DataFrame:
-    """The current bars. With ``finite``, a NaN or infinite close does not count as a close."""
-    return current_bars(read_table(spark, data_dir, "price_bars"), finite)
+    """The current bars, without display names. With ``finite``, a close must be a real number."""
+    return current_bars(read_table(spark, data_dir, "price_bars").drop("name", "symbol"), finite)
+
+
+def load_features(spark: SparkSession, data_dir: str, finite: bool = False) -> DataFrame:
+    """The current bars with all columns of the feature table."""
+    bars = current_bars(read_table(spark, data_dir, "price_bars"), finite)
+    return feature_table(bars).select(FEATURES.names)
 
 
 def load_returns(spark: SparkSession, data_dir: str, finite: bool = False) -> DataFrame:
@@ -37,6 +43,12 @@ def sql_round(value: str, scale: int = 2) -> str:
     return f"coalesce(round({decimal}, {scale})::DOUBLE, {value})"
 
 
+def sql_volatility(over: str = "") -> str:
+    """The rounded deviation of ``r``, through which NaN spreads; DuckDB's own would fail on it."""
+    spoilt = f"count(r) {over} > 1 AND NOT bool_and(isfinite(r)) {over}"
+    return sql_round(f"if({spoilt}, 'NaN', stddev_samp(if(isfinite(r), r, NULL)) {over})")
+
+
 def sql_date(cell: str) -> str:
     return rf"try_cast(regexp_extract(trim({cell}), '^(\d{{4}}-\d\d-\d\d)([ T]\d.*)?$', 1) AS DATE)"
 
@@ -77,7 +89,7 @@ ASSET_OF_FILE = "replace(replace(file_name, 'coin_', ''), '.csv', '')"
 DAILY_CHANGE = sql_round("(close - prev_close) / nullif(prev_close, 0) * 100")
 DAILY_RANGE = sql_round("(high - low) / nullif(low, 0) * 100")
 MEAN_RETURN = f"{sql_round('avg(r)')} AS mean_return_pct"
-VOLATILITY = f"{sql_round('stddev_samp(r)')} AS volatility_pct"
+VOLATILITY = f"{sql_volatility()} AS volatility_pct"
 
 CALENDAR = f"""
     year(date)::INT AS year, month(date)::INT AS month, (dayofweek(date) + 1)::INT AS day_of_week,

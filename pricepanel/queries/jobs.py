@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepanel.operators.features import RETURN, feature_table
+from pricepanel.operators.features import RETURN
 from pricepanel.operators.summary import asset_coverage
 from pricepanel.plans.compaction import compact, land_deliveries, landing_table
 from pricepanel.plans.daily_job import JobPaths, run_daily_job
@@ -17,7 +17,7 @@ from pricepanel.queries.inputs import (
     DAILY_RANGE,
     WITH_LINES,
     WITH_RETURNS,
-    load_bars,
+    load_features,
     load_returns,
     restore_raw_folder,
 )
@@ -38,7 +38,7 @@ GROUP BY asset, year, month
 
 def _curated_table(spark: SparkSession, data_dir: str, finite: bool = False) -> MonthlyTable:
     table = MonthlyTable(spark, scratch_folder(spark, "curated"))
-    table.overwrite(feature_table(load_bars(spark, data_dir, finite)))
+    table.overwrite(load_features(spark, data_dir, finite))
     return table
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.operators import market
 from pricepanel.queries.inputs import WITH_FINITE_RETURNS, load_returns
-from pricepanel.sources.storage import materialize
+from pricepanel.sources.storage import save_table, scratch_folder
 from pricepanel.sources.tables import read_table
 
 
@@ -46,4 +46,4 @@ FROM days
 def approx_active_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assets traded per month, per trailing year and ever, from stored monthly sketches."""
     sketches = market.activity_sketches(read_table(spark, data_dir, "price_bars"))
-    return market.active_assets(materialize(sketches, "activity-sketches"))
+    return market.active_assets(save_table(sketches, scratch_folder(spark, "activity")))

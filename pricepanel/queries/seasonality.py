@@ -55,7 +55,8 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MONTHLY_TREND_SQL = f"""
-SELECT month, month_name, mean_return_pct, ['down', 'flat', 'up'][sign(mean_return_pct) + 2] AS trend
+SELECT month, month_name, mean_return_pct,
+    ['down', 'flat', 'up'][sign(nullif(mean_return_pct, 'NaN')) + 2] AS trend
 FROM ({MONTHLY_SEASONALITY_SQL})
 """
 
@@ -105,7 +106,7 @@ SEASONALITY_CUBE_SQL = f"""{WITH_FINITE_RETURNS}
 SELECT coalesce(t.year, 0) AS year, coalesce(t.month, 0) AS month,
     coalesce(t.day_of_week, 0) AS day_of_week, count(*) AS n_rows,
     count(DISTINCT asset) AS n_assets, avg(r) AS mean_return_pct, stddev_samp(r) AS volatility_pct
-FROM returns t GROUP BY CUBE (t.year, t.month, t.day_of_week)
+FROM returns t GROUP BY CUBE (t.year, t.month, t.day_of_week) HAVING count(*) > 0
 """
 
 

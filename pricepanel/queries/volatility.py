@@ -12,7 +12,7 @@ from pricepanel.queries.inputs import (
     WITH_RETURNS,
     load_bars,
     load_returns,
-    sql_round,
+    sql_volatility,
 )
 
 _CLASS = """
@@ -28,7 +28,7 @@ def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROLLING_VOLATILITY_SQL = f"""{WITH_RETURNS}
 SELECT asset, date, close, r AS daily_change_pct,
-    {sql_round("stddev_samp(r) OVER recent")} AS rolling_volatility_pct
+    {sql_volatility("OVER recent")} AS rolling_volatility_pct
 FROM returns WINDOW recent AS (PARTITION BY asset ORDER BY date ROWS 29 PRECEDING)
 """
 

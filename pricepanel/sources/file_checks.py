@@ -163,10 +163,3 @@ def rejected_lines(folder: RawFolder) -> DataFrame:
         .where("rejected_seq IS DISTINCT FROM header_seq")
         .selectExpr("file_name", "rejected_seq + shift AS line_no", "line", "reason")
     )
-
-
-def quarantine_lines(folder: RawFolder, uri: str) -> DataFrame:
-    """Replace the quarantine table at ``uri`` with :func:`rejected_lines`, and read it back."""
-    rejected = rejected_lines(folder)
-    rejected.write.mode("overwrite").parquet(uri)
-    return folder.spark.read.schema(rejected.schema).parquet(uri)

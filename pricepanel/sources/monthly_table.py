@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from pricepanel.sources.schemas import FEATURES
 from pricepanel.sources.storage import Location, WorkFolder, join_path
@@ -77,14 +77,12 @@ class MonthlyTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, months that ``rows`` lacks included."""
         # Rebalancing gathers a small month in one task, and splits a large one over many.
-        self._writer(rows.hint("rebalance", *MONTH)).option("partitionOverwriteMode", "static").save(
-            self.uri, mode="overwrite"
-        )
+        self._write(rows.hint("rebalance", *MONTH), "overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files. No file mixes rows of different partitions of ``rows``."""
         self.finish_interrupted()
-        self._writer(rows).save(self.uri, mode="append")
+        self._write(rows, "append")
 
     def replace_months(self, rows: DataFrame) -> None:
         """Replace the months that ``rows`` covers, each with as few files as the row cap allows.
@@ -108,9 +106,7 @@ class MonthlyTable:
 
     def _apply(self, pending: Location) -> None:
         saved = self.spark.read.schema(self.schema).parquet(pending.uri)
-        self._writer(self._in_full_files(saved)).option("partitionOverwriteMode", "dynamic").save(
-            self.uri, mode="overwrite"
-        )
+        self._write(self._in_full_files(saved), "overwrite", partitionOverwriteMode="dynamic")
         pending.child(_APPLIED).touch()
 
     def _in_full_files(self, saved: DataFrame) -> DataFrame:
@@ -129,11 +125,13 @@ class MonthlyTable:
         file_number = F.expr(f"(_row + _shift) div {self.max_file_rows:d}")
         return rows.join(shifts, [*MONTH, "_file"]).repartition(*MONTH, file_number)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return (
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        # Prices hardly ever repeat, so building dictionaries for them is wasted work.
+        numbers = [field.name for field in self.schema if isinstance(field.dataType, DoubleType)]
+        options |= {f"parquet.enable.dictionary#{name}": "false" for name in numbers}
+        (
             rows.select(self.schema.names)
             .sortWithinPartitions(*MONTH, "asset", "date")
-            .write.format("parquet")
-            .options(compression="snappy", maxRecordsPerFile=self.max_file_rows)
-            .partitionBy(MONTH)
+            .write.options(maxRecordsPerFile=self.max_file_rows, **options)
+            .parquet(self.uri, mode=mode, partitionBy=MONTH, compression="snappy")
         )

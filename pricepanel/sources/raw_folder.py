@@ -92,7 +92,7 @@ class RawFolder:
     def require_files(self) -> None:
         """Warn of listed files that are missing or have no bytes; fail if none is there."""
         if self.manifest is None:
-            if self.files_with_content.isEmpty():
+            if not self.location.holds_match(PRICE_FILE_PATTERN):
                 raise FileNotFoundError(f"No {PRICE_FILE_PATTERN} file in {self.location.uri}")
             return
         skipped = self._names["without_content"]

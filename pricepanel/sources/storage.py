@@ -42,6 +42,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def holds_match(self, pattern: str) -> bool:
+        """Whether a name in the folder matches a glob pattern."""
+        return bool(self._fs.globStatus(self.child(pattern)._path))
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -95,15 +99,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.uri
 
 
+def save_table(rows: DataFrame, uri: str) -> DataFrame:
+    """Replace the Parquet table at ``uri`` with the rows, and read it back."""
+    rows.write.parquet(uri, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(uri)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into a scratch table and read them from there.
 
     Unlike a cache, the table outlives lost executors, cuts the lineage, and gives later plans
     column pruning and a true size to choose joins by.
     """
-    uri = scratch_folder(rows.sparkSession, label)
-    rows.write.mode("append").parquet(uri)
-    return rows.sparkSession.read.schema(rows.schema).parquet(uri)
+    return save_table(rows, scratch_folder(rows.sparkSession, label))
 
 
 @contextmanager

@@ -19,6 +19,7 @@ from pricepanel.streaming.feed import ANY_FILE_AGE
 from pricepanel.streaming.job import StreamJob
 
 _INGESTED = StructType([*PRICE_FILE, *(FEATURES[name] for name in ("asset", *MONTH))])
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def watch_price_files(
@@ -43,6 +44,16 @@ class FileIngestJob(StreamJob):
         super().__init__(spark, uri)
         self.table_uri = join_path(self.uri, "lines")
 
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        # Spark looks up a batch's files with a task for each, which on a backlog of small files
+        # takes longer than reading them.
+        usual = self.spark.conf.get(_LISTING_TASKS)
+        self.spark.conf.set(_LISTING_TASKS, self.spark.sparkContext.defaultParallelism)
+        try:
+            return super().catch_up(stream)
+        finally:
+            self.spark.conf.set(_LISTING_TASKS, usual)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         lines = with_calendar(drop_invalid_bars(stream)).select(_INGESTED.names)
         return (

@@ -31,35 +31,34 @@ class WeeklyBarsJob(MergingJob):
             "late", f"{CLOSES}, week_start date, loaded_at timestamp_ntz", [*_WEEK, "load_seq"]
         )
         schema = (
-            "asset string, week_start date, n_bars int, first_close double, last_close double, "
-            "min_close double, max_close double, n_late bigint"
+            "asset string, week_start date, n_bars int, "
+            "first_close double, last_close double, min_close double, max_close double"
         )
         self.weeks = self.table("weeks", schema, _WEEK)
 
     def merge(self, deliveries: DataFrame, batch_id: int) -> None:
         rows = deliveries.withColumn("week_start", week_start("date"))
         is_late = F.expr("datediff(date(loaded_at), week_start)") >= 7 + self.grace_days
+        self.late.upsert(rows.where(is_late).distinct(), batch_id)
         store_winners(self.days, rows.where(~is_late).drop("loaded_at"), batch_id)
-        known = self.late.versions(before=batch_id)
-        unseen = rows.where(is_late).distinct().join(known, "load_seq", "left_anti")
-        self.late.upsert(unseen, batch_id)
 
-        touched = union_panels(self.days.changes(batch_id), self.late.changes(batch_id))
-        kept = self.days.current(batch_id + 1, matching=touched.select(_WEEK))
-        late = self.late.current(batch_id + 1, matching=touched.select(_WEEK))
+        # Only open weeks can change, so the files of older batches are skipped by their statistics.
+        touched = self.days.changes(batch_id).select(_WEEK)
+        oldest = touched.select(F.min("week_start")).scalar()
         weeks = (
-            union_panels(kept, late.selectExpr(*_WEEK, "load_seq AS late_seq"))
+            self.days.current(before=batch_id + 1, matching=touched)
+            .where(F.col("week_start") >= oldest)
             .groupBy(_WEEK)
             .agg(
-                F.expr("int(count(date)) AS n_bars"),
+                F.expr("int(count(*)) AS n_bars"),
                 F.expr("min_by(close, date) AS first_close"),
                 F.expr("max_by(close, date) AS last_close"),
                 F.expr("min(close) AS min_close"),
                 F.expr("max(close) AS max_close"),
-                F.expr("count(late_seq) AS n_late"),
             )
         )
         self.weeks.upsert(weeks, batch_id)
 
     def result(self) -> DataFrame:
-        return self.weeks.current()
+        late = self.late.current().groupBy(_WEEK).agg(F.count("*").alias("n_late"))
+        return self.weeks.current().join(late, _WEEK, "full").fillna(0, ["n_bars", "n_late"])

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.made_up import write_empty_tables, write_faulty_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -42,3 +44,24 @@ def configure(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def sample_dir(test_data) -> str:
+    return str(test_data / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def faulty_dir(tmp_path_factory) -> str:
+    return write_faulty_tables(tmp_path_factory.mktemp("faulty"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session", params=["sample_dir", "faulty_dir"])
+def data_dir(request) -> str:
+    """In turn the sample tables and the made-up faulty ones."""
+    return request.getfixturevalue(request.param)

@@ -10,6 +10,7 @@ import pyarrow as pa
 
 from pricepanel.operators.features import RETURN, with_returns
 from pricepanel.queries.inputs import WITH_FINITE_RETURNS
+from pricepanel.sources.schemas import DELIVERIES, PRICE_FILE_HEADER
 from pricepanel.sources.tables import TABLES
 
 NAN, INF = math.nan, math.inf
@@ -43,6 +44,38 @@ def moves_of(spark, **returns):
     return _series_frame(spark, RETURN, returns).selectExpr("*", "1D AS close")
 
 
+def deliveries_of(spark, *records):
+    """Deliveries from ``(load_seq, asset, day number, close)``, each loaded on the next day."""
+    complete = [
+        {
+            "load_seq": load_seq,
+            "asset": asset,
+            "date": day(number),
+            "close": float(close),
+            "loaded_at": dt.datetime.combine(day(number + 1), dt.time()),
+        }
+        for load_seq, asset, number, close in records
+    ]
+    return spark.createDataFrame(complete, DELIVERIES)
+
+
+def price_file(*closes, header=PRICE_FILE_HEADER) -> str:
+    """The text of a price file with these closes from day 0 on."""
+    lines = [f"{n},Name,SYM,{day(n)},9,1,2,{close},3,4" for n, close in enumerate(closes)]
+    return "\n".join([header, *lines, ""])
+
+
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in files.items():
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed at the point where a test raises it."""
+
+
 def rows(table, *columns):
     return [tuple(row) for row in (table.select(*columns) if columns else table).collect()]
 
