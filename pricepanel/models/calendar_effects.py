@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel.functions.numeric import exact_mean
 from pricepanel.operators.comovement import BENCHMARK, BENCHMARK_RETURN, benchmark_pairs
 from pricepanel.operators.features import RETURN, defined_returns, with_calendar
 
@@ -74,7 +75,9 @@ def _fit_cells(cells: pa.Table) -> list[tuple]:
     slope_target = np.divide(xy, np.sqrt(xx), out=np.zeros_like(xy), where=xx > 0)
 
     design, target = np.vstack([between, within]), np.concatenate([y * np.sqrt(n), slope_target])
-    coefficients = np.linalg.lstsq(design, target)[0]
+    # On columns of equal length, only true collinearity falls below the cutoff.
+    lengths = np.maximum(np.linalg.norm(design, axis=0), 1.0)
+    coefficients = np.linalg.lstsq(design / lengths, target, rcond=1e-11)[0] / lengths
     residual = ((target - design @ coefficients) ** 2).sum() + (yy - slope_target**2).sum()
     total = yy.sum() + (n * (y - np.average(y, weights=n)) ** 2).sum()
     constant = np.min(cells["lowest"]) == np.max(cells["highest"])
@@ -93,8 +96,8 @@ def calendar_regression(returns: DataFrame, benchmark: str = BENCHMARK) -> DataF
         .groupBy("month", "day_of_week")
         .agg(
             F.expr("count(*) AS n"),
-            F.expr("avg(b) AS x"),
-            F.expr("avg(r) AS y"),
+            exact_mean("b").alias("x"),
+            exact_mean("r").alias("y"),
             F.expr("if(min(b) < max(b), var_pop(b) * count(*), 0) AS xx"),
             F.expr("covar_pop(b, r) * count(*) AS xy"),
             F.expr("var_pop(r) * count(*) AS yy"),

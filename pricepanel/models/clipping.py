@@ -21,7 +21,8 @@ def clipped_volatility(returns: DataFrame, sigmas: float = 3.0) -> DataFrame:
         kept, passes = values, 0
         while np.ptp(kept) > 0:
             mean, deviation = kept.mean(), kept.std(ddof=1)
-            outside = np.abs(kept - mean) > sigmas * deviation
+            # A return exactly on the limit stays, whichever way the last digit falls.
+            outside = np.abs(kept - mean) > sigmas * deviation * (1 + 1e-12)
             if not outside.any():
                 return len(values), len(kept), passes, mean, deviation
             kept, passes = kept[~outside], passes + 1

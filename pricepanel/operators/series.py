@@ -49,7 +49,7 @@ def with_moving_sums(
         whole = f"coalesce(double({term}), 0)"
         low = f"if(abs({whole}) < {_LOW_PART}, {whole}, {whole} % {_LOW_PART})"
         running = f"OVER ({_BY_DATE} ROWS UNBOUNDED PRECEDING)"
-        parts.append(f"sum(bigint({low})) {running} AS {name}_low")
+        parts.append(f"sum(try_cast({low} AS bigint)) {running} AS {name}_low")
         parts.append(f"sum({whole} - {low}) {running} AS {name}_high")
 
     def growth(part: str, frame: str) -> str:

@@ -70,12 +70,15 @@ def monthly_bootstrap(
         .selectExpr("*", "aggregate(sample, 0D, (total, x) -> total + x) / n_days AS mean_pct")
     )
     pick = f"sample[int(pmod(xxhash64({seed:d}, month, draw, place), n_days))]"
-    resampled = f"aggregate(sequence(1, n_days), 0D, (total, place) -> total + {pick}) / n_days"
     tail = (1 - confidence) / 2
+    month = ["month", "n_days", "mean_pct"]
     return (
-        months.repartition(_PERIODS["month"], "month")
+        months.repartitionById(_PERIODS["month"], "month")
         .selectExpr("*", f"explode(sequence(1, {draws:d})) AS draw")
-        .groupBy("month", "n_days", "mean_pct")
-        .agg(F.percentile(F.expr(resampled), [tail, 1 - tail]).alias("bounds"))
-        .selectExpr("month", "n_days", "mean_pct", "bounds[0] AS low_pct", "bounds[1] AS high_pct")
+        .selectExpr("*", "explode(sequence(1, n_days)) AS place")
+        .groupBy(*month, "draw")
+        .agg(F.expr(f"avg({pick}) AS resampled"))
+        .groupBy(month)
+        .agg(F.percentile("resampled", [tail, 1 - tail]).alias("bounds"))
+        .selectExpr(*month, "bounds[0] AS low_pct", "bounds[1] AS high_pct")
     )

@@ -19,12 +19,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricepanel.similarity.vectors import from_matrix, to_matrix
+from pricepanel.similarity.vectors import from_matrix, rough_products, to_matrix
+from pricepanel.sources.storage import materialize
 
 # Bounds what is shipped to every task: this many centres take about 6 MB.
 MAX_CELLS = 4096
 
-_CANDIDATES = "asset string, neighbour string, correlation double, probe_no int"
+_CANDIDATES = "asset string, probe_no int, neighbour string, correlation double"
 
 
 @dataclass(frozen=True)
@@ -36,20 +37,24 @@ class _Index:
     n_lists: np.ndarray
 
 
-def _build_index(vectors: DataFrame, n_cells: int, list_rows: int, seed: int) -> _Index:
+def _build_index(vectors: DataFrame, n_vectors: int, list_rows: int, seed: int) -> _Index:
+    n_cells = min(math.ceil(n_vectors / list_rows), MAX_CELLS)
     points = vectors.withColumn("features", array_to_vector(F.col("vector")))
+    # The centres only steer the search, so a few hundred vectors each are enough to place them.
+    training = points.sample(min(1.0, 512 * n_cells / n_vectors), seed)
     kmeans = KMeans(predictionCol="cell", k=n_cells, initMode="random", maxIter=5, seed=seed)
-    model = kmeans.fit(points)
-    centres = np.array(model.clusterCenters())
+    model = kmeans.fit(training)
+    filed = materialize(model.transform(points).drop("features"), "index")
+
     # Cells are split from twice the intended size on, and empty ones get no list.
-    n_lists = -(-np.array(model.summary.clusterSizes[: len(centres)]) // (2 * list_rows))
+    centres = np.array(model.clusterCenters())
+    sizes = dict(filed.groupBy("cell").count().collect())
+    n_lists = np.array([math.ceil(sizes.get(n, 0) / (2 * list_rows)) for n in range(len(centres))])
     cells = vectors.sparkSession.createDataFrame(
         pa.table({"cell": range(len(centres)), "n": n_lists, "first": n_lists.cumsum() - n_lists})
     )
-    entries = (
-        model.transform(points)
-        .join(F.broadcast(cells), "cell")
-        .selectExpr("asset", "vector", "first + pmod(xxhash64(asset), n) AS list_id")
+    entries = filed.join(F.broadcast(cells), "cell").selectExpr(
+        "asset", "vector", "first + pmod(xxhash64(asset), n) AS list_id"
     )
     return _Index(entries, centres, n_lists)
 
@@ -79,20 +84,22 @@ def _search(probes: DataFrame, entries: DataFrame, k: int, task_rows: int) -> Da
     """Each probe's ``k`` best others in its list. A popular list is searched in several tasks."""
 
     def best_in_list(asked: pa.Table, filed: pa.Table) -> pa.Table:
-        rows = columns = np.empty(0, dtype=int)
-        products = np.empty((0, 0))
-        if len(asked) and len(filed):
-            products = to_matrix(asked["vector"]) @ to_matrix(filed["vector"]).T
-            n_best = min(k + 1, len(filed))
-            columns = np.argpartition(products, -n_best, axis=1)[:, -n_best:].ravel()
-            rows = np.repeat(np.arange(len(asked)), n_best)
-        return pa.table(
-            {
-                "asset": asked["asset"].take(rows),
-                "neighbour": filed["neighbour"].take(columns),
-                "correlation": products[rows, columns].clip(-1, 1),
-                "probe_no": asked["probe_no"].take(rows),
-            }
+        n_best = min(k + 1, len(filed))
+        best = np.zeros((len(asked), n_best), dtype=int)
+        exact = np.zeros(best.shape)
+        if best.size:
+            queries, others = to_matrix(asked["vector"]), to_matrix(filed["vector"])
+            for start, rough in rough_products(queries, others):
+                strip = slice(start, start + len(rough))
+                for place in range(n_best):
+                    best[strip, place] = rough.argmax(axis=1)
+                    rough[np.arange(len(rough)), best[strip, place]] = -np.inf
+                exact[strip] = np.einsum("qd,qnd->qn", queries[strip], others[best[strip]])
+        return (
+            asked.select(["asset", "probe_no"])
+            .take(np.repeat(np.arange(len(asked)), n_best))
+            .append_column("neighbour", filed["neighbour"].take(best.ravel()))
+            .append_column("correlation", pa.array(exact.clip(-1, 1).ravel()))
         )
 
     demand = probes.groupBy("list_id").agg(F.ceil(F.count("*") / task_rows).alias("n_parts"))
@@ -111,8 +118,11 @@ def _search(probes: DataFrame, entries: DataFrame, k: int, task_rows: int) -> Da
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:
     closest_first = Window.partitionBy("asset").orderBy(F.desc("correlation"), "neighbour")
-    ranked = candidates.withColumn("position", F.row_number().over(closest_first))
-    return ranked.where(F.col("position") <= k).select("asset", "position", "neighbour", "correlation")
+    return (
+        candidates.withColumn("position", F.row_number().over(closest_first))
+        .where(F.col("position") <= k)
+        .select("asset", "position", "neighbour", "correlation")
+    )
 
 
 def _probes_needed(exhaustive: DataFrame, k: int, tolerance: float, recall: float) -> int:
@@ -134,7 +144,7 @@ def nearest_assets(
     k: int = 5,
     tolerance: float = 0.05,
     recall: float = 0.97,
-    list_rows: int = 1024,
+    list_rows: int = 4096,
     n_trial_assets: int = 400,
     seed: int = 0,
 ) -> DataFrame:
@@ -143,19 +153,20 @@ def nearest_assets(
     On about a share ``recall`` of the rows, the correlation is within ``tolerance`` of that of
     the true neighbour in the same position. ``vectors`` is read many times, so store it first.
     """
-    n_cells = min(math.ceil(vectors.count() / list_rows), MAX_CELLS)
+    n_vectors = vectors.count()
+    n_lists = max(math.ceil(n_vectors / list_rows), 1)
     task_rows = 2 * list_rows
-    if n_cells <= k + 1:
+    if n_lists <= k + 1:
         # An index would have every asset probe all of these few lists anyway.
-        n_lists = max(n_cells, 1)
         entries = vectors.withColumn("list_id", F.expr(f"pmod(xxhash64(asset), {n_lists})"))
         lists = f"posexplode(sequence(0L, {n_lists - 1}L)) AS (probe_no, list_id)"
         return _best(_search(vectors.selectExpr("*", lists), entries, k, task_rows), k)
 
-    index = _build_index(vectors, n_cells, list_rows, seed)
+    index = _build_index(vectors, n_vectors, list_rows, seed)
     trial = vectors.orderBy(F.xxhash64(F.lit(seed), "asset")).limit(n_trial_assets)
     everywhere = _probes(trial, index, int(index.n_lists.sum()))
-    needed = _probes_needed(_search(everywhere, index.entries, k, task_rows), k, tolerance, recall)
+    exhaustive = materialize(_search(everywhere, index.entries, k, task_rows), "trial")
+    needed = _probes_needed(exhaustive, k, tolerance, recall)
     # Lists are not empty, so k + 1 of them hold at least k other assets.
     probes = _probes(vectors, index, max(needed, k + 1))
     return _best(_search(probes, index.entries, k, task_rows), k)

@@ -12,6 +12,7 @@ square of the assets in a band; :mod:`pricepanel.similarity.neighbours` trades i
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,12 @@ from pyspark.sql import functions as F
 
 from pricepanel.operators.components import connected_components
 from pricepanel.similarity.factor import projection
-from pricepanel.similarity.vectors import to_matrix
+from pricepanel.similarity.vectors import ROUGH_ERROR, rough_products, to_matrix
 from pricepanel.sources.storage import materialize
 
+# The largest tile of 180-day vectors takes about 50 MB.
+MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 1024, 16_384
+
 
 def _market_direction(vectors: DataFrame) -> np.ndarray:
     totals = vectors.select(F.posexplode("vector")).groupBy("pos").sum("col").collect()
@@ -30,8 +34,10 @@ def _market_direction(vectors: DataFrame) -> np.ndarray:
     return direction / (np.linalg.norm(direction) or 1.0)
 
 
-def _tiles(vectors: DataFrame, threshold: float, block_rows: int) -> GroupedData:
+def _tiles(vectors: DataFrame, threshold: float, block_rows: int | None) -> GroupedData:
     """Group the vectors so that any two that can match meet in exactly one tile."""
+    # Large blocks copy each vector to fewer tiles; small inputs still want several tiles.
+    block_rows = block_rows or min(max(vectors.count() // 6, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
     reach = math.floor(math.degrees(math.acos(threshold)) + 1e-3) + 1
     angle = F.floor(F.degrees(F.acos(projection(_market_direction(vectors)))))
     placed = vectors.withColumn("degree", angle)
@@ -58,46 +64,50 @@ def _tiles(vectors: DataFrame, threshold: float, block_rows: int) -> GroupedData
     )
 
 
-def _matches(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row numbers of both ends of each match in a tile, and its correlation."""
+def _matches(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Strip by strip, the row numbers of both ends of a tile's matches, and their correlations."""
     matrix, block = to_matrix(tile["vector"]), np.asarray(tile["block"])
     first, second = tile["first"][0].as_py(), tile["second"][0].as_py()
     left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
-    products = matrix[left] @ matrix[right].T
-    found = products >= threshold
-    i, j = np.nonzero(np.triu(found, 1) if first == second else found)
-    return left[i], right[j], np.minimum(products[i, j], 1.0)
+    for start, rough in rough_products(matrix[left], matrix[right]):
+        close = rough >= threshold - ROUGH_ERROR
+        if first == second:
+            close = np.triu(close, start + 1)
+        a, b = left[start + np.flatnonzero(close.any(axis=1))], right[close.any(axis=0)]
+        exact = matrix[a] @ matrix[b].T
+        i, j = np.nonzero((exact >= threshold) & ((first != second) | (a[:, None] < b)))
+        yield a[i], b[j], np.minimum(exact[i, j], 1.0)
 
 
 def correlated_pairs(
-    vectors: DataFrame, threshold: float = 0.9, block_rows: int = 2048
+    vectors: DataFrame, threshold: float = 0.9, block_rows: int | None = None
 ) -> DataFrame:
-    """Every two assets whose vectors correlate at ``threshold`` or more. Store ``vectors`` first."""
+    """Every two assets that correlate at ``threshold`` or more. Store ``vectors`` first."""
 
-    def pairs(tile: pa.Table) -> pa.Table:
-        a, b, correlation = _matches(tile, threshold)
-        assets = tile["asset"]
-        return pa.table({"a": assets.take(a), "b": assets.take(b), "correlation": correlation})
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
+        assets = tile["asset"].combine_chunks()
+        for a, b, correlation in _matches(tile, threshold):
+            yield pa.record_batch({"a": assets.take(a), "b": assets.take(b), "r": correlation})
 
     return (
         _tiles(vectors, threshold, block_rows)
-        .applyInArrow(pairs, "a string, b string, correlation double")
-        .selectExpr("least(a, b) AS asset_a", "greatest(a, b) AS asset_b", "correlation")
+        .applyInArrow(pairs, "a string, b string, r double")
+        .selectExpr("least(a, b) AS asset_a", "greatest(a, b) AS asset_b", "r AS correlation")
     )
 
 
-def _lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each node of a small graph, the lowest node that it is connected to."""
-    label = np.arange(n_nodes)
-    while (label[a] != label[b]).any():
-        np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
-        while (label[label] != label).any():
-            label = label[label]
-    return label
+def _connect(lowest: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add edges to a small graph, given as the lowest node that each node is connected to."""
+    while (lowest[a] != lowest[b]).any():
+        np.minimum.at(lowest, np.maximum(lowest[a], lowest[b]), np.minimum(lowest[a], lowest[b]))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+    return lowest
 
 
 def comovement_groups(
-    vectors: DataFrame, threshold: float = 0.9, block_rows: int = 2048
+    vectors: DataFrame, threshold: float = 0.9, block_rows: int | None = None
 ) -> DataFrame:
     """Group the assets that are linked by such pairs, directly or through others.
 
@@ -107,20 +117,24 @@ def comovement_groups(
 
     def local_groups(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("asset")
-        a, b, _ = _matches(tile, threshold)
-        n_links = np.bincount(np.concatenate([a, b]), minlength=len(tile))
-        hubs = tile["asset"].take(_lowest_connected(len(tile), a, b))
-        return pa.table({"asset": tile["asset"], "hub": hubs, "n": n_links}).filter(n_links > 0)
+        lowest, n_links = np.arange(len(tile)), np.zeros(len(tile), dtype=np.int64)
+        for a, b, _ in _matches(tile, threshold):
+            n_links += np.bincount(np.concatenate([a, b]), minlength=len(tile))
+            lowest = _connect(lowest, a, b)
+        assets = tile["asset"]
+        groups = pa.table({"asset": assets, "hub": assets.take(lowest), "n": n_links})
+        return groups.filter(n_links > 0)
 
     tiles = _tiles(vectors, threshold, block_rows)
-    linked = materialize(tiles.applyInArrow(local_groups, "asset string, hub string, n bigint"), "links")
-    components = connected_components(linked.select("asset", "hub")).toDF("asset", "component")
-    members = (
+    linked = tiles.applyInArrow(local_groups, "asset string, hub string, n bigint")
+    linked = materialize(linked, "links")
+    followers = connected_components(linked.select("asset", "hub")).toDF("asset", "group_asset")
+    return (
         vectors.join(linked.groupBy("asset").agg(F.sum("n").alias("n")), "asset", "left")
-        .join(components, "asset", "left")
-        .selectExpr("asset", "coalesce(component, asset) AS group_asset", "zeroifnull(n) AS n_links")
-    )
-    followers = components.groupBy(F.col("component").alias("group_asset")).count()
-    return members.join(followers, "group_asset", "left").selectExpr(
-        "asset", "group_asset", "zeroifnull(count) + 1 AS group_size", "n_links"
+        .join(followers, "asset", "left")
+        .withColumn("group_asset", F.coalesce("group_asset", "asset"))
+        .join(followers.groupBy("group_asset").count(), "group_asset", "left")
+        .selectExpr(
+            "asset", "group_asset", "zeroifnull(count) + 1 AS group_size", "zeroifnull(n) AS n_links"
+        )
     )

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from pricepanel.operators.features import RETURN, defined_returns
 from pricepanel.operators.summary import latest_date
 
+# A bound on single-precision error for unit vectors of up to ten thousand days.
+ROUGH_ERROR = 1e-3
+_STRIP_ROWS = 256
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long lists as a matrix with one row per list."""
@@ -25,6 +29,17 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def rough_products(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """All dot products in single precision, as strips of ``left`` rows with their first row.
+
+    They are twice as fast as exact ones and lie within :data:`ROUGH_ERROR` of them, which is
+    enough to tell which few are worth computing exactly.
+    """
+    columns = right.astype(np.float32).T
+    for start in range(0, len(left), _STRIP_ROWS):
+        yield start, left[start : start + _STRIP_ROWS].astype(np.float32) @ columns
+
+
 def return_vectors(returns: DataFrame, days: int = 180, min_returns: int = 120) -> DataFrame:
     """``asset`` and ``vector``: its returns on the panel's last ``days``, centred and normalised.
 
