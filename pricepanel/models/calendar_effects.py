@@ -53,8 +53,9 @@ def asset_adjusted_month_effects(returns: DataFrame) -> DataFrame:
         .toArrow()
         .sort_by("month")
     )
-    overlap = np.reshape(sums["overlap"].to_pylist(), (-1, 12))[:, np.asarray(sums["month"]) - 1]
-    effects = _solve_month_effects(overlap, np.asarray(sums["excess"]), np.asarray(sums["n_returns"]))
+    months, excess, counts = (np.asarray(sums[name]) for name in ("month", "excess", "n_returns"))
+    overlap = np.reshape(sums["overlap"].to_pylist(), (-1, 12))[:, months - 1]
+    effects = _solve_month_effects(overlap, excess, counts)
     result = sums.drop_columns(["excess", "overlap"]).append_column("effect_pct", pa.array(effects))
     return returns.sparkSession.createDataFrame(result)
 

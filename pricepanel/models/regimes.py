@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.models.per_asset import return_series
 from pricepanel.operators.features import RETURN
-from pricepanel.operators.series import series_window
+from pricepanel.operators.series import series_window, with_run_start
 
 REGIMES = ("calm", "rally", "crash")
 
@@ -110,16 +110,10 @@ def label_regimes(returns: DataFrame, min_returns: int = 60, iterations: int = 1
                     yield _label(alike.slice(start, 256), iterations)
 
     schema = f"asset string, date date, {RETURN} double, regime string, probability double"
-    so_far = series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    begins = F.expr("if(regime <=> previous, NULL, date)")
-    return (
-        return_series(returns, min_returns)
-        .mapInArrow(label, schema)
-        .withColumn("previous", F.lag("regime").over(series_window()))
-        .withColumn("regime_since", F.max(begins).over(so_far))
-        .withColumn("is_change", F.expr("coalesce(regime != previous, false)"))
-        .drop("previous")
-    )
+    labelled = return_series(returns, min_returns).mapInArrow(label, schema)
+    differs = F.col("regime") != F.lag("regime").over(series_window())
+    changes = labelled.withColumn("is_change", F.coalesce(differs, F.lit(False)))
+    return with_run_start(changes, "regime_since", "regime")
 
 
 def with_regime_seasonality(labelled: DataFrame) -> DataFrame:

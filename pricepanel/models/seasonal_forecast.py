@@ -110,9 +110,8 @@ def forecast_monthly_returns(
     ahead = Window.partitionBy("asset").orderBy("horizon")
     rises = F.expr("trend + season > 0")
     continues = rises == F.lag(rises).over(ahead)
-    action = (
-        F.when(continues & rises, "hold").when(continues, "wait").when(rises, "buy").otherwise("sell")
-    )
+    turn = F.when(rises, "buy").otherwise("sell")
+    action = F.when(continues & rises, "hold").when(continues, "wait").otherwise(turn)
     z = NormalDist().inv_cdf((1 + confidence) / 2)
     percentages = {
         "trend_pct": "trend",

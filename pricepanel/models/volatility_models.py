@@ -36,12 +36,12 @@ _GRID_STEP = 0.1
 
 def _with_history(returns: DataFrame) -> DataFrame:
     """Returns that close a full window, with ``past_pct`` and features that look back only."""
-    moves = defined_returns(returns).select("asset", "date", RETURN, basis_points(RETURN).alias("bp"))
+    moves = defined_returns(returns).withColumn("points", basis_points(RETURN))
     terms = {
         "n": "1",
-        "total": "bp",
-        "squares": "bp * bp",
-        "moved": f"least(abs(bp), {_MOVE_CAP_PCT * 100}D)",
+        "total": "points",
+        "squares": "points * points",
+        "moved": f"least(abs(points), {_MOVE_CAP_PCT * 100}D)",
     }
     frames = {span: last_bars(size) for span, size in _SPANS.items()}
     past = deviation_from_sums("n_month", "total_month", "squares_month") / 100
@@ -98,7 +98,9 @@ def forecast_volatility(returns: DataFrame, cutoff: dt.date) -> DataFrame:
         learner = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
         model = learner.fit(_assembled(materialize(cells, "cells")))
         forecast = F.greatest(F.exp(_linear_score(model)) - _FLOOR_PCT, F.lit(0.0))
-    return held_out.select("asset", "date", "past_pct", "actual_pct", forecast.alias("forecast_pct"))
+    return held_out.select(
+        "asset", "date", "past_pct", "actual_pct", forecast.alias("forecast_pct")
+    )
 
 
 def classify_extreme_moves(
@@ -116,7 +118,8 @@ def classify_extreme_moves(
         }
     )
     training, held_out = _split(examples, cutoff)
-    cells = materialize(training.groupBy(*_FEATURES, F.expr("int(label) AS label")).count(), "cells")
+    counts = training.groupBy(*_FEATURES, F.expr("int(label) AS label")).count()
+    cells = materialize(counts, "cells")
     outcomes = dict(cells.groupBy("label").sum("count").collect())
     probability = F.lit((outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2))
     if len(outcomes) == 2:

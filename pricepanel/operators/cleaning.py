@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType
 
@@ -41,19 +41,20 @@ def drop_invalid_bars(rows: DataFrame, finite: bool = False) -> DataFrame:
     return valid.where(is_finite("close")) if finite else valid
 
 
-def latest_per_key(rows: DataFrame, key: list[str], version: str) -> DataFrame:
-    """The row with the highest ``version`` of each key. Rows that tie must be copies.
+def latest_per_key(rows: DataFrame, key: list[str], *version: str) -> DataFrame:
+    """The row of each key that sorts last by ``version``. Rows that tie must be copies.
 
     Either plan below collapses the repeats of a key within each task before the shuffle. The
     aggregate hashes instead of sorting, but only as long as all its values have a fixed width.
     """
     others = [field for field in rows.schema if field.name not in key]
-    if all(isinstance(field.dataType, _FIXED_WIDTH) for field in others):
-        winners = (f"max_by(`{field.name}`, `{version}`) AS `{field.name}`" for field in others)
-        return rows.groupBy(key).agg(*map(F.expr, winners))
-    newest_first = Window.partitionBy(key).orderBy(F.desc(version))
+    names = [f"`{field.name}`" for field in others]
+    if len(version) == 1 and all(isinstance(field.dataType, _FIXED_WIDTH) for field in others):
+        winners = (F.expr(f"max_by({name}, `{version[0]}`) AS {name}") for name in names)
+        return rows.groupBy(key).agg(*winners)
+    newest_first = Window.partitionBy(key).orderBy(*map(F.desc, version))
     ranked = rows.withColumn("_age", F.row_number().over(newest_first))
-    return ranked.where("_age = 1").select(*key, *(f"`{field.name}`" for field in others))
+    return ranked.where("_age = 1").select(*key, *names)
 
 
 def current_bars(deliveries: DataFrame, finite: bool = False) -> DataFrame:
@@ -61,6 +62,15 @@ def current_bars(deliveries: DataFrame, finite: bool = False) -> DataFrame:
     return latest_per_key(drop_invalid_bars(deliveries, finite), BAR_KEY, "load_seq")
 
 
+def bars_after(valid_deliveries: DataFrame, cutoff: Column) -> DataFrame:
+    """The current bars after a date, and each asset's last one up to it, which returns need.
+
+    All older deliveries of an asset share one key, so its history never enters a shuffle.
+    """
+    slotted = valid_deliveries.withColumn("slot", F.greatest("date", cutoff))
+    return latest_per_key(slotted, ["asset", "slot"], "date", "load_seq").drop("slot")
+
+
 def union_panels(first: DataFrame, *others: DataFrame) -> DataFrame:
     """Stack panels by column name. Repeats stay, and a column that a panel lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), others, first)

@@ -36,8 +36,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     longest chain, the edges never multiply, and each step is stored so that it is not redone.
     """
     edges = (
-        edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    ).distinct()
+        edges.toDF("a", "b")
+        .where("a != b")
+        .selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+        .distinct()
+    )
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)).distinct(), "edges")
     return edges.selectExpr("high AS node", "low AS component")

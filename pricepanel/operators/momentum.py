@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.numeric import percent_change
 from pricepanel.functions.statistics import correlation
 from pricepanel.operators.features import RETURN, defined_returns
-from pricepanel.operators.series import last_days, series_window, value_before
+from pricepanel.operators.series import last_days, value_before, with_run_start
 
 
 def trailing_returns(bars: DataFrame, days: Sequence[int] = (7, 30, 365)) -> DataFrame:
@@ -26,13 +26,9 @@ def trailing_returns(bars: DataFrame, days: Sequence[int] = (7, 30, 365)) -> Dat
 
 def return_streaks(returns: DataFrame, min_bars: int = 5) -> DataFrame:
     """Unbroken runs of rising or falling bars. A flat bar ends a run; a calendar gap does not."""
-    so_far = series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    turns = ~F.col("sign").eqNullSafe(F.lag("sign").over(series_window()))
     total = percent_change(F.max_by("close", "date"), F.min_by("prev_close", "date"))
     return (
-        returns.withColumn("sign", F.signum(RETURN))
-        .withColumn("turn_date", F.when(turns, F.col("date")))
-        .withColumn("start_date", F.max("turn_date").over(so_far))
+        with_run_start(returns.withColumn("sign", F.signum(RETURN)), "start_date", "sign")
         .where("sign != 0")
         .groupBy("asset", "start_date")
         .agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricepanel.functions.numeric import percent_change
 from pricepanel.operators.cleaning import BAR_KEY, drop_invalid_bars
 from pricepanel.operators.features import RETURN
-from pricepanel.operators.series import series_window
+from pricepanel.operators.series import series_window, with_run_start
 
 # What makes a delivered row suspect. Spark orders NaN above every number, so the comparisons
 # rule it out by name.
@@ -75,6 +75,47 @@ def calendar_gaps(returns: DataFrame) -> DataFrame:
     )
 
 
+def price_spikes(bars: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Closes more than ``factor`` times above, or below, both neighbours: probable bad prints.
+
+    Each makes one false rally and one false crash, which top the lists of extreme moves.
+    """
+    by_date, neighbours = series_window(), ("prev_close", "next_close")
+    above = F.col("close") > F.greatest(*neighbours) * factor
+    below = F.col("close") < F.least(*neighbours) / factor
+    return bars.select(
+        *BAR_KEY,
+        F.lag("close").over(by_date).alias("prev_close"),
+        "close",
+        F.lead("close").over(by_date).alias("next_close"),
+    ).where(F.expr("prev_close > 0 AND next_close > 0") & (above | below))
+
+
+def stale_prices(bars: DataFrame, min_bars: int = 5) -> DataFrame:
+    """Runs of bars with one and the same close: a frozen feed, or a peg. Both mute volatility."""
+    return (
+        with_run_start(bars, "start_date", "close")
+        .groupBy("asset", "start_date", "close")
+        .agg(F.max("date").alias("end_date"), F.count("*").alias("n_bars"))
+        .where(F.col("n_bars") >= min_bars)
+    )
+
+
+def ticker_history(bars: DataFrame) -> DataFrame:
+    """The periods in which an asset traded under each ticker, to join sources keyed by ticker.
+
+    A bar without a ticker ends no period, and ``valid_to`` is null on the current one.
+    """
+    by_date = series_window()
+    return (
+        bars.where("symbol IS NOT NULL")
+        .withColumn("former", F.lag("symbol").over(by_date))
+        .where("symbol IS DISTINCT FROM former")
+        .withColumn("valid_to", F.date_sub(F.lead("date").over(by_date), 1))
+        .selectExpr("asset", "symbol", "date AS valid_from", "valid_to")
+    )
+
+
 def reconcile(bars: DataFrame, export: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """Per asset, the days on which a second source's closes agree with the panel's, or not.
 

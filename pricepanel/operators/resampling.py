@@ -29,7 +29,7 @@ def fill_calendar_gaps(bars: DataFrame) -> DataFrame:
 
 
 def monthly_bars(bars: DataFrame) -> DataFrame:
-    """One bar per asset and month. Highs, lows, volumes and caps that are no numbers are skipped."""
+    """One bar per asset and month. Values that are not finite are skipped, except the open."""
     traded = F.when(is_finite("volume") & (F.col("volume") >= 0), F.col("volume"))
     valued_on = F.when(is_finite("marketcap"), F.col("date"))
     return (

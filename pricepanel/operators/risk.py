@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.functions.numeric import percent_change
 from pricepanel.operators.features import RETURN, defined_returns
-from pricepanel.operators.series import series_window
+from pricepanel.operators.series import history_window
 
 
 def value_at_risk(
@@ -42,7 +42,7 @@ def value_at_risk(
 
 def _spells_between_peaks(bars: DataFrame) -> DataFrame:
     """One row per close that equals or beats all earlier ones, with the fall that followed it."""
-    so_far = series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = history_window()
     at_peak = F.expr("if(close = peak, date, NULL)")
     next_peak = F.lead("peak_date").over(Window.partitionBy("asset").orderBy("peak_date"))
     return (

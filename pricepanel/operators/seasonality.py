@@ -112,7 +112,7 @@ def seasonality_cube(returns: DataFrame) -> DataFrame:
 
 
 def _yearly_totals(returns: DataFrame, period: str) -> DataFrame:
-    """Per asset, period and year: the returns, those above 0, and their sum in basis points."""
+    """Per asset, period and year: counts of returns, their sum in basis points and their growth."""
     return (
         with_calendar(defined_returns(returns))
         .groupBy("asset", period, "year")
@@ -120,6 +120,7 @@ def _yearly_totals(returns: DataFrame, period: str) -> DataFrame:
             F.expr("count(*) AS n"),
             F.expr(f"count_if({RETURN} > 0) AS n_up"),
             F.sum(basis_points(RETURN)).alias("total"),
+            F.product(F.expr(f"1 + {RETURN} / 100")).alias("growth"),
         )
     )
 
@@ -142,8 +143,8 @@ def weekday_consistency(returns: DataFrame, min_returns: int = 10) -> DataFrame:
     )
 
 
-def walk_forward(returns: DataFrame, min_past: int = 20) -> DataFrame:
-    """Call each month's direction from the same month of earlier years, and score the call."""
+def _with_track_record(returns: DataFrame, min_past: int) -> DataFrame:
+    """The months with ``min_past`` returns in the same calendar month of earlier years."""
     earlier = (
         Window.partitionBy("asset", "month")
         .orderBy("year")
@@ -153,15 +154,37 @@ def walk_forward(returns: DataFrame, min_past: int = 20) -> DataFrame:
         _yearly_totals(returns, "month")
         .withColumns({"n_past": F.sum("n").over(earlier), "past": F.sum("total").over(earlier)})
         .where(F.col("n_past") >= min_past)
-        .selectExpr(
-            "asset",
-            "year",
-            "month",
-            "n_past",
-            "past / n_past / 100 AS past_mean_pct",
-            "total / n / 100 AS realised_mean_pct",
-            "past > 0 AS expected_up",
-            "(past > 0) = (total > 0) AS hit",
+    )
+
+
+def walk_forward(returns: DataFrame, min_past: int = 20) -> DataFrame:
+    """Call each month's direction from the same month of earlier years, and score the call."""
+    return _with_track_record(returns, min_past).selectExpr(
+        "asset",
+        "year",
+        "month",
+        "n_past",
+        "past / n_past / 100 AS past_mean_pct",
+        "total / n / 100 AS realised_mean_pct",
+        "past > 0 AS expected_up",
+        "(past > 0) = (total > 0) AS hit",
+    )
+
+
+def seasonal_backtest(returns: DataFrame, min_past: int = 20) -> DataFrame:
+    """What holding an asset only in the months that :func:`walk_forward` calls up would have made.
+
+    ``holding_return_pct`` is what holding it through all the called months made. No trading costs.
+    """
+    timed = F.product(F.expr("if(past > 0, growth, 1)"))
+    return (
+        _with_track_record(returns, min_past)
+        .groupBy("asset")
+        .agg(
+            F.expr("count(*) AS n_months"),
+            F.expr("count_if(past > 0) AS n_months_held"),
+            ((timed - 1) * 100).alias("seasonal_return_pct"),
+            ((F.product("growth") - 1) * 100).alias("holding_return_pct"),
         )
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
 _BY_DATE = "PARTITION BY asset ORDER BY date"
 
@@ -17,6 +18,18 @@ def series_window() -> WindowSpec:
     return Window.partitionBy("asset").orderBy("date")
 
 
+def history_window() -> WindowSpec:
+    """An asset's bars up to and including the current one."""
+    return series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def with_run_start(bars: DataFrame, name: str, value: str) -> DataFrame:
+    """Add the date since which a column has held its value without a break."""
+    unchanged = F.struct(value) == F.lag(F.struct(value)).over(series_window())
+    turns = bars.withColumn(name, F.when(unchanged, None).otherwise(F.col("date")))
+    return turns.withColumn(name, F.max(name).over(history_window()))
+
+
 def last_bars(count: int) -> str:
     """A frame for :func:`with_moving_sums`: this bar and the ``count - 1`` before it."""
     return f"ROWS BETWEEN UNBOUNDED PRECEDING AND {count:d} PRECEDING"

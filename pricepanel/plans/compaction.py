@@ -24,7 +24,7 @@ def landing_table(
 
 
 def land_deliveries(table: MonthlyTable, deliveries: DataFrame, task_rows: int = 500_000) -> None:
-    """Append the valid deliveries, repeats included, keeping each month of arrival in its own files.
+    """Append the valid deliveries, repeats included. No file mixes months of arrival.
 
     Each month of arrival gets tasks of its own, one per ``task_rows`` rows.
     """

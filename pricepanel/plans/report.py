@@ -57,7 +57,8 @@ def _in_common_shape(name: str, section: DataFrame) -> DataFrame:
     measures = ", ".join(
         f"'{column}', double({column})" for column in types if types[column] in ("double", "bigint")
     )
-    return section.selectExpr(
+    # The report sorts all sections at once, and the hint lets Spark drop their own sorts.
+    return section.hint("rebalance").selectExpr(
         f"'{name}' AS section",
         f"double({_SECTION_RANK[name]}) AS rank_by",
         f"string({first_of('asset')}) AS asset",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel.functions.dates import DEFAULT_LOCALE
 from pricepanel.operators.cleaning import BAR_KEY, current_bars, union_panels
 from pricepanel.operators.features import with_previous_close, with_row_features
 from pricepanel.sources.monthly_table import MonthlyTable, months_of
@@ -40,7 +41,9 @@ def _relinked(stored: DataFrame, news: DataFrame) -> DataFrame:
     )
 
 
-def merge_updates(table: MonthlyTable, updates: DataFrame) -> list[tuple[int, int]]:
+def merge_updates(
+    table: MonthlyTable, updates: DataFrame, locale: str = DEFAULT_LOCALE
+) -> list[tuple[int, int]]:
     """Merge deliveries into a feature table, and return the months that were rewritten.
 
     An update replaces the whole stored bar of its asset and date, or adds one, and the return of
@@ -54,7 +57,7 @@ def merge_updates(table: MonthlyTable, updates: DataFrame) -> list[tuple[int, in
     months = months_of(links)
     if months:
         bars = union_panels(table.read(months).join(news, BAR_KEY, "left_anti"), news)
-        repaired = bars.join(links, BAR_KEY, "left")
         prev_close = F.expr("if(relinked, new_prev, prev_close)")
-        table.replace_months(with_row_features(repaired.withColumn("prev_close", prev_close)))
+        repaired = bars.join(links, BAR_KEY, "left").withColumn("prev_close", prev_close)
+        table.replace_months(with_row_features(repaired, locale))
     return months

@@ -64,7 +64,9 @@ def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts.select("asset", "date", "year", "month", "day_of_week", "day")
 
 
-CALENDAR_PARTS_SQL = f"{WITH_RETURNS} SELECT asset, date, year, month, day_of_week, day FROM returns"
+CALENDAR_PARTS_SQL = f"""{WITH_RETURNS}
+SELECT asset, date, year, month, day_of_week, day FROM returns
+"""
 
 
 def weekday_label(spark: SparkSession, data_dir: str) -> DataFrame:

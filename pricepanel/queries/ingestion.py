@@ -90,7 +90,8 @@ def strict_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STRICT_FILE_CHECK_SQL = f"""{WITH_LINES}
 SELECT file_name,
-    count(*) FILTER (place = 1 AND [lower(c) FOR c IN cells] != {PRICE_FILE.names}) = 0 AS header_ok,
+    count(*) FILTER (place = 1 AND [lower(c) FOR c IN cells] != {PRICE_FILE.names}) = 0
+        AS header_ok,
     count(*) FILTER (place > 1) AS n_lines,
     count(*) FILTER (place > 1 AND (
         len(cells) != 10

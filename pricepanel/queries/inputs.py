@@ -109,7 +109,7 @@ WITH listed AS (
     FROM (SELECT file_name, regexp_split_to_array(content, '\r?\n') AS parts FROM listed)
 ), lines AS (
     SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS place,
-        [trim(cell, '"') FOR cell IN regexp_extract_all(',' || line, ',("[^"]*"|[^,]*)', 1)] AS cells
+        [trim(c, '"') FOR c IN regexp_extract_all(',' || line, ',("[^"]*"|[^,]*)', 1)] AS cells
     FROM split WHERE trim(line) != ''
 ), panel AS (
     SELECT {sql_typed_cells({name: n for n, name in enumerate(PRICE_FILE.names, start=1)})}

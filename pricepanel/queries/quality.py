@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.operators import quality, resampling
+from pricepanel.operators.cleaning import current_bars
 from pricepanel.queries.features import COERCE_TYPES_SQL, coerce_types
 from pricepanel.queries.inputs import WITH_FINITE_RETURNS, load_bars, load_returns
 from pricepanel.sources.tables import read_table
@@ -71,6 +72,51 @@ FROM days d ASOF JOIN bars b ON d.asset = b.asset AND d.date >= b.date
 """
 
 
+def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probable bad prints: closes above twice, or below half, those of both neighbouring bars."""
+    return quality.price_spikes(load_bars(spark, data_dir, finite=True))
+
+
+PRICE_SPIKES_SQL = f"""{WITH_FINITE_RETURNS}
+SELECT asset, date, prev_close, close,
+    lead(close) OVER (PARTITION BY asset ORDER BY date) AS next_close
+FROM returns
+QUALIFY prev_close > 0 AND next_close > 0
+    AND close NOT BETWEEN least(prev_close, next_close) / 2 AND greatest(prev_close, next_close) * 2
+"""
+
+
+def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of five or more bars in which an asset's close stood still."""
+    return quality.stale_prices(load_bars(spark, data_dir, finite=True))
+
+
+STALE_PRICE_RUNS_SQL = f"""{WITH_FINITE_RETURNS}, runs AS (
+    SELECT *, row_number() OVER (PARTITION BY asset ORDER BY date)
+        - row_number() OVER (PARTITION BY asset, close ORDER BY date) AS run
+    FROM bars
+)
+SELECT asset, min(date) AS start_date, close, max(date) AS end_date, count(*) AS n_bars
+FROM runs GROUP BY asset, close, run HAVING count(*) >= 5
+"""
+
+
+def ticker_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers that each asset has traded under, and from when to when."""
+    bars = current_bars(read_table(spark, data_dir, "price_bars"), finite=True)
+    return quality.ticker_history(bars)
+
+
+TICKER_HISTORY_SQL = f"""{WITH_FINITE_RETURNS}
+SELECT asset, symbol, date AS valid_from,
+    lead(date) OVER (PARTITION BY asset ORDER BY date) - 1 AS valid_to
+FROM (
+    SELECT * FROM bars QUALIFY symbol IS NOT NULL
+        AND symbol IS DISTINCT FROM lag(symbol IGNORE NULLS) OVER (PARTITION BY asset ORDER BY date)
+)
+"""
+
+
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A second source's closes compared with the panel's, asset by asset."""
     return quality.reconcile(load_bars(spark, data_dir, finite=True), coerce_types(spark, data_dir))

@@ -186,6 +186,20 @@ GROUP BY m.asset, m.year, m.month, m.mean HAVING count(*) >= 20
 """
 
 
+def seasonal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Would holding an asset only in its historically good months have beaten holding it?"""
+    return seasonality.seasonal_backtest(load_returns(spark, data_dir, finite=True))
+
+
+SEASONAL_BACKTEST_SQL = f"""{WITH_FINITE_RETURNS}
+SELECT asset, count(DISTINCT (year, month)) AS n_months,
+    count(DISTINCT (year, month)) FILTER (expected_up) AS n_months_held,
+    (product(if(expected_up, 1 + r / 100, 1)) - 1) * 100 AS seasonal_return_pct,
+    (product(1 + r / 100) - 1) * 100 AS holding_return_pct
+FROM moves JOIN ({SEASONAL_WALK_FORWARD_SQL}) USING (asset, year, month) GROUP BY asset
+"""
+
+
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate median and tails of daily returns per calendar month."""
     return seasonality.monthly_quantiles(load_returns(spark, data_dir, finite=True))

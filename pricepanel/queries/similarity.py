@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepanel.queries.inputs import WITH_FINITE_RETURNS, load_returns
+from pricepanel.queries.inputs import WITH_FINITE_RETURNS
 from pricepanel.similarity import factor, neighbours, pairs
 from pricepanel.similarity.vectors import return_vectors
 from pricepanel.sources.storage import materialize
+from pricepanel.sources.tables import read_table
 
 _WITH_LINKS = f"""{WITH_FINITE_RETURNS}, recent AS (
     SELECT asset, map(list(age), list(r)) AS by_age
@@ -24,7 +25,7 @@ _WITH_LINKS = f"""{WITH_FINITE_RETURNS}, recent AS (
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(return_vectors(load_returns(spark, data_dir, finite=True)), "vectors")
+    return materialize(return_vectors(read_table(spark, data_dir, "price_bars")), "vectors")
 
 
 def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,11 +104,11 @@ def stream_weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_WEEKLY_BARS_SQL = """
-WITH judged AS (
+WITH timed AS (
     SELECT *, date - dayofweek(date)::INT AS week_start, loaded_at >= week_start + 14 AS late
     FROM price_bars WHERE date IS NOT NULL AND isfinite(close)
 ), counted AS (
-    SELECT * FROM judged
+    SELECT * FROM timed
     QUALIFY late OR row_number() OVER (PARTITION BY asset, date, late ORDER BY load_seq DESC) = 1
 )
 SELECT asset, week_start, (count(*) FILTER (NOT late))::INT AS n_bars,

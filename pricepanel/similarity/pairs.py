@@ -135,6 +135,9 @@ def comovement_groups(
         .withColumn("group_asset", F.coalesce("group_asset", "asset"))
         .join(followers.groupBy("group_asset").count(), "group_asset", "left")
         .selectExpr(
-            "asset", "group_asset", "zeroifnull(count) + 1 AS group_size", "zeroifnull(n) AS n_links"
+            "asset",
+            "group_asset",
+            "zeroifnull(count) + 1 AS group_size",
+            "zeroifnull(n) AS n_links",
         )
     )

@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.operators.features import RETURN, defined_returns
+from pricepanel.operators.cleaning import bars_after, drop_invalid_bars
+from pricepanel.operators.features import RETURN, defined_returns, with_returns
 from pricepanel.operators.summary import latest_date
 
 # A bound on single-precision error for unit vectors of up to ten thousand days.
@@ -40,7 +41,7 @@ def rough_products(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, n
         yield start, left[start : start + _STRIP_ROWS].astype(np.float32) @ columns
 
 
-def return_vectors(returns: DataFrame, days: int = 180, min_returns: int = 120) -> DataFrame:
+def return_vectors(deliveries: DataFrame, days: int = 180, min_returns: int = 120) -> DataFrame:
     """``asset`` and ``vector``: its returns on the panel's last ``days``, centred and normalised.
 
     A day without a return counts as 0. Assets with fewer than ``min_returns`` in the span, or
@@ -60,10 +61,11 @@ def return_vectors(returns: DataFrame, days: int = 180, min_returns: int = 120)
                 {"asset": batch["asset"].filter(varies), "vector": from_matrix(unit)}
             )
 
+    valid = drop_invalid_bars(deliveries, finite=True)
+    last_date = latest_date(valid)
     return (
-        defined_returns(returns)
-        .withColumn("age", F.datediff(latest_date(returns), "date"))
-        .where(F.col("age") < days)
+        defined_returns(with_returns(bars_after(valid, F.date_sub(last_date, days))))
+        .withColumn("age", F.datediff(last_date, "date"))
         .groupBy("asset")
         .agg(F.collect_list(F.struct("age", RETURN)).alias("cells"))
         .where(F.size("cells") >= min_returns)

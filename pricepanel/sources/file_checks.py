@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -74,7 +74,7 @@ def check_files(folder: RawFolder, date_format: str | None = None) -> DataFrame:
     wording = F.concat_ws(",", *(f"cells.{name}" for name in PRICE_FILE.names))
     is_header = F.isnull("cells.misshapen") & wording.rlike(f"(?i)^{PRICE_FILE_HEADER}$")
 
-    # Every line is judged both ways, and the first one's verdicts are picked out afterwards.
+    # Every line is tested as data and as a header, and the first one is picked out afterwards.
     # That finds the header in the same pass, also when a large file is read in many blocks.
     blocks = (
         folder.lines()
@@ -107,8 +107,8 @@ def require_valid_files(folder: RawFolder, date_format: str | None = None) -> No
     """Fail, naming the first offenders, unless :func:`check_files` accepts every file."""
     refused = check_files(folder, date_format).where("NOT accepted").orderBy("file_name")
     faults = [
-        f"{row.file_name} (header {'ok' if row.header_ok else 'wrong'}, {row.n_bad_lines} bad lines)"
-        for row in refused.take(MAX_WARNINGS)
+        f"{name} (header {'ok' if header_ok else 'wrong'}, {n_bad} bad lines)"
+        for name, header_ok, _, n_bad, _ in refused.take(MAX_WARNINGS)
     ]
     if faults:
         raise InvalidPriceFileError("Files break the declared schema: " + "; ".join(faults))

@@ -21,7 +21,7 @@ _SPREAD = 64
 class ExtremeMovesJob(StreamJob):
     """Appends one alert per distinct extreme bar, however often and however late it is resent.
 
-    A correction with other prices is judged anew and earlier alerts stay. Rows are filtered
+    A correction with other prices is tested anew and earlier alerts stay. Rows are filtered
     before they are deduplicated, so the state store holds alerts only.
     """
 

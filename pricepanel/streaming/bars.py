@@ -46,7 +46,9 @@ class CurrentBarsJob(MergingJob):
 
     def __init__(self, spark: SparkSession, uri: str):
         super().__init__(spark, uri)
-        schema = f"{CLOSES}, prev_close double, {RETURN} double, is_new boolean, replaced_pct double"
+        schema = (
+            f"{CLOSES}, prev_close double, {RETURN} double, is_new boolean, replaced_pct double"
+        )
         self.bars = self.table("bars", schema, BAR_KEY)
 
     def merge(self, deliveries: DataFrame, batch_id: int) -> None:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.functions.dates import week_start
-from pricepanel.operators.cleaning import union_panels
 from pricepanel.streaming.bars import CLOSES, store_winners
 from pricepanel.streaming.job import MergingJob
 

@@ -112,7 +112,7 @@ def assert_rows(actual, expected, ordered=False, tolerance=1e-9):
     """Compare two lists of tuples, by default in any order. NaN equals NaN."""
     if not ordered:
         actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
-    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}: {actual[:9]}"
+    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(actual, expected):
         same = all(_same(a, b, tolerance) for a, b in zip(got, wanted, strict=True))
         assert same, f"got {got}, expected {wanted}"

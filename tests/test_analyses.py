@@ -124,8 +124,8 @@ def test_comovement_with_repeated_dates_equals_the_mean_over_all_pairs(spark):
     again = moves_of(spark, Bitcoin={0: 7, 1: None}, A={0: -4, 1: 6})
     repeated = first.union(again)
     pairs = comovement.align_to_benchmark(repeated).toDF("asset", "date", "a", "b")
-    expected = pairs.selectExpr("'A'", "round(avg(a * b), 4)", "round(avg(a), 2)", "round(avg(b), 2)")
-    assert rows(comovement.benchmark_comovement(repeated)) == rows(expected)
+    expected = pairs.selectExpr("round(avg(a * b), 4)", "round(avg(a), 2)", "round(avg(b), 2)")
+    assert rows(comovement.benchmark_comovement(repeated).drop("asset")) == rows(expected)
 
 
 def test_a_constant_asset_has_no_correlation(panel):

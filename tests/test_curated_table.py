@@ -142,7 +142,8 @@ def test_the_compaction_report_counts_rows_in_storage(spark, faulty_dir):
     report = jobs.curated_compaction(spark, faulty_dir)
     sql = """
         SELECT year(date)::INT AS year, month(date)::INT AS month, count(*) AS rows_before,
-            count(DISTINCT (asset, date)) AS rows_after, ceil(rows_after / 5000)::BIGINT AS files_after
+            count(DISTINCT (asset, date)) AS rows_after,
+            ceil(rows_after / 5000)::BIGINT AS files_after
         FROM price_bars WHERE date IS NOT NULL AND isfinite(close) GROUP BY 1, 2"""
     assert_matches_sql(report.drop("files_before"), faulty_dir, sql)
     assert report.where("files_before < 2").select(MONTH).isEmpty()

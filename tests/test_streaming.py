@@ -56,14 +56,14 @@ def test_newest_first_and_resent_rows_give_the_same_result(spark, faulty_dir, de
     assert_matches_sql(job.result(), faulty_dir, EXPECTED[job_type])
 
 
-@pytest.mark.parametrize("writes_before_stop", [1, 2, 3])
-def test_a_batch_that_is_stopped_midway_counts_once(spark, deliver, monkeypatch, writes_before_stop):
+@pytest.mark.parametrize("n_writes", [1, 2, 3])
+def test_a_batch_that_is_stopped_midway_counts_once(spark, deliver, monkeypatch, n_writes):
     deliver(MonthlySeasonalityJob, deliveries_of(spark, (1, "A", 0, 10), (2, "A", 2, 1e18)))
     upsert, written = BatchTable.upsert, []
 
     def upsert_then_stop(table, changes, batch_id):
         written.append(upsert(table, changes, batch_id))
-        if len(written) == writes_before_stop:
+        if len(written) == n_writes:
             raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
