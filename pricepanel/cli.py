@@ -145,6 +145,7 @@ _COMMANDS = {
 
 def parse(argv: Sequence[str] | None = None) -> Namespace:
     parser = ArgumentParser(prog="pricepanel", description="Analytics for daily price series.")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI during the run")
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (handler, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
@@ -168,5 +169,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pricepanel").setLevel(logging.INFO)
-    with SparkSession.builder.appName(f"pricepanel {args.command}").getOrCreate() as spark:
+    builder = SparkSession.builder.appName(f"pricepanel {args.command}")
+    with builder.config("spark.ui.enabled", args.ui).getOrCreate() as spark:
         run(spark, args)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -18,7 +15,7 @@ from pricepanel.functions.parsing import (
 )
 from pricepanel.sources.raw_folder import MAX_WARNINGS, RawFolder
 from pricepanel.sources.schemas import CSV_DIALECT, PRICE_FILE, PRICE_FILE_HEADER, text_schema
-from pricepanel.sources.storage import materialize, open_in_task
+from pricepanel.sources.storage import materialize
 
 
 class InvalidPriceFileError(ValueError):
@@ -31,27 +28,14 @@ def _cells(line: str) -> Column:
     return F.from_csv(line, schema, {**CSV_DIALECT, "columnNameOfCorruptRecord": "misshapen"})
 
 
-def _existing(names: DataFrame, absolute_uri: str) -> DataFrame:
-    """The names that are files in a folder, looked up in parallel."""
-
-    def keep_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = open_in_task(absolute_uri)
-        for batch in batches:
-            paths = [f"{root}/{name}" for name in batch["file_name"].to_pylist()]
-            yield batch.filter(pa.array([f.is_file for f in files.get_file_info(paths)], "bool"))
-
-    return names.mapInArrow(keep_files, names.schema)
-
-
 def audit_files(folder: RawFolder) -> DataFrame:
     """Each expected file as ``loaded``, ``empty`` or ``missing``, with its number of data lines."""
     counts = folder.cells(["first_cell"]).groupBy("file_name").agg(F.count("*").alias("n"))
-    # Spark's listing omits files of zero bytes, so it cannot tell them from missing ones.
-    present = _existing(folder.expected_files, folder.location.absolute_uri())
+    present = folder.existing_files.withColumn("present", F.lit(True))
     status = "CASE WHEN n > 0 THEN 'loaded' WHEN present THEN 'empty' ELSE 'missing' END"
     return (
         folder.expected_files.join(counts, "file_name", "left")
-        .join(present.withColumn("present", F.lit(True)), "file_name", "left")
+        .join(present, "file_name", "left")
         .select(
             "file_name",
             asset_from_file_name("file_name").alias("asset"),
@@ -91,8 +75,7 @@ def check_files(folder: RawFolder, date_format: str | None = None) -> DataFrame:
         )
     )
     return (
-        _existing(folder.expected_files, folder.location.absolute_uri())
-        .join(blocks, "file_name", "left")
+        folder.existing_files.join(blocks, "file_name", "left")
         .groupBy("file_name")
         .agg(
             F.expr("coalesce(min_by(first_is_header, block), true) AS header_ok"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +33,17 @@ def typed_columns(date_format: str | None = None) -> list[Column]:
 
 
 def read_price_files(
-    folder: RawFolder, strict: bool = False, date_format: str | None = None
+    folder: RawFolder,
+    strict: bool = False,
+    on_missing: Literal["skip", "fail"] = "skip",
+    date_format: str | None = None,
 ) -> DataFrame:
     """One row per data line, with the declared columns, ``asset`` and ``file_name``.
 
     Cells bind by position whatever the header says, and an unreadable cell is null without
     spoiling its neighbours. ``strict`` fails instead, naming the files at fault.
     """
-    folder.require_files()
+    folder.require_files(on_missing)
     if strict:
         require_valid_files(folder, date_format)
     return folder.cells(PRICE_FILE.names).select(*typed_columns(date_format), "file_name")

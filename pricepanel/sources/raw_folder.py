@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import cached_property
+from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricepanel.sources.schemas import CSV_DIALECT, text_schema
-from pricepanel.sources.storage import Location
+from pricepanel.sources.storage import Location, open_in_task
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +62,19 @@ class RawFolder:
         """``file_name`` of every file that should be loaded."""
         return self.files_with_content if self.manifest is None else self.manifest
 
+    @property
+    def existing_files(self) -> DataFrame:
+        """The expected files that exist, looked up in tasks: Spark's listing omits empty ones."""
+        absolute_uri = self.location.absolute_uri()
+
+        def keep_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, root = open_in_task(absolute_uri)
+            for batch in filter(len, batches):
+                paths = [f"{root}/{name}" for name in batch["file_name"].to_pylist()]
+                yield batch.filter([entry.is_file for entry in store.get_file_info(paths)])
+
+        return self.expected_files.mapInArrow(keep_files, "file_name string")
+
     def scan(self, reader: DataFrameReader, *columns: Column | str) -> DataFrame:
         """Read the listed files, selecting ``file_name`` and the given columns.
 
@@ -89,23 +104,29 @@ class RawFolder:
         seq = F.monotonically_increasing_id().alias("seq")
         return self.scan(self.spark.read.format("text"), F.expr("value AS line"), block, seq)
 
-    def require_files(self) -> None:
-        """Warn of listed files that are missing or have no bytes; fail if none is there."""
+    def require_files(self, on_missing: Literal["skip", "fail"] = "skip") -> None:
+        """Warn of listed files that give no rows, or fail on missing ones; fail if all are."""
         if self.manifest is None:
             if not self.location.holds_match(PRICE_FILE_PATTERN):
                 raise FileNotFoundError(f"No {PRICE_FILE_PATTERN} file in {self.location.uri}")
             return
         skipped = self._names["without_content"]
+        if skipped and on_missing == "fail":
+            missing = self.manifest.subtract(self.existing_files).take(MAX_WARNINGS)
+            if missing:
+                names = [row.file_name for row in missing]
+                raise FileNotFoundError(f"Listed files are not in {self.location.uri}: {names}")
         for name in skipped[:MAX_WARNINGS]:
-            log.warning("Skipping %s file %r", "empty" if self._holds(name) else "missing", name)
+            log.warning("Skipping %s file %r", self._why_unread(name), name)
         if len(skipped) > MAX_WARNINGS:
             log.warning("Skipping more missing or empty files; the load audit lists them all")
-        if not self._names["listed"]:
-            if not any(self._holds(row.file_name) for row in self.manifest.toLocalIterator()):
-                raise FileNotFoundError(f"None of the listed files is in {self.location.uri}")
+        if not self._names["listed"] and self.existing_files.isEmpty():
+            raise FileNotFoundError(f"None of the listed files is in {self.location.uri}")
 
-    def _holds(self, name: str) -> bool:
-        return self.location.child(name).exists()
+    def _why_unread(self, name: str) -> str:
+        if not self.location.child(name).exists():
+            return "missing"
+        return "hidden" if name.startswith(("_", ".")) else "empty"
 
     def _load(self, reader: DataFrameReader) -> DataFrame:
         if self.manifest is None:

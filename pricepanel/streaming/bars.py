@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from pricepanel.operators.cleaning import BAR_KEY, current_bars, latest_per_key, union_panels
 from pricepanel.operators.features import RETURN, with_returns
-from pricepanel.sources.storage import cached
 from pricepanel.streaming.batch_table import BatchTable
 from pricepanel.streaming.job import MergingJob
 
@@ -16,11 +15,11 @@ CLOSES = "asset string, date date, load_seq bigint, close double"
 
 def store_winners(closes: BatchTable, deliveries: DataFrame, batch_id: int) -> None:
     """Store the deliveries that are the first of their bar, or later than the stored one."""
-    with cached(current_bars(deliveries)) as incoming:
-        oldest = incoming.select(F.min("date")).scalar()
-        stored = closes.versions(before=batch_id).where(F.col("date") >= oldest)
-        beaten = F.expr("a.asset = b.asset AND a.date = b.date AND a.load_seq <= b.load_seq")
-        closes.upsert(incoming.alias("a").join(stored.alias("b"), beaten, "left_anti"), batch_id)
+    oldest = deliveries.select(F.min("date")).scalar()
+    stored = closes.versions(before=batch_id).where(F.col("date") >= oldest).alias("old")
+    incoming = current_bars(deliveries).alias("new")
+    beaten = "new.asset = old.asset AND new.date = old.date AND new.load_seq <= old.load_seq"
+    closes.upsert(incoming.join(stored, F.expr(beaten), "left_anti"), batch_id)
 
 
 def _affected_history(versions: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -52,28 +51,27 @@ class CurrentBarsJob(MergingJob):
         self.bars = self.table("bars", schema, BAR_KEY)
 
     def merge(self, deliveries: DataFrame, batch_id: int) -> None:
-        with cached(current_bars(deliveries)) as incoming:
-            stored = _affected_history(self.bars.versions(before=batch_id), incoming)
-            merged = (
-                union_panels(stored.selectExpr("*", "load_seq AS stored_seq"), incoming)
-                .repartition("asset")
-                .groupBy(BAR_KEY)
-                .agg(
-                    F.expr("max(load_seq) AS load_seq"),
-                    F.expr("max_by(close, load_seq) AS close"),
-                    F.expr("bool_or(untouched) AS untouched"),
-                    F.expr("max(stored_seq) AS stored_seq"),
-                    F.expr("max(prev_close) AS stored_prev"),
-                    F.expr(f"max({RETURN}) AS replaced_pct"),
-                )
+        stored = _affected_history(self.bars.versions(before=batch_id), deliveries)
+        merged = (
+            union_panels(stored.selectExpr("*", "load_seq AS stored_seq"), current_bars(deliveries))
+            .repartition("asset")
+            .groupBy(BAR_KEY)
+            .agg(
+                F.expr("max(load_seq) AS load_seq"),
+                F.expr("max_by(close, load_seq) AS close"),
+                F.expr("bool_or(untouched) AS untouched"),
+                F.expr("max(stored_seq) AS stored_seq"),
+                F.expr("max(prev_close) AS stored_prev"),
+                F.expr(f"max({RETURN}) AS replaced_pct"),
             )
-            changed = (
-                with_returns(merged)
-                .where("untouched IS NOT TRUE")
-                .where("NOT (load_seq <=> stored_seq AND prev_close <=> stored_prev)")
-                .withColumn("is_new", F.isnull("stored_seq"))
-            )
-            self.bars.upsert(changed.drop("untouched", "stored_seq", "stored_prev"), batch_id)
+        )
+        changed = (
+            with_returns(merged)
+            .where("untouched IS NOT TRUE")
+            .where("NOT (load_seq <=> stored_seq AND prev_close <=> stored_prev)")
+            .withColumn("is_new", F.isnull("stored_seq"))
+        )
+        self.bars.upsert(changed.drop("untouched", "stored_seq", "stored_prev"), batch_id)
 
     def result(self) -> DataFrame:
         return self.bars.current().drop("is_new", "replaced_pct")

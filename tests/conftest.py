@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 from tests.made_up import write_empty_tables, write_faulty_tables
 
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,6 +15,9 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .appName("pricepanel-tests")
         .config("spark.driver.memory", "6g")
+        # Inputs are tiny, so the optimising compiler would cost more time than it saves.
+        .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

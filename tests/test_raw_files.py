@@ -42,6 +42,8 @@ def test_missing_and_empty_files_are_skipped_with_a_warning(spark, tmp_path, cap
     assert rows(read_price_files(folder), "asset", "close") == [("A#1", 5.0)]
     assert "missing file 'coin_Gone.csv'" in caplog.text
     assert "empty file 'coin_Empty.csv'" in caplog.text
+    with pytest.raises(FileNotFoundError, match=r"\['coin_Gone.csv'\]"):
+        read_price_files(folder, on_missing="fail")
 
 
 @pytest.mark.parametrize("manifest", [["coin_Gone.csv"], [], None])
