@@ -14,7 +14,7 @@ from pricepanel.operators.cleaning import drop_invalid_bars
 from pricepanel.operators.comovement import BENCHMARK
 from pricepanel.operators.features import RETURN, with_row_features
 from pricepanel.operators.ordering import with_previous
-from pricepanel.plans.report import report_sections
+from pricepanel.plans.report import in_section_order, report_sections
 from pricepanel.sources.file_checks import rejected_lines
 from pricepanel.sources.monthly_table import MAX_FILE_ROWS, MonthlyTable
 from pricepanel.sources.price_csv import read_price_files
@@ -87,7 +87,7 @@ def _write_analyses(table: MonthlyTable, uri: str, benchmark: str) -> dict[str,
         sections = report_sections(returns, benchmark, _line_order())
 
         def write(name: str) -> DataFrame:
-            return save_table(sections[name], join_path(uri, name))
+            return in_section_order(name, save_table(sections[name], join_path(uri, name)))
 
         return dict(zip(sections, side_by_side(spark, write, sections)))
 

@@ -21,7 +21,7 @@ _SECTION_RANK = {
     "top_gains": "daily_change_pct",
     "top_losses": "nanvl(-daily_change_pct, NULL)",
     "benchmark_comovement": "mean_cross_product",
-    "panel_coverage": "0",
+    "panel_coverage": "n_rows",
     "asset_summary": "volatility_pct",
     "volatility_ranking": "volatility_pct",
 }
@@ -48,6 +48,12 @@ def report_sections(
     }
 
 
+def in_section_order(name: str, section: DataFrame) -> DataFrame:
+    """Restore the order of a section that was read back from storage."""
+    ties = [column for column in ("asset", "date") if column in section.columns]
+    return section.orderBy(F.expr(_SECTION_RANK[name]).desc_nulls_last(), *ties)
+
+
 def _in_common_shape(name: str, section: DataFrame) -> DataFrame:
     types = dict(section.dtypes)
 

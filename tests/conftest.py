@@ -6,7 +6,13 @@ from pyspark.sql import SparkSession
 
 from tests.made_up import write_empty_tables, write_faulty_tables
 
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Inputs are tiny, so the time goes into planning and compiling. These settings shorten both.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
 
 
 @pytest.fixture(scope="session")
@@ -15,9 +21,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .appName("pricepanel-tests")
         .config("spark.driver.memory", "6g")
-        # Inputs are tiny, so the optimising compiler would cost more time than it saves.
-        .config("spark.driver.extraJavaOptions", QUICK_START)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -66,7 +70,7 @@ def empty_dir(tmp_path_factory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="session", params=["sample_dir", "faulty_dir"])
+@pytest.fixture(params=["sample_dir", "faulty_dir"])
 def data_dir(request) -> str:
     """In turn the sample tables and the made-up faulty ones."""
     return request.getfixturevalue(request.param)

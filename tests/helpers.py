@@ -5,8 +5,11 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pricepanel.operators.features import RETURN, with_returns
 from pricepanel.queries.inputs import WITH_FINITE_RETURNS
@@ -21,13 +24,18 @@ def day(number: int) -> dt.date:
     return START + dt.timedelta(days=int(number))
 
 
+def _frame(spark, records: list[dict], schema: StructType):
+    """Through Arrow the rows become part of the plan, so reading them starts no Python worker."""
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def _series_frame(spark, column, series):
     records = [
-        (asset, day(number), None if value is None else float(value))
+        {"asset": asset, "date": day(number), column: None if value is None else float(value)}
         for asset, values in series.items()
         for number, value in (values.items() if isinstance(values, dict) else enumerate(values))
     ]
-    return spark.createDataFrame(records, f"asset string, date date, {column} double")
+    return _frame(spark, records, StructType.fromDDL(f"asset string, date date, {column} double"))
 
 
 def bars_of(spark, **closes):
@@ -56,7 +64,7 @@ def deliveries_of(spark, *records):
         }
         for load_seq, asset, number, close in records
     ]
-    return spark.createDataFrame(complete, DELIVERIES)
+    return _frame(spark, complete, DELIVERIES)
 
 
 def price_file(*closes, header=PRICE_FILE_HEADER) -> str:
@@ -118,12 +126,23 @@ def assert_rows(actual, expected, ordered=False, tolerance=1e-9):
         assert same, f"got {got}, expected {wanted}"
 
 
-def table_rows(table: pa.Table):
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+def assert_same_table(actual: pa.Table, expected: pa.Table):
+    """Compare names, types and rows in any order, doubles to nine digits."""
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
+    assert len(actual) == len(expected)
+
+    doubles_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in doubles_last]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for field in actual.schema:
+        got, wanted = actual[field.name], expected[field.name]
+        if pa.types.is_floating(field.type):
+            assert got.is_null() == wanted.is_null(), field.name
+            np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-9, err_msg=field.name)
+        else:
+            assert got == wanted, field.name
 
 
 def assert_matches_sql(result, data_dir, sql: str):
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    assert_rows(table_rows(actual), table_rows(expected))
+    assert_same_table(result.toArrow(), run_sql(data_dir, sql))

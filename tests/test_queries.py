@@ -1,9 +1,12 @@
 """Every ready-made query against its plain SQL, and on tables without rows."""
 
+import functools
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pricepanel.queries.catalog import QUERIES, equivalent_sql
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_same_table, run_sql
 
 # The queries that report on the panel as a whole, and the rows that they give for an empty one.
 ROWS_WHEN_EMPTY = {
@@ -16,11 +19,32 @@ ROWS_WHEN_EMPTY = {
 }
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if equivalent_sql(name)])
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, equivalent_sql(name))
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """A small query leaves most cores idle, so those of a folder run ahead, a few at a time."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+    pool = ThreadPoolExecutor(4)
+
+    def run(name, folder):
+        return QUERIES[name](spark, folder).toArrow()
+
+    @functools.cache
+    def started(folder):
+        return {name: pool.submit(run, name, folder) for name in names}
+
+    yield lambda name, folder: started(folder)[name].result()
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_has_rows_and_matches_its_sql(result_of, data_dir, name):
+    result = result_of(name, data_dir)
+    assert len(result) > 0
+    if equivalent_sql(name):
+        assert_same_table(result, run_sql(data_dir, equivalent_sql(name)))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WHEN_EMPTY.get(name, 0)
+def test_query_runs_on_empty_tables(result_of, empty_dir, name):
+    assert len(result_of(name, empty_dir)) == ROWS_WHEN_EMPTY.get(name, 0)
