@@ -25,7 +25,10 @@ def parse_date(cell: Column | str) -> Column:
 def parse_number(cell: Column | str) -> Column:
     """A decimal number with optional sign and exponent, or ``NaN``; otherwise null."""
     cell = as_column(cell)
-    return F.when(cell.rlike(_NUMBER), cell.try_cast("double"))
+    # All else that the cast accepts is hexadecimal or ends in a letter, so most cells can skip
+    # the pattern, which costs more than the cast.
+    plain = F.substring(cell, -1, 1).between("0", "9") & ~cell.contains("x") & ~cell.contains("X")
+    return F.when(plain | cell.rlike(_NUMBER), cell.try_cast("double"))
 
 
 def parse_cell(cell: Column | str, data_type: DataType, date_format: str | None = None) -> Column:

@@ -45,8 +45,10 @@ def seasonal_profiles(returns: DataFrame, min_returns: int = 10, min_months: int
 
 
 def _best_kmeans(points: DataFrame, k: int, restarts: int) -> KMeansModel:
+    """Copies of a profile come as one weighted point, so they cannot crowd out the seeding."""
+
     def fit(seed: int) -> KMeansModel:
-        kmeans = KMeans(predictionCol="group", k=k, seed=seed, tol=1e-3)
+        kmeans = KMeans(predictionCol="group", weightCol="count", k=k, seed=seed, tol=1e-3)
         return kmeans.fit(points)
 
     def shortfall(model: KMeansModel) -> tuple[int, float]:
@@ -61,14 +63,17 @@ def cluster_profiles(profiles: DataFrame, k: int = 6) -> DataFrame:
     With ``k`` distinct profiles or fewer, each is a cluster of its own.
     """
     profiles = materialize(profiles, "profiles")
-    n_distinct = profiles.select("profile").distinct().count()
+    distinct = profiles.groupBy("profile").count()
+    n_distinct = distinct.count()
     if n_distinct <= k:
         grouped = profiles.withColumn("group", F.col("profile"))
     else:
         # Poor local optima are a trouble of small samples; on large ones the runs end alike.
         restarts = 12 if n_distinct < 30 * k else 3
-        points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        grouped = _best_kmeans(points, k, restarts).transform(points)
+        features = array_to_vector(F.col("profile"))
+        points = materialize(distinct, "distinct-profiles").withColumn("features", features)
+        model = _best_kmeans(points, k, restarts)
+        grouped = model.transform(profiles.withColumn("features", features))
     # At most k rows.
     numbers = (
         grouped.groupBy("group")

@@ -106,6 +106,7 @@ def _search(probes: DataFrame, entries: DataFrame, k: int, task_rows: int) -> Da
     asked = probes.join(demand, "list_id").selectExpr(
         "asset", "vector", "probe_no", "list_id", "pmod(xxhash64(asset), n_parts) AS part"
     )
+    # Both sides stem from one table, and cogroup needs fresh aliases to tell their columns apart.
     filed = entries.join(demand, "list_id").selectExpr(
         "asset AS neighbour",
         "vector AS vector",
@@ -154,12 +155,11 @@ def nearest_assets(
     the true neighbour in the same position. ``vectors`` is read many times, so store it first.
     """
     n_vectors = vectors.count()
-    n_lists = max(math.ceil(n_vectors / list_rows), 1)
     task_rows = 2 * list_rows
-    if n_lists <= k + 1:
-        # An index would have every asset probe all of these few lists anyway.
-        entries = vectors.withColumn("list_id", F.expr(f"pmod(xxhash64(asset), {n_lists})"))
-        lists = f"posexplode(sequence(0L, {n_lists - 1}L)) AS (probe_no, list_id)"
+    if n_vectors <= (k + 1) * list_rows:
+        # An index would have so few lists that every asset probes them all anyway.
+        entries = vectors.withColumn("list_id", F.expr(f"pmod(xxhash64(asset), {k + 1})"))
+        lists = f"posexplode(sequence(0L, {k}L)) AS (probe_no, list_id)"
         return _best(_search(vectors.selectExpr("*", lists), entries, k, task_rows), k)
 
     index = _build_index(vectors, n_vectors, list_rows, seed)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.sources.storage import Location, open_in_task
+from pricepanel.sources.storage import Location, is_file_name, open_in_task
 
 # Stores on which an object only becomes visible once its upload is complete.
 _ATOMIC_UPLOADS = ("s3", "gcs")
@@ -29,7 +29,7 @@ def restore_files(files: DataFrame, uri: str) -> int:
         store, root = open_in_task(absolute_uri)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                if "/" in name or name in ("", ".", ".."):
+                if not is_file_name(name):
                     raise ValueError(f"{name!r} is not the name of a file in the folder")
                 final = f"{root}/{name}"
                 draft = final if store.type_name in _ATOMIC_UPLOADS else f"{root}/.{uuid.uuid4()}"

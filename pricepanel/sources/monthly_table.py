@@ -96,7 +96,7 @@ class MonthlyTable:
         )
         pending.child(_READY).touch()
         self._apply(pending)
-        pending.remove()
+        pending.remove(_READY)
 
     def finish_interrupted(self) -> None:
         """Complete a :meth:`replace_months` that was stopped. Call it before reading to write."""

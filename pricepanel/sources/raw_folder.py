@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricepanel.sources.schemas import CSV_DIALECT, text_schema
-from pricepanel.sources.storage import Location, open_in_task
+from pricepanel.sources.storage import Location, is_file_name, open_in_task
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +25,9 @@ MAX_WARNINGS = 20
 
 def scanned_file_name() -> Column:
     """The name of the file that a row came from. Spark reports it percent-encoded."""
-    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
+    name = "_metadata.file_name"
+    decoded = f"url_decode(replace({name}, '+', '%2B'))"
+    return F.expr(f"if(contains({name}, '%'), {decoded}, {name}) AS file_name")
 
 
 def as_manifest(spark: SparkSession, names: DataFrame | Iterable[str]) -> DataFrame:
@@ -69,9 +71,10 @@ class RawFolder:
 
         def keep_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             store, root = open_in_task(absolute_uri)
-            for batch in filter(len, batches):
-                paths = [f"{root}/{name}" for name in batch["file_name"].to_pylist()]
-                yield batch.filter([entry.is_file for entry in store.get_file_info(paths)])
+            for batch in batches:
+                names = filter(is_file_name, batch["file_name"].to_pylist())
+                found = [name for name in names if store.get_file_info(f"{root}/{name}").is_file]
+                yield pa.record_batch([found], schema=batch.schema)
 
         return self.expected_files.mapInArrow(keep_files, "file_name string")
 
@@ -105,7 +108,10 @@ class RawFolder:
         return self.scan(self.spark.read.format("text"), F.expr("value AS line"), block, seq)
 
     def require_files(self, on_missing: Literal["skip", "fail"] = "skip") -> None:
-        """Warn of listed files that give no rows, or fail on missing ones; fail if all are."""
+        """Fail if no file is there. Otherwise warn of the listed ones that have no content.
+
+        With ``on_missing="fail"``, a single missing file is an error.
+        """
         if self.manifest is None:
             if not self.location.holds_match(PRICE_FILE_PATTERN):
                 raise FileNotFoundError(f"No {PRICE_FILE_PATTERN} file in {self.location.uri}")
@@ -124,7 +130,7 @@ class RawFolder:
             raise FileNotFoundError(f"None of the listed files is in {self.location.uri}")
 
     def _why_unread(self, name: str) -> str:
-        if not self.location.child(name).exists():
+        if not (is_file_name(name) and self.location.child(name).exists()):
             return "missing"
         return "hidden" if name.startswith(("_", ".")) else "empty"
 

@@ -19,6 +19,11 @@ def join_path(root: str, *parts: str) -> str:
     return "/".join([str(root).rstrip("/"), *parts])
 
 
+def is_file_name(name: str) -> bool:
+    """Whether text from a table can name a file directly inside a folder."""
+    return name not in ("", ".", "..") and not {"/", "\0"} & set(name) and len(name.encode()) < 256
+
+
 class Location:
     """A path or URI, resolved through the session's Hadoop configuration."""
 
@@ -66,7 +71,9 @@ class WorkFolder(Location):
         super().__init__(spark, join_path(parent, f"{label}-{uuid.uuid4().hex}"))
         self.make_folder()
 
-    def remove(self) -> None:
+    def remove(self, marker: str) -> None:
+        """Remove the folder, its marker first, so that a half-removed one never looks whole."""
+        self._fs.delete(self.child(marker)._path, False)
         self._fs.delete(self._path, True)
 
     def remove_on_exit(self) -> None:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -14,7 +16,7 @@ from pricepanel.sources.monthly_table import MONTH
 from pricepanel.sources.price_csv import typed_columns
 from pricepanel.sources.raw_folder import PRICE_FILE_PATTERN, as_manifest, scanned_file_name
 from pricepanel.sources.schemas import CSV_DIALECT, FEATURES, PRICE_FILE, text_schema
-from pricepanel.sources.storage import join_path
+from pricepanel.sources.storage import Location, join_path
 from pricepanel.streaming.feed import ANY_FILE_AGE
 from pricepanel.streaming.job import StreamJob
 
@@ -26,12 +28,16 @@ def watch_price_files(
     spark: SparkSession, uri: str, manifest: DataFrame | Iterable[str] | None = None
 ) -> DataFrame:
     """Stream the typed lines of new files that are listed, or else named ``coin_*.csv``."""
+    # One name with a character such as [ or * makes Spark read its whole batch twice, unless
+    # the lookup is recursive. The files in subfolders that this lets in are filtered out again.
     reader = spark.readStream.schema(text_schema(*PRICE_FILE.names)).options(
-        header=True, maxFileAge=ANY_FILE_AGE, **CSV_DIALECT
+        header=True, maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True, **CSV_DIALECT
     )
     if manifest is None:
         reader = reader.option("pathGlobFilter", PRICE_FILE_PATTERN)
-    cells = reader.csv(uri).select("*", scanned_file_name())
+    depth = len(re.split("/+", Location(spark, uri).child("file").absolute_uri()))
+    in_folder = F.size(F.split("_metadata.file_path", "/+")) == depth
+    cells = reader.csv(uri).where(in_folder).select("*", scanned_file_name())
     if manifest is not None:
         cells = cells.join(as_manifest(spark, manifest), "file_name", "left_semi")
     return cells.select(*typed_columns())

@@ -50,6 +50,7 @@ PRICE_FILES = {
         'Adj Close, Close ,,Date,"Name, long",Open,High,Low,close,SNo,Volume,Market-Cap\n'
         "9,1.5,x,2021-03-01,R,1,2,0.5,7,1,10,100\n"
     ),
+    "coin_{Glob}[1]*+.csv": f"{PRICE_FILE_HEADER}\n1,G,G,2021-01-01,1,1,1,1,1,1\n",
     "coin_HeaderOnly.csv": PRICE_FILE_HEADER,
     "coin_Blank.csv": "\n\n",
     "coin_ZeroBytes.csv": "",
@@ -57,7 +58,7 @@ PRICE_FILES = {
     "notes.txt": "Not a price file.\n",
 }
 UNLISTED = ["coin_bitcoin.csv", "notes.txt"]
-MISSING = ["coin_Missing.csv", "coin_Bitcoin.csv "]
+MISSING = ["coin_Missing.csv", "coin_Bitcoin.csv ", "./coin_Bitcoin.csv", "", "x" * 1000, "*"]
 MANIFEST = [*(name for name in PRICE_FILES if name not in UNLISTED), *MISSING, "coin_Bitcoin.csv"]
 
 

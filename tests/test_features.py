@@ -54,6 +54,7 @@ def test_only_real_days_are_dates(spark):
 def test_only_decimals_are_numbers(spark):
     cells = {"1": 1.0, " -1.5 ": -1.5, "+.5": 0.5, "2.": 2.0, "1e-7": 1e-7, "NaN": NAN}
     cells |= dict.fromkeys([None, "", "-", ".", "$1.5", "1,001.50", "1d", "0x10", "Infinity", "1e"])
+    cells |= dict.fromkeys(["0x1p3", "-0X1P3", "1 2", "1_000", "--1", "nan", "-inf"])
     table = spark.createDataFrame([(cell,) for cell in cells], "close string")
     assert_rows(rows(coerce_types(table)), [(value,) for value in cells.values()], ordered=True)
 

@@ -193,6 +193,14 @@ def test_few_distinct_profiles_are_clusters_of_their_own(spark):
     assert_rows(rows(clusters, "asset", "cluster"), [("A", 1), ("B", 2), ("C", 1)])
 
 
+def test_a_crowd_of_copies_leaves_no_cluster_empty(spark):
+    profiles = spark.range(20_000).selectExpr(
+        "string(id) AS asset", "array(double(if(id < 5, id, 100 + id % 3 * 100))) AS profile"
+    )
+    clusters = seasonal_clusters.cluster_profiles(profiles).select("cluster").distinct()
+    assert sorted(rows(clusters)) == [(number,) for number in range(1, 7)]
+
+
 def test_planted_regimes_are_found_and_dated(spark):
     random = np.random.default_rng(2)
     shapes = {"calm": (0, 1), "rally": (3, 2.5), "crash": (-4, 3)}

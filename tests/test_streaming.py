@@ -84,9 +84,11 @@ def test_a_batch_stores_only_the_bars_that_it_changes(spark, deliver):
 def test_each_price_file_is_ingested_once(spark, tmp_path):
     raw = write_files(tmp_path / "raw", {"coin_A 1.csv": price_file(1, "?", 3), "notes.txt": "x"})
     FileIngestJob(spark, tmp_path / "job").catch_up(watch_price_files(spark, raw))
-    write_files(tmp_path / "raw", {"coin_B.csv": price_file(4)})
+    write_files(tmp_path / "raw", {"coin_B.csv": price_file(4), "coin_[C].csv": price_file(5)})
+    write_files(tmp_path / "raw" / "old", {"coin_B.csv": price_file(6)})
     lines = FileIngestJob(spark, tmp_path / "job").catch_up(watch_price_files(spark, raw))
-    assert_rows(rows(lines, "asset", "close"), [("A 1", 1.0), ("A 1", 3.0), ("B", 4.0)])
+    expected = [("A 1", 1.0), ("A 1", 3.0), ("B", 4.0), ("[C]", 5.0)]
+    assert_rows(rows(lines, "asset", "close"), expected)
     assert (tmp_path / "job" / "lines" / "year=2021" / "month=1").is_dir()
 
 
