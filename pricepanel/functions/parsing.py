@@ -6,6 +6,8 @@ a number. A cell is cast only after it has matched the expected shape.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType
@@ -63,7 +65,10 @@ def standard_name(name: str) -> str:
 
 def standard_name_of(cell: Column | str) -> Column:
     """:func:`standard_name` for names that are held in a column."""
-    return F.translate(F.lower(F.regexp_replace(cell, r"(?U)^\s+|\s+$", "")), " -", "__")
+    trimmed = F.regexp_replace(cell, r"(?U)^\s+|\s+$", "")
+    name = F.translate(trimmed, f"{ascii_uppercase} -", f"{ascii_lowercase}__")
+    # The first use of lower loads Unicode tables for seconds, so it is kept for names that need it.
+    return F.when(name.rlike(r"\P{ASCII}"), F.lower(name)).otherwise(name)
 
 
 def asset_from_file_name(file_name: Column | str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.functions.numeric import basis_points
+from pricepanel.functions.numeric import basis_points, is_finite
 from pricepanel.functions.statistics import deviation_from_sums
 from pricepanel.operators.features import RETURN, defined_returns
 from pricepanel.operators.series import last_bars, series_window, with_moving_sums
@@ -65,8 +65,8 @@ def _split(examples: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:
     """
     stored = materialize(examples.where("known_on IS NOT NULL").drop(RETURN), "examples")
     snapped = {name: F.rint(F.col(name) / _GRID_STEP) * _GRID_STEP for name in _FEATURES}
-    training = stored.where(F.col("known_on") < cutoff).withColumns(snapped)
-    return training, stored.where(F.col("date") >= cutoff)
+    training = stored.where((F.col("known_on") < cutoff) & is_finite(F.greatest(*_FEATURES)))
+    return training.withColumns(snapped), stored.where(F.col("date") >= cutoff)
 
 
 def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
@@ -88,6 +88,7 @@ def forecast_volatility(returns: DataFrame, cutoff: dt.date) -> DataFrame:
         }
     )
     training, held_out = _split(examples, cutoff)
+    training = training.where(is_finite("actual_pct"))
     cells = training.groupBy(_FEATURES).agg(
         F.avg(F.ln(F.col("actual_pct") + _FLOOR_PCT)).alias("label"),
         # Errors count in percent, so an example weighs as much as its asset usually moves.

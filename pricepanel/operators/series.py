@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 _BY_DATE = "PARTITION BY asset ORDER BY date"
 
 # Ten thousand years of daily values below this size still add up within a 64-bit integer.
-_LOW_PART = 2**40
+_PART = 2**40
 
 
 def series_window() -> WindowSpec:
@@ -45,37 +45,54 @@ def value_before(expression: str, frame: str) -> str:
     return f"last({expression}) OVER ({_BY_DATE} {frame})"
 
 
+def _split_by_size(term: str) -> str:
+    """SQL for a whole number as two exact integer parts and the rest; null if it is not finite."""
+    whole = f"coalesce(double({term}), 0)"
+    return f"""CASE
+        WHEN abs({whole}) < {_PART}D THEN struct(bigint({whole}) AS low, 0L AS mid, 0D AS high)
+        WHEN abs({whole}) < 1e300 THEN struct(
+            bigint({whole} % {_PART}D) AS low,
+            bigint({whole} % {_PART**2}D / {_PART}D) AS mid,
+            {whole} - {whole} % {_PART**2}D AS high)
+    END"""
+
+
 def with_moving_sums(
     bars: DataFrame, terms: Mapping[str, str], frames: Mapping[str, str]
 ) -> DataFrame:
     """Add a column ``<term>_<frame>`` with the sum of each term over each frame.
 
-    ``terms`` are SQL expressions whose values are finite whole numbers; nulls count as 0.
+    ``terms`` are SQL expressions whose values are whole numbers. Nulls count as 0, and a value that
+    is not finite makes the sum NaN for as long as it lies in the frame.
 
     Spark adds up a sliding frame afresh for every row, so a year costs 365 steps a row. Here a
-    frame is the difference of two running totals, at the same cost for any width. Each term is
-    totalled in two parts, an exact integer for ordinary sizes and the excess above it, so that a
-    price glitch leaves no rounding error behind in the frames after it.
+    frame is the difference of two running totals, at the same cost for any width. The totals are
+    kept in exact parts, so that a price glitch leaves no rounding error in the frames after it.
     """
-    parts = []
-    for name, term in terms.items():
-        whole = f"coalesce(double({term}), 0)"
-        low = f"if(abs({whole}) < {_LOW_PART}, {whole}, {whole} % {_LOW_PART})"
-        running = f"OVER ({_BY_DATE} ROWS UNBOUNDED PRECEDING)"
-        parts.append(f"sum(try_cast({low} AS bigint)) {running} AS {name}_low")
-        parts.append(f"sum({whole} - {low}) {running} AS {name}_high")
-
-    def growth(part: str, frame: str) -> str:
-        return f"(_totals.{part} - coalesce(_before_{frame}.{part}, 0))"
-
-    starts = [f"{value_before('_totals', sql)} AS _before_{frame}" for frame, sql in frames.items()]
-    sums = [
-        f"{growth(f'{name}_low', frame)} + {growth(f'{name}_high', frame)} AS {name}_{frame}"
-        for frame in frames
-        for name in terms
+    running = f"OVER ({_BY_DATE} ROWS UNBOUNDED PRECEDING)"
+    totals = {}
+    for name in terms:
+        totals[f"{name}_spoilt"] = f"count_if(_{name} IS NULL)"
+        totals |= {f"{name}_{part}": f"sum(_{name}.{part})" for part in ("low", "mid", "high")}
+    # Totals that cannot be null keep the generated code small enough for the JVM to compile.
+    so_far = ", ".join(f"coalesce({sql} {running}, 0) AS {name}" for name, sql in totals.items())
+    zeros = ", ".join(f"0 AS {name}" for name in totals)
+    starts = [
+        f"coalesce({value_before('_totals', sql)}, struct({zeros})) AS _before_{frame}"
+        for frame, sql in frames.items()
     ]
+
+    def frame_sum(name: str, frame: str) -> str:
+        spoilt, low, mid, high = (
+            f"(_totals.{name}_{part} - _before_{frame}.{name}_{part})"
+            for part in ("spoilt", "low", "mid", "high")
+        )
+        return f"if({spoilt} > 0, double('NaN'), {low} + {mid} * {_PART}D + {high})"
+
+    sums = [f"{frame_sum(name, frame)} AS {name}_{frame}" for frame in frames for name in terms]
     return (
-        bars.selectExpr("*", f"struct({', '.join(parts)}) AS _totals")
+        bars.selectExpr("*", *(f"{_split_by_size(sql)} AS _{name}" for name, sql in terms.items()))
+        .selectExpr("*", f"struct({so_far}) AS _totals")
         .selectExpr("*", *starts)
         .selectExpr(*(f"`{name}`" for name in bars.columns), *sums)
     )

@@ -214,11 +214,11 @@ def test_the_median_of_a_day_is_exact_with_repeated_returns(spark):
 
 
 def test_a_glitch_leaves_no_trace_in_later_windows(spark):
-    values = [1.5, 3e15, -100.0, 0.01, 0.02, 0.07, 0.07, 0.07]
+    values = [1.5, 3e15, -100.0, 0.01, 0.02, NAN, 1.0, 25e3, -7e9, 0.5, 0.07, 0.07, 0.07]
     windows = volatility.calendar_window_volatility(moves_of(spark, A=values), days=[3])
     found = [row.volatility_3d for row in windows.orderBy("date").collect()]
-    expected = [np.std(values[max(end - 3, 0) : end], ddof=1) for end in range(2, 8)]
-    assert found[1:-1] == pytest.approx(expected, rel=1e-12)
+    expected = [np.std(values[max(end - 3, 0) : end], ddof=1) for end in range(2, len(values))]
+    assert found[1:-1] == pytest.approx(expected, rel=1e-12, nan_ok=True)
     assert (found[0], found[-1]) == (None, 0.0)
 
 

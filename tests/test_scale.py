@@ -78,6 +78,16 @@ def test_all_files_are_loaded_in_one_scan_without_a_shuffle(spark, sample_dir):
     assert "Exchange" not in plan
 
 
+@pytest.mark.parametrize(
+    "name", ["calendar_window_volatility", "rolling_benchmark_beta", "load_files_by_header"]
+)
+def test_generated_code_is_small_enough_to_be_compiled(spark, faulty_dir, configure, capsys, name):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    QUERIES[name](spark, faulty_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 @pytest.fixture
 def lopsided(spark, configure):
     """Rows in no order, nine tenths of them in one group, with some null values."""
