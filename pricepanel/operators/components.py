@@ -5,19 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel.operators.skew import salted_join
 from pricepanel.sources.storage import materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end to that node's own lowest neighbour."""
     lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    return edges.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    return salted_join(edges, lowest, ["low"], spread=["high"], how="left").selectExpr(
+        "high", "coalesce(lowest, low) AS low"
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    return edges.join(lowest, "high").selectExpr(
+    return salted_join(edges, lowest, ["high"], spread=["low"]).selectExpr(
         "if(low = lowest, high, low) AS high", "lowest AS low"
     )
 
@@ -34,6 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The lowest nodes themselves have no row. The number of steps grows with the logarithm of the
     longest chain, the edges never multiply, and each step is stored so that it is not redone.
+    The edges of a hub are spread over many tasks.
     """
     edges = (
         edges.toDF("a", "b")
@@ -42,5 +46,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct(), "edges")
+        edges = materialize(_large_star(edges), "edges")
+        edges = materialize(_small_star(edges).distinct(), "edges")
     return edges.selectExpr("high AS node", "low AS component")
