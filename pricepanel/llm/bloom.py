@@ -1,0 +1,41 @@
+"""A Bloom filter of bounded size, to keep rows without a partner out of a join."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# 2**22 words of 64 bits: no filter is larger than 32 MiB.
+_MAX_ADDRESS_BITS = 22
+# A key sets four bits of one word, each chosen by six of its own low bits.
+_SHIFTS = (0, 6, 12, 18)
+
+
+class BloomFilter:
+    """A broadcast summary of a column of 64-bit hashes, which is read twice.
+
+    It never rejects a key that it holds. Past some 50 million keys it passes ever more of the
+    others, so the join that follows has more rows to refuse but gives the same result.
+    """
+
+    def __init__(self, rows: DataFrame, key: Column):
+        self._bits = min(rows.count().bit_length() + 1, _MAX_ADDRESS_BITS)
+        mask = " | ".join(f"shiftleft(1L, int(shiftright(key, {n}) & 63))" for n in _SHIFTS)
+        filled = (
+            rows.select(key.alias("key"))
+            .groupBy(F.shiftrightunsigned("key", 64 - self._bits).alias("address"))
+            .agg(F.expr(f"bit_or({mask}) AS word"))
+            .toArrow()
+        )
+        words = np.zeros(1 << self._bits, np.int64)
+        words[filled["address"].to_numpy()] = filled["word"].to_numpy()
+        self._words = rows.sparkSession.sparkContext.broadcast(words.view(np.uint64))
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        keys = keys.view(np.uint64)
+        words = self._words.value[(keys >> (64 - self._bits)).view(np.int64)]
+        found = np.ones_like(words)
+        for shift in _SHIFTS:
+            found &= words >> ((keys >> shift) & 63)
+        return found.astype(bool)
