@@ -73,18 +73,19 @@ def without_lines(rows: DataFrame, line_numbers: str) -> DataFrame:
     return restored_rows(rows, F.expr(f"if({line_numbers} IS NULL, row.text, {shortened})"))
 
 
-def may_be_among(findings: DataFrame) -> Column:
-    """True for every document that a stored table names, and for few others.
+def may_be_among(table: DataFrame, column: str = "doc_id") -> Column:
+    """True for every value of a column that a stored table has too, and for few others.
 
-    Texts for which it is false need not be shuffled to meet that table.
+    Rows for which it is false need not be shuffled to meet that table.
     """
-    named = BloomFilter(findings, F.xxhash64("doc_id"))
+    known = BloomFilter(table, F.xxhash64(column))
 
     @F.arrow_udf("boolean")
-    def may_be_named(keys: pa.Array) -> pa.Array:
-        return pa.array(named.may_hold(keys.to_numpy()))
+    def may_be_known(keys: pa.Array) -> pa.Array:
+        return pa.array(known.may_hold(keys.to_numpy()))
 
-    return may_be_named(F.xxhash64("doc_id"))
+    # The mark keeps Spark from copying the filter to the other side of the join.
+    return may_be_known.asNondeterministic()(F.xxhash64(column))
 
 
 def with_findings(texts: DataFrame, findings: DataFrame) -> DataFrame:

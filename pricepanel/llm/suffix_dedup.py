@@ -28,7 +28,14 @@ from pricepanel.llm.arrays import (
     runs,
     window_hashes,
 )
-from pricepanel.llm.corpus import KEY, keyed_texts, map_texts, reported_id, with_findings
+from pricepanel.llm.corpus import (
+    KEY,
+    keyed_texts,
+    map_texts,
+    may_be_among,
+    reported_id,
+    with_findings,
+)
 from pricepanel.llm.suffix_array import common_prefixes, merge_sorted, suffix_array
 from pricepanel.llm.winnowing import gaps, merged_spans, stretches, survey, with_texts
 from pricepanel.sources.storage import materialize
@@ -58,7 +65,8 @@ def _deal_into_shards(found: DataFrame, shard_bytes: int) -> DataFrame:
     shard = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64(*KEY, "start"), parts)), n_shards)
     stretch = F.struct("start", "end", shard.alias("shard"), (parts > 1).alias("spread"))
     # With the anchors stored, Spark splits the rows of a hot one over many tasks.
-    return found.join(anchors, "anchor").groupBy(KEY).agg(F.collect_list(stretch).alias("stretches"))
+    shared = found.where(may_be_among(anchors, "anchor")).join(anchors, "anchor")
+    return shared.groupBy(KEY).agg(F.collect_list(stretch).alias("stretches"))
 
 
 def _cut_stretches(texts: list[bytes], chunk: pa.RecordBatch) -> dict:
@@ -71,7 +79,10 @@ def _cut_stretches(texts: list[bytes], chunk: pa.RecordBatch) -> dict:
 
 def _search_shard(length: int, shard: pa.Table) -> pa.Table:
     """The repeated spans of a shard, and in sorted order each ``string`` that others may hold."""
-    pieces = shard["data"].to_pylist()
+    # Copies of a stretch are sorted once, and their suffixes count as often as they occur.
+    distinct = shard["data"].combine_chunks().dictionary_encode()
+    pieces, piece_of_row = distinct.dictionary.to_pylist(), distinct.indices.to_numpy()
+    n_copies, rows_by_piece = np.bincount(piece_of_row), np.argsort(piece_of_row)
     # A serial number after each stretch keeps common prefixes from running on into the next.
     data = b"".join(piece + n.to_bytes(4, "little") for n, piece in enumerate(pieces))
     sizes = np.array(list(map(len, pieces)))
@@ -83,22 +94,26 @@ def _search_shard(length: int, shard: pa.Table) -> pa.Table:
     interval = np.cumsum(common_prefixes(data, order) < length)[fits[order]]
     order = order[fits[order]]
     first, last = runs(changes(interval))
+    occurrences = np.add.reduceat(np.repeat(n_copies, sizes + 4)[order], first)
 
-    def located(starts: np.ndarray, ends: np.ndarray, **more: pa.Array) -> pa.Table:
+    def located(starts: np.ndarray, ends: np.ndarray, n_rows: np.ndarray, **more) -> pa.Table:
         piece = owners(offsets, starts)
-        shift = shard["start"].to_numpy()[piece] - offsets[piece]
-        keys = {name: shard[name].take(piece) for name in [*KEY, "shard"]}
-        return pa.table(keys | {"start": starts + shift, "end": ends + shift} | more)
-
-    repeats = np.sort(order[np.repeat(last > first, last - first + 1)])
-    spans = located(*merge_spans(repeats, repeats + length))
-
-    shared = np.repeat(shard["spread"].to_numpy(), sizes + 4)[order[first]]
-    starts = order[first[shared]]
+        row = rows_by_piece[ranges(offsets_of(n_copies)[piece], n_rows[piece])]
+        shift = shard["start"].to_numpy()[row] - offsets[piece_of_row[row]]
+        start, end = (np.repeat(edge, n_rows[piece]) + shift for edge in (starts, ends))
+        keys = {name: shard[name].take(row) for name in [*KEY, "shard"]}
+        return pa.table(keys | {"start": start, "end": end} | more)
+
+    repeats = np.sort(order[np.repeat(occurrences > 1, last - first + 1)])
+    spans = located(*merge_spans(repeats, repeats + length), n_copies)
+
+    spread = np.bincount(piece_of_row, shard["spread"].to_numpy()) > 0
+    shared = first[np.repeat(spread, sizes + 4)[order[first]]]
+    starts = order[shared]
     strings = sliding_window_view(np.frombuffer(data, np.uint8), length)[starts]
     strings = pa.Array.from_buffers(pa.binary(length), len(starts), [None, pa.py_buffer(strings)])
     open_strings = located(
-        starts, starts + length, rank=first[shared], string=strings.cast(pa.binary())
+        starts, starts + length, np.ones_like(n_copies), rank=shared, string=strings.cast(pa.binary())
     )
     return pa.concat_tables([open_strings, spans], promote_options="default")
 

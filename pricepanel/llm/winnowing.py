@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from pricepanel.llm.arrays import changes, merge_spans, nest, owners, ranges, runs
+from pricepanel.llm.arrays import changes, merge_spans, nest, owners, runs
 from pricepanel.llm.corpus import KEY, map_texts, may_be_among
 from pricepanel.sources.storage import materialize
 
@@ -35,7 +35,7 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 def stretches(gram_hashes: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> pa.Array:
     """For each text, the runs of windows with one ``anchor``, as spans from ``start`` to ``end``.
 
-    ``periodic`` says that the anchor occurs twice in the span, so that it may repeat itself.
+    ``periodic`` marks the stretches that may repeat a window of their own.
     """
     lowest = _sliding_min(gram_hashes, window - gram + 1)
     text_starts, text_stops = offsets[:-1], offsets[1:] - window + 1
@@ -45,19 +45,16 @@ def stretches(gram_hashes: np.ndarray, offsets: np.ndarray, window: int, gram: i
         opens[cuts[(cuts >= 0) & (cuts < len(opens))]] = True
     first, last = runs(opens)
     row = owners(offsets, first)
+    # If two windows of a stretch are equal, its anchor enters again between them.
+    periodic = np.logical_or.reduceat((gram_hashes[window - gram :] == lowest) & ~opens, first)
     inside = first < text_stops[row]
     first, last, row = first[inside], last[inside], row[inside]
-
-    # The first window holds the anchor once. An equal window later on holds it again, further on.
-    n_grams = last - first + window - gram + 1
-    is_anchor = gram_hashes[ranges(first, n_grams)] == np.repeat(lowest[first], n_grams)
-    n_anchors = np.bincount(np.searchsorted(np.cumsum(n_grams), np.flatnonzero(is_anchor), "right"))
     return nest(
         np.searchsorted(row, np.arange(len(offsets))),
         anchor=lowest[first].view(np.int64),
         start=(first - offsets[row]).astype(np.int32),
         end=(last + window - offsets[row]).astype(np.int32),
-        periodic=n_anchors > 1,
+        periodic=periodic[inside],
     )
 
 
