@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.llm.arrays import changes, mix, owners, ranges, runs, window_hashes
-from pricepanel.llm.corpus import KEY, keyed_texts, map_texts, reported_id, with_findings
+from pricepanel.llm.corpus import (
+    KEY,
+    keyed_texts,
+    map_texts,
+    may_be_among,
+    reported_id,
+    with_findings,
+)
 from pricepanel.llm.winnowing import gaps, merged_spans, stretches, survey, with_texts
 from pricepanel.llm.words import Words
 from pricepanel.sources.storage import materialize
@@ -56,7 +63,8 @@ def _shared_passages(texts: DataFrame, found: DataFrame, window: int) -> DataFra
     # With the anchors stored, Spark splits the rows of a hot one over many tasks.
     anchors = materialize(anchors.where("shared").drop("shared"), "anchors")
     wanted = (
-        found.join(anchors, "anchor")
+        found.where(may_be_among(anchors, "anchor"))
+        .join(anchors, "anchor")
         .groupBy(KEY)
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
