@@ -4,7 +4,9 @@ Everything here is a DataFrame operation. A document is a sequence of line ids,
 a suffix. Prefix doubling (Manber and Myers, 1993) ranks the suffixes by their first 1, 2, 4, ...
 lines. A rank is the first place in the suffix array that a suffix can still take, so the suffixes
 that share one at depth d are an interval of that array with a common prefix of at least d lines.
-The earliest member of such an interval is the original, and the others are copies of it.
+The earliest member of such an interval is the original, and the others are copies of it. The deepest
+interval in which a suffix is a copy gives its longest match, and overlapping matches join into the
+maximal repeated runs that are deleted.
 """
 
 from __future__ import annotations
@@ -58,19 +60,23 @@ def _refine(suffixes: DataFrame, ranges: Column) -> DataFrame:
         *KEY,
         "place",
         "line_no",
+        "n_chars",
         "rank + coalesce(before, 0) AS rank",
         "if(n > 1 AND goes_on, first, NULL) AS original",
     )
 
 
 def _look_ahead(ranked: DataFrame, step: int) -> DataFrame:
-    """Give each tied suffix the rank ``step`` lines on as ``next``, or -1 if it ends before."""
+    """Give each tied suffix the rank ``step`` lines on as ``next``, or -1 if it ends before.
+
+    It ``goes_on`` if that suffix is tied too. Otherwise it is unique or ends within the next depth.
+    """
     in_document = Window.partitionBy(KEY).orderBy("place")
-    goes_on = F.lead("place", step).over(in_document) == F.col("place") + step
-    ahead = F.when(goes_on, F.lead("rank", step).over(in_document)).otherwise(-1)
+    reaches = F.lead("place", step).over(in_document) == F.col("place") + step
+    ahead = F.when(reaches, F.lead("rank", step).over(in_document)).otherwise(-1)
     return ranked.withColumns(
         {
-            "goes_on": goes_on,
+            "goes_on": reaches & F.lead(F.isnotnull("original"), step).over(in_document),
             "next": F.when(F.col("original").isNotNull(), ahead),
             "unsettled": F.count("original").over(Window.partitionBy(KEY)) > 0,
         }
@@ -97,63 +103,45 @@ def rank_suffixes(lines: DataFrame, min_lines: int = 1) -> DataFrame:
         ranges, depth = F.expr(f"(next + 1) div {range_width}"), depth + step
 
 
-def _maximal_runs(lines: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Each match of a copy with an ``original``, from the first line to the last that they share."""
-    copies = (
+def _maximal_runs(ranks: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """The ``line_numbers`` of each run of copied lines, and the ``original`` of its longest start."""
+    matches = (
         ranks.where(F.col("original") != F.struct(*KEY, "place", "line_no"))
         .repartition(*KEY)
-        .groupBy(*KEY, "place", "original")
-        .agg(F.max("depth").alias("depth"))
-    )
-    alignment = Window.partitionBy(
-        *KEY, "original.doc_id", "original.text_hash", F.expr("place - original.place")
-    ).orderBy("place")
-    starts = copies.withColumn("before", F.lag("place", 1, -2).over(alignment)).where(
-        "before < place - 1"
+        .groupBy(*KEY, "place", "line_no", "n_chars")
+        .agg(F.max("depth").alias("depth"), F.max_by("original", "depth").alias("original"))
     )
-    # The two parted in the round after their last shared depth, so within twice that many lines.
-    compared = starts.selectExpr(
-        *KEY, "place AS start", "original", "explode(sequence(0, 2 * depth - 1)) AS n"
-    )
-    theirs = lines.selectExpr(
-        "doc_id AS their_doc",
-        "text_hash AS their_text",
-        "place AS their_place",
-        "line_id AS their_line",
-    )
-    is_their_line = """their_doc = original.doc_id AND their_text = original.text_hash
-        AND their_place = original.place + n"""
+    end = F.expr(f"place + if(depth >= {min_lines:d}, depth, int(n_chars >= {min_chars:d}))")
+    in_document = Window.partitionBy(KEY).orderBy("place")
+    opens_run = F.col("place") >= F.lag("reach", 1, 0).over(in_document)
     return (
-        compared.join(theirs, F.expr(is_their_line), "left")
-        .withColumn("place", F.expr("start + n"))
-        .join(lines, [*KEY, "place"], "left")
-        .groupBy(*KEY, "start", "original")
+        matches.withColumn("reach", F.max(end).over(in_document))
+        .withColumn("opens_run", opens_run)
+        .withColumn("run", F.count_if("opens_run").over(in_document))
+        .where("place < reach")
+        .groupBy(*KEY, "run")
         .agg(
-            F.expr("min(if(line_id = their_line, NULL, n)) AS n_lines"),
-            F.expr("sort_array(collect_list((n, line_no, n_chars))) AS lines"),
+            F.collect_list("line_no").alias("line_numbers"),
+            F.min_by("original", "place").alias("original"),
         )
-        .withColumn("lines", F.expr("slice(lines, 1, n_lines)"))
     )
 
 
 def _deletions(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """Per document with any: its ``copied_runs`` and the numbers of the ``deleted`` lines."""
-    lines = materialize(repeated_lines(docs), "repeated-lines")
+    ranks = rank_suffixes(materialize(repeated_lines(docs), "repeated-lines"), min_lines)
     run = F.struct(
-        F.expr("lines[0].line_no AS first_line"),
-        "n_lines",
+        F.array_min("line_numbers").alias("first_line"),
+        F.size("line_numbers").alias("n_lines"),
         reported_id("original.doc_id").alias("source_doc_id"),
         F.col("original.line_no").alias("source_line"),
     )
-    deleted = f"filter(lines, line -> n_lines >= {min_lines} OR line.n_chars >= {min_chars})"
     return (
-        _maximal_runs(lines, rank_suffixes(lines, min_lines))
-        .withColumn("deleted", F.expr(f"{deleted}.line_no"))
-        .where("size(deleted) > 0")
+        _maximal_runs(ranks, min_lines, min_chars)
         .groupBy(KEY)
         .agg(
             F.sort_array(F.collect_list(run)).alias("copied_runs"),
-            F.expr("sort_array(array_distinct(flatten(collect_list(deleted)))) AS deleted"),
+            F.flatten(F.collect_list("line_numbers")).alias("deleted"),
         )
     )
 
@@ -165,7 +153,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> Dat
     ``min_chars`` characters and itself occurs earlier. So a short line such as a closing brace stays
     unless its neighbours are copies too. Earlier means in a document with a smaller id, or further
     up in the same one; of documents with one id, the hash of the text decides. Each of the
-    ``copied_runs`` names its first line and its length, and where it first occurs.
+    ``copied_runs`` names its first line, its length and its source; runs that overlap are one.
 
     Lines end at line feeds and are compared, by a 64-bit hash, without the white space around them.
     Blank lines neither break a run nor are deleted. A null text stays null and has no lines.

@@ -59,12 +59,14 @@ def test_the_ranks_are_places_in_the_suffix_array(spark):
 def test_a_run_is_reported_whole_with_its_source(spark):
     run = "a\nb\nc\nd\ne\nf\ng"
     rows = [(1, f"one\n\n{run}\ntwo"), (2, f"three\n{run}\nfour\na"), (3, None), (4, "")]
+    rows.append((5, "again\n" * 14))
     result = dedup_lines(documents(spark, rows))
     assert sorted(result.collect()) == [
         (1, rows[0][1], 10, 0, []),
         (2, "three\nfour\na", 10, 7, [(1, 7, 1, 2)]),
         (3, None, 0, 0, []),
         (4, "", 0, 0, []),
+        (5, "again\n", 15, 13, [(1, 13, 5, 0)]),
     ]
     assert "Python" not in result._jdf.queryExecution().optimizedPlan().toString()
 
