@@ -41,7 +41,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = materialize(lines, "lines")
     repeated = lines.groupBy("line_id", "n_chars").count().where("count > 1").drop("count")
     # With both sides stored, Spark splits the rows of a very common line over many tasks.
-    return lines.join(materialize(repeated, "line-ids"), ["line_id", "n_chars"]).distinct()
+    shared = lines.join(materialize(repeated, "line-ids"), ["line_id", "n_chars"])
+    return shared.dropDuplicates([*KEY, "place"])
 
 
 def _refine(suffixes: DataFrame, ranges: Column) -> DataFrame:
