@@ -118,13 +118,15 @@ def hamming_links(fingerprints: DataFrame, radius: int = 3, max_bucket: int = 25
         entries = entries.mapInArrow(partial(_into_tables, radius), "fingerprint long, mask long")
         entries = materialize(entries, "tables").withColumn("masked", F.expr("fingerprint & mask"))
         shared = materialize(entries.groupBy(_BUCKET).count().where("count > 1"), "buckets")
-        small, crowded = (shared.where(f"count {test} {max_bucket}") for test in ("<=", ">"))
-        buckets = entries.join(small, _BUCKET).groupBy(_BUCKET)
+        # With both sides stored, Spark splits the rows of a crowded bucket over many tasks.
+        sized = materialize(entries.join(shared, _BUCKET), "collisions")
+        buckets = sized.where(F.col("count") <= max_bucket).groupBy(_BUCKET)
         members = buckets.agg(F.collect_list("fingerprint").alias("members")).select("members")
         links.append(members.mapInArrow(partial(_link_buckets, radius), "a long, b long"))
+        crowded = sized.where(F.col("count") > max_bucket)
         if crowded.isEmpty():
             return materialize(reduce(DataFrame.union, links), "links")
-        entries = entries.join(crowded, _BUCKET).select("fingerprint", "mask").distinct()
+        entries = crowded.select("fingerprint", "mask").distinct()
 
 
 def _components(docs: DataFrame, shingle: int, radius: int, max_bucket: int) -> DataFrame:
