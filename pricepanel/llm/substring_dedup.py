@@ -99,22 +99,26 @@ def _probes(window: int, texts: list[bytes], _: pa.RecordBatch) -> dict:
 def _hits(passages: DataFrame, window: int) -> DataFrame:
     """Per passage: each indexed block that it holds, with the ``places`` where it does."""
     columns = "block long, place int, lead int, context binary"
-    index = (
-        map_texts(passages, partial(_blocks, window), columns, keep=["doc_id", "passage"])
-        .groupBy("block")
-        .agg(F.min(F.struct("doc_id", "passage", "place", "lead", "context")).alias("source"))
-    )
+    blocks = map_texts(passages, partial(_blocks, window), columns, keep=["doc_id", "passage"])
+    source = F.struct("doc_id", "passage", "place")
+    index = materialize(blocks.groupBy("block").agg(F.min(source).alias("source")), "blocks")
     probes = map_texts(
         passages, partial(_probes, window), "block long, place int", keep=["passage"]
     )
     # With the index stored, Spark splits the probes of a hot block over many tasks.
-    return (
-        probes.join(materialize(index, "blocks"), "block")
+    hits = (
+        probes.join(index, "block")
         .where("passage != source.passage OR place != source.place")
         .groupBy("passage", "source")
         .agg(F.collect_list("place").alias("places"))
+    )
+    hits = materialize(hits, "hits")
+    # Contexts are the bulk of the data, so only those of blocks with a hit are moved.
+    contexts = blocks.select(source.alias("source"), "lead", "context")
+    return (
+        hits.join(contexts.where(may_be_among(hits, "source")), "source")
         .groupBy("passage")
-        .agg(F.collect_list(F.struct("source.*", "places")).alias("hits"))
+        .agg(F.collect_list(F.struct("source.*", "lead", "context", "places")).alias("hits"))
     )
 
 
