@@ -13,13 +13,14 @@ from pricepanel.queries.inputs import (
     sql_round,
 )
 from pricepanel.sources.archive import restore_files
+from pricepanel.sources.raw_folder import RawFolder
 from pricepanel.sources.storage import scratch_folder
 from pricepanel.sources.tables import read_table
 from pricepanel.streaming.alerts import ExtremeMovesJob
 from pricepanel.streaming.bars import CurrentBarsJob
 from pricepanel.streaming.benchmark import BenchmarkPricesJob
 from pricepanel.streaming.feed import replay
-from pricepanel.streaming.file_ingest import FileIngestJob, watch_price_files
+from pricepanel.streaming.file_ingest import FileIngestJob
 from pricepanel.streaming.job import StreamJob
 from pricepanel.streaming.seasonality import MonthlySeasonalityJob
 from pricepanel.streaming.volatility import LatestVolatilityJob
@@ -37,11 +38,12 @@ def _backfill(spark: SparkSession, data_dir: str, job_type: type[StreamJob]) ->
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the files as they land, each once, and report the table per asset and year."""
     watched = scratch_folder(spark, "raw")
-    lines = watch_price_files(spark, watched, read_table(spark, data_dir, "file_manifest"))
+    folder = RawFolder(spark, watched, read_table(spark, data_dir, "file_manifest"))
     job = FileIngestJob(spark, scratch_folder(spark, "stream"))
-    for files in read_table(spark, data_dir, "price_files").randomSplit([1.0] * REPLAY_BATCHES, 0):
-        restore_files(files, watched)
-        job.catch_up(lines)
+    files = read_table(spark, data_dir, "price_files")
+    for batch in range(REPLAY_BATCHES):
+        restore_files(files.where(f"pmod(hash(file_name), {REPLAY_BATCHES}) = {batch}"), watched)
+        job.start(folder).awaitTermination()
     return yearly_coverage(job.result())
 
 

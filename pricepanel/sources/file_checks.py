@@ -13,7 +13,7 @@ from pricepanel.functions.parsing import (
     parse_date,
     parse_number,
 )
-from pricepanel.sources.raw_folder import MAX_WARNINGS, RawFolder
+from pricepanel.sources.raw_folder import NAMES_IN_ERROR, RawFolder, data_lines
 from pricepanel.sources.schemas import CSV_DIALECT, PRICE_FILE, PRICE_FILE_HEADER, text_schema
 from pricepanel.sources.storage import materialize
 
@@ -28,20 +28,17 @@ def _cells(line: str) -> Column:
     return F.from_csv(line, schema, {**CSV_DIALECT, "columnNameOfCorruptRecord": "misshapen"})
 
 
-def audit_files(folder: RawFolder) -> DataFrame:
-    """Each expected file as ``loaded``, ``empty`` or ``missing``, with its number of data lines."""
-    counts = folder.cells(["first_cell"]).groupBy("file_name").agg(F.count("*").alias("n"))
-    present = folder.existing_files.withColumn("present", F.lit(True))
-    status = "CASE WHEN n > 0 THEN 'loaded' WHEN present THEN 'empty' ELSE 'missing' END"
-    return (
-        folder.expected_files.join(counts, "file_name", "left")
-        .join(present, "file_name", "left")
-        .select(
-            "file_name",
-            asset_from_file_name("file_name").alias("asset"),
-            F.expr(f"{status} AS status"),
-            F.expr("coalesce(n, if(present, 0, NULL)) AS n_rows"),
-        )
+def audit_files(folder: RawFolder, loaded: DataFrame | None = None) -> DataFrame:
+    """Each expected file as ``loaded``, ``empty`` or ``missing``, with its number of data lines.
+
+    Pass the rows that were ``loaded`` from the folder, if they are at hand, to spare reading it.
+    """
+    loaded = data_lines(folder.lines()) if loaded is None else loaded
+    return folder.files.join(loaded.groupBy("file_name").count(), "file_name", "left").select(
+        "file_name",
+        asset_from_file_name("file_name").alias("asset"),
+        F.expr("nvl2(count, 'loaded', nvl2(n_bytes, 'empty', 'missing')) AS status"),
+        F.expr("coalesce(count, nvl2(n_bytes, 0, NULL)) AS n_rows"),
     )
 
 
@@ -56,32 +53,24 @@ def check_files(folder: RawFolder, date_format: str | None = None) -> DataFrame:
             cell = f"cells.{field.name}"
             bad |= F.isnotnull(cell) & F.isnull(parse_cell(cell, field.dataType, date_format))
     wording = F.concat_ws(",", *(f"cells.{name}" for name in PRICE_FILE.names))
-    is_header = F.isnull("cells.misshapen") & wording.rlike(f"(?i)^{PRICE_FILE_HEADER}$")
-
-    # Every line is tested as data and as a header, and the first one is picked out afterwards.
-    # That finds the header in the same pass, also when a large file is read in many blocks.
-    blocks = (
+    declared = F.isnull("cells.misshapen") & wording.rlike(rf"(?i)^{PRICE_FILE_HEADER}\z")
+    is_header = F.col("is_header")
+    counts = (
         folder.lines()
         .where(~is_blank("line"))
         .withColumn("cells", _cells("line"))
-        .withColumn("bad", bad)
-        .withColumn("is_header", F.col("bad") & is_header)
-        .groupBy("file_name", "block")
+        .groupBy("file_name")
         .agg(
-            F.expr("count(*) AS n"),
-            F.expr("count_if(bad) AS n_bad"),
-            F.expr("min_by(bad, seq) AS first_is_bad"),
-            F.expr("min_by(is_header, seq) AS first_is_header"),
+            F.bool_or(is_header & declared).alias("header_ok"),
+            F.count_if(~is_header).alias("n_lines"),
+            F.count_if(~is_header & bad).alias("n_bad_lines"),
         )
     )
     return (
-        folder.existing_files.join(blocks, "file_name", "left")
-        .groupBy("file_name")
-        .agg(
-            F.expr("coalesce(min_by(first_is_header, block), true) AS header_ok"),
-            F.expr("coalesce(sum(n) - 1, 0) AS n_lines"),
-            F.expr("coalesce(sum(n_bad) - int(min_by(first_is_bad, block)), 0) AS n_bad_lines"),
-        )
+        folder.files.where("n_bytes IS NOT NULL")
+        .select("file_name")
+        .join(counts, "file_name", "left")
+        .fillna({"header_ok": True, "n_lines": 0, "n_bad_lines": 0})
         .withColumn("accepted", F.expr("header_ok AND n_bad_lines = 0"))
     )
 
@@ -91,7 +80,7 @@ def require_valid_files(folder: RawFolder, date_format: str | None = None) -> No
     refused = check_files(folder, date_format).where("NOT accepted").orderBy("file_name")
     faults = [
         f"{name} (header {'ok' if header_ok else 'wrong'}, {n_bad} bad lines)"
-        for name, header_ok, _, n_bad, _ in refused.take(MAX_WARNINGS)
+        for name, header_ok, _, n_bad, _ in refused.take(NAMES_IN_ERROR)
     ]
     if faults:
         raise InvalidPriceFileError("Files break the declared schema: " + "; ".join(faults))
@@ -103,14 +92,14 @@ def rejected_lines(folder: RawFolder) -> DataFrame:
     Line numbers count from 1 and include the header and blank lines. They come from one pass in
     which the good lines of each block collapse into a count, so no file is sorted or gathered.
     """
-    filled = ~is_blank("line")
+    is_data = ~F.col("is_header") & ~is_blank("line")
     reason = F.when(F.isnull(parse_date("cells.date")), "bad_date").when(
         F.isnull(parse_number("cells.close")), "bad_close"
     )
     groups = materialize(
         folder.lines()
         .withColumn("cells", _cells("line"))
-        .withColumn("reason", F.when(filled, reason))
+        .withColumn("reason", F.when(is_data, reason))
         .groupBy(
             "file_name",
             "block",
@@ -118,31 +107,13 @@ def rejected_lines(folder: RawFolder) -> DataFrame:
             F.expr("nvl2(reason, seq, NULL) AS rejected_seq"),
             F.expr("nvl2(reason, line, NULL) AS line"),
         )
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("max(seq) AS last_seq"),
-            F.min(F.when(filled, F.col("seq"))).alias("first_filled"),
-        ),
+        .count(),
         "line-groups",
     )
-    in_file = "OVER (PARTITION BY file_name ORDER BY block)"
-    blocks = (
-        groups.groupBy("file_name", "block")
-        .agg(
-            F.expr("sum(n) AS n"),
-            F.expr("max(last_seq) AS last_seq"),
-            F.expr("min(first_filled) AS first_filled"),
-        )
-        .selectExpr(
-            "file_name",
-            "block",
-            f"sum(n) {in_file} - last_seq AS shift",
-            f"if(count(first_filled) {in_file} = 1, first_filled, NULL) AS header_seq",
-        )
-    )
+    lines_before = "sum(n) OVER (PARTITION BY file_name ORDER BY block) - n AS lines_before"
+    blocks = groups.groupBy("file_name", "block").agg(F.sum("count").alias("n"))
     return (
         groups.where("reason IS NOT NULL")
-        .join(blocks, ["file_name", "block"])
-        .where("rejected_seq IS DISTINCT FROM header_seq")
-        .selectExpr("file_name", "rejected_seq + shift AS line_no", "line", "reason")
+        .join(blocks.selectExpr("file_name", "block", lines_before), ["file_name", "block"])
+        .selectExpr("file_name", "lines_before + rejected_seq + 1 AS line_no", "line", "reason")
     )

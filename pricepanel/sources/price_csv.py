@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.parsing import (
     asset_from_file_name,
-    is_blank,
     parse_cell,
     split_cells,
     standard_name_of,
 )
 from pricepanel.sources.file_checks import require_valid_files
-from pricepanel.sources.raw_folder import RawFolder
+from pricepanel.sources.raw_folder import RawFolder, data_cells
 from pricepanel.sources.schemas import PRICE_FILE
 from pricepanel.sources.storage import materialize
 
@@ -23,19 +22,23 @@ from pricepanel.sources.storage import materialize
 HEADER_ALIASES = {"market_cap": "marketcap"}
 
 
-def typed_columns(date_format: str | None = None) -> list[Column]:
-    """The declared columns, read from text cells of the same names, and the file's ``asset``."""
-    cells = [
+def _typed(cells: DataFrame, date_format: str | None = None) -> DataFrame:
+    declared = [
         parse_cell(field.name, field.dataType, date_format).alias(field.name)
         for field in PRICE_FILE
     ]
-    return [*cells, asset_from_file_name("file_name").alias("asset")]
+    return cells.select(*declared, asset_from_file_name("file_name").alias("asset"), "file_name")
+
+
+def typed_lines(lines: DataFrame, date_format: str | None = None) -> DataFrame:
+    """Bind the cells of raw data lines, in a table or a stream, to the declared columns."""
+    return _typed(data_cells(lines, PRICE_FILE.names), date_format)
 
 
 def read_price_files(
     folder: RawFolder,
     strict: bool = False,
-    on_missing: Literal["skip", "fail"] = "skip",
+    on_missing: Literal["skip", "fail", "ignore"] = "skip",
     date_format: str | None = None,
 ) -> DataFrame:
     """One row per data line, with the declared columns, ``asset`` and ``file_name``.
@@ -46,17 +49,7 @@ def read_price_files(
     folder.require_files(on_missing)
     if strict:
         require_valid_files(folder, date_format)
-    return folder.cells(PRICE_FILE.names).select(*typed_columns(date_format), "file_name")
-
-
-def read_headers(folder: RawFolder) -> DataFrame:
-    """The ``header`` of each file that has one: its first line that is not blank."""
-    return (
-        folder.lines()
-        .where(~is_blank("line"))
-        .groupBy("file_name")
-        .agg(F.expr("min_by(line, struct(block, seq)) AS header"))
-    )
+    return typed_lines(folder.lines(), date_format)
 
 
 def header_cells(headers: DataFrame) -> DataFrame:
@@ -81,15 +74,15 @@ def read_price_files_by_header(folder: RawFolder) -> DataFrame:
         F.expr(f"min(position) FILTER (WHERE column_name = '{name}') AS {name}_at")
         for name in PRICE_FILE.names
     ]
-    cells = header_cells(read_headers(folder)).replace(HEADER_ALIASES, subset=["column_name"])
+    headers = folder.lines().where("is_header").withColumnRenamed("line", "header")
+    cells = header_cells(headers).replace(HEADER_ALIASES, subset=["column_name"])
     layouts = materialize(cells.groupBy("file_name").agg(*places), "layouts")
 
     last_needed = F.max(F.greatest(*(f"{name}_at" for name in PRICE_FILE.names)))
     slots = [f"cell_{place}" for place in range(layouts.agg(last_needed).first()[0] or 1)]
-    return (
-        folder.cells(slots)
+    return _typed(
+        data_cells(folder.lines(), slots)
         .select("file_name", F.array(*slots).alias("cells"))
         .join(layouts, "file_name")
         .selectExpr("file_name", *(f"get(cells, {n}_at - 1) AS {n}" for n in PRICE_FILE.names))
-        .select(*typed_columns(), "file_name")
     )

@@ -3,156 +3,104 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterable
 from functools import cached_property
 from typing import Literal
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricepanel.functions.parsing import is_blank
 from pricepanel.sources.schemas import CSV_DIALECT, text_schema
-from pricepanel.sources.storage import Location, is_file_name, open_in_task
+from pricepanel.sources.storage import Location, materialize
+from pricepanel.sources.text_blocks import BLOCK_BYTES, list_files, read_lines, with_sizes
 
 log = logging.getLogger(__name__)
 
 PRICE_FILE_PATTERN = "coin_*.csv"
 
-# The most file names of each kind that are fetched to plan a scan, and the most that are logged.
-_MAX_NAMES = 1000
-MAX_WARNINGS = 20
+# An error message gives this many examples of the files at fault.
+NAMES_IN_ERROR = 20
 
 
-def scanned_file_name() -> Column:
-    """The name of the file that a row came from. Spark reports it percent-encoded."""
-    name = "_metadata.file_name"
-    decoded = f"url_decode(replace({name}, '+', '%2B'))"
-    return F.expr(f"if(contains({name}, '%'), {decoded}, {name}) AS file_name")
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither blank nor their file's header."""
+    return lines.where(~F.col("is_header") & ~is_blank("line"))
 
 
-def as_manifest(spark: SparkSession, names: DataFrame | Iterable[str]) -> DataFrame:
-    """The distinct ``file_name`` values of a table, or of a plain list of names."""
-    if not isinstance(names, DataFrame):
-        names = spark.createDataFrame([(name,) for name in names], text_schema("file_name"))
-    return names.select("file_name").distinct()
+def data_cells(lines: DataFrame, names: list[str]) -> DataFrame:
+    """``file_name`` and the leading cells of every data line as text, under the given names."""
+    cells = F.from_csv("line", text_schema(*names).toDDL(), CSV_DIALECT)
+    # Spark would copy a plain expression into each later filter, and parse the line again there.
+    return data_lines(lines).select("file_name", F.inline(F.array(cells)))
+
+
+def warn_of_skipped(files: DataFrame) -> None:
+    """Name each ``file_name`` with its ``status`` in the log, and then the totals."""
+    totals = Counter()
+    for row in files.select("file_name", "status").hint("rebalance").toLocalIterator():
+        log.warning("Skipping %s file %r", row.status, row.file_name)
+        totals[row.status] += 1
+    for status, n_files in sorted(totals.items()):
+        log.warning("Skipped %d %s files", n_files, status)
 
 
 class RawFolder:
-    """Price files under a path or URI, read in one scan however many there are.
+    """Price files under a path or URI, read in one pass however many there are.
 
-    A manifest names the files to read, by exact match. Without one, every ``coin_*.csv`` is
-    read. As always in Spark, a file whose name starts with ``_`` or ``.`` is not seen. The
-    folder is compared with the manifest once, so make a new object when its files change.
+    A manifest names the files to read, by exact match and whatever the name; no other file is ever
+    opened. Without one, every ``coin_*.csv`` is read. The names are looked up once, so make a new
+    object when the files change.
     """
 
     def __init__(
-        self, spark: SparkSession, uri: str, manifest: DataFrame | Iterable[str] | None = None
+        self,
+        spark: SparkSession,
+        uri: str,
+        manifest: DataFrame | Iterable[str] | None = None,
+        block_bytes: int = BLOCK_BYTES,
     ):
         self.spark = spark
         self.location = Location(spark, uri)
-        self.manifest = None if manifest is None else as_manifest(spark, manifest)
+        self.block_bytes = block_bytes
         if not self.location.exists():
             raise FileNotFoundError(f"The raw folder {uri} does not exist")
+        if manifest is None:
+            manifest = list_files(self.location, PRICE_FILE_PATTERN)
+        elif not isinstance(manifest, DataFrame):
+            manifest = spark.createDataFrame(zip(manifest), text_schema("file_name"))
+        self.manifest = manifest
 
     @cached_property
-    def files_with_content(self) -> DataFrame:
-        """``file_name`` of every file above zero bytes, from the listing alone."""
-        return self._load(self.spark.read.format("binaryFile")).select("file_name")
-
-    @property
-    def expected_files(self) -> DataFrame:
-        """``file_name`` of every file that should be loaded."""
-        return self.files_with_content if self.manifest is None else self.manifest
-
-    @property
-    def existing_files(self) -> DataFrame:
-        """The expected files that exist, looked up in tasks: Spark's listing omits empty ones."""
-        absolute_uri = self.location.absolute_uri()
-
-        def keep_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            store, root = open_in_task(absolute_uri)
-            for batch in batches:
-                names = filter(is_file_name, batch["file_name"].to_pylist())
-                found = [name for name in names if store.get_file_info(f"{root}/{name}").is_file]
-                yield pa.record_batch([found], schema=batch.schema)
-
-        return self.expected_files.mapInArrow(keep_files, "file_name string")
-
-    def scan(self, reader: DataFrameReader, *columns: Column | str) -> DataFrame:
-        """Read the listed files, selecting ``file_name`` and the given columns.
-
-        Unlisted files are left out by a filter on file metadata, which Spark applies to the
-        listing, so they are never opened. When they are too many to name, a join does the rest.
-        """
-        rows = self._load(reader)
-        strays = [] if self.manifest is None else self._names["unlisted"]
-        if strays:
-            rows = rows.where(~F.col("file_name").isin(strays))
-        rows = rows.select("file_name", *columns)
-        if len(strays) >= _MAX_NAMES:
-            rows = rows.join(self.manifest, "file_name", "left_semi")
-        return rows
-
-    def cells(self, names: list[str]) -> DataFrame:
-        """The leading cells of every data line as text, under the given names."""
-        reader = self.spark.read.format("csv").options(header=True, **CSV_DIALECT)
-        return self.scan(reader.schema(text_schema(*names)), *names)
+    def files(self) -> DataFrame:
+        """Each distinct ``file_name`` to load, with its ``n_bytes``; null if it is missing."""
+        return materialize(with_sizes(self.manifest, self.location), "files")
 
-    def lines(self) -> DataFrame:
-        """Every ``line`` of the listed files. ``block`` and then ``seq`` give a file's order.
+    @cached_property
+    def n_bytes(self) -> int | None:
+        """The size of all files to load, or None if not one exists."""
+        return self.files.agg(F.sum("n_bytes")).first()[0]
 
-        ``seq`` has no holes within a block, but only means something within one scan.
-        """
-        block = F.expr("_metadata.file_block_start AS block")
-        seq = F.monotonically_increasing_id().alias("seq")
-        return self.scan(self.spark.read.format("text"), F.expr("value AS line"), block, seq)
+    def lines(self) -> DataFrame:
+        """Every line of the files, as :func:`pricepanel.sources.text_blocks.read_lines` gives it."""
+        cores = self.spark.sparkContext.defaultParallelism
+        n_tasks = max(cores, (self.n_bytes or 0) // BLOCK_BYTES)
+        return read_lines(self.files, self.location, n_tasks, self.block_bytes)
 
-    def require_files(self, on_missing: Literal["skip", "fail"] = "skip") -> None:
-        """Fail if no file is there. Otherwise warn of the listed ones that have no content.
+    def require_files(self, on_missing: Literal["skip", "fail", "ignore"] = "skip") -> None:
+        """Fail if no file is there. Otherwise warn of each listed one that has no content.
 
-        With ``on_missing="fail"``, a single missing file is an error.
+        With ``on_missing="fail"`` a single missing file is an error, and ``"ignore"`` is silent.
         """
-        if self.manifest is None:
-            if not self.location.holds_match(PRICE_FILE_PATTERN):
-                raise FileNotFoundError(f"No {PRICE_FILE_PATTERN} file in {self.location.uri}")
-            return
-        skipped = self._names["without_content"]
-        if skipped and on_missing == "fail":
-            missing = self.manifest.subtract(self.existing_files).take(MAX_WARNINGS)
+        uri = self.location.uri
+        if self.n_bytes is None:
+            raise FileNotFoundError(f"None of the expected price files is in {uri}")
+        if on_missing == "fail":
+            missing = self.files.where("n_bytes IS NULL").orderBy("file_name").take(NAMES_IN_ERROR)
             if missing:
                 names = [row.file_name for row in missing]
-                raise FileNotFoundError(f"Listed files are not in {self.location.uri}: {names}")
-        for name in skipped[:MAX_WARNINGS]:
-            log.warning("Skipping %s file %r", self._why_unread(name), name)
-        if len(skipped) > MAX_WARNINGS:
-            log.warning("Skipping more missing or empty files; the load audit lists them all")
-        if not self._names["listed"] and self.existing_files.isEmpty():
-            raise FileNotFoundError(f"None of the listed files is in {self.location.uri}")
-
-    def _why_unread(self, name: str) -> str:
-        if not (is_file_name(name) and self.location.child(name).exists()):
-            return "missing"
-        return "hidden" if name.startswith(("_", ".")) else "empty"
-
-    def _load(self, reader: DataFrameReader) -> DataFrame:
-        if self.manifest is None:
-            reader = reader.option("pathGlobFilter", PRICE_FILE_PATTERN)
-        return reader.load(self.location.uri).select("*", scanned_file_name())
-
-    @cached_property
-    def _names(self) -> dict[str, list[str]]:
-        """A bounded number of names for each way in which folder and manifest can relate."""
-        listed = self.manifest.withColumn("listed", F.lit(True))
-        found = self.files_with_content.withColumn("found", F.lit(True))
-        kind = "nvl2(listed, nvl2(found, 'listed', 'without_content'), 'unlisted') AS kind"
-        place = F.row_number().over(Window.partitionBy("kind").orderBy("file_name"))
-        examples = (
-            listed.join(found, "file_name", "full")
-            .selectExpr("file_name", kind)
-            .withColumn("place", place)
-            .where(F.col("place") <= _MAX_NAMES)
-        )
-        names = {"listed": [], "without_content": [], "unlisted": []}
-        for row in examples.collect():
-            names[row.kind].append(row.file_name)
-        return names
+                raise FileNotFoundError(f"Listed files are not in {uri}: {names}")
+        if on_missing != "ignore":
+            skipped = self.files.where("zeroifnull(n_bytes) = 0")
+            warn_of_skipped(skipped.selectExpr("*", "nvl2(n_bytes, 'empty', 'missing') AS status"))

@@ -47,10 +47,6 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def holds_match(self, pattern: str) -> bool:
-        """Whether a name in the folder matches a glob pattern."""
-        return bool(self._fs.globStatus(self.child(pattern)._path))
-
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -58,10 +54,14 @@ class Location:
         """Create an empty marker file."""
         self._fs.create(self._path, True).close()
 
+    def nested_names(self, folders: str, names: str) -> list[tuple[str, str]]:
+        """The subfolders and the names in them that match two glob patterns, sorted."""
+        matches = self._fs.globStatus(self.child(folders, names)._path) or []
+        return sorted(tuple(match.getPath().toString().split("/")[-2:]) for match in matches)
+
     def folders_marked(self, marker: str) -> list[str]:
         """The names of the subfolders that hold a marker file."""
-        matches = self._fs.globStatus(self.child("*", marker)._path) or []
-        return sorted(match.getPath().getParent().getName() for match in matches)
+        return [folder for folder, _ in self.nested_names("*", marker)]
 
 
 class WorkFolder(Location):

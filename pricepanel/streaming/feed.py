@@ -12,13 +12,14 @@ from pricepanel.sources.schemas import DELIVERIES
 # By default Spark ignores a file that is a week older than the newest, as a copied backlog can be.
 ANY_FILE_AGE = "36500d"
 
+# A backlog is worked off in batches of this many files, so a stop loses little.
+FILES_PER_BATCH = 10_000
 
-def read_feed(spark: SparkSession, uri: str, files_per_batch: int | None = None) -> DataFrame:
+
+def read_feed(spark: SparkSession, uri: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the files of a feed folder, oldest first, with the declared schema."""
-    reader = spark.readStream.schema(DELIVERIES).option("maxFileAge", ANY_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(uri)
+    reader = spark.readStream.schema(DELIVERIES)
+    return reader.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch).parquet(uri)
 
 
 def replay(deliveries: DataFrame, uri: str, batches: int = 3) -> DataFrame:

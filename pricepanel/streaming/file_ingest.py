@@ -2,66 +2,57 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from pricepanel.operators.cleaning import drop_invalid_bars
 from pricepanel.operators.features import with_calendar
 from pricepanel.sources.monthly_table import MONTH
-from pricepanel.sources.price_csv import typed_columns
-from pricepanel.sources.raw_folder import PRICE_FILE_PATTERN, as_manifest, scanned_file_name
-from pricepanel.sources.schemas import CSV_DIALECT, FEATURES, PRICE_FILE, text_schema
-from pricepanel.sources.storage import Location, join_path
-from pricepanel.streaming.feed import ANY_FILE_AGE
+from pricepanel.sources.price_csv import typed_lines
+from pricepanel.sources.raw_folder import RawFolder
+from pricepanel.sources.schemas import FEATURES, PRICE_FILE
+from pricepanel.sources.storage import Location, cached, join_path
+from pricepanel.sources.text_blocks import read_lines, with_sizes
+from pricepanel.streaming.feed import ANY_FILE_AGE, FILES_PER_BATCH
 from pricepanel.streaming.job import StreamJob
 
 _INGESTED = StructType([*PRICE_FILE, *(FEATURES[name] for name in ("asset", *MONTH))])
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-
-def watch_price_files(
-    spark: SparkSession, uri: str, manifest: DataFrame | Iterable[str] | None = None
-) -> DataFrame:
-    """Stream the typed lines of new files that are listed, or else named ``coin_*.csv``."""
-    # One name with a character such as [ or * makes Spark read its whole batch twice, unless
-    # the lookup is recursive. The files in subfolders that this lets in are filtered out again.
-    reader = spark.readStream.schema(text_schema(*PRICE_FILE.names)).options(
-        header=True, maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True, **CSV_DIALECT
-    )
-    if manifest is None:
-        reader = reader.option("pathGlobFilter", PRICE_FILE_PATTERN)
-    depth = len(re.split("/+", Location(spark, uri).child("file").absolute_uri()))
-    in_folder = F.size(F.split("_metadata.file_path", "/+")) == depth
-    cells = reader.csv(uri).where(in_folder).select("*", scanned_file_name())
-    if manifest is not None:
-        cells = cells.join(as_manifest(spark, manifest), "file_name", "left_semi")
-    return cells.select(*typed_columns())
+_ARRIVALS = "file_name string, n_bytes bigint"
 
 
 class FileIngestJob(StreamJob):
-    """Appends the valid lines of each new file, exactly once, to a table partitioned by month."""
+    """Appends the valid lines of each new file, exactly once, to a table partitioned by month.
 
-    def __init__(self, spark: SparkSession, uri: str):
+    Its input is a :class:`RawFolder`. Listed files that have appeared there are entered into a
+    table of arrivals, and the stream follows that table, so an unlisted file is never opened. A file
+    must land whole: it is read once, as soon as it has content.
+    """
+
+    def __init__(self, spark: SparkSession, uri: str, files_per_batch: int = FILES_PER_BATCH):
         super().__init__(spark, uri)
+        self.files_per_batch = files_per_batch
         self.table_uri = join_path(self.uri, "lines")
+        self.arrivals_uri = join_path(self.uri, "arrivals")
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        # Spark looks up a batch's files with a task for each, which on a backlog of small files
-        # takes longer than reading them.
-        usual = self.spark.conf.get(_LISTING_TASKS)
-        self.spark.conf.set(_LISTING_TASKS, self.spark.sparkContext.defaultParallelism)
-        try:
-            return super().catch_up(stream)
-        finally:
-            self.spark.conf.set(_LISTING_TASKS, usual)
+    def start(self, folder: RawFolder, every: str | None = None) -> StreamingQuery:
+        """Look for new files at an interval, or else once, and ingest them."""
+        if every:
+            ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+            poll = ticks.writeStream.foreachBatch(lambda *_: self.catch_up(folder))
+            checkpoint = join_path(self.uri, "ticks")
+            return poll.trigger(processingTime=every).start(checkpointLocation=checkpoint)
+        self._enter_arrivals(folder)
+        arrivals = (
+            self.spark.readStream.schema(_ARRIVALS)
+            .options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=1)
+            .parquet(self.arrivals_uri)
+        )
+        n_tasks = self.spark.sparkContext.defaultParallelism
+        return super().start(read_lines(arrivals, folder.location, n_tasks, folder.block_bytes))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        lines = with_calendar(drop_invalid_bars(stream)).select(_INGESTED.names)
+        lines = with_calendar(drop_invalid_bars(typed_lines(stream))).select(_INGESTED.names)
         return (
             lines.hint("rebalance", *MONTH)
             .writeStream.format("parquet")
@@ -71,3 +62,14 @@ class FileIngestJob(StreamJob):
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(_INGESTED).parquet(self.table_uri)
+
+    def _enter_arrivals(self, folder: RawFolder) -> None:
+        """A stop halfway does no harm: the next call enters the files that are still lacking."""
+        Location(self.spark, self.arrivals_uri).make_folder()
+        known = self.spark.read.schema(_ARRIVALS).parquet(self.arrivals_uri)
+        awaited = folder.manifest.join(known, "file_name", "left_anti")
+        with cached(with_sizes(awaited, folder.location).where("n_bytes > 0")) as arrived:
+            if arrived.count():
+                in_batches = {"maxRecordsPerFile": self.files_per_batch}
+                writer = arrived.hint("rebalance").write.options(**in_batches)
+                writer.parquet(self.arrivals_uri, mode="append")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -80,6 +81,18 @@ def write_files(folder: Path, files: dict[str, str]) -> str:
     return str(folder)
 
 
+@contextmanager
+def damaged(paths):
+    """Make files unreadable for a while, so that any job that opens one fails."""
+    originals = {path: path.read_bytes() for path in paths}
+    assert originals
+    for path in originals:
+        path.write_bytes(b"damaged")
+    yield
+    for path, content in originals.items():
+        path.write_bytes(content)
+
+
 class Stopped(Exception):
     """Stands for a job being killed at the point where a test raises it."""
 

@@ -59,6 +59,10 @@ PRICE_FILES = {
 }
 UNLISTED = ["coin_bitcoin.csv", "notes.txt"]
 MISSING = ["coin_Missing.csv", "coin_Bitcoin.csv ", "./coin_Bitcoin.csv", "", "x" * 1000, "*"]
+# Names that Spark's own readers skip or fail on, and a crowd of files that nobody lists.
+AWKWARD_NAMES = ["_x.csv", ".x.csv", "coin_X:Y.csv"]
+STRAY_FILES = {f"coin_Stray{n}.csv": "a,b\n1,2" for n in range(1500)} | {"zz.csv.gz": "not gzip"}
+
 MANIFEST = [*(name for name in PRICE_FILES if name not in UNLISTED), *MISSING, "coin_Bitcoin.csv"]
 
 

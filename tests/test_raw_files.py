@@ -1,11 +1,11 @@
 """Reading folders of price files. All file contents are made up, and damaged on purpose."""
 
 import datetime as dt
+import gzip
 
 import pytest
 from pyspark.errors import PythonException
 
-from pricepanel.sources import raw_folder
 from pricepanel.sources.archive import restore_files
 from pricepanel.sources.file_checks import (
     InvalidPriceFileError,
@@ -17,7 +17,7 @@ from pricepanel.sources.price_csv import read_price_files, read_price_files_by_h
 from pricepanel.sources.raw_folder import RawFolder
 from pricepanel.sources.schemas import PRICE_FILE_HEADER
 from tests.helpers import assert_rows, day, price_file, rows, write_files
-from tests.made_up import MANIFEST, PRICE_FILES
+from tests.made_up import AWKWARD_NAMES, MANIFEST, PRICE_FILES, STRAY_FILES
 
 SWAPPED_HEADER = PRICE_FILE_HEADER.replace("High,Low", "Low,High")
 
@@ -59,13 +59,43 @@ def test_unlisted_files_are_never_opened(spark, tmp_path):
     assert rows(read_price_files(folder, strict=True), "asset") == [("A",)]
 
 
-def test_more_unlisted_files_than_can_be_named_are_still_left_out(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(raw_folder, "_MAX_NAMES", 2)
-    uri = write_files(tmp_path, {f"coin_{asset}.csv": price_file(5) for asset in "ABCDEFGH"})
+def test_any_number_of_unlisted_files_is_left_out(spark, tmp_path):
+    files = {f"coin_{asset}.csv": price_file(5) for asset in "ABCDEFGH"}
+    uri = write_files(tmp_path, files | STRAY_FILES)
     folder = RawFolder(spark, uri, ["coin_B.csv", "coin_D.csv", "coin_G.csv"])
     assert_rows(rows(read_price_files(folder), "asset"), [("B",), ("D",), ("G",)])
 
 
+def test_a_listed_file_is_read_whatever_its_name(spark, tmp_path):
+    content = price_file(5, "?", header=SWAPPED_HEADER)
+    uri = write_files(tmp_path, dict.fromkeys(AWKWARD_NAMES, content))
+    folder = RawFolder(spark, uri, AWKWARD_NAMES)
+
+    def assert_each_file(table, **values):
+        assert_rows(rows(table, "file_name", *values), [(n, *values.values()) for n in AWKWARD_NAMES])
+
+    assert_each_file(read_price_files(folder).dropna(), high=9.0)
+    assert_each_file(read_price_files_by_header(folder).dropna(), high=1.0)
+    assert_each_file(audit_files(folder), status="loaded", n_rows=2)
+    assert_each_file(check_files(folder), header_ok=False, n_lines=2, n_bad_lines=1)
+    assert_each_file(rejected_lines(folder), line_no=3)
+
+
+def test_a_compressed_file_is_read_and_a_broken_one_is_named(spark, tmp_path):
+    uri = write_files(tmp_path, {"broken.csv.gz": "not gzip"})
+    (tmp_path / "good.csv.gz").write_bytes(gzip.compress(price_file(*range(50)).encode()))
+    assert read_price_files(RawFolder(spark, uri, ["good.csv.gz"], block_bytes=99)).count() == 50
+    with pytest.raises(PythonException, match="Cannot read 'broken.csv.gz'"):
+        audit_files(RawFolder(spark, uri, ["broken.csv.gz"])).collect()
+
+
+def test_a_lone_carriage_return_does_not_end_a_line(spark, tmp_path):
+    content = price_file(5, "?").replace("\n", "\r\n").replace("0,Name", "0,Na\rme")
+    folder = RawFolder(spark, write_files(tmp_path, {"coin_A.csv": content}))
+    assert_rows(rows(read_price_files(folder), "name", "close"), [("Na\rme", 5.0), ("Name", None)])
+    assert rows(rejected_lines(folder), "line_no", "line") == [(3, content.split("\r\n")[2])]
+
+
 def test_cells_bind_by_position_unless_the_header_is_asked_for(spark, tmp_path):
     files = {"coin_A.csv": price_file(5, header=SWAPPED_HEADER)}
     folder = RawFolder(spark, write_files(tmp_path, files))
@@ -97,11 +127,10 @@ def test_kept_and_rejected_lines_add_up_to_the_audited_ones(spark, tmp_path):
     assert kept + rejected_lines(folder).count() == audited
 
 
-def test_a_file_that_is_read_in_many_blocks_gives_the_same_answers(spark, tmp_path, configure):
+def test_a_file_that_is_read_in_many_blocks_gives_the_same_answers(spark, tmp_path):
     closes = ["?" if number % 7 == 0 else number for number in range(200)]
-    content = "\n\n" + price_file(*closes, header=SWAPPED_HEADER)
-    configure({"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 1})
-    folder = RawFolder(spark, write_files(tmp_path, {"coin_A.csv": content}))
+    content = "\n" * 700 + price_file(*closes, header=SWAPPED_HEADER)
+    folder = RawFolder(spark, write_files(tmp_path, {"coin_A.csv": content}), block_bytes=500)
     assert folder.lines().select("block").distinct().count() > 10
 
     numbered = enumerate(content.split("\n"), start=1)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pricepanel.operators import ordering
+from pricepanel.operators import ordering, skew
 from pricepanel.queries.catalog import QUERIES
 from pricepanel.sources import storage
 from tests.helpers import rows
@@ -72,10 +72,11 @@ def test_nothing_is_cross_joined(spark, sample_dir, name):
     assert not re.search("Cartesian|NestedLoop", plan_of(QUERIES[name](spark, sample_dir)))
 
 
-def test_all_files_are_loaded_in_one_scan_without_a_shuffle(spark, sample_dir):
+def test_all_files_are_loaded_in_one_pass_and_no_line_is_shuffled(spark, sample_dir):
     plan = plan_of(QUERIES["load_price_files"](spark, sample_dir))
-    assert plan.count("FileScan") == 1
-    assert "Exchange" not in plan
+    after_reading, _ = plan.split("MapInArrow read")
+    assert "Exchange" not in after_reading
+    assert after_reading.count("from_csv") == 1
 
 
 @pytest.mark.parametrize(
@@ -115,6 +116,21 @@ def test_even_identical_rows_are_spread_over_ranges(lopsided):
     assert max(row["count"] for row in sizes.collect()) <= 400
 
 
+def test_totals_across_ranges_equal_a_running_sum(lopsided):
+    weight, ranges = F.zeroifnull("value"), skew.hash_range(lopsided, F.col("rank"))
+    expected = F.sum(weight).over(Window.partitionBy("key").orderBy("rank")) - weight
+    found = skew.with_total_before(lopsided, "before", weight, "key", ranges, ["rank"])
+    assert set(rows(found)) == set(rows(lopsided.withColumn("before", expected)))
+
+
+def test_a_salted_join_spreads_the_hot_key_and_keeps_the_rows(spark, lopsided, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    table = spark.range(3, 100).selectExpr("id AS key", "-id AS label")
+    joined = skew.salted_join(lopsided, table, ["key"], spread=["rank"], how="left")
+    assert sorted(rows(joined)) == sorted(rows(lopsided.join(table, "key", "left")))
+    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 900
+
+
 def test_scratch_tables_go_to_the_checkpoint_directory(spark):
     root = Path(spark.conf.get(storage.CHECKPOINT_SETTING))
     stored = storage.materialize(spark.range(3), "numbers")
