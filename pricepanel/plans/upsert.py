@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricepanel.functions.dates import DEFAULT_LOCALE
 from pricepanel.operators.cleaning import BAR_KEY, current_bars, union_panels
 from pricepanel.operators.features import with_previous_close, with_row_features
+from pricepanel.operators.month_index import bars_in_reach, reach_of
 from pricepanel.sources.monthly_table import MonthlyTable, months_of
 from pricepanel.sources.schemas import PRICE_FILE
 from pricepanel.sources.storage import materialize
@@ -22,21 +23,18 @@ def _news(table: MonthlyTable, updates: DataFrame) -> DataFrame:
     return bars.subtract(stored.select(_BAR_COLUMNS))
 
 
-def _relinked(stored: DataFrame, news: DataFrame) -> DataFrame:
-    """The previous close of each new bar, and of each stored bar for which it changes.
-
-    The bar after an update can lie in any later month, so this looks at whole histories, but
-    only at four columns and only for the updated assets.
-    """
-    history = stored.join(news.select("asset").distinct(), "asset", "left_semi")
-    kept = history.join(news, BAR_KEY, "left_anti")
+def _relinked(table: MonthlyTable, news: DataFrame) -> DataFrame:
+    """The previous close of each new bar, and of each stored bar for which it changes."""
+    reach = materialize(reach_of(news, table.month_ends()), "reach")
+    stored = table.read(months_of(reach.where("to_read")))
+    stored = stored.selectExpr(*BAR_KEY, "close", "prev_close AS stored_prev")
     merged = union_panels(
-        kept.selectExpr(*BAR_KEY, "close", "prev_close AS stored_prev", "false AS is_new"),
+        bars_in_reach(stored, reach).join(news, BAR_KEY, "left_anti"),
         news.selectExpr(*BAR_KEY, "close", "true AS is_new"),
     )
     return (
         with_previous_close(merged)
-        .where("is_new OR prev_close IS DISTINCT FROM stored_prev")
+        .where("is_new OR (NOT is_context AND prev_close IS DISTINCT FROM stored_prev)")
         .selectExpr(*BAR_KEY, "prev_close AS new_prev", "true AS relinked")
     )
 
@@ -47,13 +45,14 @@ def merge_updates(
     """Merge deliveries into a feature table, and return the months that were rewritten.
 
     An update replaces the whole stored bar of its asset and date, or adds one, and the return of
-    the following bar is repaired, so the table equals a full rebuild. Months without a changed
-    row keep their files. Merging the same updates again writes nothing, and a rerun after a stop
-    completes the merge.
+    the following bar is repaired, so the table equals a full rebuild. Only the months of the
+    updates and of those following bars are read, and months without a changed row keep their
+    files. Merging the same updates again writes nothing, and a rerun after a stop completes the
+    merge.
     """
     table.finish_interrupted()
     news = materialize(_news(table, updates), "new-bars")
-    links = materialize(_relinked(table.read(), news), "links")
+    links = materialize(_relinked(table, news), "links")
     months = months_of(links)
     if months:
         bars = union_panels(table.read(months).join(news, BAR_KEY, "left_anti"), news)

@@ -8,16 +8,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from pricepanel.operators.month_index import MONTH_ENDS, month_ends
 from pricepanel.sources.schemas import FEATURES
-from pricepanel.sources.storage import Location, WorkFolder, join_path
+from pricepanel.sources.storage import Location, WorkFolder, join_path, materialize
 
 MONTH = ["year", "month"]
 MAX_FILE_ROWS = 5000
 
-# Readers skip names that start with an underscore, so pending work can live inside the table.
+# Readers skip names that start with an underscore, so these can live inside the table.
+_INDEX = "_month_ends"
 _PENDING, _READY, _APPLIED = "_pending", "_READY", "_APPLIED"
 
 
+def _periods(months: Iterable[tuple[int, int]]) -> list[int]:
+    return [year * 100 + month for year, month in months]
+
+
 def months_of(rows: DataFrame) -> list[tuple[int, int]]:
     """The distinct ``(year, month)`` of the rows' dates: a list that the calendar keeps short."""
     months = rows.selectExpr("year(date)", "month(date)").distinct()
@@ -38,15 +44,21 @@ class MonthlyTable:
         self.uri = str(uri)
         self.schema = schema
         self.max_file_rows = max_file_rows
+        self._index = Location(spark, join_path(self.uri, _INDEX))
 
     def read(self, months: Iterable[tuple[int, int]] | None = None) -> DataFrame:
         """The rows in declared column order, or only those of some months. May be empty."""
         rows = self.spark.read.schema(self.schema).parquet(self.uri)
         if months is not None:
-            wanted = [year * 100 + month for year, month in months]
-            rows = rows.where(F.expr("year * 100 + month").isin(wanted))
+            rows = rows.where(F.expr("year * 100 + month").isin(_periods(months)))
         return rows.select(self.schema.names)
 
+    def month_ends(self) -> DataFrame:
+        """The index of :mod:`pricepanel.operators.month_index`, built now if the table has none."""
+        if not self._has_index():
+            self._save_index(month_ends(self.read()))
+        return self.spark.read.schema(MONTH_ENDS).parquet(join_path(self._index.uri, "*.parquet"))
+
     def register(self, name: str) -> None:
         """Make the table available to SQL. Filters on year and month prune its folders."""
         self.read().createOrReplaceTempView(name)
@@ -74,15 +86,21 @@ class MonthlyTable:
         )
         return content.join(self.file_report().drop("n_rows"), MONTH)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table, months that ``rows`` lacks included."""
+    def overwrite(self, rows: DataFrame, index: bool = True) -> None:
+        """Replace the whole table, months that ``rows`` lacks included.
+
+        A table that will only be queried, never updated, can do without the ``index``.
+        """
         # Rebalancing gathers a small month in one task, and splits a large one over many.
         self._write(rows.hint("rebalance", *MONTH), "overwrite", partitionOverwriteMode="static")
+        if index:
+            self._save_index(month_ends(self.read()))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files. No file mixes rows of different partitions of ``rows``."""
         self.finish_interrupted()
         self._write(rows, "append")
+        self._refresh_index(rows)
 
     def replace_months(self, rows: DataFrame) -> None:
         """Replace the months that ``rows`` covers, each with as few files as the row cap allows.
@@ -107,8 +125,22 @@ class MonthlyTable:
     def _apply(self, pending: Location) -> None:
         saved = self.spark.read.schema(self.schema).parquet(pending.uri)
         self._write(self._in_full_files(saved), "overwrite", partitionOverwriteMode="dynamic")
+        self._refresh_index(saved)
         pending.child(_APPLIED).touch()
 
+    def _has_index(self) -> bool:
+        return self._index.child(_READY).exists()
+
+    def _save_index(self, ends: DataFrame) -> None:
+        ends.write.parquet(self._index.uri, mode="overwrite")
+        self._index.child(_READY).touch()
+
+    def _refresh_index(self, written: DataFrame) -> None:
+        if self._has_index():
+            months = months_of(written)
+            others = self.month_ends().where(~F.col("period").isin(_periods(months)))
+            self._save_index(materialize(others.union(month_ends(self.read(months))), "month-ends"))
+
     def _in_full_files(self, saved: DataFrame) -> DataFrame:
         """Partition saved rows so that a month has at most one file below the row cap.
 

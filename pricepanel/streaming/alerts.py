@@ -4,46 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from pricepanel.functions.numeric import is_finite, percent_change
-from pricepanel.operators.cleaning import drop_invalid_bars
-from pricepanel.sources.storage import join_path
-from pricepanel.streaming.job import StreamJob
+from pricepanel.sources.monthly_table import months_of
+from pricepanel.streaming.job import MergingJob
 
 _ALERTS = "asset string, date date, open double, close double, move_pct double, direction string"
 _ALERT_KEY = ["asset", "date", "open", "close"]
 
-# The number of tasks that share the copies of one alert before the last of them are merged.
-_SPREAD = 64
 
-
-class ExtremeMovesJob(StreamJob):
+class ExtremeMovesJob(MergingJob):
     """Appends one alert per distinct extreme bar, however often and however late it is resent.
 
-    A correction with other prices is tested anew and earlier alerts stay. Rows are filtered
-    before they are deduplicated, so the state store holds alerts only.
+    A correction with other prices is tested anew and earlier alerts stay. The job holds no state
+    besides its output: a batch looks its alerts up in the stored months that they fall in.
     """
 
-    columns = (*StreamJob.columns, "open")
+    columns = (*MergingJob.columns, "open")
 
     def __init__(self, spark: SparkSession, uri: str, threshold_pct: float = 20.0):
         super().__init__(spark, uri)
         self.threshold_pct = threshold_pct
-        self.alerts_uri = join_path(self.uri, "alerts")
+        self.alerts = self.table("alerts", _ALERTS, _ALERT_KEY, by_month=True)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        alerts = (
-            drop_invalid_bars(stream, finite=True)
-            .where(is_finite("open") & (F.col("open") > 0))
+    def merge(self, deliveries: DataFrame, batch_id: int) -> None:
+        moves = (
+            deliveries.where(is_finite("open") & (F.col("open") > 0))
             .select(*_ALERT_KEY, F.round(percent_change("close", "open"), 2).alias("move_pct"))
             .where(F.abs("move_pct") >= self.threshold_pct)
-            .withColumn("salt", F.spark_partition_id() % _SPREAD)
-            .dropDuplicates([*_ALERT_KEY, "salt"])
-            .dropDuplicates(_ALERT_KEY)
-            .selectExpr(*_ALERT_KEY, "move_pct", "if(move_pct > 0, 'up', 'down') AS direction")
+            .selectExpr("*", "if(move_pct > 0, 'up', 'down') AS direction")
         )
-        return alerts.writeStream.format("parquet").option("path", self.alerts_uri)
+        raised = self.alerts.versions(batch_id, months_of(moves))
+        self.alerts.upsert(moves.distinct().join(raised, _ALERT_KEY, "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(_ALERTS).parquet(self.alerts_uri)
+        return self.alerts.versions().drop("batch_id")

@@ -5,42 +5,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.operators.cleaning import BAR_KEY, current_bars, latest_per_key, union_panels
+from pricepanel.operators.cleaning import BAR_KEY, current_bars, union_panels
 from pricepanel.operators.features import RETURN, with_returns
-from pricepanel.streaming.batch_table import BatchTable
+from pricepanel.operators.month_index import (
+    ASSET_MONTH,
+    MONTH_ENDS,
+    bars_in_reach,
+    month_ends,
+    reach_of,
+)
+from pricepanel.sources.monthly_table import months_of
+from pricepanel.sources.storage import cached
 from pricepanel.streaming.job import MergingJob
 
 CLOSES = "asset string, date date, load_seq bigint, close double"
 
 
-def store_winners(closes: BatchTable, deliveries: DataFrame, batch_id: int) -> None:
-    """Store the deliveries that are the first of their bar, or later than the stored one."""
+def new_winners(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The deliveries that are the first of their bar, or later than every stored version of it."""
     oldest = deliveries.select(F.min("date")).scalar()
-    stored = closes.versions(before=batch_id).where(F.col("date") >= oldest).alias("old")
-    incoming = current_bars(deliveries).alias("new")
+    old = stored.where(F.col("date") >= oldest).alias("old")
     beaten = "new.asset = old.asset AND new.date = old.date AND new.load_seq <= old.load_seq"
-    closes.upsert(incoming.join(stored, F.expr(beaten), "left_anti"), batch_id)
+    return current_bars(deliveries).alias("new").join(old, F.expr(beaten), "left_anti")
 
 
-def _affected_history(versions: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per incoming asset, its stored bars from the earliest incoming date on, and the one before.
-
-    All older bars share one slot, so they shrink to that last one before anything is shuffled.
-    """
-    reach = incoming.groupBy("asset").agg(F.expr("date_sub(min(date), 1) AS untouched_through"))
-    slotted = versions.join(reach, "asset").selectExpr(
-        *versions.columns,
-        "date <= untouched_through AS untouched",
-        "greatest(date, untouched_through) AS slot",
-        "shiftleft(bigint(unix_date(date)), 32) + batch_id AS recency",
+def _changed_bars(versions: DataFrame, deliveries: DataFrame) -> DataFrame:
+    merged = (
+        union_panels(versions.selectExpr("*", "load_seq AS stored_seq"), current_bars(deliveries))
+        .repartition("asset")
+        .groupBy(BAR_KEY)
+        .agg(
+            F.expr("max(load_seq) AS load_seq"),
+            F.expr("max_by(close, zeroifnull(load_seq)) AS close"),
+            F.expr("bool_or(is_context) AS is_context"),
+            F.expr("max(stored_seq) AS stored_seq"),
+            F.expr("max_by(prev_close, batch_id) AS stored_prev"),
+            F.expr(f"max_by({RETURN}, batch_id) AS replaced_pct"),
+        )
+    )
+    return (
+        with_returns(merged)
+        .where("is_context IS NOT TRUE")
+        .where("NOT (load_seq <=> stored_seq AND prev_close <=> stored_prev)")
+        .withColumn("is_new", F.isnull("stored_seq"))
+        .drop("is_context", "stored_seq", "stored_prev")
     )
-    return latest_per_key(slotted, ["asset", "slot"], "recency")
 
 
 class CurrentBarsJob(MergingJob):
     """One row per bar with its return. A changed bar also repairs the return of the next one.
 
-    A stored row notes the return that it replaced, for jobs that need to take that back.
+    A batch reads only the months that it reaches, which an index of month ends tells it. A stored
+    row notes the return that it replaced, for jobs that need to take that back.
     """
 
     def __init__(self, spark: SparkSession, uri: str):
@@ -48,30 +64,18 @@ class CurrentBarsJob(MergingJob):
         schema = (
             f"{CLOSES}, prev_close double, {RETURN} double, is_new boolean, replaced_pct double"
         )
-        self.bars = self.table("bars", schema, BAR_KEY)
+        self.bars = self.table("bars", schema, BAR_KEY, by_month=True)
+        self.index = self.table("month_ends", MONTH_ENDS, ASSET_MONTH)
 
     def merge(self, deliveries: DataFrame, batch_id: int) -> None:
-        stored = _affected_history(self.bars.versions(before=batch_id), deliveries)
-        merged = (
-            union_panels(stored.selectExpr("*", "load_seq AS stored_seq"), current_bars(deliveries))
-            .repartition("asset")
-            .groupBy(BAR_KEY)
-            .agg(
-                F.expr("max(load_seq) AS load_seq"),
-                F.expr("max_by(close, load_seq) AS close"),
-                F.expr("bool_or(untouched) AS untouched"),
-                F.expr("max(stored_seq) AS stored_seq"),
-                F.expr("max(prev_close) AS stored_prev"),
-                F.expr(f"max({RETURN}) AS replaced_pct"),
-            )
-        )
-        changed = (
-            with_returns(merged)
-            .where("untouched IS NOT TRUE")
-            .where("NOT (load_seq <=> stored_seq AND prev_close <=> stored_prev)")
-            .withColumn("is_new", F.isnull("stored_seq"))
-        )
-        self.bars.upsert(changed.drop("untouched", "stored_seq", "stored_prev"), batch_id)
+        index = self.index.current(before=batch_id, matching=deliveries.select("asset"))
+        with cached(reach_of(deliveries, index)) as reach:
+            stored = self.bars.versions(batch_id, months_of(reach.where("to_read")))
+            with cached(_changed_bars(bars_in_reach(stored, reach), deliveries)) as changed:
+                self.bars.upsert(changed, batch_id)
+                known = reach.selectExpr(*ASSET_MONTH, "date AS known_end")
+                ends = month_ends(changed).join(known, ASSET_MONTH).where("date >= known_end")
+                self.index.upsert(ends.drop("known_end"), batch_id)
 
     def result(self) -> DataFrame:
         return self.bars.current().drop("is_new", "replaced_pct")

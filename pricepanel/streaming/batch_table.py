@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.operators.cleaning import latest_per_key
+from pricepanel.operators.month_index import period_of
 from pricepanel.sources.storage import Location, join_path
 
+Months = Collection[tuple[int, int]]
+
 _COMMITTED = "_COMMITTED"
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
+_PARTITION = "part"
 
 
 def _folder_name(batch_id: int, kind: str) -> str:
@@ -22,53 +29,85 @@ class BatchTable:
 
     A key's row in the latest batch is the current one. Late bars reach into every month, so
     rewriting partitions would copy the whole table on each batch; this way a batch writes only
-    its changes, and never touches what it reads. Every ``snapshot_every`` batches the table is
-    also written out whole, after which earlier folders are no longer read and can be expired.
+    its changes, and never touches what it reads. With ``by_month`` each folder is partitioned by
+    the month of ``date``, and readers open only the months they ask for. Every ``snapshot_every``
+    batches, the partitions that have changed are written out whole. Their earlier versions are no
+    longer read after that, and can be expired.
     """
 
     def __init__(
-        self, spark: SparkSession, uri: str, schema: str, key: list[str], snapshot_every: int = 24
+        self,
+        spark: SparkSession,
+        uri: str,
+        schema: str,
+        key: list[str],
+        snapshot_every: int = 24,
+        by_month: bool = False,
     ):
         self.spark = spark
         self.location = Location(spark, uri)
         self.schema = f"{schema}, batch_id bigint"
         self.key = key
         self.snapshot_every = snapshot_every
+        self.by_month = by_month
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch's rows, at most one per key. A batch is only ever stored once."""
         self._commit(rows, batch_id, _CHANGES)
         if (batch_id + 1) % self.snapshot_every == 0:
-            self._commit(self.current(before=batch_id + 1), batch_id, _SNAPSHOT)
+            live = self._live_folders(before=batch_id + 1).items()
+            changed = {part: names for part, names in live if names[-1].endswith(_CHANGES)}
+            newest = latest_per_key(self._read(changed), self.key, "batch_id")
+            self._commit(newest, batch_id, _SNAPSHOT)
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that one batch stored."""
-        return self._read([_folder_name(batch_id, _CHANGES)]).drop("batch_id")
+        found = self.location.nested_names(_folder_name(batch_id, _CHANGES), f"{_PARTITION}=*")
+        return self._read({part: [name] for name, part in found}).drop("batch_id")
 
-    def versions(self, before: int | None = None) -> DataFrame:
+    def versions(self, before: int | None = None, months: Months | None = None) -> DataFrame:
         """Stored rows with their ``batch_id``, replaced ones included, up to before a batch."""
-        names = self.location.folders_marked(_COMMITTED)
-        if before is not None:
-            names = [name for name in names if name < _folder_name(before, _CHANGES)]
-        snapshot = max((name for name in names if name.endswith(_SNAPSHOT)), default="")
-        return self._read([name for name in names if name >= snapshot])
-
-    def current(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        live = self._live_folders(before)
+        if months is not None and self.by_month:
+            wanted = {f"{_PARTITION}={year * 100 + month}" for year, month in months}
+            live = {part: names for part, names in live.items() if part in wanted}
+        return self._read(live)
+
+    def current(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        months: Months | None = None,
+    ) -> DataFrame:
         """The latest row of each key, or of the keys that match a table of some key columns."""
-        versions = self.versions(before)
+        versions = self.versions(before, months)
         if matching is not None:
             versions = versions.join(matching.distinct(), matching.columns, "left_semi")
         return latest_per_key(versions, self.key, "batch_id").drop("batch_id")
 
+    def _live_folders(self, before: int | None) -> dict[str, list[str]]:
+        """For each partition, the committed folders that hold it, from its last snapshot on."""
+        names = set(self.location.folders_marked(_COMMITTED))
+        if before is not None:
+            names = {name for name in names if name < _folder_name(before, _CHANGES)}
+        live = defaultdict(list)
+        for name, part in self.location.nested_names("*", f"{_PARTITION}=*"):
+            if name in names:
+                live[part] = [name] if name.endswith(_SNAPSHOT) else [*live[part], name]
+        return live
+
     def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         folder = self.location.child(_folder_name(batch_id, kind))
         marker = folder.child(_COMMITTED)
         if not marker.exists():
-            stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            stamped.write.parquet(folder.uri, mode="overwrite")
+            part = period_of() if self.by_month else F.lit("all")
+            rows = rows.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), _PARTITION: part})
+            rows = rows.hint("rebalance", _PARTITION) if self.by_month else rows
+            rows.write.parquet(folder.uri, mode="overwrite", partitionBy=_PARTITION)
             marker.touch()
 
-    def _read(self, names: list[str]) -> DataFrame:
-        paths = [join_path(self.location.uri, name) for name in names]
+    def _read(self, folders: dict[str, list[str]]) -> DataFrame:
+        root = self.location.uri
+        paths = [join_path(root, name, part) for part, names in folders.items() for name in names]
         rows = self.spark.read.schema(self.schema).parquet(*paths)
         return rows if paths else rows.limit(0)

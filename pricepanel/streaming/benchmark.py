@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pricepanel.operators.cleaning import BAR_KEY, latest_per_key
 from pricepanel.operators.comovement import BENCHMARK, split_benchmark
-from pricepanel.streaming.bars import CLOSES, store_winners
+from pricepanel.sources.monthly_table import months_of
+from pricepanel.streaming.bars import CLOSES, new_winners
 from pricepanel.streaming.job import MergingJob
 
 
@@ -15,28 +16,30 @@ class BenchmarkPricesJob(MergingJob):
     """Keeps each other asset's bar matched with the benchmark's bar of the same date.
 
     A stream-stream join can only append, and would pair every copy with every copy. Here a batch
-    prices again just the bars that it changed and the dates on which the benchmark changed.
+    prices again just the bars that it changed and the dates on which the benchmark changed, and
+    reads no other months than those of its deliveries.
     """
 
     def __init__(self, spark: SparkSession, uri: str, benchmark: str = BENCHMARK):
         super().__init__(spark, uri)
         self.benchmark = benchmark
-        self.closes = self.table("closes", CLOSES, BAR_KEY)
+        self.closes = self.table("closes", CLOSES, BAR_KEY, by_month=True)
         schema = (
             "asset string, date date, close double, benchmark_close double, "
             "price_in_benchmark double"
         )
-        self.prices = self.table("prices", schema, BAR_KEY)
+        self.prices = self.table("prices", schema, BAR_KEY, by_month=True)
 
     def merge(self, deliveries: DataFrame, batch_id: int) -> None:
-        store_winners(self.closes, deliveries, batch_id)
+        stored = self.closes.versions(batch_id, months_of(deliveries)).drop("batch_id")
+        self.closes.upsert(new_winners(stored, deliveries), batch_id)
         new_quotes, new_bars = split_benchmark(self.closes.changes(batch_id), self.benchmark)
-        _, earlier_bars = split_benchmark(self.closes.versions(before=batch_id), self.benchmark)
-        quotes, _ = split_benchmark(self.closes.current(before=batch_id + 1), self.benchmark)
+        earlier_quotes, earlier_bars = split_benchmark(stored, self.benchmark)
+        quotes = latest_per_key(new_quotes.unionByName(earlier_quotes), BAR_KEY, "load_seq")
 
         # Both broadcasts hold at most one row per calendar day.
         requoted = earlier_bars.join(F.broadcast(new_quotes.select("date")), "date", "left_semi")
-        stale = latest_per_key(new_bars.unionByName(requoted.drop("batch_id")), BAR_KEY, "load_seq")
+        stale = latest_per_key(new_bars.unionByName(requoted), BAR_KEY, "load_seq")
         daily = F.broadcast(quotes.selectExpr("date", "close AS benchmark_close"))
         prices = stale.join(daily, "date").selectExpr(
             *BAR_KEY,

@@ -53,5 +53,5 @@ class MergingJob(StreamJob):
         valid = drop_invalid_bars(stream, finite=True).select(*self.columns)
         return valid.writeStream.foreachBatch(self.merge)
 
-    def table(self, name: str, schema: str, key: list[str]) -> BatchTable:
-        return BatchTable(self.spark, join_path(self.uri, name), schema, key)
+    def table(self, name: str, schema: str, key: list[str], by_month: bool = False) -> BatchTable:
+        return BatchTable(self.spark, join_path(self.uri, name), schema, key, by_month=by_month)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.functions.dates import week_start
-from pricepanel.streaming.bars import CLOSES, store_winners
+from pricepanel.streaming.bars import CLOSES, new_winners
 from pricepanel.streaming.job import MergingJob
 
 _WEEK = ["asset", "week_start"]
@@ -39,7 +39,8 @@ class WeeklyBarsJob(MergingJob):
         rows = deliveries.withColumn("week_start", week_start("date"))
         is_late = F.expr("datediff(date(loaded_at), week_start)") >= 7 + self.grace_days
         self.late.upsert(rows.where(is_late).distinct(), batch_id)
-        store_winners(self.days, rows.where(~is_late).drop("loaded_at"), batch_id)
+        timely = rows.where(~is_late).drop("loaded_at")
+        self.days.upsert(new_winners(self.days.versions(before=batch_id), timely), batch_id)
 
         # Only open weeks can change, so the files of older batches are skipped by their statistics.
         touched = self.days.changes(batch_id).select(_WEEK)

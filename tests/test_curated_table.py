@@ -15,7 +15,7 @@ from pricepanel.queries.inputs import WITH_RETURNS
 from pricepanel.sources.monthly_table import MONTH, MonthlyTable
 from pricepanel.sources.schemas import DELIVERIES
 from pricepanel.sources.tables import read_table
-from tests.helpers import Stopped, assert_matches_sql, assert_rows, deliveries_of, rows
+from tests.helpers import Stopped, assert_matches_sql, assert_rows, damaged, deliveries_of, rows
 
 # One bar in each of January, February, April and May.
 HISTORY = [(1, "A", 30, 10), (2, "A", 40, 20), (3, "A", 100, 30), (4, "A", 130, 60)]
@@ -97,6 +97,21 @@ def test_an_update_repairs_the_next_bar_and_spares_other_months(spark, table):
     assert data_files(table) == after
 
 
+def test_an_update_opens_only_its_own_month_and_that_of_the_next_bar(spark, table):
+    steps = [((5, "A", 70, 25), {"month=4"}), ((6, "A", 250, 90), set()), ((7, "A", 400, 9), set())]
+    for update, needed in steps:
+        with damaged(path for path in data_files(table) if path.parent.name not in needed):
+            merge_updates(table, deliveries_of(spark, update))
+    rebuilt = feature_table(deliveries_of(spark, *HISTORY, *(update for update, _ in steps)))
+    assert_rows(rows(table.read()), rows(rebuilt, *table.schema.names))
+
+
+def test_a_table_without_an_index_gets_one_at_its_first_update(spark, table):
+    table.overwrite(feature_table(deliveries_of(spark, *HISTORY[:2])), index=False)
+    merge_updates(table, deliveries_of(spark, (5, "A", 250, 30)))
+    assert rows(table.read([(2021, 9)]), RETURN) == [(50.0,)]
+
+
 def test_a_rerun_completes_a_stopped_merge(spark, table, monkeypatch):
     updates = deliveries_of(spark, (7, "A", 0, 5), (8, "B", 100, 1))
     stop_halfway(monkeypatch, table, lambda: merge_updates(table, updates))

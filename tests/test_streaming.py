@@ -1,16 +1,21 @@
 """Streams stop, resume and take deliveries in any order without changing their result."""
 
+import gzip
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pricepanel.queries import streams
+from pricepanel.sources.raw_folder import RawFolder
+from pricepanel.sources.storage import Location
 from pricepanel.sources.tables import read_table
 from pricepanel.streaming.alerts import ExtremeMovesJob
 from pricepanel.streaming.bars import CurrentBarsJob
 from pricepanel.streaming.batch_table import BatchTable
 from pricepanel.streaming.benchmark import BenchmarkPricesJob
 from pricepanel.streaming.feed import read_feed, replay
-from pricepanel.streaming.file_ingest import FileIngestJob, watch_price_files
+from pricepanel.streaming.file_ingest import FileIngestJob
 from pricepanel.streaming.seasonality import MonthlySeasonalityJob
 from pricepanel.streaming.volatility import LatestVolatilityJob
 from pricepanel.streaming.weekly import WeeklyBarsJob
@@ -18,12 +23,14 @@ from tests.helpers import (
     Stopped,
     assert_matches_sql,
     assert_rows,
+    damaged,
     day,
     deliveries_of,
     price_file,
     rows,
     write_files,
 )
+from tests.made_up import AWKWARD_NAMES, STRAY_FILES
 
 EXPECTED = {
     CurrentBarsJob: streams.STREAM_BAR_UPSERT_SQL,
@@ -39,8 +46,9 @@ EXPECTED = {
 def deliver(spark, tmp_path):
     """Add deliveries to the feed, and let a newly started job catch up from its checkpoint."""
 
-    def run(job_type, deliveries):
-        deliveries.write.parquet(str(tmp_path / "feed"), mode="append")
+    def run(job_type, deliveries=None):
+        if deliveries is not None:
+            deliveries.write.parquet(str(tmp_path / "feed"), mode="append")
         job = job_type(spark, tmp_path / "job")
         job.catch_up(read_feed(spark, str(tmp_path / "feed")))
         return job
@@ -49,14 +57,22 @@ def deliver(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job_type", EXPECTED)
-def test_newest_first_and_resent_rows_give_the_same_result(spark, faulty_dir, deliver, job_type):
+def test_newest_first_resent_rows_and_a_stop_give_the_same_result(
+    spark, faulty_dir, deliver, monkeypatch, job_type
+):
+    def stop(_):
+        raise Stopped
+
     deliveries = read_table(spark, faulty_dir, "price_bars")
     deliver(job_type, deliveries.where("load_seq > 5000"))
-    job = deliver(job_type, deliveries.where("load_seq < 7000"))
-    assert_matches_sql(job.result(), faulty_dir, EXPECTED[job_type])
+    # The job is stopped after it has written a batch's rows and before it has committed them.
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        patch.setattr(Location, "touch", stop)
+        deliver(job_type, deliveries.where("load_seq < 7000"))
+    assert_matches_sql(deliver(job_type).result(), faulty_dir, EXPECTED[job_type])
 
 
-@pytest.mark.parametrize("n_writes", [1, 2, 3])
+@pytest.mark.parametrize("n_writes", [1, 2, 3, 4])
 def test_a_batch_that_is_stopped_midway_counts_once(spark, deliver, monkeypatch, n_writes):
     deliver(MonthlySeasonalityJob, deliveries_of(spark, (1, "A", 0, 10), (2, "A", 2, 1e18)))
     upsert, written = BatchTable.upsert, []
@@ -81,17 +97,65 @@ def test_a_batch_stores_only_the_bars_that_it_changes(spark, deliver):
     assert_rows(changes, [("A", day(5), 12.0), ("A", day(6), 24.0)])
 
 
+@pytest.mark.parametrize(
+    ("job_type", "columns", "expected"),
+    [
+        (CurrentBarsJob, ["prev_close"], [None, 10, 20, 25, 30, None, 2, 4]),
+        (MonthlySeasonalityJob, ["mean_return_pct"], [None, 100, 25, 20, 62.5]),
+        (BenchmarkPricesJob, ["price_in_benchmark"], [5, 5, 12]),
+    ],
+)
+def test_a_batch_opens_no_month_that_it_does_not_reach(
+    spark, tmp_path, deliver, job_type, columns, expected
+):
+    # Bars in January, February and April; then one for March and a new day in September.
+    history = [(1, "A", 30, 10), (2, "A", 40, 20), (3, "A", 100, 30)]
+    deliver(job_type, deliveries_of(spark, *history, (4, "Bitcoin", 30, 2), (5, "Bitcoin", 40, 4)))
+    news = deliveries_of(spark, (6, "A", 70, 25), (7, "A", 250, 60), (8, "Bitcoin", 250, 5))
+    with damaged(tmp_path.glob("job/*/*/part=20210[12]/*.parquet")):
+        job = deliver(job_type, news)
+    assert_rows(rows(job.result(), *columns), [(value and float(value),) for value in expected])
+
+
 def test_each_price_file_is_ingested_once(spark, tmp_path):
     raw = write_files(tmp_path / "raw", {"coin_A 1.csv": price_file(1, "?", 3), "notes.txt": "x"})
-    FileIngestJob(spark, tmp_path / "job").catch_up(watch_price_files(spark, raw))
+    FileIngestJob(spark, tmp_path / "job").catch_up(RawFolder(spark, raw))
     write_files(tmp_path / "raw", {"coin_B.csv": price_file(4), "coin_[C].csv": price_file(5)})
     write_files(tmp_path / "raw" / "old", {"coin_B.csv": price_file(6)})
-    lines = FileIngestJob(spark, tmp_path / "job").catch_up(watch_price_files(spark, raw))
+    lines = FileIngestJob(spark, tmp_path / "job").catch_up(RawFolder(spark, raw))
     expected = [("A 1", 1.0), ("A 1", 3.0), ("B", 4.0), ("[C]", 5.0)]
     assert_rows(rows(lines, "asset", "close"), expected)
     assert (tmp_path / "job" / "lines" / "year=2021" / "month=1").is_dir()
 
 
+def test_ingest_reads_just_the_listed_files_and_survives_a_failed_batch(spark, tmp_path):
+    content = price_file(5).replace("0,Name", "0,Na\rme")
+    raw = write_files(tmp_path / "raw", dict.fromkeys(AWKWARD_NAMES, content) | STRAY_FILES)
+    folder = RawFolder(spark, raw, [*AWKWARD_NAMES, "torn.csv.gz", "coin_Gone.csv"])
+    job, torn = FileIngestJob(spark, tmp_path / "job", 2), tmp_path / "raw" / "torn.csv.gz"
+    torn.write_bytes(gzip.compress(content.encode()))
+    with damaged([torn]), pytest.raises(StreamingQueryException, match="torn.csv.gz"):
+        job.catch_up(folder)
+    expected = [(asset, "Na\rme") for asset in ("_x", ".x", "X:Y", "torn.gz")]
+    assert_rows(rows(job.catch_up(folder), "asset", "name"), expected)
+    assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]*"))) == 2
+
+
+def test_a_running_ingest_picks_up_files_as_they_land(spark, tmp_path):
+    raw = write_files(tmp_path / "raw", {"draft": price_file(5)})
+    job = FileIngestJob(spark, tmp_path / "job")
+    running = job.start(RawFolder(spark, raw), every="1 second")
+    try:
+        (tmp_path / "raw" / "coin_A.csv").hardlink_to(tmp_path / "raw" / "draft")
+        deadline = time.monotonic() + 60
+        while len(running.recentProgress) < 2 and time.monotonic() < deadline:
+            running.awaitTermination(0.2)
+    finally:
+        for query in [running, *spark.streams.active]:
+            query.stop()
+    assert rows(job.result(), "asset", "close") == [("A", 5.0)]
+
+
 def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, sample_dir):
     deliveries, sizes = read_table(spark, sample_dir, "price_bars"), []
     writer = replay(deliveries, str(tmp_path / "feed"), batches=4).writeStream
@@ -111,3 +175,12 @@ def test_a_snapshot_spares_readers_the_earlier_batches(spark, tmp_path):
     assert_rows(rows(table.current()), [(1, 2), (2, 1), (3, 3)])
     assert_rows(rows(table.current(before=1)), [(1, 1), (2, 1)])
     assert table.versions().count() == 3
+
+
+def test_a_snapshot_copies_only_the_months_that_changed(spark, tmp_path):
+    schema = "date date, value int"
+    table = BatchTable(spark, tmp_path, schema, ["date"], snapshot_every=1, by_month=True)
+    for batch_id, changes in enumerate([[(day(0), 1), (day(40), 1)], [(day(40), 2)]]):
+        table.upsert(spark.createDataFrame(changes, schema), batch_id)
+    assert [path.name for path in tmp_path.glob("*1-snapshot/part=*")] == ["part=202102"]
+    assert_rows(rows(table.versions(), "date", "value"), [(day(0), 1), (day(40), 2)])
