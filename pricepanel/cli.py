@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricepanel.operators.comovement import BENCHMARK
 from pricepanel.plans.compaction import compact, land_deliveries, landing_table
 from pricepanel.plans.daily_job import JobPaths, run_daily_job
+from pricepanel.plans.report import in_section_order
 from pricepanel.plans.upsert import merge_updates
 from pricepanel.queries.catalog import QUERIES
 from pricepanel.sources.file_checks import audit_files, check_files
@@ -21,14 +22,13 @@ from pricepanel.sources.schemas import DELIVERIES
 from pricepanel.streaming.alerts import ExtremeMovesJob
 from pricepanel.streaming.bars import CurrentBarsJob
 from pricepanel.streaming.benchmark import BenchmarkPricesJob
-from pricepanel.streaming.feed import read_feed
-from pricepanel.streaming.file_ingest import FileIngestJob, watch_price_files
+from pricepanel.streaming.feed import FILES_PER_BATCH, read_feed
+from pricepanel.streaming.file_ingest import FileIngestJob
 from pricepanel.streaming.seasonality import MonthlySeasonalityJob
 from pricepanel.streaming.volatility import LatestVolatilityJob
 from pricepanel.streaming.weekly import WeeklyBarsJob
 
 STREAM_JOBS = {
-    "files": FileIngestJob,
     "bars": CurrentBarsJob,
     "seasonality": MonthlySeasonalityJob,
     "volatility": LatestVolatilityJob,
@@ -45,7 +45,7 @@ def _manifest(spark: SparkSession, args: Namespace) -> DataFrame | None:
 
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
-    """Load raw price files, and write the curated table and the standard analyses."""
+    """Load raw price files, and write the curated table, the analyses and the load audit."""
     layout = JobPaths.between_roots if args.roots else JobPaths.between_folders
     paths = layout(args.source, args.target)
     paths = replace(paths, reports=args.reports or paths.reports, quarantine=args.quarantine)
@@ -54,7 +54,7 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
     )
     for name, analysis in result.analyses.items():
         print(name)
-        analysis.show(args.rows, truncate=False)
+        in_section_order(name, analysis).show(args.rows, truncate=False)
 
 
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -98,12 +98,13 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a streaming job on a folder of deliveries, or of raw price files."""
-    job = STREAM_JOBS[args.job](spark, args.target)
-    if isinstance(job, FileIngestJob):
-        stream = watch_price_files(spark, args.source, _manifest(spark, args))
+    if args.job == "files":
+        job = FileIngestJob(spark, args.target, args.files_per_batch)
+        source = RawFolder(spark, args.source, _manifest(spark, args))
     else:
-        stream = read_feed(spark, args.source)
-    job.start(stream, args.every).awaitTermination()
+        job = STREAM_JOBS[args.job](spark, args.target)
+        source = read_feed(spark, args.source, args.files_per_batch)
+    job.start(source, args.every).awaitTermination()
     return job.result()
 
 
@@ -114,8 +115,8 @@ _ARGUMENTS = {
     "statement": {"help": "the SQL text"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "folder with the input tables"},
-    "job": {"choices": list(STREAM_JOBS)},
-    "--roots": {"action": "store_true", "help": "read raw/ and write processed/ under two roots"},
+    "job": {"choices": ["files", *STREAM_JOBS]},
+    "--roots": {"action": "store_true", "help": "read the files from raw/ under the source"},
     "--manifest": {"help": "text file with one file name per line (default: all coin_*.csv)"},
     "--benchmark": {"default": BENCHMARK, "help": "the asset that others are compared with"},
     "--strict": {"action": "store_true", "help": "fail if a file breaks the declared schema"},
@@ -123,6 +124,7 @@ _ARGUMENTS = {
     "--quarantine": {"help": "where to write the lines that cleaning drops"},
     "--max-file-rows": {"type": int, "default": MAX_FILE_ROWS, "help": "row cap of a data file"},
     "--every": {"help": "keep running at an interval such as '5 minutes' (default: catch up)"},
+    "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "bounds a micro-batch"},
     "--save": {"help": "write the result to a new Parquet table instead of showing it"},
     "--rows": {"type": int, "default": 25, "help": "rows to show of each result"},
 }
@@ -139,7 +141,7 @@ _COMMANDS = {
     "compact": (_compact, "table --max-file-rows --save --rows"),
     "sql": (_sql, "table statement --save --rows"),
     "query": (_query, "name data_dir --save --rows"),
-    "stream": (_stream, "job source target --manifest --every --save --rows"),
+    "stream": (_stream, "job source target --manifest --every --files-per-batch --save --rows"),
 }
 
 

@@ -38,7 +38,7 @@ def benchmark_pairs(returns: DataFrame, benchmark: str = BENCHMARK) -> DataFrame
     return align_to_benchmark(defined_returns(returns), benchmark)
 
 
-def benchmark_comovement(returns: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
+def comovement_measures(returns: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """Per asset, the mean product of its and the benchmark's returns, and the mean of each.
 
     The product is not centred, and each mean skips its own nulls; see
@@ -55,7 +55,7 @@ def benchmark_comovement(returns: DataFrame, benchmark: str = BENCHMARK) -> Data
     def mean(total: str, weight: str, scale: int) -> Column:
         return F.round(F.expr(f"try_divide(sum({total}), sum(double({weight})))"), scale)
 
-    per_asset = (
+    return (
         others.join(F.broadcast(daily), "date")
         .groupBy("asset")
         .agg(
@@ -64,7 +64,11 @@ def benchmark_comovement(returns: DataFrame, benchmark: str = BENCHMARK) -> Data
             mean("total", "defined", 2).alias("benchmark_mean_return_pct"),
         )
     )
-    return rank_assets(per_asset, "mean_cross_product")
+
+
+def benchmark_comovement(returns: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
+    """:func:`comovement_measures`, with the assets that follow the benchmark most first."""
+    return rank_assets(comovement_measures(returns, benchmark), "mean_cross_product")
 
 
 def benchmark_correlation(returns: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:

@@ -11,16 +11,16 @@ from pricepanel.operators.series import series_window
 
 def _top_moves(returns: DataFrame, extreme_first: Column, k: int) -> DataFrame:
     moves = defined_returns(returns).select("date", "asset", "close", RETURN)
-    return moves.orderBy(extreme_first, "asset", "date").limit(k)
+    return moves.orderBy(extreme_first, "asset", "date", "close").limit(k)
 
 
 def top_gains(returns: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` highest returns of the panel. Ties go by asset, then by date."""
+    """The ``k`` highest returns of the panel. Ties go by asset, date and close."""
     return _top_moves(returns, F.desc(RETURN), k)
 
 
 def top_losses(returns: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` lowest returns of the panel. Ties go by asset, then by date."""
+    """The ``k`` lowest returns of the panel. Ties go by asset, date and close."""
     return _top_moves(returns, F.asc(RETURN), k)
 
 

@@ -18,23 +18,29 @@ def return_measures(scale: int | None = 2) -> list[Column]:
     ]
 
 
-def asset_summary(returns: DataFrame, price_scale: int | None = 2) -> DataFrame:
-    """Days traded, mean return, volatility and price extremes per asset, most volatile first.
+def asset_measures(returns: DataFrame, price_scale: int | None = 2) -> DataFrame:
+    """Days traded, mean return, volatility and price extremes per asset.
 
     Raise ``price_scale`` for assets that trade below a cent.
     """
-    per_asset = returns.groupBy("asset").agg(
+    return returns.groupBy("asset").agg(
         F.count("*").alias("trading_days"),
         *return_measures(),
         rounded(F.max("close"), price_scale).alias("max_close"),
         rounded(F.min("close"), price_scale).alias("min_close"),
     )
-    return rank_assets(per_asset, "volatility_pct")
 
 
-def _coverage(bars: DataFrame, *keys: str) -> DataFrame:
+def asset_summary(returns: DataFrame, price_scale: int | None = 2) -> DataFrame:
+    """:func:`asset_measures`, most volatile first."""
+    return rank_assets(asset_measures(returns, price_scale), "volatility_pct")
+
+
+def _coverage(bars: DataFrame, *keys: str, weight: Column | int = 1) -> DataFrame:
     months = bars.groupBy(*keys, F.trunc("date", "month")).agg(
-        F.expr("min(date) AS first_date"), F.expr("max(date) AS last_date"), F.expr("count(*) AS n")
+        F.expr("min(date) AS first_date"),
+        F.expr("max(date) AS last_date"),
+        F.sum(F.lit(weight)).alias("n"),
     )
     return months.groupBy(*keys).agg(
         F.expr("min(first_date) AS first_date"),
@@ -44,9 +50,12 @@ def _coverage(bars: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def panel_coverage(bars: DataFrame) -> DataFrame:
-    """One row: the first and last date, the number of bars and the number of months with bars."""
-    return _coverage(bars)
+def panel_coverage(bars: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """One row: the first and last date, the number of bars and the number of months with bars.
+
+    Each row stands for ``weight`` bars.
+    """
+    return _coverage(bars, weight=weight)
 
 
 def asset_coverage(bars: DataFrame) -> DataFrame:

@@ -33,35 +33,23 @@ def with_rolling_volatility(
     return returns.withColumn(ROLLING_VOLATILITY, volatility)
 
 
-def current_volatility(
-    returns: DataFrame, window: int = 30, order: Sequence[Column | str] = ("date",)
+def latest_volatility_top(
+    returns: DataFrame, k: int = 10, window: int = 30, order: Sequence[Column | str] = ("date",)
 ) -> DataFrame:
-    """Each asset's last bar with its rolling volatility, without computing the earlier ones.
+    """The ``k`` bars of the panel's last date with the highest rolling volatility.
 
-    Spark keeps only ``window`` rows per asset and task before any shuffle. Pass a longer
-    ``order`` if the panel repeats dates.
+    Spark keeps only an asset's last ``window`` dates in each task before the shuffle. Pass a longer
+    ``order`` if the panel repeats dates; each of its rows then counts as a bar.
     """
-    newest_first = Window.partitionBy("asset").orderBy(*map(F.desc, order))
+    of_asset = Window.partitionBy("asset")
+    frame = of_asset.orderBy(*order).rowsBetween(1 - window, Window.currentRow)
+    volatility = F.round(F.stddev_samp(RETURN).over(frame), 2)
     return (
-        returns.withColumn("age", F.row_number().over(newest_first))
+        returns.withColumn("age", F.dense_rank().over(of_asset.orderBy(F.desc("date"))))
         .where(F.col("age") <= window)
-        .groupBy("asset")
-        .agg(
-            F.expr("max(date) AS date"),
-            F.expr("min_by(close, age) AS close"),
-            F.round(F.stddev_samp(RETURN), 2).alias(ROLLING_VOLATILITY),
-        )
-    )
-
-
-def latest_volatility_top(
-    returns: DataFrame, k: int = 10, window: int = 30, order: Sequence[Column | str] = ("date",)
-) -> DataFrame:
-    """The ``k`` most volatile assets among those with a bar on the panel's last date."""
-    return (
-        current_volatility(returns, window, order)
+        .select("asset", "date", "close", volatility.alias(ROLLING_VOLATILITY))
         .where((F.col("date") == latest_date(returns)) & F.isnotnull(ROLLING_VOLATILITY))
-        .orderBy(F.desc(ROLLING_VOLATILITY), "asset")
+        .orderBy(F.desc(ROLLING_VOLATILITY), "asset", "close")
         .limit(k)
     )
 

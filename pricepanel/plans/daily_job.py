@@ -14,12 +14,12 @@ from pricepanel.operators.cleaning import drop_invalid_bars
 from pricepanel.operators.comovement import BENCHMARK
 from pricepanel.operators.features import RETURN, with_row_features
 from pricepanel.operators.ordering import with_previous
-from pricepanel.plans.report import in_section_order, report_sections
-from pricepanel.sources.file_checks import rejected_lines
+from pricepanel.plans.report import report_sections
+from pricepanel.sources.file_checks import audit_files, rejected_lines
 from pricepanel.sources.monthly_table import MAX_FILE_ROWS, MonthlyTable
 from pricepanel.sources.price_csv import read_price_files
-from pricepanel.sources.raw_folder import MAX_WARNINGS, RawFolder
-from pricepanel.sources.storage import cached, join_path, save_table
+from pricepanel.sources.raw_folder import RawFolder, warn_of_skipped
+from pricepanel.sources.storage import cached, join_path, save_table, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -38,24 +38,27 @@ class JobPaths:
     table: str
     reports: str | None = None
     quarantine: str | None = None
+    audit: str | None = None
 
     @classmethod
     def between_folders(cls, raw: str, output: str) -> JobPaths:
-        """From a folder of files to ``processed/`` and ``reports/`` in an output folder."""
-        return cls(str(raw), join_path(output, "processed"), join_path(output, "reports"))
+        """From a folder of files to ``processed/``, ``reports/`` and ``load_audit/`` in another."""
+        table, reports = join_path(output, "processed"), join_path(output, "reports")
+        return cls(str(raw), table, reports, audit=join_path(output, "load_audit"))
 
     @classmethod
     def between_roots(cls, source: str, target: str) -> JobPaths:
-        """The object-store layout: from ``raw/`` under one root to ``processed/`` under another."""
-        return cls(raw=join_path(source, "raw"), table=join_path(target, "processed"))
+        """The object-store layout: from ``raw/`` under one root to the same outputs under another."""
+        return cls.between_folders(join_path(source, "raw"), target)
 
 
 @dataclass(frozen=True)
 class JobResult:
-    """The written table, and the standard analyses of its rows by name."""
+    """The written table, the standard analyses of its rows by name, and each file's status."""
 
     table: MonthlyTable
     analyses: dict[str, DataFrame]
+    audit: DataFrame
 
 
 def _line_order() -> list[Column | str]:
@@ -63,22 +66,24 @@ def _line_order() -> list[Column | str]:
     return ["date", F.isnull("sno"), "sno", "close"]
 
 
-def line_features(lines: DataFrame, max_series_lines: int = MAX_SERIES_LINES) -> DataFrame:
-    """The feature rows of raw lines. Files carry no arrival order, so repeated dates all stay."""
-    lines = drop_invalid_bars(lines)
-    if lines.groupBy("asset").count().where(F.col("count") > max_series_lines).isEmpty():
-        in_series = Window.partitionBy("asset").orderBy(*_line_order())
-        linked = lines.withColumn("prev_close", F.lag("close").over(in_series))
-    else:
-        linked = with_previous(lines, "prev_close", "close", "asset", _line_order())
-    return with_row_features(linked)
-
+def line_features(
+    lines: DataFrame, audit: DataFrame | None = None, max_series_lines: int = MAX_SERIES_LINES
+) -> DataFrame:
+    """The feature rows of raw lines. Files carry no arrival order, so repeated dates all stay.
 
-def _warn_of_header_only_files(folder: RawFolder, lines: DataFrame) -> None:
-    found = folder.files_with_content.join(folder.expected_files, "file_name", "left_semi")
-    empty = found.join(lines.select("file_name").distinct(), "file_name", "left_anti")
-    for row in empty.orderBy("file_name").take(MAX_WARNINGS):
-        log.warning("Skipping empty file %r", row.file_name)
+    The load ``audit``, if it is at hand, spares counting the lines to find oversized assets.
+    """
+    counts = lines.withColumn("n_rows", F.lit(1)) if audit is None else audit
+    sizes = counts.groupBy("asset").agg(F.sum("n_rows").alias("n_rows"))
+    oversized = sizes.where(F.col("n_rows") > max_series_lines).select("asset")
+    lines = drop_invalid_bars(lines)
+    previous = F.lag("close").over(Window.partitionBy("asset").orderBy(*_line_order()))
+    if oversized.isEmpty():
+        return with_row_features(lines.withColumn("prev_close", previous))
+    ordinary = lines.join(oversized, "asset", "left_anti").withColumn("prev_close", previous)
+    long = lines.join(oversized, "asset", "left_semi")
+    split = with_previous(long, "prev_close", "close", "asset", _line_order())
+    return with_row_features(ordinary.unionByName(split))
 
 
 def _write_analyses(table: MonthlyTable, uri: str, benchmark: str) -> dict[str, DataFrame]:
@@ -87,7 +92,7 @@ def _write_analyses(table: MonthlyTable, uri: str, benchmark: str) -> dict[str,
         sections = report_sections(returns, benchmark, _line_order())
 
         def write(name: str) -> DataFrame:
-            return in_section_order(name, save_table(sections[name], join_path(uri, name)))
+            return save_table(sections[name], join_path(uri, name))
 
         return dict(zip(sections, side_by_side(spark, write, sections)))
 
@@ -102,16 +107,18 @@ def run_daily_job(
 ) -> JobResult:
     """Load the listed files, derive their features once, and write the table and the analyses.
 
-    Missing and empty files are skipped with a warning. Analyses and rejected lines are written
-    where ``paths`` has a place for them. Every output is replaced as a whole, so a rerun leaves
-    the same result, also after a stop. A failure is logged and raised.
+    Each missing or empty file is skipped with a warning. Analyses, rejected lines and the status
+    of every file are written where ``paths`` has a place for them. Every output is replaced as a
+    whole, so a rerun leaves the same result, also after a stop. A failure is logged and raised.
     """
     try:
         folder = RawFolder(spark, paths.raw, manifest)
         table = MonthlyTable(spark, paths.table, max_file_rows=max_file_rows)
-        with cached(read_price_files(folder, strict)) as lines:
-            _warn_of_header_only_files(folder, lines)
-            table.overwrite(line_features(lines.drop("file_name")))
+        with cached(read_price_files(folder, strict, on_missing="ignore")) as lines:
+            audit_uri = paths.audit or scratch_folder(spark, "audit")
+            audit = save_table(audit_files(folder, lines), audit_uri)
+            warn_of_skipped(audit.where("status != 'loaded'"))
+            table.overwrite(line_features(lines.drop("file_name"), audit))
         analyses = _write_analyses(table, paths.reports, benchmark) if paths.reports else {}
         if paths.quarantine:
             save_table(rejected_lines(folder), paths.quarantine)
@@ -119,4 +126,4 @@ def run_daily_job(
         log.exception("The price job from %s to %s failed", paths.raw, paths.table)
         raise
     log.info("Wrote the curated table to %s", paths.table)
-    return JobResult(table, analyses)
+    return JobResult(table, analyses, audit)

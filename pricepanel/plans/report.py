@@ -7,12 +7,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.operators import comovement, extremes, seasonality, summary, volatility
+from pricepanel.concurrency import side_by_side
+from pricepanel.functions.numeric import basis_points
+from pricepanel.functions.statistics import deviation_from_sums
+from pricepanel.operators import comovement, extremes, summary, volatility
 from pricepanel.operators.cleaning import union_panels
 from pricepanel.operators.comovement import BENCHMARK
+from pricepanel.operators.features import RETURN, with_calendar, with_labels
 from pricepanel.operators.ordering import with_position
+from pricepanel.sources.storage import materialize
 
-# What puts a row first in each section, the highest value leading. Asset and date break ties.
+LOAD_AUDIT = "source_load_audit"
+
+# What puts a row first in each section, the highest value leading, and what breaks ties.
 _SECTION_RANK = {
     "monthly_seasonality": "-month",
     "weekday_seasonality": "-day_of_week",
@@ -24,33 +31,64 @@ _SECTION_RANK = {
     "panel_coverage": "n_rows",
     "asset_summary": "volatility_pct",
     "volatility_ranking": "volatility_pct",
+    LOAD_AUDIT: "double(NULL)",
 }
+_TIES = {"file_name": "string", "asset": "string", "date": "date", "close": "double"}
+
+
+def _daily_totals(returns: DataFrame, benchmark: str) -> DataFrame:
+    """Additive sums of the returns: for each calendar day, one row of the benchmark and one more."""
+    return (
+        returns.withColumn("points", basis_points(RETURN))
+        .groupBy("date", (F.col("asset") == benchmark).alias("is_benchmark"))
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("count(points) AS n"),
+            F.expr("sum(points) AS total"),
+            F.expr("sum(points * points) AS squares"),
+        )
+    )
+
+
+def _seasonality(days: DataFrame, *period: str) -> DataFrame:
+    deviation = deviation_from_sums(F.sum("n"), F.sum("total"), F.sum("squares"))
+    return days.groupBy(*period).agg(
+        F.expr("round(try_divide(sum(total), sum(n)) / 100, 2) AS mean_return_pct"),
+        F.round(deviation / 100, 2).alias("volatility_pct"),
+        F.expr("sum(n_rows) AS n_rows"),
+    )
 
 
 def report_sections(
     returns: DataFrame, benchmark: str = BENCHMARK, order: Sequence[Column | str] = ("date",)
 ) -> dict[str, DataFrame]:
-    """Every standard analysis by name. They all read ``returns``, so store or cache it first.
+    """Every standard analysis by name, unsorted. Store or cache ``returns`` first.
 
-    ``order`` sorts an asset's rows, and needs more than the date only if dates repeat.
+    Totals by day and by asset are computed once, and serve six of the ten. ``order`` sorts an
+    asset's rows, and needs more than the date only if dates repeat.
     """
+    totals = [_daily_totals(returns, benchmark), summary.asset_measures(returns)]
+    days, assets = side_by_side(returns.sparkSession, lambda t: materialize(t, "totals"), totals)
+    # The calendar bounds this table, and in one partition it needs no further shuffle.
+    days = with_labels(with_calendar(days.coalesce(1)))
+    weekday = "day_of_week", "day_name"
     return {
-        "monthly_seasonality": seasonality.monthly_seasonality(returns),
-        "weekday_seasonality": seasonality.weekday_seasonality(returns),
-        "weekday_seasonality_asset": seasonality.asset_weekday_seasonality(returns, benchmark),
+        "monthly_seasonality": _seasonality(days, "month", "month_name"),
+        "weekday_seasonality": _seasonality(days, *weekday),
+        "weekday_seasonality_asset": _seasonality(days.where("is_benchmark"), *weekday).drop("n_rows"),
         "latest_volatility_top": volatility.latest_volatility_top(returns, order=order),
         "top_gains": extremes.top_gains(returns),
         "top_losses": extremes.top_losses(returns),
-        "benchmark_comovement": comovement.benchmark_comovement(returns, benchmark),
-        "panel_coverage": summary.panel_coverage(returns),
-        "asset_summary": summary.asset_summary(returns),
-        "volatility_ranking": volatility.volatility_ranking(returns),
+        "benchmark_comovement": comovement.comovement_measures(returns, benchmark),
+        "panel_coverage": summary.panel_coverage(days, weight=F.col("n_rows")),
+        "asset_summary": assets,
+        "volatility_ranking": assets.select("asset", "volatility_pct"),
     }
 
 
 def in_section_order(name: str, section: DataFrame) -> DataFrame:
-    """Restore the order of a section that was read back from storage."""
-    ties = [column for column in ("asset", "date") if column in section.columns]
+    """Sort a section as the report lists it."""
+    ties = [column for column in _TIES if column in section.columns]
     return section.orderBy(F.expr(_SECTION_RANK[name]).desc_nulls_last(), *ties)
 
 
@@ -63,23 +101,25 @@ def _in_common_shape(name: str, section: DataFrame) -> DataFrame:
     measures = ", ".join(
         f"'{column}', double({column})" for column in types if types[column] in ("double", "bigint")
     )
-    # The report sorts all sections at once, and the hint lets Spark drop their own sorts.
-    return section.hint("rebalance").selectExpr(
+    return section.selectExpr(
         f"'{name}' AS section",
         f"double({_SECTION_RANK[name]}) AS rank_by",
-        f"string({first_of('asset')}) AS asset",
-        f"date({first_of('date')}) AS date",
+        *(f"{kind}({first_of(column)}) AS {column}" for column, kind in _TIES.items()),
         f"int({first_of('month', 'day_of_week')}) AS period",
+        f"string({first_of('status')}) AS status",
         f"map({measures}) AS measures",
     )
 
 
 def long_report(sections: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per section, result row and measure, with the row's position in its section."""
+    """One row per section, result row and measure, with the row's position in its section.
+
+    With the load audit among the sections, the rows also have its ``file_name`` and ``status``.
+    """
     rows = union_panels(*(_in_common_shape(name, table) for name, table in sections.items()))
-    order = [F.desc_nulls_last("rank_by"), "asset", "date"]
+    of_files = ["file_name", "status"] if LOAD_AUDIT in sections else []
     return (
-        with_position(rows, "position", "section", order)
+        with_position(rows, "position", "section", [F.desc_nulls_last("rank_by"), *_TIES])
         .selectExpr("*", "explode(measures) AS (measure, value)")
-        .select("section", "position", "measure", "asset", "date", "period", "value")
+        .select("section", "position", "measure", "asset", "date", "period", "value", *of_files)
     )

@@ -14,7 +14,7 @@ from pricepanel.operators import (
     volatility,
 )
 from pricepanel.operators.features import RETURN
-from pricepanel.plans.report import long_report, report_sections
+from pricepanel.plans.report import in_section_order, long_report, report_sections
 from tests.helpers import NAN, assert_rows, bars_of, day, moves_of, returns_of, rows
 
 JAN_30, JAN_31, FEB_2 = day(29), day(30), day(32)
@@ -166,7 +166,22 @@ def test_no_benchmark_gives_no_rows(panel, analysis):
 def test_the_long_report_keeps_each_sections_order(panel):
     sections = report_sections(panel)
     report = long_report(sections).orderBy("position").collect()
-    for name, section in sections.items():
+    standalone = {
+        "monthly_seasonality": seasonality.monthly_seasonality,
+        "weekday_seasonality": seasonality.weekday_seasonality,
+        "weekday_seasonality_asset": seasonality.asset_weekday_seasonality,
+        "latest_volatility_top": volatility.latest_volatility_top,
+        "top_gains": extremes.top_gains,
+        "top_losses": extremes.top_losses,
+        "benchmark_comovement": comovement.benchmark_comovement,
+        "panel_coverage": summary.panel_coverage,
+        "asset_summary": summary.asset_summary,
+        "volatility_ranking": volatility.volatility_ranking,
+    }
+    assert list(sections) == list(standalone)
+    for name, analysis in standalone.items():
+        section = analysis(panel)
+        assert rows(in_section_order(name, sections[name])) == rows(section)
         for measure, kind in section.dtypes:
             listed = [row.value for row in report if (row.section, row.measure) == (name, measure)]
             if kind in ("double", "bigint"):
