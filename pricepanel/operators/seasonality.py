@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.functions.dates import DEFAULT_LOCALE, month_label, weekday_label
@@ -12,6 +12,7 @@ from pricepanel.functions.numeric import basis_points, exact_mean
 from pricepanel.functions.statistics import deviation_from_sums
 from pricepanel.operators.comovement import BENCHMARK, BENCHMARK_RETURN, benchmark_pairs
 from pricepanel.operators.features import RETURN, defined_returns, with_calendar
+from pricepanel.operators.series import series_window
 from pricepanel.operators.summary import return_measures
 
 TAIL_QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -111,17 +112,18 @@ def seasonality_cube(returns: DataFrame) -> DataFrame:
     )
 
 
-def _yearly_totals(returns: DataFrame, period: str) -> DataFrame:
-    """Per asset, period and year: counts of returns, their sum in basis points and their growth."""
+def _yearly_totals(returns: DataFrame, period: str, *more: Column) -> DataFrame:
+    """Per asset, period and year with a return: counts of them and their sum in basis points."""
     return (
-        with_calendar(defined_returns(returns))
+        with_calendar(returns)
         .groupBy("asset", period, "year")
         .agg(
-            F.expr("count(*) AS n"),
+            F.count(RETURN).alias("n"),
             F.expr(f"count_if({RETURN} > 0) AS n_up"),
             F.sum(basis_points(RETURN)).alias("total"),
-            F.product(F.expr(f"1 + {RETURN} / 100")).alias("growth"),
+            *more,
         )
+        .where("n > 0")
     )
 
 
@@ -143,7 +145,7 @@ def weekday_consistency(returns: DataFrame, min_returns: int = 10) -> DataFrame:
     )
 
 
-def _with_track_record(returns: DataFrame, min_past: int) -> DataFrame:
+def _with_track_record(returns: DataFrame, min_past: int, *more: Column) -> DataFrame:
     """The months with ``min_past`` returns in the same calendar month of earlier years."""
     earlier = (
         Window.partitionBy("asset", "month")
@@ -151,7 +153,7 @@ def _with_track_record(returns: DataFrame, min_past: int) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        _yearly_totals(returns, "month")
+        _yearly_totals(returns, "month", *more)
         .withColumns({"n_past": F.sum("n").over(earlier), "past": F.sum("total").over(earlier)})
         .where(F.col("n_past") >= min_past)
     )
@@ -175,16 +177,19 @@ def seasonal_backtest(returns: DataFrame, min_past: int = 20) -> DataFrame:
     """What holding an asset only in the months that :func:`walk_forward` calls up would have made.
 
     ``holding_return_pct`` is what holding it through all the called months made. No trading costs.
+    Growth runs unrounded from one positive close to the next, so a bad print of zero loses nothing.
     """
-    timed = F.product(F.expr("if(past > 0, growth, 1)"))
+    level = F.log("close")
+    earlier = series_window().rowsBetween(Window.unboundedPreceding, -1)
+    steps = returns.withColumn("step", level - F.last(level, ignorenulls=True).over(earlier))
     return (
-        _with_track_record(returns, min_past)
+        _with_track_record(steps, min_past, F.expr("zeroifnull(sum(step)) AS growth"))
         .groupBy("asset")
         .agg(
             F.expr("count(*) AS n_months"),
             F.expr("count_if(past > 0) AS n_months_held"),
-            ((timed - 1) * 100).alias("seasonal_return_pct"),
-            ((F.product("growth") - 1) * 100).alias("holding_return_pct"),
+            F.expr("100 * expm1(sum(if(past > 0, growth, 0))) AS seasonal_return_pct"),
+            F.expr("100 * expm1(sum(growth)) AS holding_return_pct"),
         )
     )
 

@@ -191,12 +191,15 @@ def seasonal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonality.seasonal_backtest(load_returns(spark, data_dir, finite=True))
 
 
-SEASONAL_BACKTEST_SQL = f"""{WITH_FINITE_RETURNS}
+SEASONAL_BACKTEST_SQL = f"""{WITH_FINITE_RETURNS}, steps AS (
+    SELECT asset, year, month, close / lag(close) OVER (PARTITION BY asset ORDER BY date) AS ratio
+    FROM returns WHERE close > 0
+)
 SELECT asset, count(DISTINCT (year, month)) AS n_months,
     count(DISTINCT (year, month)) FILTER (expected_up) AS n_months_held,
-    (product(if(expected_up, 1 + r / 100, 1)) - 1) * 100 AS seasonal_return_pct,
-    (product(1 + r / 100) - 1) * 100 AS holding_return_pct
-FROM moves JOIN ({SEASONAL_WALK_FORWARD_SQL}) USING (asset, year, month) GROUP BY asset
+    (product(if(expected_up, coalesce(ratio, 1), 1)) - 1) * 100 AS seasonal_return_pct,
+    (product(coalesce(ratio, 1)) - 1) * 100 AS holding_return_pct
+FROM ({SEASONAL_WALK_FORWARD_SQL}) LEFT JOIN steps USING (asset, year, month) GROUP BY asset
 """
 
 
