@@ -94,10 +94,11 @@ def _label(series: pa.RecordBatch, iterations: int) -> pa.RecordBatch:
     )
 
 
-def label_regimes(returns: DataFrame, min_returns: int = 60, iterations: int = 10) -> DataFrame:
+def label_regimes(returns: DataFrame, iterations: int = 10) -> DataFrame:
     """Each return with its ``regime``, that regime's ``probability`` and the day it began.
 
     Labels use an asset's whole history, so they describe the past and are no trading signal.
+    Every asset with a return is labelled; on a short history the priors do most of the work.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +111,7 @@ def label_regimes(returns: DataFrame, min_returns: int = 60, iterations: int = 1
                     yield _label(alike.slice(start, 256), iterations)
 
     schema = f"asset string, date date, {RETURN} double, regime string, probability double"
-    labelled = return_series(returns, min_returns).mapInArrow(label, schema)
+    labelled = return_series(returns, min_returns=1).mapInArrow(label, schema)
     differs = F.col("regime") != F.lag("regime").over(series_window())
     changes = labelled.withColumn("is_change", F.coalesce(differs, F.lit(False)))
     return with_run_start(changes, "regime_since", "regime")

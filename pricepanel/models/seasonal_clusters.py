@@ -57,8 +57,8 @@ def _best_kmeans(points: DataFrame, k: int, restarts: int) -> KMeansModel:
     return min(side_by_side(points.sparkSession, fit, range(restarts)), key=shortfall)
 
 
-def cluster_profiles(profiles: DataFrame, k: int = 6) -> DataFrame:
-    """Add ``cluster``, the best of several k-means runs, numbered from 1 by smallest asset.
+def cluster_profiles(profiles: DataFrame, k: int = 6, restarts: int = 12) -> DataFrame:
+    """Add ``cluster``, the best of ``restarts`` k-means runs, numbered from 1 by smallest asset.
 
     With ``k`` distinct profiles or fewer, each is a cluster of its own.
     """
@@ -68,8 +68,6 @@ def cluster_profiles(profiles: DataFrame, k: int = 6) -> DataFrame:
     if n_distinct <= k:
         grouped = profiles.withColumn("group", F.col("profile"))
     else:
-        # Poor local optima are a trouble of small samples; on large ones the runs end alike.
-        restarts = 12 if n_distinct < 30 * k else 3
         features = array_to_vector(F.col("profile"))
         points = materialize(distinct, "distinct-profiles").withColumn("features", features)
         model = _best_kmeans(points, k, restarts)

@@ -2,8 +2,9 @@
 
 A day's log return is modelled as the asset's trend, plus an effect of the calendar month, plus
 noise. A few years of prices say little about either, so both are shrunk: the trend towards 0,
-and the asset's month effect towards the market's, which is itself shrunk towards 0. Intervals
-cover the noise and what stays uncertain about the two estimates.
+and the asset's month effect towards the market's, which is itself shrunk towards 0. The noise is
+shrunk towards that of a volatile asset. Intervals cover it, what stays uncertain about the two
+estimates, and the age of the evidence.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricepanel.operators.features import with_previous_close
 from pricepanel.operators.series import series_window
 from pricepanel.operators.summary import latest_date
 from pricepanel.sources.storage import materialize
@@ -21,48 +21,65 @@ from pricepanel.sources.storage import materialize
 # The days of evidence at which an estimate and its prior weigh the same.
 TREND_PRIOR_DAYS = 1460
 SEASON_PRIOR_DAYS = 365
+NOISE_PRIOR_DAYS = 5
 
+# An asset with fewer returns than this is forecast almost wholly from the market.
+OWN_EVIDENCE = 30
+# The daily noise that is assumed if no asset has that many.
+_DEFAULT_NOISE = 0.08
 
-def _monthly_growth(bars: DataFrame, min_returns: int) -> DataFrame:
+
+def _monthly_growth(bars: DataFrame) -> DataFrame:
     """Per asset and month: log growth and the days it spans, beside the asset's own totals."""
-    steps = (
-        with_previous_close(bars.where("close > 0"))
-        .withColumn("days", F.datediff("date", F.lag("date").over(series_window())))
-        .where("prev_close IS NOT NULL")
-        .withColumn("growth", F.expr("ln(close) - ln(prev_close)"))
+    earlier = series_window().rowsBetween(Window.unboundedPreceding, -1)
+    level, priced_on = F.log("close"), F.expr("if(close > 0, date, NULL)")
+    steps = bars.withColumns(
+        {
+            "days": F.datediff(priced_on, F.last(priced_on, ignorenulls=True).over(earlier)),
+            "growth": level - F.last(level, ignorenulls=True).over(earlier),
+        }
     )
     whole = "OVER (PARTITION BY asset)"
     return (
         steps.groupBy("asset", F.trunc("date", "month").alias("period"))
         .agg(
-            F.expr("count(*) AS n"),
-            F.expr("sum(days) AS days"),
-            F.expr("sum(growth) AS growth"),
-            F.expr("sum(growth * growth / days) AS squares"),
-            F.expr("max(date) AS last_date"),
+            F.expr("count(growth) AS n"),
+            F.expr("zeroifnull(sum(days)) AS days"),
+            F.expr("zeroifnull(sum(growth)) AS growth"),
+            F.expr("zeroifnull(sum(growth * growth / days)) AS squares"),
+            F.max(priced_on).alias("last_date"),
         )
         .selectExpr(
             "asset",
             "period",
             "days",
-            f"growth - days * sum(growth) {whole} / sum(days) {whole} AS residual",
+            f"growth - days * try_divide(sum(growth) {whole}, sum(days) {whole}) AS residual",
             f"sum(n) {whole} AS n_returns",
             f"sum(days) {whole} AS history_days",
             f"sum(growth) {whole} AS history_growth",
-            f"sqrt(sum(squares) {whole} / sum(n) {whole}) AS noise",
+            f"sqrt(sum(squares) {whole} / greatest(sum(n) {whole}, 1)) AS noise",
             f"max(last_date) {whole} AS last_date",
         )
-        .where(F.col("n_returns") >= min_returns)
     )
 
 
+def _with_shrunk_noise(assets: DataFrame, months: DataFrame) -> DataFrame:
+    """Blend each asset's noise with the upper quartile of those that have evidence of their own."""
+    seasoned = months.where(f"n_returns >= {OWN_EVIDENCE} AND period = trunc(last_date, 'month')")
+    quartile = seasoned.select(F.percentile_approx("noise", 0.75)).scalar()
+    prior = NOISE_PRIOR_DAYS * F.coalesce(quartile, F.lit(_DEFAULT_NOISE)) ** 2
+    n = F.col("n_returns")
+    variance = (n * F.col("noise") ** 2 + prior) / (n + NOISE_PRIOR_DAYS)
+    return assets.withColumn("noise", F.sqrt(variance))
+
+
 def _market_effects(months: DataFrame) -> DataFrame:
     """Each calendar month's daily effect in units of an asset's noise: at most twelve rows.
 
     Assets share their shocks, so a month of one year is one observation however many traded.
     """
     return (
-        months.where("noise > 0")
+        months.where("noise > 0 AND days > 0")
         .groupBy("period")
         .agg(F.expr("sum(residual / noise) / sum(days) AS effect"))
         .groupBy(F.month("period").alias("month"))
@@ -71,17 +88,21 @@ def _market_effects(months: DataFrame) -> DataFrame:
 
 
 def forecast_monthly_returns(
-    bars: DataFrame, horizon: int = 12, confidence: float = 0.95, min_returns: int = 30
+    bars: DataFrame, horizon: int = 12, confidence: float = 0.95, stale_days: int = 30
 ) -> DataFrame:
     """Forecast each asset's return in each of the months after the panel's last.
 
     ``forecast_pct`` is the median return, between ``low_pct`` and ``high_pct`` at the given
     confidence, and ``cumulative_pct`` compounds the months so far. ``action`` is what to do as
     the month begins: ``buy`` before a run of expected gains, ``hold`` through it, ``sell`` before
-    a run without and ``wait`` through that. ``last_date`` shows how fresh the evidence is.
+    a run without and ``wait`` through that.
+
+    Every asset with a bar gets a forecast. Its ``basis`` is ``market`` rather than ``own`` if its
+    history is short. ``last_date`` is that of its last positive close; without one in the panel's
+    last ``stale_days`` it ``is_stale`` and has no action. Each idle year adds the variance again.
     """
-    months = materialize(_monthly_growth(bars, min_returns), "monthly-growth")
-    asset_columns = ["asset", "last_date", "noise", "history_days", "history_growth"]
+    months = materialize(_monthly_growth(bars), "monthly-growth")
+    asset_columns = ["asset", "last_date", "noise", "n_returns", "history_days", "history_growth"]
     assets = (
         months.groupBy(*asset_columns, F.month("period").alias("month"))
         .agg(F.expr("struct(sum(days) AS days, sum(residual) AS residual) AS own"))
@@ -89,7 +110,9 @@ def forecast_monthly_returns(
         .agg(F.expr("map_from_entries(collect_list(struct(month, own))) AS by_month"))
     )
     outlook = (
-        assets.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+        _with_shrunk_noise(assets, months)
+        .withColumn("idle_days", F.datediff(latest_date(bars), "last_date"))
+        .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
         .withColumn("target", F.last_day(F.add_months(latest_date(bars), "horizon")))
         .withColumn("month", F.month("target"))
         .join(F.broadcast(_market_effects(months)), "month", "left")
@@ -104,7 +127,9 @@ def forecast_monthly_returns(
             "*",
             "length * history_growth / trend_days AS trend",
             "length * (zeroifnull(by_month[month].residual) + prior) / season_days AS season",
-            "noise * sqrt(length + length * length * (1 / trend_days + 1 / season_days)) AS error",
+            "length + length * length * (1 / trend_days + 1 / season_days) AS spread",
+            "noise * sqrt(spread * (1 + zeroifnull(idle_days) / 365)) AS error",
+            f"coalesce(idle_days >= {stale_days:d}, true) AS is_stale",
         )
     )
     ahead = Window.partitionBy("asset").orderBy("horizon")
@@ -127,6 +152,8 @@ def forecast_monthly_returns(
         F.year("target").alias("year"),
         "month",
         *(F.expr(f"100 * expm1({growth}) AS {name}") for name, growth in percentages.items()),
-        action.alias("action"),
+        F.when(~F.col("is_stale"), action).alias("action"),
         "last_date",
+        "is_stale",
+        F.expr(f"if(n_returns >= {OWN_EVIDENCE}, 'own', 'market') AS basis"),
     )

@@ -60,6 +60,11 @@ def sample_dir(test_data) -> str:
     return str(test_data / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(test_data) -> str:
+    return str(test_data / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def faulty_dir(tmp_path_factory) -> str:
     return write_faulty_tables(tmp_path_factory.mktemp("faulty"))
@@ -74,3 +79,9 @@ def empty_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """In turn the sample tables and the made-up faulty ones."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["sample_dir", "large_dir", "faulty_dir"])
+def any_size_dir(request) -> str:
+    """The same and the large sample, for bounds that have to hold at every size."""
+    return request.getfixturevalue(request.param)

@@ -169,15 +169,15 @@ def kmeans_scatter(points: np.ndarray, k: int, seed: int) -> float:
     return scatter(points, labels)
 
 
-def test_seasonal_clusters_are_as_tight_as_repeated_kmeans(spark, data_dir):
+def test_seasonal_clusters_are_as_tight_as_repeated_kmeans(spark, any_size_dir):
     profiles = {}
-    for asset, moves in defined_moves(data_dir).groupby("asset"):
+    for asset, moves in defined_moves(any_size_dir).groupby("asset"):
         months = moves.groupby("month").r
         means = months.mean()[months.size() >= 10]
         if len(means) >= 6 and moves.r.nunique() > 1:
             shape = (means - moves.r.mean()) / moves.r.std()
             profiles[asset] = shape.reindex(range(1, 13), fill_value=0)
-    found = models.seasonal_profile_clusters(spark, data_dir).toPandas().sort_values("asset")
+    found = models.seasonal_profile_clusters(spark, any_size_dir).toPandas().sort_values("asset")
     points = np.vstack(found.profile)
     assert list(found.asset) == list(profiles)
     np.testing.assert_allclose(points, list(profiles.values()), atol=1e-9)
@@ -207,11 +207,11 @@ def test_planted_regimes_are_found_and_dated(spark):
     plan = [("calm", 150), ("rally", 50), ("calm", 120), ("crash", 40), ("calm", 140)]
     truth = np.concatenate([[regime] * days for regime, days in plan])
     values = np.concatenate([random.normal(*shapes[regime], days) for regime, days in plan])
-    returns = moves_of(spark, A=values, Cut=values[:300] * 7, Flat=[0] * 70, Short=values[:59])
+    returns = moves_of(spark, A=values, Cut=values[:300] * 7, Flat=[0] * 70, Short=[4])
     labelled = regimes.label_regimes(returns)
 
     found = dict(list(labelled.orderBy("date").toPandas().groupby("asset").regime))
-    assert set(found) == {"A", "Cut", "Flat"}
+    assert set(found) == {"A", "Cut", "Flat", "Short"}
     assert (found["A"] == truth).mean() > 0.95
     assert (found["Cut"] == truth[:300]).mean() > 0.95
     assert set(found["Flat"]) == {"calm"}
@@ -225,6 +225,7 @@ def test_planted_regimes_are_found_and_dated(spark):
 
 def test_regimes_of_the_panel_live_up_to_their_names(spark, sample_dir):
     found = models.market_regimes(spark, sample_dir).toPandas()
+    assert len(found) == len(defined_moves(sample_dir))
     returns = found.groupby("regime")[RETURN]
     assert returns.mean().crash < returns.mean().calm < returns.mean().rally
     assert returns.std().idxmin() == "calm"
@@ -254,3 +255,21 @@ def test_forecast_intervals_cover_a_held_out_year(spark, test_data):
     scored = outlook.join(outcomes, ["asset", "year", "month"]).toPandas()
     assert len(scored) > 1000
     assert 0.92 < scored.return_pct.between(scored.low_pct, scored.high_pct).mean() < 0.98
+    priced = scored[scored.return_pct > -100]
+    outcome, forecast = np.log1p(priced.return_pct / 100), np.log1p(priced.forecast_pct / 100)
+    assert (outcome - forecast).abs().mean() < outcome.abs().mean()
+
+
+def test_dead_and_new_assets_keep_their_rows_with_wider_intervals(spark):
+    closes = np.exp(np.cumsum(np.random.default_rng(6).normal(0.01, 0.02, 365)))
+    live = {730 + number: close for number, close in enumerate(closes)}
+    bars = bars_of(spark, Dead=closes, Live=live, New={1093: 5, 1094: 5}, Void={1094: 0})
+    outlook = forecast_monthly_returns(bars).toPandas()
+    outlook["width"] = np.log((100 + outlook.high_pct) / (100 + outlook.low_pct))
+    by_asset = outlook.groupby("asset")
+    assert by_asset.action.count().to_dict() == {"Dead": 0, "Live": 12, "New": 12, "Void": 0}
+    assert by_asset.is_stale.sum().to_dict() == {"Dead": 12, "Live": 0, "New": 0, "Void": 12}
+    assert list(by_asset.basis.first()) == ["own", "own", "market", "market"]
+    width = by_asset.width.mean()
+    assert width.Dead == pytest.approx(width.Live * math.sqrt(3), rel=0.01)
+    assert min(width.New, width.Void) > 0.9 * width.Live
