@@ -1,120 +1,139 @@
 """Approximate nearest neighbours over an inverted index of k-means cells.
 
-Vectors are filed in lists of bounded size, one or more per cell, and an asset is compared only
-with the lists whose centres lie closest to it. How many lists that takes depends on the data, so
-it is measured: a small panel of assets is searched exhaustively, and every asset then probes as
-many lists as that panel needed.
+The number of cells grows with the square root of the assets. A cell's mean and spread tell how many
+of its members can be expected to beat the neighbours that an asset has so far. Each asset probes
+the most promising cells first, in a few widening rounds, and stops as soon as the cells that are
+left promise too little. So an asset with close relatives is done at once, and only a loner searches
+far. Probes carry one-byte sketches; full vectors are read again only for the neighbours chosen.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricepanel.similarity.vectors import from_matrix, rough_products, to_matrix
+from pricepanel.similarity.vectors import from_sketches, rough_products, to_matrix, to_sketches
 from pricepanel.sources.storage import materialize
 
-# Bounds what is shipped to every task: this many centres take about 6 MB.
-MAX_CELLS = 4096
-
-_CANDIDATES = "asset string, probe_no int, neighbour string, correlation double"
-
-
-@dataclass(frozen=True)
-class _Index:
-    """Vectors with their ``list_id``. Each cell owns ``n_lists`` consecutive ids."""
-
-    entries: DataFrame
-    centres: np.ndarray
-    n_lists: np.ndarray
-
-
-def _build_index(vectors: DataFrame, n_vectors: int, list_rows: int, seed: int) -> _Index:
-    n_cells = min(math.ceil(n_vectors / list_rows), MAX_CELLS)
-    points = vectors.withColumn("features", array_to_vector(F.col("vector")))
-    # The centres only steer the search, so a few hundred vectors each are enough to place them.
-    training = points.sample(min(1.0, 512 * n_cells / n_vectors), seed)
-    kmeans = KMeans(predictionCol="cell", k=n_cells, initMode="random", maxIter=5, seed=seed)
-    model = kmeans.fit(training)
-    filed = materialize(model.transform(points).drop("features"), "index")
-
-    # Cells are split from twice the intended size on, and empty ones get no list.
-    centres = np.array(model.clusterCenters())
-    sizes = dict(filed.groupBy("cell").count().collect())
-    n_lists = np.array([math.ceil(sizes.get(n, 0) / (2 * list_rows)) for n in range(len(centres))])
-    cells = vectors.sparkSession.createDataFrame(
-        pa.table({"cell": range(len(centres)), "n": n_lists, "first": n_lists.cumsum() - n_lists})
-    )
-    entries = filed.join(F.broadcast(cells), "cell").selectExpr(
-        "asset", "vector", "first + pmod(xxhash64(asset), n) AS list_id"
-    )
-    return _Index(entries, centres, n_lists)
-
-
-def _probes(queries: DataFrame, index: _Index, n_probes: int) -> DataFrame:
-    """Each query once for each of its ``n_probes`` closest lists, numbered from 0."""
-    centres, n_lists = index.centres, index.n_lists
-    ends = n_lists.cumsum()
-
-    def closest_lists(vector: np.ndarray) -> np.ndarray:
-        cells = np.argsort(-(centres @ vector))
-        reached = n_lists[cells].cumsum()
-        wanted = np.arange(min(n_probes, ends[-1]))
-        owner = np.searchsorted(reached, wanted, side="right")
-        return ends[cells[owner]] - (reached[owner] - wanted)
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            lists = np.array([closest_lists(vector) for vector in to_matrix(batch["vector"])])
-            yield batch.append_column("lists", from_matrix(lists))
-
-    routed = queries.mapInArrow(route, "asset string, vector array<double>, lists array<bigint>")
-    return routed.selectExpr("asset", "vector", "posexplode(lists) AS (probe_no, list_id)")
-
-
-def _search(probes: DataFrame, entries: DataFrame, k: int, task_rows: int) -> DataFrame:
-    """Each probe's ``k`` best others in its list. A popular list is searched in several tasks."""
+_KMEANS_PASSES = 3
+# How many cells an asset may add in each round after that in its own cell; the last has no limit.
+_ROUNDS = (4, None)
+_STRIP_ROWS = 256
+
+
+def _strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(start, _STRIP_ROWS) for start in range(0, len(batch), _STRIP_ROWS))
+
+
+def _nearest_cells(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (matrix @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
+
+
+def _cell_moments(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The size, mean and variance by day of the vectors nearest to each centre."""
+    n_cells, n_days = centres.shape
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((n_cells, 1 + 2 * n_days))
+        for strip in _strips(batches):
+            matrix = to_matrix(strip["vector"])
+            terms = np.hstack([np.ones((len(matrix), 1)), matrix, matrix**2])
+            np.add.at(sums, _nearest_cells(matrix, centres), terms)
+        yield pa.record_batch({"slot": np.flatnonzero(sums), "total": sums[sums != 0]})
+
+    partials = vectors.select("vector").mapInArrow(partial_sums, "slot bigint, total double")
+    slots, totals = map(np.asarray, partials.groupBy("slot").sum("total").toArrow().columns)
+    sums = np.zeros((n_cells, 1 + 2 * n_days))
+    sums.flat[slots] = totals
+    means, squares = np.hsplit(sums[:, 1:] / np.maximum(sums[:, :1], 1), 2)
+    return sums[:, 0], means, np.maximum(squares - means**2, 0)
+
+
+def _build_index(vectors: DataFrame, n_vectors: int, seed: int) -> tuple[DataFrame, tuple]:
+    """Every asset's ``sketch`` and ``cell``, and the moments of the cells."""
+    first = vectors.orderBy(F.xxhash64(F.lit(seed), "asset")).limit(math.isqrt(n_vectors) // 2 + 1)
+    means = to_matrix(first.toArrow()["vector"])
+    for _ in range(_KMEANS_PASSES):
+        centres = means
+        _, means, _ = moments = _cell_moments(vectors, centres)
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for strip in _strips(batches):
+            matrix = to_matrix(strip["vector"])
+            columns = [strip["asset"], to_sketches(matrix), _nearest_cells(matrix, centres)]
+            yield pa.record_batch(columns, ["asset", "sketch", "cell"])
+
+    entries = vectors.mapInArrow(file, "asset string, sketch binary, cell bigint")
+    return materialize(entries, "index"), moments
+
+
+def _next_probes(
+    moments: Broadcast, misses: float, limit: int | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each asset's most promising cells, until the rest should hold under ``misses`` better ones."""
+    sizes, means, variances = moments.value
+    for strip in _strips(batches):
+        queries, to_beat = from_sketches(strip["sketch"]), np.asarray(strip["to_beat"])[:, None]
+        z = (to_beat - queries @ means.T) / np.sqrt(queries**2 @ variances.T + 1e-12)
+        # Page's approximation of the normal tail.
+        expected = sizes * (1 - np.tanh(0.7979 * z * (1 + 0.044715 * z * z))) / 2
+        probed = strip["probed"]
+        expected[np.asarray(probed.value_parent_indices()), np.asarray(probed.flatten())] = 0
+        ranked = np.argsort(-expected, axis=1)
+        remaining = np.take_along_axis(expected, ranked, axis=1)[:, ::-1].cumsum(axis=1)[:, ::-1]
+        asset, place = np.nonzero(remaining[:, :limit] > misses)
+        chosen = strip.select(["asset", "sketch"]).take(asset)
+        yield chosen.append_column("cell", pa.array(ranked[asset, place]))
+
+
+def _search(probes: DataFrame, entries: DataFrame, k: int, list_rows: int) -> DataFrame:
+    """Each probe's best others in its cell. A large or popular cell is searched in many tasks."""
 
     def best_in_list(asked: pa.Table, filed: pa.Table) -> pa.Table:
         n_best = min(k + 1, len(filed))
-        best = np.zeros((len(asked), n_best), dtype=int)
-        exact = np.zeros(best.shape)
+        best, scores = np.zeros((len(asked), n_best), int), np.zeros((len(asked), n_best))
         if best.size:
-            queries, others = to_matrix(asked["vector"]), to_matrix(filed["vector"])
+            queries, others = from_sketches(asked["sketch"]), from_sketches(filed["sketch"])
             for start, rough in rough_products(queries, others):
                 strip = slice(start, start + len(rough))
-                for place in range(n_best):
-                    best[strip, place] = rough.argmax(axis=1)
-                    rough[np.arange(len(rough)), best[strip, place]] = -np.inf
-                exact[strip] = np.einsum("qd,qnd->qn", queries[strip], others[best[strip]])
-        return (
-            asked.select(["asset", "probe_no"])
-            .take(np.repeat(np.arange(len(asked)), n_best))
-            .append_column("neighbour", filed["neighbour"].take(best.ravel()))
-            .append_column("correlation", pa.array(exact.clip(-1, 1).ravel()))
+                best[strip] = rough.argpartition(-n_best, axis=1)[:, -n_best:]
+                scores[strip] = np.take_along_axis(rough, best[strip], axis=1)
+        return pa.table(
+            {
+                "asset": asked["asset"].take(np.repeat(np.arange(len(asked)), n_best)),
+                "neighbour": filed["asset"].take(best.ravel()),
+                "correlation": scores.ravel(),
+            }
         )
 
-    demand = probes.groupBy("list_id").agg(F.ceil(F.count("*") / task_rows).alias("n_parts"))
-    asked = probes.join(demand, "list_id").selectExpr(
-        "asset", "vector", "probe_no", "list_id", "pmod(xxhash64(asset), n_parts) AS part"
-    )
-    # Both sides stem from one table, and cogroup needs fresh aliases to tell their columns apart.
-    filed = entries.join(demand, "list_id").selectExpr(
-        "asset AS neighbour",
-        "vector AS vector",
-        "list_id AS list_id",
-        "explode(sequence(0, n_parts - 1)) AS part",
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / list_rows).alias(name))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # Both sides stem from one table, and cogroup needs fresh aliases to tell them apart.
+        return rows.join(shape, "cell").selectExpr(
+            *(f"{name} AS {name}" for name in ("asset", "sketch", "cell")),
+            f"pmod(xxhash64(asset), n_{own}) AS {own}",
+            f"explode(sequence(0, n_{other} - 1)) AS {other}",
+        )
+
+    shape = parts(probes, "n_asked").join(parts(entries, "n_filed"), "cell")
+    tile = ["cell", "asked", "filed"]
+    return (
+        tiled(probes, "asked", "filed")
+        .groupBy(tile)
+        .cogroup(tiled(entries, "filed", "asked").groupBy(tile))
+        .applyInArrow(best_in_list, "asset string, neighbour string, correlation double")
+        .where("asset != neighbour")
     )
-    tiles = asked.groupBy("list_id", "part").cogroup(filed.groupBy("list_id", "part"))
-    return tiles.applyInArrow(best_in_list, _CANDIDATES).where("asset != neighbour")
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:
@@ -126,17 +145,12 @@ def _best(candidates: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _probes_needed(exhaustive: DataFrame, k: int, tolerance: float, recall: float) -> int:
-    """How many probes bring a share ``recall`` of the positions within tolerance of the truth."""
-    truth = _best(exhaustive, k).selectExpr("asset", "position", "correlation AS best")
-    in_probe_order = Window.partitionBy("asset", "position").orderBy("probe_no")
+def _with_true_correlation(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    dot = "aggregate(zip_with(vector, other, (x, y) -> x * y), 0D, (total, x) -> total + x)"
     return (
-        exhaustive.join(truth, "asset")
-        .where(F.col("correlation") >= F.col("best") - tolerance)
-        .withColumn("found", F.row_number().over(in_probe_order))
-        .where("found = position")
-        .agg(F.ceil(F.percentile("probe_no", recall)) + 1)
-        .first()[0]
+        pairs.join(vectors.toDF("neighbour", "other"), "neighbour")
+        .join(vectors, "asset")
+        .selectExpr("asset", "neighbour", f"greatest(-1D, least(1D, {dot})) AS correlation")
     )
 
 
@@ -144,29 +158,33 @@ def nearest_assets(
     vectors: DataFrame,
     k: int = 5,
     tolerance: float = 0.05,
-    recall: float = 0.97,
-    list_rows: int = 4096,
-    n_trial_assets: int = 400,
+    misses: float = 0.2,
+    list_rows: int = 16_384,
     seed: int = 0,
 ) -> DataFrame:
     """For each asset, ``k`` others with about the highest correlations, and their true values.
 
-    On about a share ``recall`` of the rows, the correlation is within ``tolerance`` of that of
-    the true neighbour in the same position. ``vectors`` is read many times, so store it first.
+    An asset stops searching once it can expect fewer than ``misses`` unseen others, a number below
+    one, to beat its last neighbour by more than ``tolerance``. ``list_rows`` only sizes the tasks.
+    ``vectors`` is read many times, so store it first.
     """
     n_vectors = vectors.count()
-    task_rows = 2 * list_rows
-    if n_vectors <= (k + 1) * list_rows:
-        # An index would have so few lists that every asset probes them all anyway.
-        entries = vectors.withColumn("list_id", F.expr(f"pmod(xxhash64(asset), {k + 1})"))
-        lists = f"posexplode(sequence(0L, {k}L)) AS (probe_no, list_id)"
-        return _best(_search(vectors.selectExpr("*", lists), entries, k, task_rows), k)
-
-    index = _build_index(vectors, n_vectors, list_rows, seed)
-    trial = vectors.orderBy(F.xxhash64(F.lit(seed), "asset")).limit(n_trial_assets)
-    everywhere = _probes(trial, index, int(index.n_lists.sum()))
-    exhaustive = materialize(_search(everywhere, index.entries, k, task_rows), "trial")
-    needed = _probes_needed(exhaustive, k, tolerance, recall)
-    # Lists are not empty, so k + 1 of them hold at least k other assets.
-    probes = _probes(vectors, index, max(needed, k + 1))
-    return _best(_search(probes, index.entries, k, task_rows), k)
+    if not n_vectors:
+        return _best(vectors.selectExpr("asset", "asset AS neighbour", "1D AS correlation"), k)
+    entries, moments = _build_index(vectors, n_vectors, seed)
+    moments = vectors.sparkSession.sparkContext.broadcast(moments)
+    probed = entries.select("asset", "cell")
+    found = _best(_search(entries, entries, k, list_rows), k)
+    for limit in _ROUNDS:
+        found = materialize(found, "neighbours")
+        searching = (
+            entries.join(probed.groupBy("asset").agg(F.collect_list("cell").alias("probed")), "asset")
+            .join(found.where(F.col("position") == k), "asset", "left")
+            .withColumn("to_beat", F.coalesce(F.col("correlation") + tolerance, F.lit(-2.0)))
+            .where("to_beat < 1")
+        )
+        probes = searching.mapInArrow(partial(_next_probes, moments, misses, limit), entries.schema)
+        probes = materialize(probes, "probes")
+        probed = probed.union(probes.select("asset", "cell"))
+        found = _best(found.drop("position").union(_search(probes, entries, k, list_rows)), k)
+    return _best(_with_true_correlation(found, vectors), k)

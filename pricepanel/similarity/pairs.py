@@ -5,6 +5,10 @@ market's direction differ by no more than that. Vectors are cut into blocks in t
 angle, and a vector only meets the blocks that its angle can reach. Two blocks form a tile: one
 matrix product of bounded size, from which only the matches leave the task.
 
+Tiles are first given sketches of an eighth of the size, each with its distance from the true vector,
+which bounds every correlation from above. A full vector then goes only to the tiles in which its
+sketch may have a match.
+
 No match is missed. The price of that guarantee is that the number of tiles still grows with the
 square of the assets in a band; :mod:`pricepanel.similarity.neighbours` trades it for speed.
 """
@@ -20,8 +24,15 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pricepanel.operators.components import connected_components
+from pricepanel.operators.skew import salted_join
 from pricepanel.similarity.factor import projection
-from pricepanel.similarity.vectors import ROUGH_ERROR, rough_products, to_matrix
+from pricepanel.similarity.vectors import (
+    ROUGH_ERROR,
+    from_sketches,
+    rough_products,
+    to_matrix,
+    to_sketches,
+)
 from pricepanel.sources.storage import materialize
 
 # The largest tile of 180-day vectors takes about 50 MB.
@@ -34,8 +45,17 @@ def _market_direction(vectors: DataFrame) -> np.ndarray:
     return direction / (np.linalg.norm(direction) or 1.0)
 
 
-def _tiles(vectors: DataFrame, threshold: float, block_rows: int | None) -> GroupedData:
-    """Group the vectors so that any two that can match meet in exactly one tile."""
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        matrix = to_matrix(batch["vector"])
+        sketches = to_sketches(matrix)
+        error = np.linalg.norm(matrix - from_sketches(sketches), axis=1)
+        columns = [batch["asset"], batch["degree"], sketches, error]
+        yield pa.record_batch(columns, ["asset", "degree", "sketch", "error"])
+
+
+def _sketch_tiles(vectors: DataFrame, threshold: float, block_rows: int | None) -> GroupedData:
+    """Group the sketches so that any two that can match meet in exactly one tile."""
     # Large blocks copy each vector to fewer tiles; small inputs still want several tiles.
     block_rows = block_rows or min(max(vectors.count() // 6, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
     reach = math.floor(math.degrees(math.acos(threshold)) + 1e-3) + 1
@@ -52,10 +72,12 @@ def _tiles(vectors: DataFrame, threshold: float, block_rows: int | None) -> Grou
         {"start": rows_up_to(-1), "low": rows_up_to(-reach - 1), "high": rows_up_to(reach) - 1}
     )
     return (
-        placed.join(F.broadcast(bands), "degree")
+        placed.mapInArrow(_sketch, "asset string, degree bigint, sketch binary, error double")
+        .join(F.broadcast(bands), "degree")
         .selectExpr(
             "asset",
-            "vector",
+            "sketch",
+            "error",
             f"(start + pmod(xxhash64(asset), count)) div {block_rows:d} AS block",
             f"explode(sequence(low div {block_rows:d}, high div {block_rows:d})) AS partner",
         )
@@ -64,11 +86,37 @@ def _tiles(vectors: DataFrame, threshold: float, block_rows: int | None) -> Grou
     )
 
 
+def _tiles(vectors: DataFrame, threshold: float, block_rows: int | None) -> GroupedData:
+    """The same tiles with full vectors, but only of the assets that may have a match there."""
+
+    def survivors(tile: pa.Table) -> pa.Table:
+        matrix, error = from_sketches(tile["sketch"]), np.asarray(tile["error"])
+        left, right = _sides(tile)
+        survives = np.zeros(len(tile), bool)
+        for start, rough in rough_products(matrix[left], matrix[right]):
+            strip = left[start : start + len(rough)]
+            close = rough >= float(threshold - ROUGH_ERROR - error[strip].max() - error.max())
+            if tile["first"][0] == tile["second"][0]:
+                close[np.arange(len(strip)), strip] = False
+            survives[strip] |= close.any(axis=1)
+            survives[right] |= close.any(axis=0)
+        return tile.select(["asset", "block", "first", "second"]).filter(survives)
+
+    columns = "asset string, block bigint, first bigint, second bigint"
+    hopeful = _sketch_tiles(vectors, threshold, block_rows).applyInArrow(survivors, columns)
+    return hopeful.join(vectors, "asset").groupBy("first", "second")
+
+
+def _sides(tile: pa.Table) -> list[np.ndarray]:
+    """The row numbers of a tile's two blocks, which are the same on the diagonal."""
+    block = np.asarray(tile["block"])
+    return [np.flatnonzero(block == tile[side][0].as_py()) for side in ("first", "second")]
+
+
 def _matches(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
     """Strip by strip, the row numbers of both ends of a tile's matches, and their correlations."""
-    matrix, block = to_matrix(tile["vector"]), np.asarray(tile["block"])
+    matrix, (left, right) = to_matrix(tile["vector"]), _sides(tile)
     first, second = tile["first"][0].as_py(), tile["second"][0].as_py()
-    left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
     for start, rough in rough_products(matrix[left], matrix[right]):
         close = rough >= threshold - ROUGH_ERROR
         if first == second:
@@ -129,15 +177,13 @@ def comovement_groups(
     linked = tiles.applyInArrow(local_groups, "asset string, hub string, n bigint")
     linked = materialize(linked, "links")
     followers = connected_components(linked.select("asset", "hub")).toDF("asset", "group_asset")
-    return (
-        vectors.join(linked.groupBy("asset").agg(F.sum("n").alias("n")), "asset", "left")
+    members = (
+        vectors.select("asset")
+        .join(linked.groupBy("asset").agg(F.sum("n").alias("n")), "asset", "left")
         .join(followers, "asset", "left")
         .withColumn("group_asset", F.coalesce("group_asset", "asset"))
-        .join(followers.groupBy("group_asset").count(), "group_asset", "left")
-        .selectExpr(
-            "asset",
-            "group_asset",
-            "zeroifnull(count) + 1 AS group_size",
-            "zeroifnull(n) AS n_links",
-        )
+    )
+    sizes = followers.groupBy("group_asset").count()
+    return salted_join(members, sizes, ["group_asset"], spread=["asset"], how="left").selectExpr(
+        "asset", "group_asset", "zeroifnull(count) + 1 AS group_size", "zeroifnull(n) AS n_links"
     )

@@ -30,6 +30,19 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_sketches(matrix: np.ndarray) -> pa.Array:
+    """The direction of each row at one byte a day, an eighth of its size."""
+    levels = np.rint(127 * matrix / np.abs(matrix).max(axis=1, keepdims=True)).astype(np.int8)
+    return pa.array(map(np.ndarray.tobytes, levels), pa.binary())
+
+
+def from_sketches(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The unit vectors that a non-empty column of sketches stands for."""
+    levels = np.frombuffer(b"".join(sketches.to_pylist()), np.int8).astype(np.float32)
+    matrix = levels.reshape(len(sketches), -1)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def rough_products(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """All dot products in single precision, as strips of ``left`` rows with their first row.
 

@@ -90,9 +90,9 @@ def assert_near_the_true_neighbours(result, assets, matrix):
     assert (found.correlation >= best[own, found.position - 1] - 0.05).sum() >= 0.9 * len(found)
 
 
-def test_nearest_assets_of_the_panel(spark, data_dir):
-    result = similarity.approx_nearest_assets(spark, data_dir)
-    assert_near_the_true_neighbours(result, *correlations_of(data_dir))
+def test_nearest_assets_of_the_panel(spark, any_size_dir):
+    result = similarity.approx_nearest_assets(spark, any_size_dir)
+    assert_near_the_true_neighbours(result, *correlations_of(any_size_dir))
 
 
 @pytest.mark.parametrize("n_assets", [1, 3])
