@@ -43,10 +43,14 @@ def sql_round(value: str, scale: int = 2) -> str:
     return f"coalesce(round({decimal}, {scale})::DOUBLE, {value})"
 
 
-def sql_volatility(over: str = "") -> str:
-    """The rounded deviation of ``r``, through which NaN spreads; DuckDB's own would fail on it."""
+def sql_deviation(over: str = "") -> str:
+    """The deviation of ``r``, through which NaN spreads; DuckDB's own would fail on it."""
     spoilt = f"count(r) {over} > 1 AND NOT bool_and(isfinite(r)) {over}"
-    return sql_round(f"if({spoilt}, 'NaN', stddev_samp(if(isfinite(r), r, NULL)) {over})")
+    return f"if({spoilt}, 'NaN', stddev_samp(if(isfinite(r), r, NULL)) {over})"
+
+
+def sql_volatility(over: str = "") -> str:
+    return sql_round(sql_deviation(over))
 
 
 def sql_date(cell: str) -> str:

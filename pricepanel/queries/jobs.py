@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.operators.features import RETURN
+from pricepanel.operators.point_in_time import known_history
 from pricepanel.operators.summary import asset_coverage
 from pricepanel.plans.compaction import compact, land_deliveries, landing_table
 from pricepanel.plans.daily_job import JobPaths, run_daily_job
-from pricepanel.plans.report import long_report, report_sections
+from pricepanel.plans.report import LOAD_AUDIT, long_report, report_sections
 from pricepanel.plans.upsert import merge_updates
 from pricepanel.queries import comovement, extremes, seasonality, summary, volatility
 from pricepanel.queries.inputs import (
@@ -20,10 +23,11 @@ from pricepanel.queries.inputs import (
     load_features,
     load_returns,
     restore_raw_folder,
+    sql_deviation,
 )
 from pricepanel.sources.archive import restore_files
 from pricepanel.sources.monthly_table import MonthlyTable
-from pricepanel.sources.storage import Location, materialize, scratch_folder
+from pricepanel.sources.storage import Location, materialize, save_table, scratch_folder
 from pricepanel.sources.tables import read_table
 
 # What an analyst might ask of the curated table. The filter reaches only three of its folders.
@@ -36,20 +40,26 @@ GROUP BY asset, year, month
 """
 
 
-def _curated_table(spark: SparkSession, data_dir: str, finite: bool = False) -> MonthlyTable:
-    table = MonthlyTable(spark, scratch_folder(spark, "curated"))
-    table.overwrite(load_features(spark, data_dir, finite))
+def _curated_table(features: DataFrame, index: bool = False) -> MonthlyTable:
+    table = MonthlyTable(features.sparkSession, scratch_folder(features.sparkSession, "curated"))
+    table.overwrite(features, index)
     return table
 
 
+def _between_new_roots(spark: SparkSession, data_dir: str) -> JobPaths:
+    """Two roots given as URIs, with the downloaded files restored under the first."""
+    source, target = (
+        Location(spark, scratch_folder(spark, root)).with_scheme() for root in ("source", "target")
+    )
+    paths = JobPaths.between_roots(source, target)
+    restore_files(read_table(spark, data_dir, "price_files"), paths.raw)
+    return paths
+
+
 def daily_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole batch job on the downloaded files, and return the table that it wrote."""
     folder = restore_raw_folder(spark, data_dir)
-    paths = JobPaths(
-        raw=folder.location.uri,
-        table=scratch_folder(spark, "curated"),
-        reports=scratch_folder(spark, "reports"),
-    )
+    paths = JobPaths.between_folders(folder.location.uri, scratch_folder(spark, "output"))
     return run_daily_job(spark, paths, folder.manifest).table.read()
 
 
@@ -64,11 +74,7 @@ SELECT *, {DAILY_CHANGE} AS daily_change_pct, {DAILY_RANGE} AS daily_range_pct F
 
 def storage_uri_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the load and the write between two URI roots, and report what each asset now spans."""
-    source, target = (
-        Location(spark, scratch_folder(spark, root)).with_scheme() for root in ("source", "target")
-    )
-    paths = JobPaths.between_roots(source, target)
-    restore_files(read_table(spark, data_dir, "price_files"), paths.raw)
+    paths = replace(_between_new_roots(spark, data_dir), reports=None)
     result = run_daily_job(spark, paths, read_table(spark, data_dir, "file_manifest"))
     return asset_coverage(result.table.read()).selectExpr(
         "asset", "n_rows", "first_date", "last_date", "n_periods AS n_partitions"
@@ -82,14 +88,21 @@ FROM panel WHERE date IS NOT NULL AND close IS NOT NULL GROUP BY asset
 """
 
 
+def storage_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job between two URI roots, and read back its analyses and file statuses."""
+    paths = _between_new_roots(spark, data_dir)
+    result = run_daily_job(spark, paths, read_table(spark, data_dir, "file_manifest"))
+    return long_report({**result.analyses, LOAD_AUDIT: result.audit})
+
+
 def curated_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feature table as partitioned Parquet, and report what each partition holds."""
-    return _curated_table(spark, data_dir).partition_report()
+    return _curated_table(load_features(spark, data_dir)).partition_report()
 
 
 def curated_sql_query(spark: SparkSession, data_dir: str, sql: str = FOURTH_QUARTER) -> DataFrame:
     """Write the feature table, and answer SQL that calls it ``curated_prices``."""
-    _curated_table(spark, data_dir).register("curated_prices")
+    _curated_table(load_features(spark, data_dir)).register("curated_prices")
     return spark.sql(sql)
 
 
@@ -100,7 +113,7 @@ curated_prices AS (SELECT *, r AS daily_change_pct FROM returns) {FOURTH_QUARTER
 
 def curated_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feature table, merge the later deliveries into it, and read it back."""
-    table = _curated_table(spark, data_dir, finite=True)
+    table = _curated_table(load_features(spark, data_dir, finite=True), index=True)
     merge_updates(table, read_table(spark, data_dir, "bar_updates"))
     columns = ["asset", "date", "year", "month", "close", "volume", "prev_close", RETURN]
     return table.read().select(columns)
@@ -127,6 +140,34 @@ def curated_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact(table)
 
 
+def point_in_time_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each asset's return and risk as they were known at each month's end, and read it back."""
+    history = known_history(read_table(spark, data_dir, "price_bars"))
+    return save_table(history, scratch_folder(spark, "history"))
+
+
+POINT_IN_TIME_BACKFILL_SQL = f"""
+WITH valid AS (
+    SELECT *, last_day(loaded_at) AS loaded FROM price_bars
+    WHERE date IS NOT NULL AND isfinite(close)
+), known AS (
+    SELECT asset, as_of, date, arg_max(close, load_seq) AS close
+    FROM (SELECT DISTINCT asset, loaded AS as_of FROM valid) JOIN valid USING (asset)
+    WHERE loaded <= as_of GROUP BY ALL
+), compared AS (
+    SELECT *, lag(close) OVER (PARTITION BY asset, as_of ORDER BY date) AS prev_close,
+        lag(close) OVER (PARTITION BY asset, date ORDER BY as_of) AS old_close,
+        max(date) OVER (PARTITION BY asset ORDER BY as_of
+            RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) AS old_last
+    FROM known
+)
+SELECT asset, as_of, count(*) AS n_bars, max(date) AS last_date, avg(r) AS mean_return_pct,
+    {sql_deviation()} AS volatility_pct, count(*) FILTER (close != old_close) AS n_revised,
+    count(*) FILTER (old_close IS NULL AND date < old_last) AS n_backfilled
+FROM (SELECT *, {DAILY_CHANGE} AS r FROM compared) GROUP BY asset, as_of
+"""
+
+
 def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All standard analyses of one set of returns, as a single long table."""
     returns = load_returns(spark, data_dir).select("asset", "date", "close", RETURN)

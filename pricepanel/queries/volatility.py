@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepanel.operators import risk, volatility
+from pricepanel.operators import cohorts, risk, volatility
+from pricepanel.operators.cleaning import drop_invalid_bars
 from pricepanel.operators.features import RETURN
 from pricepanel.queries.inputs import (
     VOLATILITY,
@@ -14,6 +15,7 @@ from pricepanel.queries.inputs import (
     load_returns,
     sql_volatility,
 )
+from pricepanel.sources.tables import read_table
 
 _CLASS = """
     CASE WHEN volatility_pct < 1 THEN 'stable' WHEN volatility_pct < 5 THEN 'moderate'
@@ -168,3 +170,50 @@ DRAWDOWN_EPISODES_SQL = f"""{_WITH_DRAWDOWNS}
 SELECT * FROM drawdowns WHERE drawdown_pct <= -20
 QUALIFY row_number() OVER (PARTITION BY asset, peak_date ORDER BY drawdown_pct, trough_date) = 1
 """
+
+
+def asset_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long assets keep trading before they vanish, by the year in which they began."""
+    deliveries = read_table(spark, data_dir, "price_bars")
+    return cohorts.asset_survival(drop_invalid_bars(deliveries, finite=True))
+
+
+ASSET_SURVIVAL_SQL = f"""{WITH_FINITE_RETURNS}, lives AS (
+    SELECT year(min(date))::INT AS first_year, (max(date) - min(date) + 1)::INT AS life_days,
+        max(date) + 30 <= (SELECT max(date) FROM bars) AS ended
+    FROM bars GROUP BY asset
+), steps AS (
+    SELECT first_year, life_days,
+        sum(count(*)) OVER (PARTITION BY first_year ORDER BY life_days DESC)::BIGINT AS n_at_risk,
+        count(*) FILTER (ended) AS n_ended, count(*) FILTER (NOT ended) AS n_trading
+    FROM lives GROUP BY first_year, life_days
+)
+SELECT *, product(1 - n_ended / n_at_risk) OVER (PARTITION BY first_year ORDER BY life_days)
+    AS survival
+FROM steps
+"""
+
+
+def volatility_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does risk pay? What each month's five volatility groups earned in the month after."""
+    return cohorts.volatility_quintile_returns(load_returns(spark, data_dir, finite=True))
+
+
+VOLATILITY_QUINTILE_RETURNS_SQL = f"""{WITH_FINITE_RETURNS}, months AS (
+    SELECT asset, year, month, count(r) AS n, {VOLATILITY}, arg_max(close, date) AS close
+    FROM returns GROUP BY asset, year, month
+), members AS (
+    SELECT m.*, (later.close - m.close) / nullif(m.close, 0) * 100 AS outcome
+    FROM months m LEFT JOIN months later
+        ON later.asset = m.asset AND later.year * 12 + later.month = m.year * 12 + m.month + 1
+    WHERE m.n >= 15
+), placed AS (
+    SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY volatility_pct, asset) AS place,
+        count(*) OVER (PARTITION BY year, month) AS n_members
+    FROM members
+)
+SELECT year, month, (5 * (place - 1) // n_members + 1)::INT AS quintile, count(*) AS n_assets,
+    avg(volatility_pct) AS mean_volatility_pct, count(outcome) AS n_outcomes,
+    avg(outcome) AS mean_next_pct, median(outcome) AS median_next_pct
+FROM placed GROUP BY ALL
+"""

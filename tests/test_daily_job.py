@@ -7,11 +7,12 @@ import pytest
 from pricepanel import cli
 from pricepanel.operators.features import RETURN
 from pricepanel.plans.daily_job import JobPaths, line_features, run_daily_job
+from pricepanel.queries.jobs import storage_report_job
 from pricepanel.sources.file_checks import InvalidPriceFileError
 from pricepanel.sources.price_csv import read_price_files
 from pricepanel.sources.raw_folder import RawFolder
 from tests.helpers import assert_rows, deliveries_of, price_file, rows, write_files
-from tests.made_up import PRICE_FILES
+from tests.made_up import PRICE_FILES, write_tables
 
 FILES = {
     "coin_Bitcoin.csv": price_file(100, 110, 99),
@@ -44,6 +45,50 @@ def test_uri_roots_work_like_folders(spark, tmp_path, caplog):
     assert "missing file 'coin_Gone.csv'" in caplog.text
     written = spark.read.parquet(str(tmp_path / "target" / "processed"))
     assert_rows(rows(written, RETURN), [(None,), (50.0,)])
+    summary = spark.read.parquet(str(tmp_path / "target" / "reports" / "asset_summary"))
+    assert rows(summary) == [("Alpha", 2, 50.0, None, 15.0, 10.0)]
+    audit = spark.read.parquet(str(tmp_path / "target" / "load_audit"))
+    assert_rows(rows(audit, "asset", "status"), [("Alpha", "loaded"), ("Gone", "missing")])
+
+
+def test_every_skipped_file_is_named_and_counted(spark, tmp_path, caplog):
+    empty, gone = ([f"coin_{kind}{n}.csv" for n in range(30)] for kind in ("Bare", "Gone"))
+    raw = write_files(tmp_path / "raw", dict.fromkeys(empty, price_file()))
+    run_daily_job(spark, JobPaths(raw, str(tmp_path / "table")), empty + gone)
+    assert all(f"empty file {name!r}" in caplog.text for name in empty)
+    assert all(f"missing file {name!r}" in caplog.text for name in gone)
+    assert "30 empty files" in caplog.text and "30 missing files" in caplog.text
+
+
+def test_the_stored_report_counts_each_line_of_a_repeated_date(spark, tmp_path):
+    # Alpha's returns are 100, -50 and, on the same last date again, 100.
+    files = {**FILES, "coin_Alpha.csv": price_file(10, 20, 10) + "9,,,2021-01-03,,,,20,,"}
+    write_tables(
+        tmp_path,
+        price_files=[{"file_name": name, "content": text} for name, text in files.items()],
+        file_manifest=[{"file_name": name} for name in ["coin_Gone.csv", *files, *files]],
+    )
+    report = storage_report_job(spark, str(tmp_path)).orderBy("position").collect()
+
+    def section(name, measure, *columns):
+        own = [row for row in report if (row.section, row.measure) == (name, measure)]
+        assert [row.position for row in own] == list(range(1, len(own) + 1))
+        return [(*(row[column] for column in columns), row.value) for row in own]
+
+    assert section("source_load_audit", "n_rows", "file_name", "asset", "status") == [
+        ("coin_Alpha.csv", "Alpha", "loaded", 4),
+        ("coin_Bitcoin.csv", "Bitcoin", "loaded", 3),
+        ("coin_Empty.csv", "Empty", "empty", 0),
+        ("coin_Gone.csv", "Gone", "missing", None),
+    ]
+    assert section("latest_volatility_top", "rolling_volatility_pct", "asset", "status") == [
+        ("Alpha", None, 106.07),
+        ("Alpha", None, 86.6),
+        ("Bitcoin", None, 14.14),
+    ]
+    assert section("benchmark_comovement", "mean_cross_product") == [(166.6667,)]
+    assert section("monthly_seasonality", "mean_return_pct", "period") == [(1, 30)]
+    assert section("panel_coverage", "n_rows") == [(7,)]
 
 
 def test_a_failure_is_reported_and_raised(spark, tmp_path, caplog):
