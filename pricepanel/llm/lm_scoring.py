@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +37,9 @@ _PSEUDO_COUNT = 0.5
 # AdaGrad starts as if each row had met this many tokens, so that rare features move little.
 _INITIAL_SQUARES = 16.0
 _BLOCK_ROWS = 512
+# The changes of this many tasks are averaged at a time, in as many levels as that takes.
+_FAN_IN = 256
+_UPDATE = "first long, task long, moves binary, squares binary"
 _COUNT_BUFFER = 2_000_000
 
 
@@ -107,10 +110,12 @@ def _vocabulary(texts: DataFrame, head_size: int) -> tuple[DataFrame, int, int,
         .agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
     )
     counts = materialize(counts, "counts")
-    head = counts.orderBy(F.desc("n"), "token").limit(head_size).toArrow()
-    tokens, endings, n = (column.to_numpy() for column in head.columns)
     totals = counts.groupBy("ending").agg(F.sum("n"), F.count("*")).toArrow()
     ending, n_tokens, n_distinct = (column.to_numpy() for column in totals.columns)
+    # Few tokens can be this frequent, which bounds the sort however large the vocabulary is.
+    frequent = counts.where(F.col("n") >= int(n_tokens.sum()) // (200 * head_size))
+    head = frequent.orderBy(F.desc("n"), "token").limit(head_size).toArrow()
+    tokens, endings, n = (column.to_numpy() for column in head.columns)
 
     mass = np.zeros(N_SYMBOLS)
     mass[:_N_ENDINGS] = _PSEUDO_COUNT
@@ -122,6 +127,11 @@ def _vocabulary(texts: DataFrame, head_size: int) -> tuple[DataFrame, int, int,
     return counts.drop("ending"), int(n_tokens.sum()), int(n_distinct.sum()), _Head(table), mass
 
 
+def _update(first: int, task: int, moves: np.ndarray, squares: np.ndarray) -> pa.RecordBatch:
+    columns = [[first], [task], [moves.astype(np.float16).tobytes()], [squares.tobytes()]]
+    return pa.record_batch(columns, ["first", "task", "moves", "squares"])
+
+
 def _train_share(
     head: _Head,
     mass: np.ndarray,
@@ -143,8 +153,7 @@ def _train_share(
     for first in range(0, len(squares), _BLOCK_ROWS):
         rows = slice(first, first + _BLOCK_ROWS)
         if squares[rows].any():
-            block = [first], [weights[rows].astype(np.float16).tobytes()], [squares[rows].tobytes()]
-            yield pa.record_batch(list(block), ["first", "moves", "squares"])
+            yield _update(first, TaskContext.get().partitionId(), weights[rows], squares[rows])
 
 
 def _mix_shares(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,9 +163,14 @@ def _mix_shares(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squares = np.frombuffer(share["squares"], np.float32)
         moved += np.frombuffer(share["moves"], np.float16).reshape(-1, WIDTH) * squares[:, None]
         seen += squares
-    moves = (moved / np.maximum(seen, 1e-20)[:, None]).astype(np.float16)
-    block = [share["first"]], [moves.tobytes()], [seen.tobytes()]
-    yield pa.record_batch(list(block), ["first", "moves", "squares"])
+    yield _update(share["first"], share["task"], moved / np.maximum(seen, 1e-20)[:, None], seen)
+
+
+def _mixed(updates: DataFrame, n_tasks: int) -> DataFrame:
+    while n_tasks > 1:
+        teams = updates.withColumn("task", F.expr(f"task div {_FAN_IN}")).groupBy("first", "task")
+        updates, n_tasks = teams.applyInArrow(_mix_shares, _UPDATE), -(-n_tasks // _FAN_IN)
+    return updates
 
 
 def train_language_model(
@@ -181,18 +195,16 @@ def train_language_model(
     counts, n_tokens, n_distinct, head, mass = _vocabulary(keyed.select("text"), head_size)
     weights = np.zeros((1 << hash_bits, WIDTH), np.float32)
     squares = np.full(len(weights), _INITIAL_SQUARES, np.float32)
-    update = "first long, moves binary, squares binary"
+    n_tasks = 1 + n_tokens // (rounds * tokens_per_task)
     for turn in range(rounds):
         start = context.broadcast((weights, squares))
-        blocks = (
+        updates = (
             keyed.where(F.pmod(F.xxhash64(*KEY), rounds) == turn)
             .select("text")
-            .coalesce(1 + n_tokens // (rounds * tokens_per_task))
-            .mapInArrow(partial(_train_share, head, mass, features, rate, start), update)
-            .groupBy("first")
-            .applyInArrow(_mix_shares, update)
+            .coalesce(n_tasks)
+            .mapInArrow(partial(_train_share, head, mass, features, rate, start), _UPDATE)
         )
-        for block in blocks.toArrow().to_pylist():
+        for block in _mixed(updates, n_tasks).toArrow().to_pylist():
             rows = slice(block["first"], block["first"] + _BLOCK_ROWS)
             weights[rows] += np.frombuffer(block["moves"], np.float16).reshape(-1, WIDTH)
             squares[rows] += np.frombuffer(block["squares"], np.float32)
