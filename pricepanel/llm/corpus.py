@@ -3,12 +3,14 @@
 A table of documents has an integer ``doc_id``, a ``text`` and any other columns. Unless an
 operator says otherwise:
 
-- A null text is an empty text, and every text is processed whole.
+- A null text is an empty text, and every text is processed whole. Bytes that are not UTF-8 are
+  read as the replacement character.
 - A document is known by its id together with its text. Rows that repeat both get the same result,
   and rows that share only the id are separate documents.
 - A null id counts as the largest id, and is null again in the result.
 - Other columns never meet an operator's own, whatever their names. Reports leave them out, and
-  functions that return the cleaned corpus pass them through untouched.
+  functions that return the cleaned corpus pass them through untouched. Only a numeric
+  ``n_chars`` follows a text that was shortened.
 - An empty table gives an empty result with the usual columns.
 """
 
@@ -23,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from pricepanel.llm.arrays import changes, offsets_of, runs
 from pricepanel.llm.bloom import BloomFilter
@@ -45,7 +47,7 @@ def _key() -> list[Column]:
 
 def keyed_texts(docs: DataFrame, *others: Column) -> DataFrame:
     """:data:`KEY` and ``text`` of every row, none of them null."""
-    return docs.select(*_key(), _text().alias("text"), *others)
+    return docs.select(*_key(), F.make_valid_utf8(_text()).alias("text"), *others)
 
 
 def reported_id(name: str = "doc_id") -> Column:
@@ -58,19 +60,22 @@ def keyed_rows(docs: DataFrame, *others: Column) -> DataFrame:
     return docs.select(*_key(), F.struct("*").alias("row"), *others)
 
 
-def restored_rows(rows: DataFrame, text: Column | None = None) -> DataFrame:
-    """Undo :func:`keyed_rows`, with a new text if one is given."""
-    if text is not None:
-        rows = rows.select(F.col("row").withField("text", text).alias("row"))
+def restored_rows(rows: DataFrame) -> DataFrame:
+    """Undo :func:`keyed_rows`."""
     return rows.select("row.*")
 
 
 def without_lines(rows: DataFrame, line_numbers: str) -> DataFrame:
     """Restore keyed rows without the lines that an array column numbers from 0; null keeps all."""
-    rows = rows.withColumn("lines", F.split("row.text", "\n"))
     kept = f"array_except(sequence(0, size(lines) - 1), {line_numbers})"
-    shortened = f"array_join(transform({kept}, n -> lines[n]), '\\n')"
-    return restored_rows(rows, F.expr(f"if({line_numbers} IS NULL, row.text, {shortened})"))
+    rows = rows.withColumn("lines", F.when(F.isnotnull(line_numbers), F.split("row.text", "\n")))
+    rows = rows.withColumn("cut", F.array_join(F.expr(f"transform({kept}, n -> lines[n])"), "\n"))
+    row = F.col("row").withField("text", F.coalesce("cut", "row.text"))
+    for field in rows.schema["row"].dataType:
+        if field.name == "n_chars" and isinstance(field.dataType, NumericType):
+            n_chars = F.coalesce(F.length("cut").cast(field.dataType), "row.n_chars")
+            row = row.withField("n_chars", n_chars)
+    return restored_rows(rows.select(row.alias("row")))
 
 
 def may_be_among(table: DataFrame, column: str = "doc_id") -> Column:

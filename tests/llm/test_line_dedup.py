@@ -74,8 +74,10 @@ def test_a_run_is_reported_whole_with_its_source(spark):
 def test_odd_rows_stay_and_emptied_documents_go(spark):
     copied = prose("long", 24, 12)
     docs = documents(spark, [*odd_rows(), (950, f"{copied}\n"), (None, f"own\n{copied}")])
+    docs = docs.selectExpr("*", "-1L AS n_chars")
     kept = drop_repeated_lines(docs)
-    assert bag(kept.select("doc_id", "text").collect()) == bag([*odd_rows(), (None, "own")])
+    expected = [(None, "own", 3), *((*row, -1) for row in odd_rows())]
+    assert bag(kept.select("doc_id", "text", "n_chars").collect()) == bag(expected)
     assert_passed_through(kept, docs)
 
 

@@ -77,5 +77,11 @@ def test_lines_go_only_above_both_limits_of_their_own_host(spark):
     assert_passed_through(kept, docs)
 
 
+def test_bytes_that_are_not_utf8_are_one_character(spark):
+    # A text corrupted on purpose.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF2062') AS text, 'web' AS source")
+    assert quality_report(docs).first()[:3] == (1, 2, 3)
+
+
 def test_an_empty_table(spark):
     assert quality_report(documents(spark, [])).collect() == []
