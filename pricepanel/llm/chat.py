@@ -203,12 +203,13 @@ def format_chats(
     if turns_per_part < 2:
         raise ValueError("A part needs room for at least two turns")
     spellings = F.create_map(*(F.lit(item) for pair in ROLE_SPELLINGS.items() for item in pair))
+    role = F.try_element_at(spellings, F.lower(F.trim("role")))
     turns = conversations.select(
         # Inside a struct, a null id joins and groups like any other.
         F.struct("conv_id").alias("conversation"),
         F.isnull("turn").alias("unnumbered"),
         "turn",
-        F.coalesce(F.try_element_at(spellings, F.lower(F.trim("role"))), F.lit(UNKNOWN)).alias("role"),
+        F.coalesce(role, F.lit(UNKNOWN)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
     sizes = turns.groupBy("conversation").count()

@@ -33,14 +33,14 @@ from pricepanel.sources.storage import materialize
 
 _SEPARATORS = WHITESPACE + string.punctuation.encode()
 # No-break space, inverted marks, guillemets, the General Punctuation block, CJK space and stops.
-_WIDE_SEPARATORS = re.compile("[ ¡«»¿ -⁯　-。]")
+_WIDE_SEPARATORS = re.compile("[\xa0¡«»¿ -⁯　-。]")
 _HASH_BASE = 0x9E3779B97F4A7C15
 _SEED_COLUMNS = "seed long, position long, n_tokens long, lead int, context array<long>"
 
 
 @dataclass(frozen=True)
 class Overlap:
-    """What counts as a leak: ``window`` tokens in a row, at most ``substitutions`` of them replaced.
+    """A leak is ``window`` tokens in a row, at most ``substitutions`` of them replaced.
 
     In ``masks`` a 1 picks a token and a 0 ignores it. They are refused unless every such overlap
     leaves one of them intact, so the search misses none.

@@ -4,9 +4,9 @@ Everything here is a DataFrame operation. A document is a sequence of line ids,
 a suffix. Prefix doubling (Manber and Myers, 1993) ranks the suffixes by their first 1, 2, 4, ...
 lines. A rank is the first place in the suffix array that a suffix can still take, so the suffixes
 that share one at depth d are an interval of that array with a common prefix of at least d lines.
-The earliest member of such an interval is the original, and the others are copies of it. The deepest
-interval in which a suffix is a copy gives its longest match, and overlapping matches join into the
-maximal repeated runs that are deleted.
+The earliest member of such an interval is the original, and the others are copies of it. The
+deepest interval in which a suffix is a copy gives its longest match, and overlapping matches join
+into the maximal repeated runs that are deleted.
 """
 
 from __future__ import annotations
@@ -85,7 +85,7 @@ def _look_ahead(ranked: DataFrame, step: int) -> DataFrame:
 
 
 def rank_suffixes(lines: DataFrame, min_lines: int = 1) -> DataFrame:
-    """The ``rank`` of suffixes at each ``depth``, with their interval's ``original`` if it is shared.
+    """The ``rank`` of suffixes at each ``depth``, and the ``original`` of each shared interval.
 
     A suffix's rank at its greatest depth is its place in the suffix array; equal suffixes share the
     first of their places. A document leaves the rounds once all its suffixes are settled.
@@ -105,7 +105,7 @@ def rank_suffixes(lines: DataFrame, min_lines: int = 1) -> DataFrame:
 
 
 def _maximal_runs(ranks: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """The ``line_numbers`` of each run of copied lines, and the ``original`` of its longest start."""
+    """The ``line_numbers`` of each run of copied lines, and the ``original`` that it starts from."""
     matches = (
         ranks.where(F.col("original") != F.struct(*KEY, "place", "line_no"))
         .repartition(*KEY)
@@ -148,12 +148,12 @@ def _deletions(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
 
 
 def dedup_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> DataFrame:
-    """Every row's ``text`` without copied lines, with ``n_lines``, ``n_removed`` and ``copied_runs``.
+    """Every row's ``text`` without copied lines, ``n_lines``, ``n_removed`` and ``copied_runs``.
 
     A line goes if it lies in a run of ``min_lines`` lines that also starts earlier, or if it has
-    ``min_chars`` characters and itself occurs earlier. So a short line such as a closing brace stays
-    unless its neighbours are copies too. Earlier means in a document with a smaller id, or further
-    up in the same one; of documents with one id, the hash of the text decides. Each of the
+    ``min_chars`` characters and itself occurs earlier. So a short line such as a closing brace
+    stays unless its neighbours are copies too. Earlier means in a document with a smaller id, or
+    further up in the same one; of documents with one id, the hash of the text decides. Each of the
     ``copied_runs`` names its first line, its length and its source; runs that overlap are one.
 
     Lines end at line feeds and are compared, by a 64-bit hash, without the white space around them.

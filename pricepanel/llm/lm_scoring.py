@@ -1,8 +1,8 @@
 """Train a hashed maximum-entropy language model on a corpus, and score texts with it.
 
 Tokens are a text's words, with A-Z in lower case, and then one end mark. They are known by a 64-bit
-hash. The model of :mod:`pricepanel.llm.maxent` predicts symbols: each of the most frequent tokens is
-a symbol of its own, and all others share one with the tokens that end alike. Within a symbol, a
+hash. The model of :mod:`pricepanel.llm.maxent` predicts symbols: each of the most frequent tokens
+is a symbol of its own, and all others share one with the tokens that end alike. Within a symbol, a
 token's probability is in proportion to its count plus one half, and every shared symbol keeps
 another half for tokens never seen. The counts are a table that grows with the corpus: its head is
 broadcast, and the rest is joined.
@@ -92,7 +92,7 @@ class _Head:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What :func:`train_language_model` learns. ``counts`` has a row per ``token`` with its ``n``."""
+    """What :func:`train_language_model` learns. ``counts`` has the ``n`` of every ``token``."""
 
     counts: DataFrame
     n_tokens: int

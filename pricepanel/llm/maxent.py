@@ -1,9 +1,9 @@
 """A maximum-entropy model of the next symbol, with hashed features and a class-factored softmax.
 
 P(symbol | history) = P(class | history) P(symbol | class, history), as in Goodman (2001) and
-Mikolov et al. (2011). Each factor is a softmax over :data:`WIDTH` outcomes. A feature of the history
-hashes to one row of the weight table, which holds its vote for each outcome, so a token touches
-only a few rows however large the table is.
+Mikolov et al. (2011). Each factor is a softmax over :data:`WIDTH` outcomes. A feature of the
+history hashes to one row of the weight table, which holds its vote for each outcome, so a token
+touches only a few rows however large the table is.
 """
 
 from __future__ import annotations

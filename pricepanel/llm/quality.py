@@ -143,8 +143,9 @@ def quality_report(
     its boilerplate, and ``depleted`` says that this is too much. For that, lines are compared in
     lower case, with single spaces and all digits as zero.
 
-    A value exactly at a limit passes. Null and empty texts fail the base rules. Null and empty hosts
-    are one host. A repeated row counts once. See :mod:`pricepanel.llm.corpus` for other odd input.
+    A value exactly at a limit passes. Null and empty texts fail the base rules. Null and empty
+    hosts are one host. A repeated row counts once. See :mod:`pricepanel.llm.corpus` for other odd
+    input.
     """
     return _verdicts(docs, host, rules).select(
         reported_id(),

@@ -27,7 +27,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 
 def standard_pieces(docs: DataFrame) -> DataFrame:
-    """Pieces of 2,048 ids of the word tokenizer in the folder ``TOKENIZER_DIR``, with a checksum."""
+    """Pieces of 2,048 ids of the word tokenizer in ``TOKENIZER_DIR``, with a checksum."""
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return token_pieces(docs, tokenizer_file, by_word=True).withColumn("ids_crc32", F.crc32("ids"))
 

@@ -58,7 +58,7 @@ def _cut_passages(window: int, texts: list[bytes], chunk: pa.RecordBatch) -> dic
 
 
 def _shared_passages(texts: DataFrame, found: DataFrame, window: int) -> DataFrame:
-    """The ``text`` and first word, ``origin``, of each ``passage`` that another document may have."""
+    """The ``text`` and first word, ``origin``, of each ``passage`` that may be shared."""
     anchors = found.groupBy("anchor").agg(F.expr("min(doc_id) < max(doc_id) AS shared"))
     # With the anchors stored, Spark splits the rows of a hot one over many tasks.
     anchors = materialize(anchors.where("shared").drop("shared"), "anchors")
@@ -74,7 +74,7 @@ def _shared_passages(texts: DataFrame, found: DataFrame, window: int) -> DataFra
 
 
 def _blocks(window: int, texts: list[bytes], _: pa.RecordBatch) -> dict:
-    """Each block with its ``context``: all windows that hold it, ``lead`` words of them before it."""
+    """Each block with its ``context``: the windows that hold it, from ``lead`` words before it."""
     words, size = Words(texts), _block_size(window)
     row = np.repeat(np.arange(len(texts)), words.counts // size)
     start = words.offsets[row] + size * ranges(0, words.counts // size)
@@ -154,7 +154,8 @@ def _extend(window: int, texts: list[bytes], chunk: pa.RecordBatch) -> dict:
     begin, stop = words.offsets[row], words.offsets[row + 1]
     here = begin + hits.field("places").flatten().to_numpy()
     there = contexts.offsets[hit] + lead
-    start = here - _agreement(ours, theirs, [here - 1, there - 1], np.minimum(here - begin, lead), -1)
+    room = np.minimum(here - begin, lead)
+    start = here - _agreement(ours, theirs, [here - 1, there - 1], room, -1)
     room = np.minimum(stop - here, contexts.counts[hit] - lead)
     end = here + _agreement(ours, theirs, [here, there], room, 1)
 
@@ -188,7 +189,7 @@ def _extend(window: int, texts: list[bytes], chunk: pa.RecordBatch) -> dict:
 
 
 def find_repeats(texts: DataFrame, window: int) -> DataFrame:
-    """The spans of words, ``start`` up to ``end``, that keyed texts copy from a ``source_doc_id``."""
+    """The words, ``start`` up to ``end``, that keyed texts copy from a ``source_doc_id``."""
     copies, found = survey(texts, partial(_winnow, window))
     passages = _shared_passages(texts, found, window)
     extended = map_texts(

@@ -112,9 +112,8 @@ def _search_shard(length: int, shard: pa.Table) -> pa.Table:
     starts = order[shared]
     strings = sliding_window_view(np.frombuffer(data, np.uint8), length)[starts]
     strings = pa.Array.from_buffers(pa.binary(length), len(starts), [None, pa.py_buffer(strings)])
-    open_strings = located(
-        starts, starts + length, np.ones_like(n_copies), rank=shared, string=strings.cast(pa.binary())
-    )
+    once, strings = np.ones_like(n_copies), strings.cast(pa.binary())
+    open_strings = located(starts, starts + length, once, rank=shared, string=strings)
     return pa.concat_tables([open_strings, spans], promote_options="default")
 
 
@@ -168,12 +167,13 @@ def _remove(texts: list[bytes], chunk: pa.RecordBatch) -> dict:
 def remove_repeated_bytes(
     docs: DataFrame, length: int = 200, shard_bytes: int = 1 << 18
 ) -> DataFrame:
-    """For every row: its ``n_bytes``, the maximal spans ``removed``, and the bytes that are ``kept``.
+    """For every row: its ``n_bytes``, the maximal spans ``removed``, and the bytes ``kept``.
 
     A byte of a text's UTF-8 form goes if it lies in a string of ``length`` bytes that also starts
     anywhere else, even in the same text and overlapping it. All occurrences go, the first too.
     Strings never cross documents, and are judged on the input. A cut can fall inside a character,
-    which is why ``kept`` is binary. ``shard_bytes`` only sizes the work and never changes the result.
+    which is why ``kept`` is binary. ``shard_bytes`` only sizes the work and never changes the
+    result.
 
     Null, empty and short texts are kept whole. A repeated row is not a copy of itself.
     See :mod:`pricepanel.llm.corpus` for other odd input.

@@ -8,7 +8,8 @@ from tests.llm.corpora import assert_passed_through, bag, documents, odd_rows, p
 
 
 def benchmark(spark, items):
-    return spark.createDataFrame([(*item, 0) for item in items], "item_id long, text string, seed int")
+    columns = "item_id long, text string, seed int"
+    return spark.createDataFrame([(*item, 0) for item in items], columns)
 
 
 def compare_all_windows(text, items):

@@ -58,7 +58,8 @@ def test_lines_go_only_above_both_limits_of_their_own_host(spark):
         (5, page(5, notice), "news"),
     ]
     depleted = [(6, f"{prose(6, 49)}\n{notice}", "news")]
-    few = [(7, page(7, "Home", "Home", "Home"), "blog"), *[(8, page(8, "Home", notice), "blog")] * 3]
+    few = [(7, page(7, "Home", "Home", "Home"), "blog")]
+    few += [(8, page(8, "Home", notice), "blog")] * 3
     rare = [(n, page(n, *["Cart"] * (n < 13)), "shop") for n in range(10, 22)]
     docs = documents(spark, stripped + depleted + few + rare + [(30, None, None)])
 

@@ -73,7 +73,8 @@ def test_crowded_buckets_lose_no_link(spark, radius, max_bucket):
 
 
 def test_the_sample_matches_a_comparison_of_all_pairs(spark, test_data, sample_dir):
-    expected = [(n, f"{value:016x}", c) for n, value, c in groups_by_all_pairs(sample_rows(test_data))]
+    groups = groups_by_all_pairs(sample_rows(test_data))
+    expected = [(doc_id, f"{value:016x}", component) for doc_id, value, component in groups]
     assert bag(simhash_groups(spark, sample_dir).collect()) == bag(expected)
 
 
