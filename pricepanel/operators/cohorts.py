@@ -24,7 +24,8 @@ def asset_survival(bars: DataFrame, grace_days: int = 30) -> DataFrame:
     survival = F.product(F.expr("1 - n_ended / n_at_risk")).over(cohort.orderBy("life_days"))
     return (
         lives.withColumn("ended", ended)
-        .groupBy(F.expr("year(first) AS first_year"), F.expr("datediff(last, first) + 1 AS life_days"))
+        .selectExpr("year(first) AS first_year", "datediff(last, first) + 1 AS life_days", "ended")
+        .groupBy("first_year", "life_days")
         .agg(F.expr("count_if(ended) AS n_ended"), F.expr("count_if(NOT ended) AS n_trading"))
         .select("first_year", "life_days", at_risk.alias("n_at_risk"), "n_ended", "n_trading")
         .withColumn("survival", survival)
@@ -34,6 +35,7 @@ def asset_survival(bars: DataFrame, grace_days: int = 30) -> DataFrame:
 def _monthly_members(returns: DataFrame, min_returns: int) -> DataFrame:
     """Per asset and ``period``: its ``volatility``, and its ``outcome`` in the month after."""
     in_order = Window.partitionBy("asset").orderBy("period")
+    next_end = F.lead("end").over(in_order)
     adjacent = F.lead("period").over(in_order) == F.add_months("period", 1)
     return (
         returns.groupBy("asset", F.trunc("date", "month").alias("period"))
@@ -42,14 +44,14 @@ def _monthly_members(returns: DataFrame, min_returns: int) -> DataFrame:
             F.round(F.stddev_samp(RETURN), 2).alias("volatility"),
             F.max_by("close", "date").alias("end"),
         )
-        .withColumn("outcome", F.when(adjacent, percent_change(F.lead("end").over(in_order), "end")))
+        .withColumn("outcome", F.when(adjacent, percent_change(next_end, "end")))
         .where(F.col("n") >= min_returns)
         .select("asset", "period", "volatility", "outcome")
     )
 
 
 def volatility_quintile_returns(returns: DataFrame, min_returns: int = 15) -> DataFrame:
-    """Sort each month's assets into five groups by volatility, and report their next month's return.
+    """Sort each month's assets into five groups by volatility, with their next month's returns.
 
     Ranks and exact medians come from sorts that are cut into ranges, so no task holds a month.
     """

@@ -54,7 +54,8 @@ def known_history(deliveries: DataFrame) -> DataFrame:
 
     ``n_revised`` counts the closes that the month corrected, and ``n_backfilled`` the dates that it
     added before the last one known. Later deliveries never change an earlier row. Copies collapse
-    before the first shuffle, and an asset's months are replayed in place rather than multiplied out.
+    before the first shuffle, and an asset's months are replayed in place rather than multiplied
+    out.
     """
     schema = StructType.fromDDL(_HISTORY)
     record = pa.struct(to_arrow_schema(schema))

@@ -48,7 +48,7 @@ class JobPaths:
 
     @classmethod
     def between_roots(cls, source: str, target: str) -> JobPaths:
-        """The object-store layout: from ``raw/`` under one root to the same outputs under another."""
+        """The object-store layout: from ``raw/`` under one root to those outputs under another."""
         return cls.between_folders(join_path(source, "raw"), target)
 
 

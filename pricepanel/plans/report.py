@@ -37,7 +37,7 @@ _TIES = {"file_name": "string", "asset": "string", "date": "date", "close": "dou
 
 
 def _daily_totals(returns: DataFrame, benchmark: str) -> DataFrame:
-    """Additive sums of the returns: for each calendar day, one row of the benchmark and one more."""
+    """Additive sums of the returns: for each day, of the benchmark and of all others."""
     return (
         returns.withColumn("points", basis_points(RETURN))
         .groupBy("date", (F.col("asset") == benchmark).alias("is_benchmark"))
@@ -71,11 +71,11 @@ def report_sections(
     days, assets = side_by_side(returns.sparkSession, lambda t: materialize(t, "totals"), totals)
     # The calendar bounds this table, and in one partition it needs no further shuffle.
     days = with_labels(with_calendar(days.coalesce(1)))
-    weekday = "day_of_week", "day_name"
+    benchmark_days, weekday = days.where("is_benchmark"), ("day_of_week", "day_name")
     return {
         "monthly_seasonality": _seasonality(days, "month", "month_name"),
         "weekday_seasonality": _seasonality(days, *weekday),
-        "weekday_seasonality_asset": _seasonality(days.where("is_benchmark"), *weekday).drop("n_rows"),
+        "weekday_seasonality_asset": _seasonality(benchmark_days, *weekday).drop("n_rows"),
         "latest_volatility_top": volatility.latest_volatility_top(returns, order=order),
         "top_gains": extremes.top_gains(returns),
         "top_losses": extremes.top_losses(returns),

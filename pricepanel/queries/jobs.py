@@ -141,7 +141,7 @@ def curated_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_in_time_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each asset's return and risk as they were known at each month's end, and read it back."""
+    """Store each asset's return and risk as known at each month's end, and read it back."""
     history = known_history(read_table(spark, data_dir, "price_bars"))
     return save_table(history, scratch_folder(spark, "history"))
 

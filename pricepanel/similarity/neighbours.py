@@ -78,7 +78,7 @@ def _build_index(vectors: DataFrame, n_vectors: int, seed: int) -> tuple[DataFra
 def _next_probes(
     moments: Broadcast, misses: float, limit: int | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each asset's most promising cells, until the rest should hold under ``misses`` better ones."""
+    """Each asset's most promising cells, until the rest promise under ``misses`` better ones."""
     sizes, means, variances = moments.value
     for strip in _strips(batches):
         queries, to_beat = from_sketches(strip["sketch"]), np.asarray(strip["to_beat"])[:, None]
@@ -177,8 +177,9 @@ def nearest_assets(
     found = _best(_search(entries, entries, k, list_rows), k)
     for limit in _ROUNDS:
         found = materialize(found, "neighbours")
+        visited = probed.groupBy("asset").agg(F.collect_list("cell").alias("probed"))
         searching = (
-            entries.join(probed.groupBy("asset").agg(F.collect_list("cell").alias("probed")), "asset")
+            entries.join(visited, "asset")
             .join(found.where(F.col("position") == k), "asset", "left")
             .withColumn("to_beat", F.coalesce(F.col("correlation") + tolerance, F.lit(-2.0)))
             .where("to_beat < 1")

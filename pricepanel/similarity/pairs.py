@@ -5,9 +5,9 @@ market's direction differ by no more than that. Vectors are cut into blocks in t
 angle, and a vector only meets the blocks that its angle can reach. Two blocks form a tile: one
 matrix product of bounded size, from which only the matches leave the task.
 
-Tiles are first given sketches of an eighth of the size, each with its distance from the true vector,
-which bounds every correlation from above. A full vector then goes only to the tiles in which its
-sketch may have a match.
+Tiles are first given sketches of an eighth of the size, each with its distance from the true
+vector, which bounds every correlation from above. A full vector then goes only to the tiles in
+which its sketch may have a match.
 
 No match is missed. The price of that guarantee is that the number of tiles still grows with the
 square of the assets in a band; :mod:`pricepanel.similarity.neighbours` trades it for speed.

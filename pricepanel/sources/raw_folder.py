@@ -83,7 +83,7 @@ class RawFolder:
         return self.files.agg(F.sum("n_bytes")).first()[0]
 
     def lines(self) -> DataFrame:
-        """Every line of the files, as :func:`pricepanel.sources.text_blocks.read_lines` gives it."""
+        """Every line of the files, from :func:`pricepanel.sources.text_blocks.read_lines`."""
         cores = self.spark.sparkContext.defaultParallelism
         n_tasks = max(cores, (self.n_bytes or 0) // BLOCK_BYTES)
         return read_lines(self.files, self.location, n_tasks, self.block_bytes)

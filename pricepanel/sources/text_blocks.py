@@ -65,7 +65,7 @@ def with_sizes(names: DataFrame, folder: Location) -> DataFrame:
 
 
 def _chunks(store: FileSystem, path: str, start: int, end: float) -> Iterator[bytes]:
-    """The whole lines that begin from byte ``start`` to before ``end``, a few megabytes at a time."""
+    """The whole lines that begin from byte ``start`` to before ``end``, in large chunks."""
     opened = store.open_input_file(path) if start else store.open_input_stream(path)
     with io.BufferedReader(opened) as file:
         place = file.seek(start - 1) + len(file.readline()) if start else 0

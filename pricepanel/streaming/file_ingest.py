@@ -25,8 +25,8 @@ class FileIngestJob(StreamJob):
     """Appends the valid lines of each new file, exactly once, to a table partitioned by month.
 
     Its input is a :class:`RawFolder`. Listed files that have appeared there are entered into a
-    table of arrivals, and the stream follows that table, so an unlisted file is never opened. A file
-    must land whole: it is read once, as soon as it has content.
+    table of arrivals, and the stream follows that table, so an unlisted file is never opened. A
+    file must land whole: it is read once, as soon as it has content.
     """
 
     def __init__(self, spark: SparkSession, uri: str, files_per_batch: int = FILES_PER_BATCH):

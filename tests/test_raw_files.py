@@ -72,7 +72,8 @@ def test_a_listed_file_is_read_whatever_its_name(spark, tmp_path):
     folder = RawFolder(spark, uri, AWKWARD_NAMES)
 
     def assert_each_file(table, **values):
-        assert_rows(rows(table, "file_name", *values), [(n, *values.values()) for n in AWKWARD_NAMES])
+        expected = [(name, *values.values()) for name in AWKWARD_NAMES]
+        assert_rows(rows(table, "file_name", *values), expected)
 
     assert_each_file(read_price_files(folder).dropna(), high=9.0)
     assert_each_file(read_price_files_by_header(folder).dropna(), high=1.0)

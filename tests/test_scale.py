@@ -128,7 +128,8 @@ def test_a_salted_join_spreads_the_hot_key_and_keeps_the_rows(spark, lopsided, c
     table = spark.range(3, 100).selectExpr("id AS key", "-id AS label")
     joined = skew.salted_join(lopsided, table, ["key"], spread=["rank"], how="left")
     assert sorted(rows(joined)) == sorted(rows(lopsided.join(table, "key", "left")))
-    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 900
+    task_sizes = joined.groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in task_sizes.collect()) < 900
 
 
 def test_scratch_tables_go_to_the_checkpoint_directory(spark):

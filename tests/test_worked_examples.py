@@ -187,7 +187,8 @@ def test_volatility_class_transitions(query):
 def test_range_volatility(query):
     spans = [(20, 10), (10, 10), (9, 10), (5, 0), (INF, 1)]
     bars = [bar("A", n, 10, high=high, low=low) for n, (high, low) in enumerate(spans)]
-    expect(query("range_volatility", bars), ("A", 2021, 1, 2, 50, 100, 100 * (math.log(2) / 8) ** 0.5))
+    parkinson = 100 * math.sqrt(math.log(2) / 8)
+    expect(query("range_volatility", bars), ("A", 2021, 1, 2, 50, 100, parkinson))
 
 
 def test_value_at_risk_needs_a_hundred_returns(query):
