@@ -105,7 +105,7 @@ def rank_suffixes(lines: DataFrame, min_lines: int = 1) -> DataFrame:
 
 
 def _maximal_runs(ranks: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """The ``line_numbers`` of each run of copied lines, and the ``original`` that it starts from."""
+    """The ``line_numbers`` of each run of copied lines, and the ``original`` at its start."""
     matches = (
         ranks.where(F.col("original") != F.struct(*KEY, "place", "line_no"))
         .repartition(*KEY)
