@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 from functools import partial
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from pricepanel.llm.arrays import offsets_of, ranges
 from pricepanel.llm.corpus import keyed_texts, map_texts, reported_id
+from pricepanel.llm.words import Words
 
 _ID = np.dtype("<u4")
 _WORDS_PER_CALL = 1000
-_MAX_KNOWN_WORDS = 650_000
+# A task remembers words until their ids take this much, which is about two million words.
+_MEMORY_BYTES = 48 << 20
+# Small input splits are merged into tasks of this size, so that more of their words are known.
+_DOCS_PER_TASK = 65_536
 
 
 class _Encoder:
@@ -44,11 +47,17 @@ class _Encoder:
 
 
 class _WordEncoder(_Encoder):
-    """Encodes each distinct word once, and remembers a bounded number of them."""
+    """Encodes each distinct word once, and remembers its ids under its 64-bit hash."""
 
     def __init__(self, definition: Broadcast):
         super().__init__(definition)
-        self._known: dict[bytes, bytes] = {b"": b""}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._memory = bytearray()
+        # Sorted, and ended by the largest hash so that every search lands on an entry.
+        self._hashes = np.array([2**64 - 1], np.uint64)
+        self._starts = self._lengths = np.zeros(1, np.int32)
 
     def _build(self) -> Tokenizer:
         # No word holds a line feed, so as a token of its own it shows where each word's ids end.
@@ -56,24 +65,31 @@ class _WordEncoder(_Encoder):
         tokenizer.add_special_tokens(["\n"])
         return tokenizer
 
-    def _learn(self, words: list[bytes]) -> None:
-        ids = self._ids(b"\n".join(words))
-        separators = np.flatnonzero(ids == self._tokenizer.token_to_id("\n")) * _ID.itemsize
-        own = map(slice, [0, *(separators + _ID.itemsize).tolist()], [*separators.tolist(), None])
-        self._known.update(zip(words, map(ids.tobytes().__getitem__, own)))
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        calls = (words[n : n + _WORDS_PER_CALL] for n in range(0, len(words), _WORDS_PER_CALL))
+        ids = np.concatenate([self._ids(b"\n".join([*some, b""])) for some in calls])
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
+        starts, at = np.append(0, ends[:-1] + 1), np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, at, hashes)
+        self._starts = np.insert(self._starts, at, starts + len(self._memory) // _ID.itemsize)
+        self._lengths = np.insert(self._lengths, at, ends - starts)
+        self._memory += ids.tobytes()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        if len(self._known) > _MAX_KNOWN_WORDS:
-            # Frequent words were met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _MAX_KNOWN_WORDS // 2))
-        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
-        words = split.flatten().view(pa.binary()).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in self._known]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[first : first + _WORDS_PER_CALL])
-        ids = pa.array([self._known[word] for word in distinct], pa.binary()).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+        if len(self._memory) > _MEMORY_BYTES:
+            self._forget()
+        words = Words(texts)
+        codes, distinct = pd.factorize(words.hashes(), sort=True)
+        example = np.empty(len(distinct), int)
+        example[codes] = np.arange(len(words))
+        at = np.searchsorted(self._hashes, distinct)
+        new = self._hashes[at] != distinct
+        if new.any():
+            self._learn(distinct[new], words.slices(example[new], example[new] + 1))
+        at += offsets_of(new)[:-1]
+        starts, lengths = self._starts[at][codes], self._lengths[at][codes]
+        ids = np.frombuffer(self._memory, _ID)[ranges(starts, lengths)]
+        return [own.tobytes() for own in np.split(ids, offsets_of(lengths)[words.offsets[1:-1]])]
 
 
 def _pieces(
@@ -110,10 +126,12 @@ def token_pieces(
     A null or empty text is one piece with the end id alone, and a repeated row gives its pieces
     again. See :mod:`pricepanel.llm.corpus` for other odd input.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    context = docs.sparkSession.sparkContext
+    n_tasks = max(context.defaultParallelism, docs.count() // _DOCS_PER_TASK)
+    definition = context.broadcast(Path(tokenizer_file).read_text("utf-8"))
     encoder = _WordEncoder(definition) if by_word else _Encoder(definition)
     pieces = map_texts(
-        keyed_texts(docs),
+        keyed_texts(docs).coalesce(n_tasks),
         partial(_pieces, encoder, max_length, end_id),
         "piece int, start long, length long, ids binary",
         keep=["doc_id"],
