@@ -7,3 +7,9 @@ import pytest
 @pytest.fixture(scope="session")
 def tokenizer_dir() -> Path:
     return Path(os.environ["TOKENIZER_DIR"])
+
+
+@pytest.fixture(autouse=True)
+def few_partitions(configure):
+    """Enough to make rows cross tasks, without paying for many nearly empty ones."""
+    configure({"spark.sql.shuffle.partitions": 3, "spark.sql.leafNodeDefaultParallelism": 2})

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 # Names that the operators use for columns of their own.
@@ -19,8 +20,9 @@ def prose(seed, n_words, line_length=None):
 def documents(spark, rows):
     """A table from (doc_id, text) or (doc_id, text, source), with columns whose names clash."""
     full = [(*row, *["web"] * (3 - len(row)), *CLASHING) for row in rows]
-    extras = ", ".join(f"`{name}` string" for name in CLASHING)
-    return spark.createDataFrame(full, f"doc_id long, text string, source string, {extras}")
+    texts = [(name, pa.string()) for name in ["text", "source", *CLASHING]]
+    records = pa.array(full, pa.struct([("doc_id", pa.int64()), *texts]))
+    return spark.createDataFrame(pa.Table.from_struct_array(records))
 
 
 def odd_rows():
