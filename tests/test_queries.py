@@ -13,6 +13,7 @@ ROWS_WHEN_EMPTY = {
     "panel_coverage": 1,
     "distinct_periods": 1,
     "analysis_report": 2,
+    "storage_report_job": 3,
     "asset_from_filename": 1,
     "source_load_audit": 1,
     "strict_file_check": 1,
