@@ -141,13 +141,14 @@ def _train_share(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Learn from one task's texts, and emit by blocks what that changed."""
-    weights, squares = (array.copy() for array in start.value)
-    model, shuffler = MaxEnt(weights, mass), np.random.default_rng(0)
+    # A plain copy would keep the unpickled dtype, for which numpy scatters many times slower.
+    weights, squares = (array.astype(np.float32) for array in start.value)
+    model, random = MaxEnt(weights, mass), np.random.default_rng(0)
     for texts, _ in text_chunks(batches):
         _, symbols, _, lengths = head.read(texts)
-        order = shuffler.permutation(len(symbols))
+        order = random.permutation(len(symbols))
         histories = history_hashes(symbols, lengths, features).take(order, axis=1)
-        model.learn(symbols[order], histories, squares, rate)
+        model.learn(symbols[order], histories, squares, rate, random)
     weights -= start.value[0]
     squares -= start.value[1]
     for first in range(0, len(squares), _BLOCK_ROWS):

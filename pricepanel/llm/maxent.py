@@ -43,13 +43,13 @@ class MaxEnt:
 
     def __init__(self, weights: np.ndarray, mass: np.ndarray):
         self.weights = weights
-        by_class = mass.reshape(WIDTH, WIDTH)
+        by_class = mass.reshape(WIDTH, WIDTH) / mass.sum()
         # Softmax 0 chooses the class, and softmax 1 + c the symbol within class c.
         with np.errstate(divide="ignore"):
             self._bias = np.log(np.vstack([by_class.sum(axis=1), by_class])).astype(np.float32)
 
     def _softmaxes(self, symbols: np.ndarray, histories: np.ndarray) -> Iterator[tuple]:
-        """For each batch and factor: its tokens, weight rows, probabilities and true outcomes."""
+        """For each batch and factor: its tokens, weight rows, odds and true outcomes."""
         for start in range(0, len(symbols), _BATCH):
             tokens = slice(start, start + _BATCH)
             classes, members = np.divmod(symbols[tokens], WIDTH)
@@ -58,27 +58,37 @@ class MaxEnt:
                 odds = self._bias.take(softmax, axis=0)
                 for feature_rows in rows:
                     odds += self.weights.take(feature_rows, axis=0)
-                np.exp(np.clip(odds, -80, 80, out=odds), out=odds)
-                odds /= np.einsum("ij->i", odds)[:, None]
-                yield tokens, rows, odds, np.arange(len(outcome)) * WIDTH + outcome
+                yield tokens, rows, np.exp(odds, out=odds), outcome
 
     def log10_probabilities(self, symbols: np.ndarray, histories: np.ndarray) -> np.ndarray:
         logs = np.zeros(len(symbols))
-        for tokens, _, chances, outcomes in self._softmaxes(symbols, histories):
-            logs[tokens] += np.log10(np.maximum(chances.take(outcomes), 1e-37))
+        for tokens, _, odds, outcome in self._softmaxes(symbols, histories):
+            own = odds.take(np.arange(len(outcome)) * WIDTH + outcome)
+            logs[tokens] += np.log10(np.maximum(own / np.einsum("ij->i", odds), 1e-37))
         return logs
 
     def learn(
-        self, symbols: np.ndarray, histories: np.ndarray, squares: np.ndarray, rate: float
+        self,
+        symbols: np.ndarray,
+        histories: np.ndarray,
+        squares: np.ndarray,
+        rate: float,
+        random: np.random.Generator,
     ) -> None:
-        """One AdaGrad pass in small batches. ``squares`` sums each row's squared gradients."""
-        # Two neighbouring weights are added as one complex number, which halves the scattering.
-        pairs, within = self.weights.reshape(-1).view(np.complex64), np.arange(WIDTH // 2)
-        for _, rows, gradient, outcomes in self._softmaxes(symbols, histories):
-            gradient.reshape(-1)[outcomes] -= 1
-            size = np.einsum("ij,ij->i", gradient, gradient)
-            for feature_rows in rows:
-                np.add.at(squares, feature_rows, size)
-                steps = gradient * (-rate / np.sqrt(squares[feature_rows]))[:, None]
-                cells = feature_rows[:, None] * (WIDTH // 2) + within
-                np.add.at(pairs, cells.ravel(), steps.view(np.complex64).ravel())
+        """One AdaGrad pass in small batches. ``squares`` sums each row's squared gradients.
+
+        A token's gradient is its true outcome minus the expected one. An outcome drawn from the
+        softmax stands in for that expectation without bias, so two weights of a row move, not all.
+        """
+        cells, running_sum = self.weights.reshape(-1), np.triu(np.ones((WIDTH, WIDTH), np.float32))
+        for _, rows, odds, outcome in self._softmaxes(symbols, histories):
+            cumulative = odds @ running_sum
+            draw = cumulative[:, -1] * (1 - random.random(len(outcome), np.float32))
+            drawn = (cumulative >= draw[:, None]).argmax(axis=1)
+            wrong = np.flatnonzero(drawn != outcome)
+            outcome, drawn = outcome[wrong], drawn[wrong]
+            for feature_rows in rows.take(wrong, axis=1):
+                np.add.at(squares, feature_rows, np.float32(2))
+                steps = rate / np.sqrt(squares[feature_rows])
+                np.add.at(cells, feature_rows * WIDTH + outcome, steps)
+                np.subtract.at(cells, feature_rows * WIDTH + drawn, steps)
