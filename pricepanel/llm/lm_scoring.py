@@ -113,7 +113,7 @@ def _vocabulary(texts: DataFrame, head_size: int) -> tuple[DataFrame, int, int,
     totals = counts.groupBy("ending").agg(F.sum("n"), F.count("*")).toArrow()
     ending, n_tokens, n_distinct = (column.to_numpy() for column in totals.columns)
     # Few tokens can be this frequent, which bounds the sort however large the vocabulary is.
-    frequent = counts.where(F.col("n") >= int(n_tokens.sum()) // (200 * head_size))
+    frequent = counts.where(F.col("n") >= int(n_tokens.sum()) // (40 * head_size))
     head = frequent.orderBy(F.desc("n"), "token").limit(head_size).toArrow()
     tokens, endings, n = (column.to_numpy() for column in head.columns)
 
