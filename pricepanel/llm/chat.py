@@ -216,9 +216,11 @@ def format_chats(
     long = materialize(sizes.where(F.col("count") > turns_per_part), "long-chats")
     longest, repairer = long.agg(F.max("count")).first()[0], Repairer(costs)
 
-    parts = _as_whole(_collect_parts(turns.join(long, "conversation", "anti"), F.expr("0L")))
+    # Joining on the bare id, not on the key of the grouping, leaves Spark free to split a hot one.
+    long, is_long = long.select("conversation.conv_id"), F.expr("conversation.conv_id <=> conv_id")
+    parts = _as_whole(_collect_parts(turns.join(long, is_long, "anti"), F.expr("0L")))
     if longest:
-        placed = with_position(turns.join(long, "conversation"), "place", "conversation", _ORDER)
+        placed = with_position(turns.join(long, is_long, "semi"), "place", "conversation", _ORDER)
         cut = _collect_parts(placed, F.expr(f"(place - 1) div {turns_per_part}"))
         cut = _with_boundary_states(
             materialize(cut, "chat-parts"),
