@@ -7,11 +7,13 @@ becomes of nulls, empty texts and repeated rows.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.llm.decontamination import drop_contaminated
 from pricepanel.llm.line_dedup import drop_repeated_lines
-from pricepanel.llm.packing import lanes_for, pack_pieces
+from pricepanel.llm.packing import assemble_sequences, lanes_for, pack_pieces
 from pricepanel.llm.quality import keep_quality
 from pricepanel.llm.queries import read_corpus_table, standard_pieces
 from pricepanel.llm.simhash import drop_near_duplicates
@@ -58,3 +60,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Write the packed sequences of a data folder's documents to a new Parquet table."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="path or URI to write")
+    args = parser.parse_args()
+    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False)
+    with builder.getOrCreate() as spark:
+        assemble_sequences(run(spark, args.data_dir)).write.parquet(args.target)
+
+
+if __name__ == "__main__":
+    main()
