@@ -65,10 +65,13 @@ class Location:
 
 
 class WorkFolder(Location):
-    """A new folder with a unique name: the only kind of location that is ever removed."""
+    """A folder that did not exist before: the only kind of location that is ever removed."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, join_path(parent, f"{label}-{uuid.uuid4().hex}"))
+    def __init__(self, spark: SparkSession, parent: str, label: str, unique: bool = True):
+        name = f"{label}-{uuid.uuid4().hex}" if unique else label
+        super().__init__(spark, join_path(parent, name))
+        if not unique and self.exists():
+            raise FileExistsError(self.uri)
         self.make_folder()
 
     def remove(self, marker: str) -> None:

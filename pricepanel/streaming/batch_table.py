@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.operators.cleaning import latest_per_key
 from pricepanel.operators.month_index import period_of
-from pricepanel.sources.storage import Location, join_path
+from pricepanel.sources.storage import Location, WorkFolder, join_path
 
 Months = Collection[tuple[int, int]]
 
@@ -32,7 +32,7 @@ class BatchTable:
     its changes, and never touches what it reads. With ``by_month`` each folder is partitioned by
     the month of ``date``, and readers open only the months they ask for. Every ``snapshot_every``
     batches, the partitions that have changed are written out whole. Their earlier versions are no
-    longer read after that, and can be expired.
+    longer read after that. A running job removes those that it wrote itself at the next snapshot.
     """
 
     def __init__(
@@ -50,6 +50,7 @@ class BatchTable:
         self.key = key
         self.snapshot_every = snapshot_every
         self.by_month = by_month
+        self._written: dict[str, WorkFolder] = {}
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch's rows, at most one per key. A batch is only ever stored once."""
@@ -59,6 +60,7 @@ class BatchTable:
             changed = {part: names for part, names in live if names[-1].endswith(_CHANGES)}
             newest = latest_per_key(self._read(changed), self.key, "batch_id")
             self._commit(newest, batch_id, _SNAPSHOT)
+            self._expire(before=batch_id)
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that one batch stored."""
@@ -97,8 +99,10 @@ class BatchTable:
         return live
 
     def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        folder = self.location.child(_folder_name(batch_id, kind))
-        marker = folder.child(_COMMITTED)
+        name = _folder_name(batch_id, kind)
+        folder, marker = self.location.child(name), self.location.child(name, _COMMITTED)
+        if not folder.exists():
+            self._written[name] = WorkFolder(self.spark, self.location.uri, name, unique=False)
         if not marker.exists():
             part = period_of() if self.by_month else F.lit("all")
             rows = rows.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), _PARTITION: part})
@@ -106,6 +110,13 @@ class BatchTable:
             rows.write.parquet(folder.uri, mode="overwrite", partitionBy=_PARTITION)
             marker.touch()
 
+    def _expire(self, before: int) -> None:
+        """Remove the folders of this run that even a repeat of a batch would not read."""
+        needed = set().union(*self._live_folders(before).values())
+        for name in self._written.keys() - needed:
+            if name < _folder_name(before, _CHANGES):
+                self._written.pop(name).remove(_COMMITTED)
+
     def _read(self, folders: dict[str, list[str]]) -> DataFrame:
         root = self.location.uri
         paths = [join_path(root, name, part) for part, names in folders.items() for name in names]

@@ -184,3 +184,13 @@ def test_a_snapshot_copies_only_the_months_that_changed(spark, tmp_path):
         table.upsert(spark.createDataFrame(changes, schema), batch_id)
     assert [path.name for path in tmp_path.glob("*1-snapshot/part=*")] == ["part=202102"]
     assert_rows(rows(table.versions(), "date", "value"), [(day(0), 1), (day(40), 2)])
+
+
+def test_a_run_expires_the_superseded_folders_that_it_wrote_and_no_others(spark, tmp_path):
+    for batch_ids in ([0], [1, 2, 3]):
+        table = BatchTable(spark, tmp_path, "id bigint", ["id"], snapshot_every=2)
+        for batch_id in batch_ids:
+            table.upsert(spark.range(batch_id, batch_id + 1), batch_id)
+    left = sorted(path.name[9:] for path in tmp_path.iterdir())
+    assert left == ["0-changes", "1-snapshot", "2-changes", "3-changes", "3-snapshot"]
+    assert sorted(rows(table.current())) == [(0,), (1,), (2,), (3,)]
