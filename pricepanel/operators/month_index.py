@@ -26,18 +26,26 @@ def month_ends(bars: DataFrame) -> DataFrame:
     )
 
 
-def reach_of(updates: DataFrame, index: DataFrame) -> DataFrame:
+def reach_of(updates: DataFrame, index: DataFrame, version: str = "date") -> DataFrame:
     """The months of each asset that matter to some updates, as rows of the index.
 
     Those marked ``to_read`` hold a bar that can change, and have a ``date`` even if they are new.
     The others only precede one, and their last bar in the index is all that is needed of them.
+    If the index has several rows for a month, that with the highest ``version`` counts.
     """
     updated = updates.groupBy("asset", period_of()).agg(F.max("date").alias("updated"))
     stored = index.join(updated.select("asset"), "asset", "left_semi")
     in_order = Window.partitionBy("asset").orderBy("period")
     follows_new_end = F.lag(F.expr("updated >= coalesce(date, updated)")).over(in_order)
     return (
-        stored.join(updated, ASSET_MONTH, "full")
+        stored.unionByName(updated, allowMissingColumns=True)
+        .repartition("asset")
+        .groupBy(ASSET_MONTH)
+        .agg(
+            F.expr("max(date) AS date"),
+            F.max_by("close", version).alias("close"),
+            F.expr("max(updated) AS updated"),
+        )
         .withColumn("to_read", F.isnotnull("updated") | follows_new_end.eqNullSafe(True))
         .withColumn("precedes", F.isnotnull(F.lead("updated").over(in_order)))
         .where("to_read OR precedes")

@@ -11,9 +11,10 @@ from pricepanel.operators.month_index import (
     ASSET_MONTH,
     MONTH_ENDS,
     bars_in_reach,
-    month_ends,
+    period_of,
     reach_of,
 )
+from pricepanel.operators.series import series_window
 from pricepanel.sources.monthly_table import months_of
 from pricepanel.sources.storage import cached
 from pricepanel.streaming.job import MergingJob
@@ -45,6 +46,8 @@ def _changed_bars(versions: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
     return (
         with_returns(merged)
+        .withColumn("period", period_of())
+        .withColumn("ends_month", F.col("period") != F.lead("period", 1, 0).over(series_window()))
         .where("is_context IS NOT TRUE")
         .where("NOT (load_seq <=> stored_seq AND prev_close <=> stored_prev)")
         .withColumn("is_new", F.isnull("stored_seq"))
@@ -68,14 +71,13 @@ class CurrentBarsJob(MergingJob):
         self.index = self.table("month_ends", MONTH_ENDS, ASSET_MONTH)
 
     def merge(self, deliveries: DataFrame, batch_id: int) -> None:
-        index = self.index.current(before=batch_id, matching=deliveries.select("asset"))
-        with cached(reach_of(deliveries, index)) as reach:
+        index = self.index.versions(before=batch_id)
+        with cached(reach_of(deliveries, index, version="batch_id")) as reach:
             stored = self.bars.versions(batch_id, months_of(reach.where("to_read")))
             with cached(_changed_bars(bars_in_reach(stored, reach), deliveries)) as changed:
-                self.bars.upsert(changed, batch_id)
-                known = reach.selectExpr(*ASSET_MONTH, "date AS known_end")
-                ends = month_ends(changed).join(known, ASSET_MONTH).where("date >= known_end")
-                self.index.upsert(ends.drop("known_end"), batch_id)
+                self.bars.upsert(changed.drop("period", "ends_month"), batch_id)
+                ends = changed.where("ends_month").select(*ASSET_MONTH, "date", "close")
+                self.index.upsert(ends, batch_id)
 
     def result(self) -> DataFrame:
         return self.bars.current().drop("is_new", "replaced_pct")
