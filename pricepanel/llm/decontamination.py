@@ -33,7 +33,7 @@ from pricepanel.sources.storage import materialize
 
 _SEPARATORS = WHITESPACE + string.punctuation.encode()
 # No-break space, inverted marks, guillemets, the General Punctuation block, CJK space and stops.
-_WIDE_SEPARATORS = re.compile("[\xa0¡«»¿ -⁯　-。]")
+_WIDE_SEPARATORS = re.compile("[\xa0¡«»¿\u2000-\u206f\u3000-\u3002]")
 _HASH_BASE = 0x9E3779B97F4A7C15
 _SEED_COLUMNS = "seed long, position long, n_tokens long, lead int, context array<long>"
 

@@ -27,7 +27,7 @@ from pricepanel.llm.corpus import (
     reported_id,
     with_findings,
 )
-from pricepanel.llm.winnowing import gaps, merged_spans, stretches, survey, with_texts
+from pricepanel.llm.winnowing import find_stretches, gaps, merged_spans, stretches, with_texts
 from pricepanel.llm.words import Words
 from pricepanel.sources.storage import materialize
 
@@ -190,7 +190,7 @@ def _extend(window: int, texts: list[bytes], chunk: pa.RecordBatch) -> dict:
 
 def find_repeats(texts: DataFrame, window: int) -> DataFrame:
     """The words, ``start`` up to ``end``, that keyed texts copy from a ``source_doc_id``."""
-    copies, found = survey(texts, partial(_winnow, window))
+    copies, found = find_stretches(texts, partial(_winnow, window))
     passages = _shared_passages(texts, found, window)
     extended = map_texts(
         passages.join(_hits(passages, window), "passage"),

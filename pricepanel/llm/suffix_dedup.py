@@ -37,7 +37,7 @@ from pricepanel.llm.corpus import (
     with_findings,
 )
 from pricepanel.llm.suffix_array import common_prefixes, merge_sorted, suffix_array
-from pricepanel.llm.winnowing import gaps, merged_spans, stretches, survey, with_texts
+from pricepanel.llm.winnowing import find_stretches, gaps, merged_spans, stretches, with_texts
 from pricepanel.sources.storage import materialize
 
 _SPAN = [*KEY, "start", "end"]
@@ -128,7 +128,7 @@ def _merge_shards(length: int, bucket: pa.Table) -> pa.Table:
 
 
 def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
-    copies, found = survey(texts, partial(_winnow, length))
+    copies, found = find_stretches(texts, partial(_winnow, length))
     dealt = materialize(_deal_into_shards(found, shard_bytes), "dealt")
     columns = "start int, shard long, spread boolean, data binary"
     searched = (

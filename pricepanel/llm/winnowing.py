@@ -58,7 +58,7 @@ def stretches(gram_hashes: np.ndarray, offsets: np.ndarray, window: int, gram: i
     )
 
 
-def survey(
+def find_stretches(
     texts: DataFrame, winnow: Callable[[list[bytes]], tuple[np.ndarray, pa.Array]]
 ) -> tuple[DataFrame, DataFrame]:
     """The documents whose whole text another has too, and the stretches of each distinct text.

@@ -33,7 +33,7 @@ def odd_rows():
         (901, ""),
         (902, " \t\r\n\x0b\x0c\n"),
         (903, "one"),
-        (904, "ÀB É x\x85y \x1c z\0z 🙂🙂 #*$%&|<> <|endoftext|> ΟΔΟΣ it's ́e"),
+        (904, "ÀB É x\x85y \x1c z\0z 🙂🙂 #*$%&|<> <|endoftext|> ΟΔΟΣ it's \u0301e"),
         (905, prose("long", 120_000, 12)),
         (906, "x" * 30_000),
         (907, twice),

@@ -55,7 +55,7 @@ def test_a_piece_above_the_capacity_is_refused():
 
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(spark, tokenizer_dir):
     rng = random.Random(0)
-    bits = [*"aZsTéÉİΣß1.,'!<|> \n\t\xa0́̈\0"]
+    bits = [*"aZsTéÉİΣß1.,'!<|> \n\t\xa0\u0301\u0308\0"]
     bits += ["'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
     rows = odd_rows() + [(n, "".join(rng.choices(bits, k=60))) for n in range(800)]
     rows += [(800 + n, "a " * (2046 + n)) for n in range(3)]
