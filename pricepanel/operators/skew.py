@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A hot key is cut into pieces of a task's even share of the rows, divided by this.
+_PIECES_PER_TASK = 4
+
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
@@ -16,7 +19,7 @@ def shuffle_width(rows: DataFrame) -> int:
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a table with one row per key, dealing each key's rows out by ``spread``.
+    """Join rows to a table with few rows per key, dealing each key's rows out by ``spread``.
 
     A table row is copied only for the salts that its key really has, so rare keys cost nothing
     extra. ``rows`` is read twice and should be stored or cheap.
@@ -26,6 +29,24 @@ def salted_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def counted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread: Sequence[str], size: str = "count"
+) -> DataFrame:
+    """Join rows to a stored table that has each key once, with the ``size`` of its group of rows.
+
+    Only hot keys are salted, each in proportion to its size, and ``rows`` is read once. The list of
+    hot keys is broadcast: whatever the data, it has fewer than four keys per shuffle partition.
+    """
+    total = table.agg(F.sum(size)).first()[0] or 0
+    piece = 1 + total // (_PIECES_PER_TASK * shuffle_width(rows))
+    n_salts = F.ceil(F.col(size) / piece).cast("int")
+    hot = table.where(F.col(size) > piece).select(*on, n_salts.alias("_salt"))
+    salt = F.zeroifnull(F.pmod(F.xxhash64(*spread), "_salt")).cast("int")
+    salted = rows.join(F.broadcast(hot), list(on), "left").withColumn("_salt", salt)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies, [*on, "_salt"]).drop("_salt")
+
+
 def hash_range(rows: DataFrame, value: Column) -> Column:
     """The leading bits of a 64-bit hash: ranges that keep its order, a few for each task."""
     return F.shiftright(value, 62 - shuffle_width(rows).bit_length())

@@ -132,6 +132,16 @@ def test_a_salted_join_spreads_the_hot_key_and_keeps_the_rows(spark, lopsided, c
     assert max(row["count"] for row in task_sizes.collect()) < 900
 
 
+def test_a_counted_join_spreads_the_hot_key_and_keeps_the_rows(lopsided, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"})
+    table = lopsided.where("key > 2").groupBy("key").count()
+    joined = skew.counted_join(lopsided, table, ["key"], spread=["rank"])
+    assert sorted(rows(joined)) == sorted(rows(lopsided.join(table, "key")))
+    task_sizes = joined.groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in task_sizes.collect()) < 600
+    assert skew.counted_join(lopsided, table.limit(0), ["key"], spread=["rank"]).isEmpty()
+
+
 def test_scratch_tables_go_to_the_checkpoint_directory(spark):
     root = Path(spark.conf.get(storage.CHECKPOINT_SETTING))
     stored = storage.materialize(spark.range(3), "numbers")
