@@ -1,7 +1,9 @@
 """Benchmark decontamination by spaced seeds, which tolerates replaced words.
 
 A seed is the hash of the tokens that a fixed mask picks from a stretch of text. Seeds of training
-documents are joined to those of test items, and the tokens around each hit are compared.
+documents are joined to those of test items, and the tokens around each hit are compared. A seed
+together with those tokens is a site. Equal sites are compared once, however many documents, items or
+places in one text have them.
 """
 
 from __future__ import annotations
@@ -14,10 +16,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricepanel.llm.arrays import mix, offsets_of, owners, ranges
+from pricepanel.llm.arrays import changes, mix, offsets_of, owners, ranges
 from pricepanel.llm.bloom import BloomFilter
 from pricepanel.llm.corpus import (
     KEY,
@@ -29,13 +31,15 @@ from pricepanel.llm.corpus import (
     with_findings,
 )
 from pricepanel.llm.words import WHITESPACE, Words
+from pricepanel.operators.skew import counted_join, salted_join
 from pricepanel.sources.storage import materialize
 
 _SEPARATORS = WHITESPACE + string.punctuation.encode()
 # No-break space, inverted marks, guillemets, the General Punctuation block, CJK space and stops.
 _WIDE_SEPARATORS = re.compile("[\xa0¡«»¿\u2000-\u206f\u3000-\u3002]")
 _HASH_BASE = 0x9E3779B97F4A7C15
-_SEED_COLUMNS = "seed long, position long, n_tokens long, lead int, context array<long>"
+_SITE = ["site", "seed", "lead", "context"]
+_SITE_COLUMNS = "site long, seed long, lead int, context array<long>, positions array<long>"
 
 
 @dataclass(frozen=True)
@@ -68,19 +72,27 @@ def _tokens(texts: list[bytes]) -> Words:
     return Words(plain, _SEPARATORS)
 
 
-def _seeds(
+def _seeds(words: Words, tokens: np.ndarray, number: int, mask: str) -> tuple[np.ndarray, ...]:
+    """The seeds of one mask, and the token at which each begins."""
+    seeds = np.full(max(len(tokens) - len(mask) + 1, 0), number, np.uint64)
+    for place in (place for place, picked in enumerate(mask) if picked == "1"):
+        seeds *= _HASH_BASE
+        seeds += tokens[place : place + len(seeds)]
+    starts = words.window_starts(len(mask))
+    return mix(seeds[starts]).view(np.int64), starts
+
+
+def _sites(
     overlap: Overlap, wanted: BloomFilter | None, texts: list[bytes], _: pa.RecordBatch
 ) -> dict:
-    """Each seed with the tokens of all windows that hold it, ``lead`` of them before it."""
+    """Each text's distinct sites, with the ``positions`` of their seed.
+
+    ``context`` has the tokens of all windows that hold the seed, ``lead`` of them before it.
+    """
     words = _tokens(texts)
     tokens, found = words.hashes(), []
     for number, mask in enumerate(overlap.masks):
-        seeds = np.full(max(len(tokens) - len(mask) + 1, 0), number, np.uint64)
-        for place in (place for place, picked in enumerate(mask) if picked == "1"):
-            seeds *= _HASH_BASE
-            seeds += tokens[place : place + len(seeds)]
-        starts = words.window_starts(len(mask))
-        seeds = mix(seeds[starts]).view(np.int64)
+        seeds, starts = _seeds(words, tokens, number, mask)
         hit = wanted.may_hold(seeds) if wanted else slice(None)
         found.append((seeds[hit], starts[hit], starts[hit] + len(mask) - overlap.window))
 
@@ -88,69 +100,100 @@ def _seeds(
     row = owners(words.offsets, starts)
     first = np.maximum(earliest, words.offsets[row])
     length = np.minimum(starts + overlap.window, words.offsets[row + 1]) - first
-    context = tokens[ranges(first, length)].view(np.int64)
+    sites = (seeds + starts - first).view(np.uint64)
+    for step in range(length.max(initial=0)):
+        inside = step < length
+        sites[inside] = mix(sites[inside]) + tokens[first[inside] + step]
+
+    order = np.lexsort((sites, row))
+    opens = np.flatnonzero(changes(row[order], sites[order]))
+    once, positions = order[opens], (starts - words.offsets[row])[order]
+    context = tokens[ranges(first[once], length[once])].view(np.int64)
     return {
-        "row": row,
-        "seed": seeds,
-        "position": starts - words.offsets[row],
-        "n_tokens": words.counts[row],
-        "lead": starts - first,
-        "context": pa.ListArray.from_arrays(offsets_of(length).astype(np.int32), context),
+        "row": row[once],
+        "site": sites[once].view(np.int64),
+        "seed": seeds[once],
+        "lead": (starts - first)[once],
+        "context": pa.ListArray.from_arrays(offsets_of(length[once]), context),
+        "positions": pa.ListArray.from_arrays(np.append(opens, len(order)), positions),
     }
 
 
-def _verified_windows(hits: DataFrame, overlap: Overlap) -> DataFrame:
-    """For each hit, the span of the windows around it in which document and item agree."""
-    short = f"item.n_tokens < {overlap.window}"
-    aligned = hits.selectExpr(
-        *KEY,
-        "item_id",
-        "doc.position",
-        "doc.context AS ours",
-        "doc.lead AS our_lead",
-        "item.context AS theirs",
-        "item.lead AS their_lead",
-        f"int(if({short}, item.n_tokens, {overlap.window})) AS width",
-        f"if({short}, 0, {overlap.substitutions}) AS allowed",
+def _item_sites(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """The distinct sites of the test items, each with the ``item_ids`` that have it."""
+    items = benchmark.selectExpr("item_id", "make_valid_utf8(string(text)) AS text")
+    items = items.where("text IS NOT NULL")
+    return (
+        map_texts(items, partial(_sites, overlap, None), _SITE_COLUMNS, keep=["item_id"])
+        .groupBy("seed", F.col("lead").alias("item_lead"), F.col("context").alias("item_context"))
+        .agg(F.collect_set("item_id").alias("item_ids"))
     )
+
+
+def _all_item_ids() -> Column:
+    return F.expr("sort_array(array_distinct(flatten(collect_set(item_ids)))) AS item_ids")
+
+
+def _leaky_sites(sites: DataFrame, item_sites: DataFrame, overlap: Overlap) -> DataFrame:
+    """The sites with a window that agrees with an item, and how far such windows reach."""
+    # Only the context of an item that is shorter than a window is shorter than a window.
+    width = F.least(F.size("item_context"), F.lit(overlap.window))
+    allowed = F.when(width < overlap.window, 0).otherwise(overlap.substitutions)
     # A window is known by how many tokens before the seed it begins.
-    agreeing = """filter(sequence(0, least(our_lead, their_lead)), back ->
-        if(width - back <= least(size(ours) - our_lead, size(theirs) - their_lead),
+    agreeing = """filter(sequence(0, least(lead, item_lead)), back ->
+        if(width - back <= least(size(context) - lead, size(item_context) - item_lead),
             size(filter(sequence(-back, width - back - 1),
-                n -> ours[our_lead + n] != theirs[their_lead + n])) <= allowed,
+                n -> context[lead + n] != item_context[item_lead + n])) <= allowed,
             false))"""
     return (
-        aligned.withColumn("backs", F.expr(agreeing))
-        .where("size(backs) > 0")
-        .selectExpr(
-            *KEY,
-            "item_id",
-            "position - array_max(backs) AS start",
-            "position - array_min(backs) + width AS end",
-        )
+        salted_join(sites, item_sites, ["seed"], spread=["site"])
+        .withColumns({"width": width, "allowed": allowed})
+        .withColumn("back", F.explode(F.expr(agreeing)))
+        .groupBy("site", "count")
+        .agg(F.expr("max(back) AS before"), F.expr("max(width - back) AS after"), _all_item_ids())
+    )
+
+
+def _maximal_spans(hits: DataFrame) -> DataFrame:
+    """Join what the windows of leaky sites cover: first those of one site, then of all."""
+
+    def edges(side: int) -> str:
+        gap = f"abs(position - get(positions, n + {side}))"
+        return f"filter(positions, (position, n) -> ({gap} <= before + after) IS NOT TRUE)"
+
+    span = "(head, tail) -> named_struct('start', head - before, 'end', tail + after)"
+    spans = hits.selectExpr(*KEY, "item_ids", f"inline(zip_with({edges(-1)}, {edges(1)}, {span}))")
+    in_text = Window.partitionBy(KEY).orderBy("start")
+    reach = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("opens", F.col("start") > reach)
+        .withColumn("span", F.count_if("opens").over(in_text))
+        .groupBy(*KEY, "span")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), _all_item_ids())
     )
 
 
+def _leaked_spans(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    item_sites = materialize(_item_sites(benchmark, overlap), "item-sites")
+    wanted = BloomFilter(item_sites, F.col("seed"))
+    hits = map_texts(keyed_texts(docs), partial(_sites, overlap, wanted), _SITE_COLUMNS)
+    hits = materialize(hits, "hits")
+    leaky = materialize(_leaky_sites(hits.groupBy(_SITE).count(), item_sites, overlap), "sites")
+    return _maximal_spans(counted_join(hits, leaky, ["site"], spread=KEY))
+
+
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """The spans of tokens, ``start`` up to ``end``, that documents share with test items."""
-    items = benchmark.select("item_id", F.col("text").cast("string")).where("text IS NOT NULL")
-    item_seeds = map_texts(items, partial(_seeds, overlap, None), _SEED_COLUMNS, keep=["item_id"])
-    item_seeds = materialize(item_seeds.drop("position").distinct(), "seeds")
-    wanted = BloomFilter(item_seeds, F.col("seed"))
-    doc_seeds = map_texts(keyed_texts(docs), partial(_seeds, overlap, wanted), _SEED_COLUMNS)
-    # Nothing downstream needs a seed's rows together, so Spark splits those of a hot seed.
-    hits = doc_seeds.alias("doc").join(item_seeds.alias("item"), "seed")
-    return _verified_windows(hits, overlap).distinct()
+    """The maximal spans of tokens, ``start`` up to ``end``, that leak the ``item_ids``.
+
+    Spans that touch are one, and a repeated row gives its spans once. See
+    :func:`contamination_report` for the rest.
+    """
+    return _leaked_spans(docs, benchmark, overlap).select(reported_id(), "start", "end", "item_ids")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    tokens = find_overlaps(docs, benchmark, overlap).withColumn(
-        "token", F.expr("explode(sequence(start, end - 1))")
-    )
-    return tokens.groupBy(KEY).agg(
-        F.size(F.collect_set("token")).cast("long").alias("n_leaked_tokens"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
+    spans = _leaked_spans(docs, benchmark, overlap)
+    return spans.groupBy(KEY).agg(F.expr("sum(end - start) AS n_leaked_tokens"), _all_item_ids())
 
 
 def contamination_report(

@@ -3,7 +3,12 @@ from itertools import combinations
 
 import pytest
 
-from pricepanel.llm.decontamination import Overlap, contamination_report, drop_contaminated
+from pricepanel.llm.decontamination import (
+    Overlap,
+    contamination_report,
+    drop_contaminated,
+    find_overlaps,
+)
 from tests.llm.corpora import assert_passed_through, bag, documents, odd_rows, prose
 
 
@@ -69,6 +74,22 @@ def test_odd_documents_and_items(spark):
     assert_passed_through(kept, docs)
 
 
+def test_spans_are_maximal_and_name_their_own_items(spark):
+    first, second = prose("first", 40), prose("second", 15)
+    text = f"{prose(1, 5)} {first} {second} {prose(2, 30)} {first}"
+    docs, items = documents(spark, [(1, text)] * 2), benchmark(spark, [(7, first), (8, second)])
+    assert sorted(find_overlaps(docs, items).collect()) == [(1, 5, 60, [7, 8]), (1, 90, 130, [7])]
+
+
+def test_a_word_that_items_and_texts_repeat_without_end(spark):
+    items = [(n, "la " * 40 + prose(n, 5)) for n in range(200)]
+    rows = [(1, "la " * 500_000), (2, "la " * 12), *((n, "la " * 13) for n in range(3, 1000))]
+    report = contamination_report(documents(spark, rows), benchmark(spark, items)).collect()
+    expected = {1: 500_000, 2: 0} | dict.fromkeys(range(3, 1000), 13)
+    assert {row.doc_id: row.n_leaked_tokens for row in report} == expected
+    assert all(row.item_ids == list(range(200)) for row in report if row.contaminated)
+
+
 def test_empty_tables(spark):
     some = [(1, prose(1, 30))]
     assert contamination_report(documents(spark, []), benchmark(spark, some)).collect() == []
