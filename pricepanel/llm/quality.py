@@ -25,6 +25,7 @@ from pricepanel.llm.corpus import (
     without_lines,
 )
 from pricepanel.llm.words import WHITESPACE, Words
+from pricepanel.operators.skew import counted_join, salted_join
 from pricepanel.sources.storage import materialize
 
 _SYMBOLS = b"#*$%&|<>"
@@ -89,26 +90,29 @@ def _host(column: str | Column) -> Column:
 
 
 def _boilerplate(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """The ``host`` and ``line_hash`` of the lines above the limits."""
-    host_sizes = measured.groupBy("host").agg(F.count_distinct(*KEY).alias("host_docs"))
-    return (
+    """The ``host`` and ``line_hash`` of the lines above the limits, and their ``count`` of rows."""
+    n_docs = F.count_distinct(*KEY)
+    host_sizes = measured.groupBy("host").agg(n_docs.alias("host_docs"))
+    frequent = (
         measured.select(*_PAGE, F.explode(F.array_distinct("lines.line_hash")).alias("line_hash"))
         .groupBy("host", "line_hash")
-        .agg(F.count_distinct(*KEY).alias("line_docs"))
+        .agg(n_docs.alias("line_docs"), F.count("*").alias("count"))
         .where(F.col("line_docs") > rules.max_line_docs)
-        .join(materialize(host_sizes, "hosts"), "host")
+    )
+    return (
+        salted_join(materialize(frequent, "lines"), host_sizes, ["host"], spread=["line_hash"])
         .where(F.col("line_docs") > F.col("host_docs") * rules.max_line_share)
-        .select("host", "line_hash")
+        .select("host", "line_hash", "count")
     )
 
 
 def _verdicts(docs: DataFrame, host: str | Column, rules: QualityRules) -> DataFrame:
     measured = map_texts(keyed_texts(docs, _host(host)), _measure, _MEASURES, keep=_PAGE)
     measured = materialize(measured, "measures")
-    # With both sides stored, Spark splits the rows of a very common line over many tasks.
+    lines = measured.select(*_PAGE, F.inline("lines"))
+    boilerplate = materialize(_boilerplate(measured, rules), "boilerplate")
     removals = (
-        measured.select(*_PAGE, F.inline("lines"))
-        .join(materialize(_boilerplate(measured, rules), "boilerplate"), ["host", "line_hash"])
+        counted_join(lines, boilerplate, ["host", "line_hash"], spread=KEY)
         .groupBy(_PAGE)
         .agg(F.collect_set(F.struct("line_no", "line_words")).alias("removals"))
     )
