@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.llm.corpus import KEY, keyed_rows, keyed_texts, reported_id, without_lines
-from pricepanel.operators.skew import hash_range, shuffle_width, with_total_before
+from pricepanel.operators.skew import counted_join, hash_range, shuffle_width, with_total_before
 from pricepanel.sources.storage import materialize
 
 
@@ -39,10 +39,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         )
     )
     lines = materialize(lines, "lines")
-    repeated = lines.groupBy("line_id", "n_chars").count().where("count > 1").drop("count")
-    # With both sides stored, Spark splits the rows of a very common line over many tasks.
-    shared = lines.join(materialize(repeated, "line-ids"), ["line_id", "n_chars"])
-    return shared.dropDuplicates([*KEY, "place"])
+    line = ["line_id", "n_chars"]
+    repeated = materialize(lines.groupBy(line).count().where("count > 1"), "line-ids")
+    shared = counted_join(lines, repeated, line, spread=[*KEY, "place"])
+    return shared.drop("count").dropDuplicates([*KEY, "place"])
 
 
 def _refine(suffixes: DataFrame, ranges: Column) -> DataFrame:
@@ -50,21 +50,19 @@ def _refine(suffixes: DataFrame, ranges: Column) -> DataFrame:
 
     Suffixes without a ``next`` are settled and pass through, as others may still need their rank.
     """
-    parts = (
-        suffixes.where("next IS NOT NULL")
-        .groupBy("rank", "next")
-        .agg(F.count("*").alias("n"), F.min(F.struct(*KEY, "place", "line_no")).alias("first"))
+    tied, suffix = suffixes.where("next IS NOT NULL"), [*KEY, "place", "line_no"]
+    parts = tied.groupBy("rank", "next").agg(
+        F.count("*").alias("count"), F.min(F.struct(*suffix)).alias("first")
     )
-    parts = with_total_before(parts, "before", F.col("n"), "rank", ranges, ["next"])
-    # The parts are dealt out anew for this join, which lets Spark split a large interval.
-    return suffixes.join(parts, ["rank", "next"], "left").selectExpr(
-        *KEY,
-        "place",
-        "line_no",
+    parts = with_total_before(parts, "before", F.col("count"), "rank", ranges, ["next"])
+    refined = counted_join(tied, materialize(parts, "parts"), ["rank", "next"], suffix).selectExpr(
+        *suffix,
         "n_chars",
-        "rank + coalesce(before, 0) AS rank",
-        "if(n > 1 AND goes_on, first, NULL) AS original",
+        "rank + before AS rank",
+        "if(count > 1 AND goes_on, first, NULL) AS original",
     )
+    settled = suffixes.where("next IS NULL").select(*suffix, "n_chars", "rank")
+    return refined.unionByName(settled, allowMissingColumns=True)
 
 
 def _look_ahead(ranked: DataFrame, step: int) -> DataFrame:
