@@ -91,7 +91,8 @@ def _host(column: str | Column) -> Column:
 
 def _boilerplate(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """The ``host`` and ``line_hash`` of the lines above the limits, and their ``count`` of rows."""
-    n_docs = F.count_distinct(*KEY)
+    # Copies of one text count once, or a page that is often mirrored would lose all its lines.
+    n_docs = F.count_distinct("text_hash")
     host_sizes = measured.groupBy("host").agg(n_docs.alias("host_docs"))
     frequent = (
         measured.select(*_PAGE, F.explode(F.array_distinct("lines.line_hash")).alias("line_hash"))
@@ -148,8 +149,8 @@ def quality_report(
     lower case, with single spaces and all digits as zero.
 
     A value exactly at a limit passes. Null and empty texts fail the base rules. Null and empty
-    hosts are one host. A repeated row counts once. See :mod:`pricepanel.llm.corpus` for other odd
-    input.
+    hosts are one host. Rows with the same text count as one document whatever their ids, so exact
+    copies are left to deduplication. See :mod:`pricepanel.llm.corpus` for other odd input.
     """
     return _verdicts(docs, host, rules).select(
         reported_id(),

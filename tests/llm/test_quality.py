@@ -78,6 +78,11 @@ def test_lines_go_only_above_both_limits_of_their_own_host(spark):
     assert_passed_through(kept, docs)
 
 
+def test_a_page_with_many_copies_is_not_its_own_boilerplate(spark):
+    rows = [(n, prose("mirrored", 60, 10)) for n in range(40)]
+    assert bag(keep_quality(documents(spark, rows)).select("doc_id", "text").collect()) == bag(rows)
+
+
 def test_bytes_that_are_not_utf8_are_one_character(spark):
     # A text corrupted on purpose.
     docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF2062') AS text, 'web' AS source")
