@@ -27,7 +27,7 @@ from pricepanel.llm.corpus import (
 )
 from pricepanel.llm.words import Words
 from pricepanel.operators.components import connected_components
-from pricepanel.operators.skew import salted_join
+from pricepanel.operators.skew import counted_join, salted_join
 from pricepanel.sources.storage import materialize
 
 _SEED = 42
@@ -118,8 +118,7 @@ def hamming_links(fingerprints: DataFrame, radius: int = 3, max_bucket: int = 25
         entries = entries.mapInArrow(partial(_into_tables, radius), "fingerprint long, mask long")
         entries = materialize(entries, "tables").withColumn("masked", F.expr("fingerprint & mask"))
         shared = materialize(entries.groupBy(_BUCKET).count().where("count > 1"), "buckets")
-        # With both sides stored, Spark splits the rows of a crowded bucket over many tasks.
-        sized = materialize(entries.join(shared, _BUCKET), "collisions")
+        sized = materialize(counted_join(entries, shared, _BUCKET, ["fingerprint"]), "collisions")
         buckets = sized.where(F.col("count") <= max_bucket).groupBy(_BUCKET)
         members = buckets.agg(F.collect_list("fingerprint").alias("members")).select("members")
         links.append(members.mapInArrow(partial(_link_buckets, radius), "a long, b long"))
