@@ -29,6 +29,7 @@ from pricepanel.llm.corpus import (
 )
 from pricepanel.llm.winnowing import find_stretches, gaps, merged_spans, stretches, with_texts
 from pricepanel.llm.words import Words
+from pricepanel.operators.skew import counted_join
 from pricepanel.sources.storage import materialize
 
 _REPEAT = [*KEY, "start", "end", "source_doc_id"]
@@ -59,12 +60,13 @@ def _cut_passages(window: int, texts: list[bytes], chunk: pa.RecordBatch) -> dic
 
 def _shared_passages(texts: DataFrame, found: DataFrame, window: int) -> DataFrame:
     """The ``text`` and first word, ``origin``, of each ``passage`` that may be shared."""
-    anchors = found.groupBy("anchor").agg(F.expr("min(doc_id) < max(doc_id) AS shared"))
-    # With the anchors stored, Spark splits the rows of a hot one over many tasks.
+    anchors = found.groupBy("anchor").agg(
+        F.expr("min(doc_id) < max(doc_id) AS shared"), F.expr("count(*) AS count")
+    )
     anchors = materialize(anchors.where("shared").drop("shared"), "anchors")
+    candidates = found.where(may_be_among(anchors, "anchor"))
     wanted = (
-        found.where(may_be_among(anchors, "anchor"))
-        .join(anchors, "anchor")
+        counted_join(candidates, anchors, ["anchor"], spread=[*KEY, "start"])
         .groupBy(KEY)
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
@@ -201,11 +203,12 @@ def find_repeats(texts: DataFrame, window: int) -> DataFrame:
     left_open = extended.where("hash IS NOT NULL").drop("source_doc_id")
     sources = (
         left_open.groupBy("hash", "check")
-        .agg(F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last_id"))
+        .agg(F.min("doc_id"), F.max("doc_id"), F.count("*"))
+        .toDF("hash", "check", "source_doc_id", "last_id", "count")
         .where("source_doc_id < last_id")
     )
     return (
-        left_open.join(materialize(sources, "sources"), ["hash", "check"])
+        counted_join(left_open, materialize(sources, "sources"), ["hash", "check"], spread=KEY)
         .select(_REPEAT)
         .union(extended.select(_REPEAT))
         .union(copies.selectExpr(*KEY, "0", "length", "first_id"))

@@ -38,6 +38,7 @@ from pricepanel.llm.corpus import (
 )
 from pricepanel.llm.suffix_array import common_prefixes, merge_sorted, suffix_array
 from pricepanel.llm.winnowing import find_stretches, gaps, merged_spans, stretches, with_texts
+from pricepanel.operators.skew import counted_join
 from pricepanel.sources.storage import materialize
 
 _SPAN = [*KEY, "start", "end"]
@@ -59,13 +60,13 @@ def _deal_into_shards(found: DataFrame, shard_bytes: int) -> DataFrame:
         .agg(F.expr("sum(1 + int(periodic)) AS n"), F.expr("sum(end - start) AS n_bytes"))
         .where("n > 1")
     )
-    anchors = materialize(anchors.drop("n"), "anchors")
+    anchors = materialize(anchors, "anchors")
     n_shards = 1 + (anchors.agg(F.sum("n_bytes")).first()[0] or 0) // shard_bytes
     parts = F.expr(f"1 + 4 * n_bytes div {shard_bytes}")
     shard = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64(*KEY, "start"), parts)), n_shards)
     stretch = F.struct("start", "end", shard.alias("shard"), (parts > 1).alias("spread"))
-    # With the anchors stored, Spark splits the rows of a hot one over many tasks.
-    shared = found.where(may_be_among(anchors, "anchor")).join(anchors, "anchor")
+    candidates = found.where(may_be_among(anchors, "anchor"))
+    shared = counted_join(candidates, anchors, ["anchor"], spread=[*KEY, "start"], size="n")
     return shared.groupBy(KEY).agg(F.collect_list(stretch).alias("stretches"))
 
 

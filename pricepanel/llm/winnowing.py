@@ -18,6 +18,7 @@ from xxhash import xxh3_128_digest
 
 from pricepanel.llm.arrays import changes, merge_spans, nest, owners, runs
 from pricepanel.llm.corpus import KEY, map_texts, may_be_among
+from pricepanel.operators.skew import counted_join
 from pricepanel.sources.storage import materialize
 
 # No stretch has more windows than this, even in a text that repeats one phrase for ever.
@@ -81,11 +82,10 @@ def find_stretches(
     repeated = (
         described.groupBy("digest")
         .agg(F.count("*"), F.min(F.struct("doc_id", "row")), F.max("doc_id"))
-        .toDF("digest", "n", "first", "last_id")
-        .where("n > 1")
+        .toDF("digest", "count", "first", "last_id")
+        .where("count > 1")
     )
-    # With both sides stored, Spark splits a large group of copies over many tasks.
-    twins = described.drop("stretches").join(materialize(repeated, "digests"), "digest")
+    twins = counted_join(described, materialize(repeated, "digests"), ["digest"], spread=["row"])
     twins = materialize(twins.select(*KEY, "row", "length", "first", "last_id"), "copies")
     copies = twins.where("first.doc_id < last_id").selectExpr(
         *KEY, "length", "first.doc_id AS first_id"
