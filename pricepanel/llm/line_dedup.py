@@ -50,19 +50,21 @@ def _refine(suffixes: DataFrame, ranges: Column) -> DataFrame:
 
     Suffixes without a ``next`` are settled and pass through, as others may still need their rank.
     """
-    tied, suffix = suffixes.where("next IS NOT NULL"), [*KEY, "place", "line_no"]
-    parts = tied.groupBy("rank", "next").agg(
-        F.count("*").alias("count"), F.min(F.struct(*suffix)).alias("first")
+    parts = (
+        suffixes.where("next IS NOT NULL")
+        .groupBy("rank", "next")
+        .agg(F.count("*").alias("n"), F.min(F.struct(*KEY, "place", "line_no")).alias("first"))
     )
-    parts = with_total_before(parts, "before", F.col("count"), "rank", ranges, ["next"])
-    refined = counted_join(tied, materialize(parts, "parts"), ["rank", "next"], suffix).selectExpr(
-        *suffix,
+    parts = with_total_before(parts, "before", F.col("n"), "rank", ranges, ["next"])
+    # The parts are dealt out anew for this join, which lets Spark split a large interval.
+    return suffixes.join(parts, ["rank", "next"], "left").selectExpr(
+        *KEY,
+        "place",
+        "line_no",
         "n_chars",
-        "rank + before AS rank",
-        "if(count > 1 AND goes_on, first, NULL) AS original",
+        "rank + coalesce(before, 0) AS rank",
+        "if(n > 1 AND goes_on, first, NULL) AS original",
     )
-    settled = suffixes.where("next IS NULL").select(*suffix, "n_chars", "rank")
-    return refined.unionByName(settled, allowMissingColumns=True)
 
 
 def _look_ahead(ranked: DataFrame, step: int) -> DataFrame:
