@@ -2,8 +2,8 @@
 
 A seed is the hash of the tokens that a fixed mask picks from a stretch of text. Seeds of training
 documents are joined to those of test items, and the tokens around each hit are compared. A seed
-together with those tokens is a site. Equal sites are compared once, however many documents, items or
-places in one text have them.
+together with those tokens is a site. Equal sites are compared once, however many documents, items
+or places in one text have them.
 """
 
 from __future__ import annotations
