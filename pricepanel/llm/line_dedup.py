@@ -147,12 +147,12 @@ def _deletions(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     )
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
     """Every row's ``text`` without copied lines, ``n_lines``, ``n_removed`` and ``copied_runs``.
 
-    A line goes if it lies in a run of ``min_lines`` lines that also starts earlier, or if it has
-    ``min_chars`` characters and itself occurs earlier. So a short line such as a closing brace
-    stays unless its neighbours are copies too. Earlier means in a document with a smaller id, or
+    By default every line that occurs earlier goes, however short. A greater ``min_lines`` spares
+    a line of under ``min_chars`` characters, such as a closing brace, unless it lies in a run of
+    that many lines that also starts earlier. Earlier means in a document with a smaller id, or
     further up in the same one; of documents with one id, the hash of the text decides. Each of the
     ``copied_runs`` names its first line, its length and its source; runs that overlap are one.
 
@@ -173,7 +173,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> Dat
     return without_lines(rows.withColumn("row", counted), "deleted")
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
     """The corpus after :func:`dedup_lines`, without the documents that lose all their lines."""
     rows = keyed_rows(docs).join(_deletions(docs, min_lines, min_chars), KEY, "left")
     n_filled = "regexp_count(row.text, '\\\\S[^\\n]*')"

@@ -35,7 +35,7 @@ def tangled_rows(n_docs):
     ] + [(100, "x\n" * 9), (101, "p\nq\n" * 6)]
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars"), [(2, 10), (3, 12), (5, 99)])
+@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 50), (2, 10), (3, 12), (5, 99)])
 def test_deletions_match_a_pass_in_order(spark, min_lines, min_chars):
     rows = tangled_rows(60)
     result = dedup_lines(documents(spark, rows), min_lines, min_chars).collect()
@@ -63,7 +63,7 @@ def test_a_run_is_reported_whole_with_its_source(spark):
     result = dedup_lines(documents(spark, rows))
     assert sorted(result.collect()) == [
         (1, rows[0][1], 10, 0, []),
-        (2, "three\nfour\na", 10, 7, [(1, 7, 1, 2)]),
+        (2, "three\nfour", 10, 8, [(1, 7, 1, 2), (9, 1, 1, 2)]),
         (3, None, 0, 0, []),
         (4, "", 0, 0, []),
         (5, "again\n", 15, 13, [(1, 13, 5, 0)]),
@@ -71,6 +71,14 @@ def test_a_run_is_reported_whole_with_its_source(spark):
     assert "Python" not in result._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_a_short_footer_between_unique_lines_stays_only_once(spark):
+    docs = documents(spark, [(n, f"above {n}\nContact us\nbelow {n}") for n in range(4)])
+    expected = [(0, "above 0\nContact us\nbelow 0")]
+    expected += [(n, f"above {n}\nbelow {n}") for n in range(1, 4)]
+    for dedup in (dedup_lines, drop_repeated_lines):
+        assert sorted(dedup(docs).select("doc_id", "text").collect()) == expected
+
+
 def test_odd_rows_stay_and_emptied_documents_go(spark):
     copied = prose("long", 24, 12)
     docs = documents(spark, [*odd_rows(), (950, f"{copied}\n"), (None, f"own\n{copied}")])
