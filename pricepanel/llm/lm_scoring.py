@@ -1,31 +1,34 @@
 """Train a hashed maximum-entropy language model on a corpus, and score texts with it.
 
 Tokens are a text's words, with A-Z in lower case, and then one end mark. They are known by a 64-bit
-hash. The model of :mod:`pricepanel.llm.maxent` predicts symbols: each of the most frequent tokens
-is a symbol of its own, and all others share one with the tokens that end alike. Within a symbol, a
-token's probability is in proportion to its count plus one half, and every shared symbol keeps
-another half for tokens never seen. The counts are a table that grows with the corpus: its head is
-broadcast, and the rest is joined.
+hash. The model of :mod:`pricepanel.llm.maxent` predicts a symbol from the tokens before it, and
+then the token within that symbol. Each of the most frequent tokens is a symbol of its own. All
+others share one with the tokens that end alike, where each has a place by falling count, and place
+0 stands for tokens never seen. Before training, a token's probability is in proportion to its count
+plus one half. The vocabulary is a table that grows with the corpus: its head is broadcast, and the
+rest is joined.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.llm.arrays import mix, nest, offsets_of
+from pricepanel.llm.arrays import mix, offsets_of, owners
 from pricepanel.llm.corpus import KEY, keyed_texts, map_texts, reported_id, text_chunks
-from pricepanel.llm.maxent import N_SYMBOLS, WIDTH, Features, MaxEnt, history_hashes
+from pricepanel.llm.maxent import N_SYMBOLS, WIDTH, Features, MaxEnt, TokenTrees, history_hashes
 from pricepanel.llm.words import Words
+from pricepanel.operators.skew import hash_range, shuffle_width, with_total_before
 from pricepanel.sources.storage import materialize
 
 # The bigram and trigram histories, and two that skip the nearest tokens.
@@ -33,14 +36,20 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _END = 0
 _N_ENDINGS = N_SYMBOLS // 2
+_N_OWN = N_SYMBOLS - _N_ENDINGS
 _PSEUDO_COUNT = 0.5
 # AdaGrad starts as if each row had met this many tokens, so that rare features move little.
 _INITIAL_SQUARES = 16.0
 _BLOCK_ROWS = 512
+# The weights have at least this many rows, times the square root of the vocabulary's size.
+_ROWS_PER_ROOT = 512
 # The changes of this many tasks are averaged at a time, in as many levels as that takes.
 _FAN_IN = 256
 _UPDATE = "first long, task long, moves binary, squares binary"
 _COUNT_BUFFER = 2_000_000
+# A token, its count, and how many tokens of the same ending rank before it.
+_ENTRY = ["token", "n", "before"]
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,21 +82,37 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 class _Head:
-    """The most frequent tokens and their counts, most frequent first, as tasks look them up."""
+    """The entries of the most frequent tokens, most frequent first, as tasks look them up."""
 
-    def __init__(self, table: Broadcast):
+    def __init__(self, table: Broadcast, own_endings: np.ndarray):
         self._table = table
+        self._first_places = 1 - np.bincount(own_endings, minlength=_N_ENDINGS)
         self._index = None
 
-    def read(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
-        """Each token's hash, symbol and count (0 outside the head), and each text's length."""
-        frequent, counts = self._table.value
+    def _ranks(self, tokens: np.ndarray) -> np.ndarray:
         if self._index is None:
-            self._index = pd.Index(frequent)
+            self._index = pd.Index(self._table.value[0])
+        return self._index.get_indexer(tokens)
+
+    def outside(self, texts: list[bytes], _: pa.RecordBatch) -> dict:
+        """Each ``token`` that is not in the head, and its ``row``."""
+        tokens, _, lengths = _tokens(texts)
+        rare = np.flatnonzero(self._ranks(tokens) < 0)
+        return {"row": owners(offsets_of(lengths), rare), "token": tokens[rare]}
+
+    def read(self, texts: list[bytes], chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """Each token's hash, symbol, place and count, and each text's length."""
         tokens, endings, lengths = _tokens(texts)
-        rank = self._index.get_indexer(tokens)
-        own = (rank >= 0) & (rank < N_SYMBOLS - _N_ENDINGS)
-        return tokens, np.where(own, _N_ENDINGS + rank, endings), counts[rank], lengths
+        rank = self._ranks(tokens)
+        counts, before = (column[rank] for column in self._table.value[1:])
+        rare, entries = np.flatnonzero(rank < 0), chunk["rare"].flatten()
+        known, first = np.unique(entries.field("token").to_numpy(), return_index=True)
+        found = pd.Index(known).get_indexer(tokens[rare])
+        for values, name in ((counts, "n"), (before, "before")):
+            values[rare] = np.append(entries.field(name).to_numpy()[first], 0)[found]
+        own = (rank >= 0) & (rank < _N_OWN)
+        places = np.where(own | (counts == 0), 0, self._first_places[endings] + before)
+        return tokens, np.where(own, _N_ENDINGS + rank, endings), places, counts, lengths
 
 
 @dataclass(frozen=True)
@@ -99,32 +124,72 @@ class LanguageModel:
     n_distinct: int
     head: _Head
     mass: np.ndarray
+    trees: Broadcast
     weights: np.ndarray
     features: Features
 
 
-def _vocabulary(texts: DataFrame, head_size: int) -> tuple[DataFrame, int, int, _Head, np.ndarray]:
+def _vocabulary(texts: DataFrame) -> DataFrame:
+    """The entry and the ``ending`` of every token."""
     counts = (
         texts.mapInArrow(_count_tokens, "token long, ending long, n long")
         .groupBy("token")
         .agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
     )
     counts = materialize(counts, "counts")
-    totals = counts.groupBy("ending").agg(F.sum("n"), F.count("*")).toArrow()
-    ending, n_tokens, n_distinct = (column.to_numpy() for column in totals.columns)
+    ranges = F.struct(-F.col("n"), hash_range(counts, F.col("token")))
+    ranked = with_total_before(counts, "before", F.lit(1), "ending", ranges, ["token"])
+    return materialize(ranked, "vocabulary")
+
+
+def _layout(counts: DataFrame, head_size: int) -> tuple[int, int, _Head, np.ndarray, Broadcast]:
+    """The numbers of tokens and of distinct ones, the head, and the symbols' mass and trees."""
+    context = counts.sparkSession.sparkContext
+    # An ending has fewer different counts than the square root of twice its tokens.
+    histogram = counts.groupBy("ending", "n").count().toArrow()
+    ending, n, sizes = (column.to_numpy() for column in histogram.columns)
+    n_tokens, n_distinct = int(n @ sizes), int(sizes.sum())
     # Few tokens can be this frequent, which bounds the sort however large the vocabulary is.
-    frequent = counts.where(F.col("n") >= int(n_tokens.sum()) // (40 * head_size))
+    frequent = counts.where(F.col("n") >= n_tokens // (40 * head_size)).select(*_ENTRY, "ending")
     head = frequent.orderBy(F.desc("n"), "token").limit(head_size).toArrow()
-    tokens, endings, n = (column.to_numpy() for column in head.columns)
+    tokens, head_n, before, endings = (column.to_numpy() for column in head.columns)
+    table = context.broadcast((tokens, np.append(head_n, 0), np.append(before, 0)))
+
+    own_n, own_endings = head_n[:_N_OWN], endings[:_N_OWN]
+    # All tokens by ending, less those that move to a symbol of their own, and the unseen ones.
+    parts = [
+        {"symbol": ending, "n": n, "size": sizes},
+        {"symbol": own_endings, "n": own_n, "size": -1},
+        {"symbol": _N_ENDINGS + np.arange(len(own_n)), "n": own_n, "size": 1},
+        {"symbol": np.arange(_N_ENDINGS), "n": 0, "size": 1},
+    ]
+    runs = pd.concat(map(pd.DataFrame, parts)).groupby(["symbol", "n"], as_index=False).sum()
+    runs = runs[runs["size"] > 0]
+    symbol, n, sizes = runs.to_numpy()[np.lexsort((-runs.n, runs.n > 0, runs.symbol))].T
+    mass = np.bincount(symbol, sizes * (n + _PSEUDO_COUNT), N_SYMBOLS)
+    trees = context.broadcast(TokenTrees(symbol, sizes, n + _PSEUDO_COUNT))
+    return n_tokens, n_distinct, _Head(table, own_endings), mass, trees
+
+
+def _with_rare(keyed: DataFrame, counts: DataFrame, head: _Head, n_tasks: int) -> DataFrame:
+    """Give each text, as ``rare``, the entries of its tokens that are outside the head."""
+    # The tokens are dealt out for this join alone, so Spark can split one that is hot only here.
+    rare = (
+        map_texts(keyed, head.outside, "token long")
+        .join(counts, "token")
+        .repartition(n_tasks, *KEY)
+        .groupBy(KEY)
+        .agg(F.collect_set(F.struct(*_ENTRY)).alias("rare"))
+    )
+    return keyed.repartition(n_tasks, *KEY).join(rare, KEY, "left")
+
 
-    mass = np.zeros(N_SYMBOLS)
-    mass[:_N_ENDINGS] = _PSEUDO_COUNT
-    mass[ending] += n_tokens + _PSEUDO_COUNT * n_distinct
-    own = n[: N_SYMBOLS - _N_ENDINGS] + _PSEUDO_COUNT
-    np.subtract.at(mass, endings[: len(own)], own)
-    mass[_N_ENDINGS : _N_ENDINGS + len(own)] = own
-    table = texts.sparkSession.sparkContext.broadcast((tokens, np.append(n, 0)))
-    return counts.drop("ending"), int(n_tokens.sum()), int(n_distinct.sum()), _Head(table), mass
+def _histories(
+    tokens: np.ndarray, symbols: np.ndarray, lengths: np.ndarray, features: Features
+) -> np.ndarray:
+    """All features over tokens, and the first over symbols too, to go by after an unseen token."""
+    by_symbol = history_hashes(symbols + N_SYMBOLS, lengths, features[:1])
+    return np.vstack([history_hashes(tokens, lengths, features), by_symbol])
 
 
 def _update(first: int, task: int, moves: np.ndarray, squares: np.ndarray) -> pa.RecordBatch:
@@ -135,6 +200,7 @@ def _update(first: int, task: int, moves: np.ndarray, squares: np.ndarray) -> pa
 def _train_share(
     head: _Head,
     mass: np.ndarray,
+    trees: Broadcast,
     features: Features,
     rate: float,
     start: Broadcast,
@@ -143,12 +209,12 @@ def _train_share(
     """Learn from one task's texts, and emit by blocks what that changed."""
     # A plain copy would keep the unpickled dtype, for which numpy scatters many times slower.
     weights, squares = (array.astype(np.float32) for array in start.value)
-    model, random = MaxEnt(weights, mass), np.random.default_rng(0)
-    for texts, _ in text_chunks(batches):
-        _, symbols, _, lengths = head.read(texts)
+    model, random = MaxEnt(weights, mass, trees.value), np.random.default_rng(0)
+    for texts, chunk in text_chunks(batches):
+        tokens, symbols, places, _, lengths = head.read(texts, chunk)
         order = random.permutation(len(symbols))
-        histories = history_hashes(symbols, lengths, features).take(order, axis=1)
-        model.learn(symbols[order], histories, squares, rate, random)
+        histories = _histories(tokens, symbols, lengths, features).take(order, axis=1)
+        model.learn(symbols[order], histories, places[order], squares, rate, random)
     weights -= start.value[0]
     squares -= start.value[1]
     for first in range(0, len(squares), _BLOCK_ROWS):
@@ -167,17 +233,31 @@ def _mix_shares(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _update(share["first"], share["task"], moved / np.maximum(seen, 1e-20)[:, None], seen)
 
 
-def _mixed(updates: DataFrame, n_tasks: int) -> DataFrame:
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle as it ends, not at some later garbage collection."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
+def _mixed_blocks(updates: DataFrame, n_tasks: int) -> Iterator[dict]:
     while n_tasks > 1:
         teams = updates.withColumn("task", F.expr(f"task div {_FAN_IN}")).groupBy("first", "task")
         updates, n_tasks = teams.applyInArrow(_mix_shares, _UPDATE), -(-n_tasks // _FAN_IN)
-    return updates
+    with _freeing_shuffles(updates.sparkSession):
+        blocks = updates.drop("task").toArrow()
+    for batch in blocks.to_batches(64):
+        yield from batch.to_pylist()
 
 
 def train_language_model(
     docs: DataFrame,
     features: Features = FEATURES,
-    hash_bits: int = 17,
+    hash_bits: int | None = None,
     rounds: int = 2,
     rate: float = 1.0,
     tokens_per_task: int = 4_000_000,
@@ -187,51 +267,65 @@ def train_language_model(
 
     The documents are dealt into ``rounds``. In each, tasks start from the same weights, make
     gradient updates on their own texts, and a shuffle averages the changes. Only the
-    ``2 ** hash_bits`` rows of weights and the ``head_size`` most frequent tokens are broadcast.
+    ``2 ** hash_bits`` rows of weights, the trees' uneven nodes and the ``head_size`` most frequent
+    tokens are broadcast; the other tokens are joined, and modelled just the same. As every task
+    holds the weights, their rows by default grow with the square root of the vocabulary. More rows
+    mean fewer features that share one, and a better model.
 
     A null or blank text is one end mark, and a repeated row counts each time. Tokens that are
     equally frequent rank by their hash. Without any rows, all symbols are equally likely.
     """
     keyed, context = keyed_texts(docs), docs.sparkSession.sparkContext
-    counts, n_tokens, n_distinct, head, mass = _vocabulary(keyed.select("text"), head_size)
+    with _freeing_shuffles(docs.sparkSession):
+        counts = _vocabulary(keyed.select("text"))
+    n_tokens, n_distinct, head, mass, trees = _layout(counts, head_size)
+    if hash_bits is None:
+        hash_bits = (_ROWS_PER_ROOT * math.isqrt(1 + n_distinct)).bit_length()
     weights = np.zeros((1 << hash_bits, WIDTH), np.float32)
     squares = np.full(len(weights), _INITIAL_SQUARES, np.float32)
     n_tasks = 1 + n_tokens // (rounds * tokens_per_task)
     for turn in range(rounds):
-        start = context.broadcast((weights, squares))
+        start = context.broadcast((weights.astype(np.float16), squares))
+        share = keyed.where(F.pmod(F.xxhash64(*KEY), rounds) == turn)
         updates = (
-            keyed.where(F.pmod(F.xxhash64(*KEY), rounds) == turn)
-            .select("text")
+            _with_rare(share, counts, head, n_tasks)
+            .select("text", "rare")
             .coalesce(n_tasks)
-            .mapInArrow(partial(_train_share, head, mass, features, rate, start), _UPDATE)
+            .mapInArrow(partial(_train_share, head, mass, trees, features, rate, start), _UPDATE)
         )
-        for block in _mixed(updates, n_tasks).toArrow().to_pylist():
+        for block in _mixed_blocks(updates, n_tasks):
             rows = slice(block["first"], block["first"] + _BLOCK_ROWS)
             weights[rows] += np.frombuffer(block["moves"], np.float16).reshape(-1, WIDTH)
             squares[rows] += np.frombuffer(block["squares"], np.float32)
         start.destroy()
-    return LanguageModel(counts, n_tokens, n_distinct, head, mass, weights, features)
+    return LanguageModel(counts, n_tokens, n_distinct, head, mass, trees, weights, features)
 
 
-def _score_chunk(
-    head: _Head,
-    mass: np.ndarray,
-    features: Features,
-    weights: Broadcast,
-    texts: list[bytes],
-    _: pa.RecordBatch,
-) -> dict:
-    """All of a score but the counts of the ``rare`` tokens, those outside the head."""
-    tokens, symbols, counts, lengths = head.read(texts)
-    histories = history_hashes(symbols, lengths, features)
-    of_symbol = MaxEnt(weights.value, mass).log10_probabilities(symbols, histories)
-    starts, rare = offsets_of(lengths)[:-1], counts == 0
-    return {
-        "n_tokens": lengths,
-        "log_shares": np.add.reduceat(of_symbol - np.log10(mass[symbols]), starts),
-        "log_counts": np.add.reduceat(np.log10(counts + _PSEUDO_COUNT) * ~rare, starts),
-        "rare": nest(offsets_of(np.add.reduceat(rare, starts, dtype=int)), token=tokens[rare]),
-    }
+@dataclass
+class _Scorer:
+    """Scores a task's chunks. The weights travel at half precision, as they do in training."""
+
+    head: _Head
+    mass: np.ndarray
+    trees: Broadcast
+    features: Features
+    weights: Broadcast
+
+    @cached_property
+    def _model(self) -> MaxEnt:
+        return MaxEnt(self.weights.value.astype(np.float32), self.mass, self.trees.value)
+
+    def __call__(self, texts: list[bytes], chunk: pa.RecordBatch) -> dict:
+        tokens, symbols, places, counts, lengths = self.head.read(texts, chunk)
+        histories = _histories(tokens, symbols, lengths, self.features)
+        logs = self._model.log10_probabilities(symbols, histories, places)
+        starts = offsets_of(lengths)[:-1]
+        return {
+            "n_tokens": lengths,
+            "n_known": np.add.reduceat(counts > 0, starts, dtype=int),
+            "log_counts": np.add.reduceat(np.log10(counts + _PSEUDO_COUNT), starts),
+            "score": np.add.reduceat(logs, starts),
+        }
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -240,31 +334,17 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's, and ``base_score`` that of the smoothed counts alone. A null or blank
     text is scored as one end mark. See :mod:`pricepanel.llm.corpus` for other odd input.
     """
-    weights = docs.sparkSession.sparkContext.broadcast(model.weights)
+    weights = docs.sparkSession.sparkContext.broadcast(model.weights.astype(np.float16))
     scored = map_texts(
-        keyed_texts(docs),
-        partial(_score_chunk, model.head, model.mass, model.features, weights),
-        "n_tokens long, log_shares double, log_counts double, rare array<struct<token: long>>",
+        _with_rare(keyed_texts(docs), model.counts, model.head, shuffle_width(docs)),
+        _Scorer(model.head, model.mass, model.trees, model.features, weights),
+        "n_tokens long, n_known long, log_counts double, score double",
         keep=["doc_id"],
     )
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
+    scored = materialize(scored, "scores")
     weights.destroy()
-    # Both sides are stored tables, so Spark can split the rows of a token that is hot only here.
-    rare = (
-        scored.select("row", F.inline("rare"))
-        .join(model.counts, "token", "left")
-        .groupBy("row")
-        .agg(
-            F.count_if(F.isnull("n")).alias("n_unknown"),
-            F.expr(f"sum(log10(coalesce(n, 0) + {_PSEUDO_COUNT}D)) AS log_rare"),
-        )
-    )
     log_total = math.log10(model.n_tokens + _PSEUDO_COUNT * (model.n_distinct + 1))
-    log_counts = F.expr("log_counts + coalesce(log_rare, 0)")
-    return scored.join(rare, "row", "left").select(
-        reported_id(),
-        "n_tokens",
-        F.expr("n_tokens - coalesce(n_unknown, 0) AS n_known"),
-        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (log_counts + F.col("log_shares")).alias("score"),
+    base_score = F.col("log_counts") - F.col("n_tokens") * log_total
+    return scored.select(
+        reported_id(), "n_tokens", "n_known", base_score.alias("base_score"), "score"
     )

@@ -1,7 +1,8 @@
-"""A maximum-entropy model of the next symbol, with hashed features and a class-factored softmax.
+"""A maximum-entropy model of the next token, with hashed features and a class-factored softmax.
 
-P(symbol | history) = P(class | history) P(symbol | class, history), as in Goodman (2001) and
-Mikolov et al. (2011). Each factor is a softmax over :data:`WIDTH` outcomes. A feature of the
+P(token | history) = P(class | history) P(symbol | class, history) P(token | symbol, history), as in
+Goodman (2001) and Mikolov et al. (2011). The last factor is a tree, which gives every token of any
+vocabulary its own leaf. Each step is a softmax over :data:`WIDTH` outcomes. A feature of the
 history hashes to one row of the weight table, which holds its vote for each outcome, so a token
 touches only a few rows however large the table is.
 """
@@ -11,58 +12,127 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 
-from pricepanel.llm.arrays import mix, ranges
+from pricepanel.llm.arrays import mix, offsets_of, owners, ranges
 
-# The number of classes, and of symbols in each.
-WIDTH = 32
+# The number of classes, of symbols in each, and of branches at each node below a symbol.
+_BITS = 5
+WIDTH = 1 << _BITS
 N_SYMBOLS = WIDTH * WIDTH
+# How many more steps each branch of a tree's root takes to a token, and its first token's place.
+_HEIGHTS = np.repeat(np.arange(8), [12, 8, 6, 2, 1, 1, 1, 1])
+_FIRST_PLACES = offsets_of(WIDTH**_HEIGHTS)
+_BEFORE_TEXT = -1
 _BATCH = 2048
 
 Features = Sequence[Sequence[int]]
 
 
-def history_hashes(symbols: np.ndarray, lengths: np.ndarray, features: Features) -> np.ndarray:
-    """A hash per feature and token. A feature lists how far back its symbols lie in the text."""
+def history_hashes(tokens: np.ndarray, lengths: np.ndarray, features: Features) -> np.ndarray:
+    """A hash per feature and token. A feature lists how far back its tokens lie in the text."""
     place = ranges(0, lengths)
     earlier = {
-        back: np.where(place >= back, np.roll(symbols, back), N_SYMBOLS).astype(np.uint64)
+        back: np.where(place >= back, np.roll(tokens, back), _BEFORE_TEXT).astype(np.uint64)
         for back in set().union(*features)
     }
-    hashes = np.empty((len(features), len(symbols)), np.uint64)
+    hashes = np.empty((len(features), len(tokens)), np.uint64)
     for number, feature in enumerate(features):
-        combined = np.uint64(number + 1)
+        combined = mix(np.full(1, number + 1, np.uint64))
         for back in feature:
-            combined = earlier[back] + combined * np.full(1, N_SYMBOLS + 1, np.uint64)
-        hashes[number] = mix(combined)
+            combined = mix(combined + earlier[back])
+        hashes[number] = combined
     return hashes
 
 
+def _paths(symbols: np.ndarray, places: np.ndarray) -> Iterator[tuple]:
+    """For each step down the trees: the tokens that take it, their nodes and their branches.
+
+    A node is numbered by its first place, its height (0 for a root) and its symbol.
+    """
+    tokens, branches = np.arange(len(places)), owners(_FIRST_PLACES, places)
+    yield tokens, symbols, branches
+    heights, within = _HEIGHTS[branches], places - _FIRST_PLACES[branches]
+    while len(deeper := np.flatnonzero(heights)):
+        tokens, heights = tokens[deeper], heights[deeper]
+        within = within[deeper] & ((1 << _BITS * heights) - 1)
+        nodes = ((places[tokens] - within) * WIDTH + heights) * N_SYMBOLS + symbols[tokens]
+        heights = heights - 1
+        yield tokens, nodes, within >> _BITS * heights
+
+
+class TokenTrees:
+    """For each symbol, a tree whose leaves are its tokens. Early places have the shortest paths.
+
+    The tokens are given in order of symbol and place, as runs of ``sizes`` tokens that each have
+    the same ``mass``. A node inside a run has even odds, so only the others are stored.
+    """
+
+    def __init__(self, symbols: np.ndarray, sizes: np.ndarray, mass: np.ndarray):
+        self.n_leaves = np.bincount(symbols, sizes, N_SYMBOLS).astype(np.int64)
+        starts, ends = offsets_of(self.n_leaves), offsets_of(sizes)
+        to_run_ends = _paths(symbols, ends[1:] - 1 - starts[symbols])
+        uneven = np.unique(np.concatenate([nodes for _, nodes, _ in to_run_ends]))
+        rest, symbol = np.divmod(uneven[:, None], N_SYMBOLS)
+        first, height = np.divmod(rest, WIDTH)
+        edges = first + np.arange(WIDTH + 1) * WIDTH**height // WIDTH
+        edges = np.minimum(np.where(height > 0, edges, _FIRST_PLACES), self.n_leaves[symbol])
+        mass_before = np.append(0, sizes * mass).cumsum()
+        below = np.diff(np.interp(starts[symbol] + edges, ends, mass_before))
+        with np.errstate(divide="ignore"):
+            bias = np.log(below / below.sum(axis=1, keepdims=True))
+        self.bias = np.vstack([bias, np.zeros(WIDTH)]).astype(np.float32)
+        self._uneven = pd.Index(uneven)
+
+    def steps(self, symbols: np.ndarray, places: np.ndarray) -> Iterator[tuple]:
+        """For each step: its tokens, their nodes' hashes and rows of ``bias``, and the outcomes."""
+        shared = np.flatnonzero(self.n_leaves[symbols] > 1)
+        for tokens, nodes, branches in _paths(symbols[shared], places[shared]):
+            hashes = mix(~nodes.view(np.uint64)).view(np.int64)
+            yield shared[tokens], hashes, self._uneven.get_indexer(nodes), branches
+
+
 class MaxEnt:
-    """``weights`` has a power of two of rows. At zero, symbols are as likely as their ``mass``."""
+    """``weights`` has a power of two of rows. At zero, symbols are as likely as their ``mass``.
+
+    With ``trees`` the outcome is a token, named by its symbol and its place in that symbol's tree.
+    """
 
-    def __init__(self, weights: np.ndarray, mass: np.ndarray):
+    def __init__(self, weights: np.ndarray, mass: np.ndarray, trees: TokenTrees | None = None):
         self.weights = weights
+        self._trees = trees
         by_class = mass.reshape(WIDTH, WIDTH) / mass.sum()
         # Softmax 0 chooses the class, and softmax 1 + c the symbol within class c.
         with np.errstate(divide="ignore"):
             self._bias = np.log(np.vstack([by_class.sum(axis=1), by_class])).astype(np.float32)
 
-    def _softmaxes(self, symbols: np.ndarray, histories: np.ndarray) -> Iterator[tuple]:
-        """For each batch and factor: its tokens, weight rows, odds and true outcomes."""
-        for start in range(0, len(symbols), _BATCH):
-            tokens = slice(start, start + _BATCH)
-            classes, members = np.divmod(symbols[tokens], WIDTH)
-            for softmax, outcome in ((0 * classes, classes), (1 + classes, members)):
-                rows = (histories[:, tokens].view(np.int64) + softmax) & (len(self.weights) - 1)
-                odds = self._bias.take(softmax, axis=0)
+    def _factors(self, symbols: np.ndarray, places: np.ndarray | None) -> Iterator[tuple]:
+        classes, members = np.divmod(symbols, WIDTH)
+        for softmax, outcomes in ((0 * classes, classes), (1 + classes, members)):
+            yield self._bias, np.arange(len(symbols)), softmax, softmax, outcomes
+        if self._trees is not None:
+            for step in self._trees.steps(symbols, places):
+                yield self._trees.bias, *step
+
+    def _softmaxes(
+        self, symbols: np.ndarray, histories: np.ndarray, places: np.ndarray | None
+    ) -> Iterator[tuple]:
+        """For each factor and batch: its tokens, weight rows, odds and true outcomes."""
+        for bias, *columns in self._factors(symbols, places):
+            for start in range(0, len(columns[0]), _BATCH):
+                tokens, softmax, bias_rows, outcome = (c[start : start + _BATCH] for c in columns)
+                rows = histories.take(tokens, axis=1).view(np.int64) + softmax
+                rows &= len(self.weights) - 1
+                odds = bias.take(bias_rows, axis=0)
                 for feature_rows in rows:
                     odds += self.weights.take(feature_rows, axis=0)
                 yield tokens, rows, np.exp(odds, out=odds), outcome
 
-    def log10_probabilities(self, symbols: np.ndarray, histories: np.ndarray) -> np.ndarray:
+    def log10_probabilities(
+        self, symbols: np.ndarray, histories: np.ndarray, places: np.ndarray | None = None
+    ) -> np.ndarray:
         logs = np.zeros(len(symbols))
-        for tokens, _, odds, outcome in self._softmaxes(symbols, histories):
+        for tokens, _, odds, outcome in self._softmaxes(symbols, histories, places):
             own = odds.take(np.arange(len(outcome)) * WIDTH + outcome)
             logs[tokens] += np.log10(np.maximum(own / np.einsum("ij->i", odds), 1e-37))
         return logs
@@ -71,6 +141,7 @@ class MaxEnt:
         self,
         symbols: np.ndarray,
         histories: np.ndarray,
+        places: np.ndarray | None,
         squares: np.ndarray,
         rate: float,
         random: np.random.Generator,
@@ -79,16 +150,19 @@ class MaxEnt:
 
         A token's gradient is its true outcome minus the expected one. An outcome drawn from the
         softmax stands in for that expectation without bias, so two weights of a row move, not all.
+        Tokens of a batch that meet in a row share its step, so no weight moves by over ``rate``.
         """
         cells, running_sum = self.weights.reshape(-1), np.triu(np.ones((WIDTH, WIDTH), np.float32))
-        for _, rows, odds, outcome in self._softmaxes(symbols, histories):
+        for _, rows, odds, outcome in self._softmaxes(symbols, histories, places):
             cumulative = odds @ running_sum
             draw = cumulative[:, -1] * (1 - random.random(len(outcome), np.float32))
             drawn = (cumulative >= draw[:, None]).argmax(axis=1)
             wrong = np.flatnonzero(drawn != outcome)
             outcome, drawn = outcome[wrong], drawn[wrong]
             for feature_rows in rows.take(wrong, axis=1):
+                before = squares[feature_rows]
                 np.add.at(squares, feature_rows, np.float32(2))
-                steps = rate / np.sqrt(squares[feature_rows])
+                after = squares[feature_rows]
+                steps = rate / np.sqrt(after + np.square((after - before) / 2))
                 np.add.at(cells, feature_rows * WIDTH + outcome, steps)
                 np.subtract.at(cells, feature_rows * WIDTH + drawn, steps)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from pricepanel.llm.lm_scoring import FEATURES, score_texts, train_language_model
-from pricepanel.llm.maxent import N_SYMBOLS, WIDTH, MaxEnt, history_hashes
+from pricepanel.llm.maxent import N_SYMBOLS, WIDTH, MaxEnt, TokenTrees, history_hashes
 from pricepanel.llm.queries import language_model_scores
 from tests.llm.corpora import bag, documents, odd_rows, prose, sample_rows, words_of
 
@@ -37,6 +37,22 @@ def test_the_probabilities_of_all_symbols_add_up_to_one():
     assert (10**logs).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_every_token_has_a_leaf_that_starts_at_its_share_of_the_mass():
+    rng = np.random.default_rng(0)
+    symbol = np.sort(np.append(np.arange(N_SYMBOLS), [3, 3, 3, 700]))
+    sizes, each = np.ones(len(symbol), int), rng.uniform(1, 99, len(symbol))
+    sizes[4:7] = 40, 900, 80_000
+    trees, mass = TokenTrees(symbol, sizes, each), np.bincount(symbol, sizes * each)
+    symbols, places = symbol.repeat(sizes), np.concatenate(list(map(np.arange, trees.n_leaves)))
+    history = history_hashes(np.array([5, 900, 17, 3]), np.array([4]), FEATURES)[:, 3:]
+    tokens = symbols, history.repeat(len(symbols), axis=1), places
+    weights = rng.normal(size=(256, WIDTH)).astype(np.float32)
+    logs = MaxEnt(weights, mass, trees).log10_probabilities(*tokens)
+    assert (10**logs).sum() == pytest.approx(1, abs=1e-5)
+    logs = MaxEnt(0 * weights, mass, trees).log10_probabilities(*tokens)
+    assert np.allclose(logs, np.log10(each.repeat(sizes) / mass.sum()), atol=1e-5)
+
+
 def test_a_history_does_not_reach_into_the_text_before():
     both = history_hashes(np.array([1, 2, 3, 7, 8]), np.array([3, 2]), FEATURES)
     assert (both[:, 3:] == history_hashes(np.array([7, 8]), np.array([2]), FEATURES)).all()
@@ -66,6 +82,32 @@ def test_many_tasks_learn_a_rule_that_skips_two_words(spark):
     assert regular.score < 150 * math.log10(1 / 8)
 
 
+@pytest.mark.parametrize("head_size", [500_000, 20])
+def test_phrases_of_rare_words_that_end_alike_are_learnt(spark, head_size):
+    frequent = " ".join(f"word{n}" for n in range(600))
+    phrases = [f"a{n}ing b{n}ing" for n in range(20)]
+    swapped = [f"a{n}ing b{(n + 1) % 20}ing" for n in range(20)]
+    training = documents(spark, list(enumerate([frequent] * 40 + phrases * 30)))
+    model = train_language_model(training, hash_bits=17, head_size=head_size)
+    both = documents(spark, list(enumerate(phrases + swapped)))
+    rows = sorted(score_texts(both, model).collect())
+    for right, wrong in zip(rows[:20], rows[20:]):
+        assert right.base_score == pytest.approx(wrong.base_score)
+        assert right.score - wrong.score > 1
+
+
+def test_the_weights_grow_with_the_vocabulary_and_start_at_the_counts(spark):
+    rows = [(n, " ".join(f"{k}ing" for k in range(10**n))) for n in range(5)]
+    small, large = (
+        train_language_model(documents(spark, part), rate=0.0, head_size=700)
+        for part in (rows[:3], rows)
+    )
+    assert len(large.weights) > len(small.weights)
+    unseen_share = math.log10(1 - 0.5 * (N_SYMBOLS // 2 - 1) / large.mass.sum())
+    for row in score_texts(documents(spark, [*rows, (5, "nothing known")]), large).collect():
+        assert row.score == pytest.approx(row.base_score + row.n_tokens * unseen_share)
+
+
 def test_odd_rows_with_most_tokens_outside_the_broadcast_head(spark):
     rows = [*odd_rows(), (1, prose("long", 300).upper()), (2, "never seen " * 50)]
     model = train_language_model(documents(spark, odd_rows()), hash_bits=12, head_size=20)
