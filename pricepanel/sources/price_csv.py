@@ -71,18 +71,18 @@ def read_price_files_by_header(folder: RawFolder) -> DataFrame:
     """
     folder.require_files()
     places = [
-        F.expr(f"min(position) FILTER (WHERE column_name = '{name}') AS {name}_at")
-        for name in PRICE_FILE.names
+        F.expr(f"min(position) FILTER (WHERE column_name = '{name}')") for name in PRICE_FILE.names
     ]
     headers = folder.lines().where("is_header").withColumnRenamed("line", "header")
     cells = header_cells(headers).replace(HEADER_ALIASES, subset=["column_name"])
-    layouts = materialize(cells.groupBy("file_name").agg(*places), "layouts")
+    layouts = cells.groupBy("file_name").agg(F.array(*places).alias("places"))
+    layouts = materialize(layouts, "layouts")
 
-    last_needed = F.max(F.greatest(*(f"{name}_at" for name in PRICE_FILE.names)))
+    last_needed = F.max(F.array_max("places"))
     slots = [f"cell_{place}" for place in range(layouts.agg(last_needed).first()[0] or 1)]
+    bound = [f"get(cells, places[{n}] - 1) AS {name}" for n, name in enumerate(PRICE_FILE.names)]
     return _typed(
-        data_cells(folder.lines(), slots)
-        .select("file_name", F.array(*slots).alias("cells"))
-        .join(layouts, "file_name")
-        .selectExpr("file_name", *(f"get(cells, {n}_at - 1) AS {n}" for n in PRICE_FILE.names))
+        data_cells(folder.lines(layouts), slots, "places")
+        .select("file_name", "places", F.array(*slots).alias("cells"))
+        .selectExpr("file_name", *bound)
     )

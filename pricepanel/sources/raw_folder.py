@@ -29,11 +29,11 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("is_header") & ~is_blank("line"))
 
 
-def data_cells(lines: DataFrame, names: list[str]) -> DataFrame:
-    """``file_name`` and the leading cells of every data line as text, under the given names."""
+def data_cells(lines: DataFrame, names: list[str], *keep: str) -> DataFrame:
+    """``file_name``, ``keep`` and the leading cells of every data line, as text ``names``."""
     cells = F.from_csv("line", text_schema(*names).toDDL(), CSV_DIALECT)
     # Spark would copy a plain expression into each later filter, and parse the line again there.
-    return data_lines(lines).select("file_name", F.inline(F.array(cells)))
+    return data_lines(lines).select("file_name", *keep, F.inline(F.array(cells)))
 
 
 def warn_of_skipped(files: DataFrame) -> None:
@@ -82,11 +82,20 @@ class RawFolder:
         """The size of all files to load, or None if not one exists."""
         return self.files.agg(F.sum("n_bytes")).first()[0]
 
-    def lines(self) -> DataFrame:
-        """Every line of the files, from :func:`pricepanel.sources.text_blocks.read_lines`."""
+    def lines(self, per_file: DataFrame | None = None) -> DataFrame:
+        """Every line of the files, from :func:`pricepanel.sources.text_blocks.read_lines`.
+
+        ``per_file`` has a row for each ``file_name``, whose other columns go to that file's lines.
+        Pass such a table here rather than joining it to the result: Spark takes the lines to be as
+        small as the list of files, and would broadcast them all.
+        """
+        files, keep = self.files, []
+        if per_file is not None:
+            files = files.join(per_file, "file_name", "left")
+            keep = per_file.drop("file_name").columns
         cores = self.spark.sparkContext.defaultParallelism
         n_tasks = max(cores, (self.n_bytes or 0) // BLOCK_BYTES)
-        return read_lines(self.files, self.location, n_tasks, self.block_bytes)
+        return read_lines(files, self.location, n_tasks, self.block_bytes, keep)
 
     def require_files(self, on_missing: Literal["skip", "fail", "ignore"] = "skip") -> None:
         """Fail if no file is there. Otherwise warn of each listed one that has no content.

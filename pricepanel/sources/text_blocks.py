@@ -9,7 +9,7 @@ from __future__ import annotations
 import io
 import re
 from codecs import BOM_UTF8
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from fnmatch import fnmatchcase
 
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricepanel.sources.storage import Location, is_file_name, open_in_task
 
@@ -99,30 +100,40 @@ def _block_lines(
 
 
 def read_lines(
-    files: DataFrame, folder: Location, n_tasks: int, block_bytes: int = BLOCK_BYTES
+    files: DataFrame,
+    folder: Location,
+    n_tasks: int,
+    block_bytes: int = BLOCK_BYTES,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Every ``line`` of a table or stream of files with their sizes, without its LF or CRLF.
 
     A large file is read in blocks by many tasks, unless it is compressed. ``block`` and then
     ``seq``, which counts from 0 in each, give a file's order. ``is_header`` marks its first line
-    that is not blank. A file that cannot be read fails the job with its name.
+    that is not blank. Each line also gets the ``keep`` columns of its file. A file that cannot be
+    read fails the job with its name.
     """
     absolute_uri = folder.absolute_uri()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_in_task(absolute_uri)
-        for block in (row for batch in batches for row in batch.to_pylist()):
-            try:
-                yield from _block_lines(store, root, **block)
-            except OSError as error:
-                raise OSError(f"Cannot read {block['file_name']!r}: {error}") from error
+        for batch in batches:
+            for row, block in enumerate(batch.drop_columns(keep).to_pylist()):
+                try:
+                    for lines in _block_lines(store, root, **block):
+                        kept = [batch[name].take(np.full(len(lines), row)) for name in keep]
+                        yield pa.record_batch(lines.columns + kept, [*lines.column_names, *keep])
+                except OSError as error:
+                    raise OSError(f"Cannot read {block['file_name']!r}: {error}") from error
 
     splittable = ~F.col("file_name").rlike(_COMPRESSED)
     last = F.when(splittable, F.col("n_bytes") - 1).otherwise(0)
+    end = F.when(splittable, F.col("block") + block_bytes)
+    schema = StructType([*StructType.fromDDL(_LINES), *(files.schema[name] for name in keep)])
     return (
         files.where("n_bytes > 0")
         .withColumn("block", F.explode(F.sequence(F.lit(0), last, F.lit(block_bytes))))
-        .select("file_name", "block", F.when(splittable, F.col("block") + block_bytes).alias("end"))
+        .select("file_name", "block", end.alias("end"), *keep)
         .repartition(n_tasks, "file_name", "block")
-        .mapInArrow(read, _LINES)
+        .mapInArrow(read, schema)
     )

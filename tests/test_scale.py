@@ -79,6 +79,17 @@ def test_all_files_are_loaded_in_one_pass_and_no_line_is_shuffled(spark, sample_
     assert after_reading.count("from_csv") == 1
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_binding_by_header_neither_broadcasts_nor_shuffles_lines(
+    spark, faulty_dir, configure, threshold
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    plan = plan_of(QUERIES["load_files_by_header"](spark, faulty_dir))
+    after_reading, _ = plan.split("MapInArrow read")
+    assert not re.search("Exchange|Join", after_reading)
+    assert after_reading.count("from_csv") == 1
+
+
 @pytest.mark.parametrize(
     "name", ["calendar_window_volatility", "rolling_benchmark_beta", "load_files_by_header"]
 )
