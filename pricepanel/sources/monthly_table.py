@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
@@ -18,6 +18,9 @@ MAX_FILE_ROWS = 5000
 # Readers skip names that start with an underscore, so these can live inside the table.
 _INDEX = "_month_ends"
 _PENDING, _READY, _APPLIED = "_pending", "_READY", "_APPLIED"
+# A pending file is one row group of this many rows, so that one task reads all of it.
+_PENDING_FILE_ROWS = 1_000_000
+_ONE_ROW_GROUP = {"parquet.block.size": 2**31 - 1, "parquet.block.row.count.limit": 2**31 - 1}
 
 
 def _periods(months: Iterable[tuple[int, int]]) -> list[int]:
@@ -109,8 +112,9 @@ class MonthlyTable:
         touched, so a stop loses nothing: :meth:`finish_interrupted` completes the swap.
         """
         pending = WorkFolder(self.spark, join_path(self.uri, _PENDING), "months")
-        rows.select(self.schema.names).sortWithinPartitions(MONTH).write.parquet(
-            pending.uri, mode="append"
+        file_rows = max(_PENDING_FILE_ROWS, self.max_file_rows)
+        self._writer(rows).options(maxRecordsPerFile=file_rows, **_ONE_ROW_GROUP).parquet(
+            pending.uri, mode="append", compression="zstd"
         )
         pending.child(_READY).touch()
         self._apply(pending)
@@ -145,25 +149,32 @@ class MonthlyTable:
         """Partition saved rows so that a month has at most one file below the row cap.
 
         A month's rows lie together in each saved file, so row indexes and counts per file number
-        them without a sort, and a large month is still written by many tasks.
+        them without a sort. Those that fill whole files are written by the task that reads them,
+        and only the rest is shuffled. The counts, one per saved file and month, are broadcast.
         """
+        cap = self.max_file_rows
         rows = saved.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
-        rows_through = F.sum("n").over(Window.partitionBy(MONTH).orderBy("_file"))
+        rest_through = F.sum("n_rest").over(Window.partitionBy(MONTH).orderBy("_file"))
         shifts = (
             rows.groupBy(*MONTH, "_file")
-            .agg(F.expr("count(*) AS n"), F.expr("max(_row) + 1 AS end"))
-            .select(*MONTH, "_file", (rows_through - F.col("end")).alias("_shift"))
+            .agg(F.expr(f"count(*) % {cap:d} AS n_rest"), F.expr("max(_row) + 1 AS end"))
+            .withColumn("_shift", rest_through - F.col("end"))
+            .selectExpr(*MONTH, "_file", "_shift", "end - n_rest AS _rest_from")
         )
-        file_number = F.expr(f"(_row + _shift) div {self.max_file_rows:d}")
-        return rows.join(shifts, [*MONTH, "_file"]).repartition(*MONTH, file_number)
+        rows = rows.join(F.broadcast(shifts), [*MONTH, "_file"])
+        file_number = F.expr(f"(_row + _shift) div {cap:d} AS _number")
+        rest = rows.where("_row >= _rest_from").select(*self.schema.names, file_number)
+        whole = rows.where("_row < _rest_from").select(self.schema.names)
+        return whole.union(rest.repartition(*MONTH, "_number").drop("_number"))
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Prices hardly ever repeat, so building dictionaries for them is wasted work.
         numbers = [field.name for field in self.schema if isinstance(field.dataType, DoubleType)]
-        options |= {f"parquet.enable.dictionary#{name}": "false" for name in numbers}
-        (
-            rows.select(self.schema.names)
-            .sortWithinPartitions(*MONTH, "asset", "date")
-            .write.options(maxRecordsPerFile=self.max_file_rows, **options)
-            .parquet(self.uri, mode=mode, partitionBy=MONTH, compression="snappy")
+        options = {f"parquet.enable.dictionary#{name}": "false" for name in numbers}
+        in_order = rows.select(self.schema.names).sortWithinPartitions(*MONTH, "asset", "date")
+        return in_order.write.options(**options)
+
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        self._writer(rows).options(maxRecordsPerFile=self.max_file_rows, **options).parquet(
+            self.uri, mode=mode, partitionBy=MONTH, compression="snappy"
         )

@@ -93,6 +93,19 @@ def damaged(paths):
         path.write_bytes(content)
 
 
+def shuffled_bytes(spark, job) -> int:
+    """Run a job, and return how many bytes its tasks wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    job()
+    return so_far() - before
+
+
 class Stopped(Exception):
     """Stands for a job being killed at the point where a test raises it."""
 

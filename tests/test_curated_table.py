@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from pricepanel.operators.cleaning import current_bars
-from pricepanel.operators.features import RETURN, feature_table
+from pricepanel.operators.features import RETURN, feature_table, with_calendar
 from pricepanel.plans.compaction import compact, land_deliveries, landing_table
 from pricepanel.plans.upsert import merge_updates
 from pricepanel.queries import jobs
@@ -15,10 +16,35 @@ from pricepanel.queries.inputs import WITH_RETURNS
 from pricepanel.sources.monthly_table import MONTH, MonthlyTable
 from pricepanel.sources.schemas import DELIVERIES
 from pricepanel.sources.tables import read_table
-from tests.helpers import Stopped, assert_matches_sql, assert_rows, damaged, deliveries_of, rows
+from tests.helpers import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    damaged,
+    deliveries_of,
+    rows,
+    shuffled_bytes,
+)
 
 # One bar in each of January, February, April and May.
 HISTORY = [(1, "A", 30, 10), (2, "A", 40, 20), (3, "A", 100, 30), (4, "A", 130, 60)]
+N_BULKY, NAME_BYTES = 12_000, 512
+
+
+def bulky_deliveries(spark):
+    """Two months of bars in three partitions, with made-up names that outweigh all else."""
+    name = "array_join(transform(sequence(1, 4), n -> sha2(concat(id, '-', n), 512)), '')"
+    values = {
+        "load_seq": "id",
+        "asset": "concat('A', id div 40)",
+        "name": name,
+        "date": "date_add(DATE '2021-01-01', int(id % 40))",
+        "close": "id + 1",
+        "loaded_at": "'2021-03-01'",
+    }
+    return spark.range(N_BULKY, numPartitions=3).select(
+        [F.expr(values.get(f.name, "NULL")).cast(f.dataType).alias(f.name) for f in DELIVERIES]
+    )
 
 
 def data_files(table: MonthlyTable) -> set[Path]:
@@ -66,6 +92,15 @@ def test_months_can_be_replaced_on_their_own(spark, table):
     assert_rows(rows(table.read(), "asset", "month"), [("A", 1), ("B", 2), ("A", 4), ("A", 5)])
 
 
+def test_replacing_months_shuffles_only_rows_that_fill_no_file(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "256k", "parquet.block.size": 100_000})
+    table = landing_table(spark, tmp_path, max_file_rows=440)
+    bars = with_calendar(bulky_deliveries(spark))
+    assert 0 < shuffled_bytes(spark, lambda: table.replace_months(bars)) < N_BULKY * NAME_BYTES / 10
+    assert_rows(rows(table.file_report()), [(2021, 1, 9300, 22, 440), (2021, 2, 2700, 7, 440)])
+    assert sorted(rows(table.read())) == sorted(rows(bars, *table.schema.names))
+
+
 def test_sql_reads_no_file_outside_the_requested_months(spark, table):
     for path in data_files(table):
         if path.parent.name != "month=2":
