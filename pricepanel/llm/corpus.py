@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructType
 
 from pricepanel.llm.arrays import changes, offsets_of, runs
-from pricepanel.llm.bloom import BloomFilter
+from pricepanel.operators.bloom import may_be_among
 
 KEY = ["doc_id", "text_hash"]
 _NO_ID = 2**63 - 1
@@ -78,21 +78,6 @@ def without_lines(rows: DataFrame, line_numbers: str) -> DataFrame:
     return restored_rows(rows.select(row.alias("row")))
 
 
-def may_be_among(table: DataFrame, column: str = "doc_id") -> Column:
-    """True for every value of a column that a stored table has too, and for few others.
-
-    Rows for which it is false need not be shuffled to meet that table.
-    """
-    known = BloomFilter(table, F.xxhash64(column))
-
-    @F.arrow_udf("boolean")
-    def may_be_known(keys: pa.Array) -> pa.Array:
-        return pa.array(known.may_hold(keys.to_numpy()))
-
-    # The mark keeps Spark from copying the filter to the other side of the join.
-    return may_be_known.asNondeterministic()(F.xxhash64(column))
-
-
 def with_findings(texts: DataFrame, findings: DataFrame) -> DataFrame:
     """Left-join a stored table about a minority of the documents, moving only their texts."""
     affected = may_be_among(findings)

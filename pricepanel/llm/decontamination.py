@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.llm.arrays import changes, mix, offsets_of, owners, ranges
-from pricepanel.llm.bloom import BloomFilter
 from pricepanel.llm.corpus import (
     KEY,
     keyed_rows,
@@ -31,6 +30,7 @@ from pricepanel.llm.corpus import (
     with_findings,
 )
 from pricepanel.llm.words import WHITESPACE, Words
+from pricepanel.operators.bloom import BloomFilter
 from pricepanel.operators.skew import counted_join, salted_join
 from pricepanel.sources.storage import materialize
 

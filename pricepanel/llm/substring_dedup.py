@@ -23,12 +23,12 @@ from pricepanel.llm.corpus import (
     KEY,
     keyed_texts,
     map_texts,
-    may_be_among,
     reported_id,
     with_findings,
 )
 from pricepanel.llm.winnowing import find_stretches, gaps, merged_spans, stretches, with_texts
 from pricepanel.llm.words import Words
+from pricepanel.operators.bloom import may_be_among
 from pricepanel.operators.skew import counted_join
 from pricepanel.sources.storage import materialize
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from pricepanel.llm.arrays import changes, merge_spans, nest, owners, runs
-from pricepanel.llm.corpus import KEY, map_texts, may_be_among
+from pricepanel.llm.corpus import KEY, map_texts
+from pricepanel.operators.bloom import may_be_among
 from pricepanel.operators.skew import counted_join
 from pricepanel.sources.storage import materialize
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +40,18 @@ class BloomFilter:
         for shift in _SHIFTS:
             found &= words >> ((keys >> shift) & 63)
         return found.astype(bool)
+
+
+def may_be_among(table: DataFrame, column: Column | str = "doc_id") -> Column:
+    """True for every value of a column that a stored table has too, and for few others.
+
+    Rows for which it is false need not be shuffled to meet that table.
+    """
+    known = BloomFilter(table, F.xxhash64(column))
+
+    @F.arrow_udf("boolean")
+    def may_be_known(keys: pa.Array) -> pa.Array:
+        return pa.array(known.may_hold(keys.to_numpy()))
+
+    # The mark keeps Spark from copying the filter to the other side of the join.
+    return may_be_known.asNondeterministic()(F.xxhash64(column))

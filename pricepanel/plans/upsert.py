@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.dates import DEFAULT_LOCALE
+from pricepanel.operators.bloom import may_be_among
 from pricepanel.operators.cleaning import BAR_KEY, current_bars, union_panels
 from pricepanel.operators.features import with_previous_close, with_row_features
 from pricepanel.operators.month_index import bars_in_reach, reach_of
 from pricepanel.sources.monthly_table import MonthlyTable, months_of
-from pricepanel.sources.schemas import PRICE_FILE
+from pricepanel.sources.schemas import FEATURES, PRICE_FILE
 from pricepanel.sources.storage import materialize
 
 _BAR_COLUMNS = [*PRICE_FILE.names, "asset"]
 
 
+def _may_be_bar_of(bars: DataFrame) -> Column:
+    """True for each asset and date of a stored table, and for few others: no more need meet it."""
+    key = [F.col(name).cast(FEATURES[name].dataType) for name in BAR_KEY]
+    return may_be_among(bars, F.struct(*key))
+
+
 def _news(table: MonthlyTable, updates: DataFrame) -> DataFrame:
     """The winning updates, without those that only repeat the stored bar."""
-    bars = current_bars(updates, finite=True).select(_BAR_COLUMNS)
-    stored = table.read(months_of(bars)).join(bars, BAR_KEY, "left_semi")
-    return bars.subtract(stored.select(_BAR_COLUMNS))
+    bars = materialize(current_bars(updates, finite=True).select(_BAR_COLUMNS), "updates")
+    stored = table.read(months_of(bars)).where(_may_be_bar_of(bars))
+    return bars.subtract(stored.join(bars, BAR_KEY, "left_semi").select(_BAR_COLUMNS))
 
 
 def _relinked(table: MonthlyTable, news: DataFrame) -> DataFrame:
@@ -55,8 +62,10 @@ def merge_updates(
     links = materialize(_relinked(table, news), "links")
     months = months_of(links)
     if months:
-        bars = union_panels(table.read(months).join(news, BAR_KEY, "left_anti"), news)
+        stored, may_change = table.read(months), _may_be_bar_of(links)
+        bars = union_panels(stored.where(may_change).join(news, BAR_KEY, "left_anti"), news)
         prev_close = F.expr("if(relinked, new_prev, prev_close)")
         repaired = bars.join(links, BAR_KEY, "left").withColumn("prev_close", prev_close)
-        table.replace_months(with_row_features(repaired, locale))
+        merged = union_panels(stored.where(~may_change), repaired)
+        table.replace_months(with_row_features(merged, locale))
     return months

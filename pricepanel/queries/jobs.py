@@ -40,9 +40,9 @@ GROUP BY asset, year, month
 """
 
 
-def _curated_table(features: DataFrame, index: bool = False) -> MonthlyTable:
+def _curated_table(features: DataFrame, index: bool = False, gather: bool = True) -> MonthlyTable:
     table = MonthlyTable(features.sparkSession, scratch_folder(features.sparkSession, "curated"))
-    table.overwrite(features, index)
+    table.overwrite(features, index, gather)
     return table
 
 
@@ -113,7 +113,7 @@ curated_prices AS (SELECT *, r AS daily_change_pct FROM returns) {FOURTH_QUARTER
 
 def curated_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feature table, merge the later deliveries into it, and read it back."""
-    table = _curated_table(load_features(spark, data_dir, finite=True), index=True)
+    table = _curated_table(load_features(spark, data_dir, finite=True), index=True, gather=False)
     merge_updates(table, read_table(spark, data_dir, "bar_updates"))
     columns = ["asset", "date", "year", "month", "close", "volume", "prev_close", RETURN]
     return table.read().select(columns)

@@ -89,13 +89,16 @@ class MonthlyTable:
         )
         return content.join(self.file_report().drop("n_rows"), MONTH)
 
-    def overwrite(self, rows: DataFrame, index: bool = True) -> None:
+    def overwrite(self, rows: DataFrame, index: bool = True, gather: bool = True) -> None:
         """Replace the whole table, months that ``rows`` lacks included.
 
-        A table that will only be queried, never updated, can do without the ``index``.
+        A table that will only be queried, never updated, can do without the ``index``. To
+        ``gather`` each month costs a shuffle of all rows. Without it, every partition of ``rows``
+        may leave one short file in each month, which matters little if the partitions are large.
         """
         # Rebalancing gathers a small month in one task, and splits a large one over many.
-        self._write(rows.hint("rebalance", *MONTH), "overwrite", partitionOverwriteMode="static")
+        rows = rows.hint("rebalance", *MONTH) if gather else rows
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
         if index:
             self._save_index(month_ends(self.read()))
 

@@ -141,6 +141,24 @@ def test_an_update_opens_only_its_own_month_and_that_of_the_next_bar(spark, tabl
     assert_rows(rows(table.read()), rows(rebuilt, *table.schema.names))
 
 
+def test_a_merge_does_not_shuffle_the_bars_that_it_keeps(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    history = bulky_deliveries(spark)
+    updates = deliveries_of(spark, (N_BULKY, "A7", 30, 5), (N_BULKY + 1, "B", 35, 1))
+    table = MonthlyTable(spark, tmp_path, max_file_rows=200)
+    table.overwrite(feature_table(history))
+    assert shuffled_bytes(spark, lambda: merge_updates(table, updates)) < N_BULKY * NAME_BYTES / 2
+    rebuilt = feature_table(current_bars(history.union(updates)))
+    assert_rows(rows(table.read()), rows(rebuilt, *table.schema.names))
+
+
+def test_an_upsert_shuffles_its_history_only_to_derive_the_features(spark, tmp_path):
+    bulky_deliveries(spark).write.parquet(str(tmp_path / "price_bars.parquet"))
+    deliveries_of(spark, (N_BULKY, "B", 99, 1)).write.parquet(str(tmp_path / "bar_updates.parquet"))
+    n_bytes = shuffled_bytes(spark, lambda: jobs.curated_upsert(spark, str(tmp_path)))
+    assert n_bytes < 2.7 * N_BULKY * NAME_BYTES
+
+
 def test_a_table_without_an_index_gets_one_at_its_first_update(spark, table):
     table.overwrite(feature_table(deliveries_of(spark, *HISTORY[:2])), index=False)
     merge_updates(table, deliveries_of(spark, (5, "A", 250, 30)))
