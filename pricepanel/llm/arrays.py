@@ -9,6 +9,7 @@ import pyarrow as pa
 
 # The multipliers of the SplitMix64 finaliser.
 _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+_PAGE_BYTES = 4096
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
@@ -61,6 +62,25 @@ def lanes(data: bytes, dtype: str = "<u8") -> np.ndarray:
     return np.ndarray(len(data) + 1, dtype, data + bytes(8), strides=(1,))
 
 
+def aligned_floats(n_rows: int, width: int) -> np.ndarray:
+    """An empty float32 table that starts on a page, so that rows span the fewest cache lines."""
+    n_bytes = 4 * n_rows * width
+    memory = np.empty(n_bytes + _PAGE_BYTES, np.uint8)
+    start = -memory.ctypes.data % _PAGE_BYTES
+    return memory[start : start + n_bytes].view(np.float32).reshape(n_rows, width)
+
+
+def widened(halves: np.ndarray) -> np.ndarray:
+    """A table of finite float16 as aligned float32: exact, and far faster than numpy's cast."""
+    floats = aligned_floats(*halves.shape)
+    bits = floats.view(np.int32)
+    np.left_shift(halves.view(np.int16), 13, out=bits, dtype=np.int32)
+    # Clear the copies of the sign above the exponent, and correct the exponent's bias.
+    bits &= ~(0b111 << 28)
+    floats *= 2.0 ** (127 - 15)
+    return floats
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one."""
     values = (values ^ (values >> 30)) * _MULTIPLIERS[0]

@@ -24,7 +24,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.llm.arrays import mix, offsets_of, owners
+from pricepanel.llm.arrays import mix, offsets_of, owners, widened
 from pricepanel.llm.corpus import KEY, keyed_texts, map_texts, reported_id, text_chunks
 from pricepanel.llm.maxent import N_SYMBOLS, WIDTH, Features, MaxEnt, TokenTrees, history_hashes
 from pricepanel.llm.words import Words
@@ -197,6 +197,10 @@ def _update(first: int, task: int, moves: np.ndarray, squares: np.ndarray) -> pa
     return pa.record_batch(columns, ["first", "task", "moves", "squares"])
 
 
+def _moves(update: dict) -> np.ndarray:
+    return widened(np.frombuffer(update["moves"], np.float16).reshape(-1, WIDTH))
+
+
 def _train_share(
     head: _Head,
     mass: np.ndarray,
@@ -208,19 +212,19 @@ def _train_share(
 ) -> Iterator[pa.RecordBatch]:
     """Learn from one task's texts, and emit by blocks what that changed."""
     # A plain copy would keep the unpickled dtype, for which numpy scatters many times slower.
-    weights, squares = (array.astype(np.float32) for array in start.value)
+    weights, squares = widened(start.value[0]), start.value[1].astype(np.float32)
     model, random = MaxEnt(weights, mass, trees.value), np.random.default_rng(0)
     for texts, chunk in text_chunks(batches):
         tokens, symbols, places, _, lengths = head.read(texts, chunk)
         order = random.permutation(len(symbols))
         histories = _histories(tokens, symbols, lengths, features).take(order, axis=1)
         model.learn(symbols[order], histories, places[order], squares, rate, random)
-    weights -= start.value[0]
     squares -= start.value[1]
     for first in range(0, len(squares), _BLOCK_ROWS):
         rows = slice(first, first + _BLOCK_ROWS)
         if squares[rows].any():
-            yield _update(first, TaskContext.get().partitionId(), weights[rows], squares[rows])
+            moves = weights[rows] - widened(start.value[0][rows])
+            yield _update(first, TaskContext.get().partitionId(), moves, squares[rows])
 
 
 def _mix_shares(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,7 +232,7 @@ def _mix_shares(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     moved, seen = 0.0, 0.0
     for share in (row for batch in shares for row in batch.to_pylist()):
         squares = np.frombuffer(share["squares"], np.float32)
-        moved += np.frombuffer(share["moves"], np.float16).reshape(-1, WIDTH) * squares[:, None]
+        moved += _moves(share) * squares[:, None]
         seen += squares
     yield _update(share["first"], share["task"], moved / np.maximum(seen, 1e-20)[:, None], seen)
 
@@ -295,7 +299,7 @@ def train_language_model(
         )
         for block in _mixed_blocks(updates, n_tasks):
             rows = slice(block["first"], block["first"] + _BLOCK_ROWS)
-            weights[rows] += np.frombuffer(block["moves"], np.float16).reshape(-1, WIDTH)
+            weights[rows] += _moves(block)
             squares[rows] += np.frombuffer(block["squares"], np.float32)
         start.destroy()
     return LanguageModel(counts, n_tokens, n_distinct, head, mass, trees, weights, features)
@@ -313,7 +317,7 @@ class _Scorer:
 
     @cached_property
     def _model(self) -> MaxEnt:
-        return MaxEnt(self.weights.value.astype(np.float32), self.mass, self.trees.value)
+        return MaxEnt(widened(self.weights.value), self.mass, self.trees.value)
 
     def __call__(self, texts: list[bytes], chunk: pa.RecordBatch) -> dict:
         tokens, symbols, places, counts, lengths = self.head.read(texts, chunk)

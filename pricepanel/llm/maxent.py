@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 
-from pricepanel.llm.arrays import mix, offsets_of, owners, ranges
+from pricepanel.llm.arrays import aligned_floats, mix, offsets_of, owners, ranges
 
 # The number of classes, of symbols in each, and of branches at each node below a symbol.
 _BITS = 5
@@ -25,6 +25,7 @@ _HEIGHTS = np.repeat(np.arange(8), [12, 8, 6, 2, 1, 1, 1, 1])
 _FIRST_PLACES = offsets_of(WIDTH**_HEIGHTS)
 _BEFORE_TEXT = -1
 _BATCH = 2048
+_UP_AND_DOWN = np.array([[1], [-1]], np.float32)
 
 Features = Sequence[Sequence[int]]
 
@@ -117,15 +118,24 @@ class MaxEnt:
     def _softmaxes(
         self, symbols: np.ndarray, histories: np.ndarray, places: np.ndarray | None
     ) -> Iterator[tuple]:
-        """For each factor and batch: its tokens, weight rows, odds and true outcomes."""
+        """For each factor and batch: its tokens, weight rows, odds and true outcomes.
+
+        The odds of all batches share one buffer, which thus stays in the processor's cache.
+        """
+        buffers = aligned_floats(_BATCH, WIDTH), aligned_floats(_BATCH, WIDTH)
         for bias, *columns in self._factors(symbols, places):
+            is_for_all = len(columns[0]) == len(symbols)
             for start in range(0, len(columns[0]), _BATCH):
-                tokens, softmax, bias_rows, outcome = (c[start : start + _BATCH] for c in columns)
-                rows = histories.take(tokens, axis=1).view(np.int64) + softmax
+                batch = slice(start, start + _BATCH)
+                tokens, softmax, bias_rows, outcome = (column[batch] for column in columns)
+                hashes = histories[:, batch] if is_for_all else histories.take(tokens, axis=1)
+                rows = hashes.view(np.int64) + softmax
                 rows &= len(self.weights) - 1
-                odds = bias.take(bias_rows, axis=0)
+                odds, votes = (buffer[: len(tokens)] for buffer in buffers)
+                # In its default mode, take would fill a copy of the buffer first.
+                bias.take(bias_rows, axis=0, out=odds, mode="wrap")
                 for feature_rows in rows:
-                    odds += self.weights.take(feature_rows, axis=0)
+                    odds += self.weights.take(feature_rows, axis=0, out=votes, mode="wrap")
                 yield tokens, rows, np.exp(odds, out=odds), outcome
 
     def log10_probabilities(
@@ -152,17 +162,18 @@ class MaxEnt:
         softmax stands in for that expectation without bias, so two weights of a row move, not all.
         Tokens of a batch that meet in a row share its step, so no weight moves by over ``rate``.
         """
-        cells, running_sum = self.weights.reshape(-1), np.triu(np.ones((WIDTH, WIDTH), np.float32))
+        cells, running_sum = self.weights.reshape(-1), np.tri(WIDTH, dtype=np.float32)
         for _, rows, odds, outcome in self._softmaxes(symbols, histories, places):
-            cumulative = odds @ running_sum
-            draw = cumulative[:, -1] * (1 - random.random(len(outcome), np.float32))
-            drawn = (cumulative >= draw[:, None]).argmax(axis=1)
+            cumulative = running_sum @ odds.T
+            draw = cumulative[-1] * (1 - random.random(len(outcome), np.float32))
+            drawn = (cumulative < draw).view(np.uint8).sum(axis=0, dtype=np.uint8)
             wrong = np.flatnonzero(drawn != outcome)
-            outcome, drawn = outcome[wrong], drawn[wrong]
-            for feature_rows in rows.take(wrong, axis=1):
-                before = squares[feature_rows]
+            rows = rows.take(wrong, axis=1)
+            before, after = np.empty((2, *rows.shape), np.float32)
+            for feature, feature_rows in enumerate(rows):
+                squares.take(feature_rows, out=before[feature], mode="wrap")
                 np.add.at(squares, feature_rows, np.float32(2))
-                after = squares[feature_rows]
-                steps = rate / np.sqrt(after + np.square((after - before) / 2))
-                np.add.at(cells, feature_rows * WIDTH + outcome, steps)
-                np.subtract.at(cells, feature_rows * WIDTH + drawn, steps)
+                squares.take(feature_rows, out=after[feature], mode="wrap")
+            steps = rate / np.sqrt(after + np.square((after - before) / 2))
+            moved = rows[:, None] * WIDTH + np.array([outcome[wrong], drawn[wrong]])
+            np.add.at(cells, moved.ravel(), (steps[:, None] * _UP_AND_DOWN).ravel())

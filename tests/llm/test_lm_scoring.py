@@ -1,11 +1,13 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from pricepanel.llm.arrays import widened
 from pricepanel.llm.lm_scoring import FEATURES, score_texts, train_language_model
 from pricepanel.llm.maxent import N_SYMBOLS, WIDTH, MaxEnt, TokenTrees, history_hashes
 from pricepanel.llm.queries import language_model_scores
@@ -53,6 +55,26 @@ def test_every_token_has_a_leaf_that_starts_at_its_share_of_the_mass():
     assert np.allclose(logs, np.log10(each.repeat(sizes) / mass.sum()), atol=1e-5)
 
 
+def test_every_finite_half_widens_exactly_into_aligned_rows():
+    halves = np.arange(1 << 16, dtype=np.uint16).view(np.float16)
+    halves = halves[np.isfinite(halves)].reshape(-1, WIDTH)
+    floats = widened(halves)
+    assert floats.tobytes() == halves.astype(np.float32).tobytes()
+    assert floats.ctypes.data % floats[0].nbytes == 0
+
+
+def test_the_batches_of_a_softmax_allocate_no_odds_of_their_own():
+    model, symbols = MaxEnt(np.zeros((8, WIDTH), np.float32), np.ones(N_SYMBOLS)), np.arange(9000)
+    histories = history_hashes(symbols, np.array([len(symbols)]), FEATURES[:1])
+    batches = model._softmaxes(symbols % N_SYMBOLS, histories, None)
+    _, _, odds, _ = next(batches)
+    tracemalloc.start()
+    next(batches)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < odds.nbytes
+
+
 def test_a_history_does_not_reach_into_the_text_before():
     both = history_hashes(np.array([1, 2, 3, 7, 8]), np.array([3, 2]), FEATURES)
     assert (both[:, 3:] == history_hashes(np.array([7, 8]), np.array([2]), FEATURES)).all()
