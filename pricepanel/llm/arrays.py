@@ -81,11 +81,30 @@ def widened(halves: np.ndarray) -> np.ndarray:
     return floats
 
 
+def narrowed(floats: np.ndarray) -> np.ndarray:
+    """Float32 within the range of float16, rounded as by numpy's cast, and far faster."""
+    sizes = np.abs(floats)
+    # Added to a power of two that is 13 bits higher, a size is rounded to the bits that remain.
+    powers = np.maximum(sizes, np.float32(2**-14)).view(np.int32)
+    powers &= 0xFF << 23
+    powers += 13 << 23
+    sizes += powers.view(np.float32)
+    powers >>= 13
+    powers += sizes.view(np.int32)
+    powers -= (127 + 13 - 14) << 10
+    halves = powers.astype(np.uint16)
+    halves |= np.signbit(floats) * np.uint16(1 << 15)
+    return halves.view(np.float16)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one."""
-    values = (values ^ (values >> 30)) * _MULTIPLIERS[0]
-    values = (values ^ (values >> 27)) * _MULTIPLIERS[1]
-    return values ^ (values >> 31)
+    shifted = values >> 30
+    values = values ^ shifted
+    for multiplier, shift in zip(_MULTIPLIERS, (27, 31)):
+        values *= multiplier
+        values ^= np.right_shift(values, shift, out=shifted)
+    return values
 
 
 def window_hashes(values: np.ndarray, width: int, span: int = 1) -> np.ndarray:

@@ -85,12 +85,16 @@ def with_findings(texts: DataFrame, findings: DataFrame) -> DataFrame:
     return joined.unionByName(texts.where(~affected), allowMissingColumns=True)
 
 
+def chunks_by_size(batch: pa.RecordBatch, n_bytes: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into chunks of whole rows, given the size of each row's text."""
+    for first, last in zip(*runs(changes(offsets_of(n_bytes.to_numpy())[:-1] // _CHUNK_BYTES))):
+        yield batch.slice(first, last - first + 1)
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[bytes], pa.RecordBatch]]:
     """Cut batches into chunks of whole texts: their UTF-8 bytes, and their rows."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy()
-        for first, last in zip(*runs(changes(offsets_of(sizes)[:-1] // _CHUNK_BYTES))):
-            chunk = batch.slice(first, last - first + 1)
+        for chunk in chunks_by_size(batch, pc.binary_length(batch["text"])):
             yield chunk["text"].cast(pa.binary()).to_pylist(), chunk
 
 

@@ -6,7 +6,7 @@ then the token within that symbol. Each of the most frequent tokens is a symbol
 others share one with the tokens that end alike, where each has a place by falling count, and place
 0 stands for tokens never seen. Before training, a token's probability is in proportion to its count
 plus one half. The vocabulary is a table that grows with the corpus: its head is broadcast, and the
-rest is joined.
+rest is joined. Texts travel to that join as their tokens' ranks in the head.
 """
 
 from __future__ import annotations
@@ -24,8 +24,15 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.llm.arrays import mix, offsets_of, owners, widened
-from pricepanel.llm.corpus import KEY, keyed_texts, map_texts, reported_id, text_chunks
+from pricepanel.llm.arrays import mix, narrowed, offsets_of, owners, widened
+from pricepanel.llm.corpus import (
+    KEY,
+    chunks_by_size,
+    keyed_texts,
+    map_texts,
+    reported_id,
+    text_chunks,
+)
 from pricepanel.llm.maxent import N_SYMBOLS, WIDTH, Features, MaxEnt, TokenTrees, history_hashes
 from pricepanel.llm.words import Words
 from pricepanel.operators.skew import hash_range, shuffle_width, with_total_before
@@ -41,39 +48,51 @@ _PSEUDO_COUNT = 0.5
 # AdaGrad starts as if each row had met this many tokens, so that rare features move little.
 _INITIAL_SQUARES = 16.0
 _BLOCK_ROWS = 512
+# A task hands over this many rows of weights at a time, as every Arrow batch has a fixed cost.
+_SENT_ROWS = 4 * _BLOCK_ROWS
 # The weights have at least this many rows, times the square root of the vocabulary's size.
 _ROWS_PER_ROOT = 512
 # The changes of this many tasks are averaged at a time, in as many levels as that takes.
 _FAN_IN = 256
 _UPDATE = "first long, task long, moves binary, squares binary"
+_SCORES = "doc_id long, n_tokens long, n_known long, log_counts double, score double"
 _COUNT_BUFFER = 2_000_000
+_N_SLOTS = 1 << 16
 # A token, its count, and how many tokens of the same ending rank before it.
 _ENTRY = ["token", "n", "before"]
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's hash and the symbol of its last three bytes, and each text's length."""
+def _words(texts: list[bytes]) -> tuple[Words, np.ndarray]:
+    """The words in lower case, and their hashes."""
     words = Words([text.lower() for text in texts])
-    endings = (mix(words.last_bytes(3)) % _N_ENDINGS).view(np.int64)
-    tokens = np.insert(words.hashes().view(np.int64), words.offsets[1:], _END)
-    return tokens, np.insert(endings, words.offsets[1:], 0), words.counts + 1
+    return words, words.hashes().view(np.int64)
 
 
-def _tally(tokens: np.ndarray, endings: np.ndarray, counts: np.ndarray | None) -> list[np.ndarray]:
+def _endings(words: Words, which: np.ndarray) -> np.ndarray:
+    """The symbols of some words' last three bytes."""
+    return mix(words.last_bytes(3, which)).view(np.int64) & (_N_ENDINGS - 1)
+
+
+def _tally(tokens: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The distinct tokens, a place where each stands, and their counts."""
     codes, distinct = pd.factorize(tokens)
-    ending_of = np.empty_like(distinct)
-    ending_of[codes] = endings
-    return [distinct, ending_of, np.bincount(codes, counts).astype(np.int64)]
+    places = np.empty_like(distinct)
+    places[codes] = np.arange(len(codes))
+    return distinct, places, np.bincount(codes, counts).astype(np.int64)
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def merged() -> pa.RecordBatch:
-        return pa.record_batch(_tally(*map(np.concatenate, zip(*held))), ["token", "ending", "n"])
+        tokens, endings, counts = map(np.concatenate, zip(*held))
+        tokens, places, counts = _tally(tokens, counts)
+        return pa.record_batch([tokens, endings[places], counts], ["token", "ending", "n"])
 
     held = []
     for texts, _ in text_chunks(batches):
-        held.append(_tally(*_tokens(texts)[:2], None))
+        words, hashes = _words(texts)
+        distinct, places, counts = _tally(hashes)
+        held += [(distinct, _endings(words, places), counts), ([_END], [0], [len(texts)])]
         if sum(len(tokens) for tokens, _, _ in held) > _COUNT_BUFFER:
             yield merged()
             held = []
@@ -81,38 +100,76 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield merged()
 
 
+def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each piece's numbers as one binary value, which Spark moves without looking at them."""
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def _unpacked(column: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that :func:`_packed` stored, and how many each row has."""
+    pieces = column.to_pylist()
+    values = np.frombuffer(b"".join(pieces), dtype)
+    return values, np.fromiter(map(len, pieces), np.int64) // values.itemsize
+
+
 class _Head:
-    """The entries of the most frequent tokens, most frequent first, as tasks look them up."""
+    """The entries of the most frequent tokens, most frequent first, as tasks look them up.
 
-    def __init__(self, table: Broadcast, own_endings: np.ndarray):
-        self._table = table
-        self._first_places = 1 - np.bincount(own_endings, minlength=_N_ENDINGS)
-        self._index = None
+    A token's code is its rank here. All other tokens have the codes after those, one per ending.
+    """
 
-    def _ranks(self, tokens: np.ndarray) -> np.ndarray:
-        if self._index is None:
-            self._index = pd.Index(self._table.value[0])
-        return self._index.get_indexer(tokens)
+    def __init__(self, tokens: np.ndarray, n: np.ndarray, before: np.ndarray, endings: np.ndarray):
+        self._size, ranks = len(tokens), np.arange(len(tokens))
+        first_places = 1 - np.bincount(endings[:_N_OWN], minlength=_N_ENDINGS)
+        symbols = np.where(ranks < _N_OWN, _N_ENDINGS + ranks, endings)
+        places = np.where(ranks < _N_OWN, 0, first_places[endings] + before)
+        others = np.broadcast_arrays(0, np.arange(_N_ENDINGS), first_places, 0)
+        self._table = np.hstack([(tokens, symbols, places, n), others]).T.copy()
 
-    def outside(self, texts: list[bytes], _: pa.RecordBatch) -> dict:
-        """Each ``token`` that is not in the head, and its ``row``."""
-        tokens, _, lengths = _tokens(texts)
-        rare = np.flatnonzero(self._ranks(tokens) < 0)
-        return {"row": owners(offsets_of(lengths), rare), "token": tokens[rare]}
+    @cached_property
+    def _lookup(self) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+        """An index of the head, and by a hash's low bits the most frequent token and its rank."""
+        tokens, ranks = self._table[:, 0].copy(), np.full(_N_SLOTS, -1, np.int32)
+        slots, first = np.unique(tokens[: self._size][:_N_SLOTS] % _N_SLOTS, return_index=True)
+        ranks[slots] = first
+        # An empty slot holds a hash that belongs into another, so no token is found in it.
+        held = np.where(ranks < 0, ~np.arange(_N_SLOTS), tokens[ranks])
+        return pd.Index(tokens[: self._size]), held, ranks
+
+    def _ranks(self, tokens: np.ndarray) -> np.ndarray:
+        """Each token's rank, or -1. Most are found in the slots, which fit in the cache."""
+        (index, held, held_ranks), slots = self._lookup, tokens & (_N_SLOTS - 1)
+        ranks, others = held_ranks.take(slots), np.flatnonzero(held.take(slots) != tokens)
+        ranks[others] = index.get_indexer(tokens[others])
+        return ranks
+
+    def encode(self, texts: list[bytes], _: pa.RecordBatch) -> dict:
+        """Each text's size, its tokens' ``codes``, and the hashes of those ``outside`` the head."""
+        words, hashes = _words(texts)
+        tokens, offsets = np.insert(hashes, words.offsets[1:], _END), offsets_of(words.counts + 1)
+        codes = self._ranks(tokens)
+        rare = np.flatnonzero(codes < 0)
+        rare_words = rare[tokens[rare] != _END]
+        codes[rare] = self._size
+        codes[rare_words] += _endings(words, rare_words - owners(offsets, rare_words))
+        return {
+            "n_bytes": np.fromiter(map(len, texts), np.int64),
+            "codes": _packed(codes, offsets),
+            "outside": _packed(tokens[rare], np.searchsorted(rare, offsets)),
+        }
 
-    def read(self, texts: list[bytes], chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    def read(self, chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         """Each token's hash, symbol, place and count, and each text's length."""
-        tokens, endings, lengths = _tokens(texts)
-        rank = self._ranks(tokens)
-        counts, before = (column[rank] for column in self._table.value[1:])
-        rare, entries = np.flatnonzero(rank < 0), chunk["rare"].flatten()
-        known, first = np.unique(entries.field("token").to_numpy(), return_index=True)
+        codes, lengths = _unpacked(chunk["codes"], np.int32)
+        tokens, symbols, places, counts = self._table.take(codes, axis=0).T.copy()
+        rare, entries = np.flatnonzero(codes >= self._size), chunk["rare"].flatten()
+        tokens[rare] = _unpacked(chunk["outside"], np.int64)[0]
+        known, first, _ = _tally(entries.field("token").to_numpy())
         found = pd.Index(known).get_indexer(tokens[rare])
-        for values, name in ((counts, "n"), (before, "before")):
-            values[rare] = np.append(entries.field(name).to_numpy()[first], 0)[found]
-        own = (rank >= 0) & (rank < _N_OWN)
-        places = np.where(own | (counts == 0), 0, self._first_places[endings] + before)
-        return tokens, np.where(own, _N_ENDINGS + rank, endings), places, counts, lengths
+        n, before = (np.append(entries.field(c).to_numpy()[first], 0)[found] for c in _ENTRY[1:])
+        counts[rare], places[rare] = n, np.where(n > 0, places[rare] + before, 0)
+        return tokens, symbols, places, counts, lengths
 
 
 @dataclass(frozen=True)
@@ -122,7 +179,7 @@ class LanguageModel:
     counts: DataFrame
     n_tokens: int
     n_distinct: int
-    head: _Head
+    head: Broadcast
     mass: np.ndarray
     trees: Broadcast
     weights: np.ndarray
@@ -131,18 +188,21 @@ class LanguageModel:
 
 def _vocabulary(texts: DataFrame) -> DataFrame:
     """The entry and the ``ending`` of every token."""
+    # The tasks have summed their own counts, so Spark need not try again before the shuffle.
     counts = (
         texts.mapInArrow(_count_tokens, "token long, ending long, n long")
+        .repartition("token")
         .groupBy("token")
         .agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
     )
     counts = materialize(counts, "counts")
-    ranges = F.struct(-F.col("n"), hash_range(counts, F.col("token")))
+    # One number sorts faster than a pair. Hashes have at most eight ranges for each task.
+    ranges = hash_range(counts, F.col("token")) - F.col("n") * (8 * shuffle_width(counts))
     ranked = with_total_before(counts, "before", F.lit(1), "ending", ranges, ["token"])
     return materialize(ranked, "vocabulary")
 
 
-def _layout(counts: DataFrame, head_size: int) -> tuple[int, int, _Head, np.ndarray, Broadcast]:
+def _layout(counts: DataFrame, head_size: int) -> tuple[int, int, Broadcast, np.ndarray, Broadcast]:
     """The numbers of tokens and of distinct ones, the head, and the symbols' mass and trees."""
     context = counts.sparkSession.sparkContext
     # An ending has fewer different counts than the square root of twice its tokens.
@@ -153,7 +213,7 @@ def _layout(counts: DataFrame, head_size: int) -> tuple[int, int, _Head, np.ndar
     frequent = counts.where(F.col("n") >= n_tokens // (40 * head_size)).select(*_ENTRY, "ending")
     head = frequent.orderBy(F.desc("n"), "token").limit(head_size).toArrow()
     tokens, head_n, before, endings = (column.to_numpy() for column in head.columns)
-    table = context.broadcast((tokens, np.append(head_n, 0), np.append(before, 0)))
+    head = context.broadcast(_Head(tokens, head_n, before, endings))
 
     own_n, own_endings = head_n[:_N_OWN], endings[:_N_OWN]
     # All tokens by ending, less those that move to a symbol of their own, and the unseen ones.
@@ -168,20 +228,38 @@ def _layout(counts: DataFrame, head_size: int) -> tuple[int, int, _Head, np.ndar
     symbol, n, sizes = runs.to_numpy()[np.lexsort((-runs.n, runs.n > 0, runs.symbol))].T
     mass = np.bincount(symbol, sizes * (n + _PSEUDO_COUNT), N_SYMBOLS)
     trees = context.broadcast(TokenTrees(symbol, sizes, n + _PSEUDO_COUNT))
-    return n_tokens, n_distinct, _Head(table, own_endings), mass, trees
+    return n_tokens, n_distinct, head, mass, trees
+
+
+def _coded_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from chunks_by_size(batch, batch["n_bytes"])
+
 
+def _outside_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        tokens, lengths = _unpacked(batch["outside"], np.int64)
+        keys = [batch[name].to_numpy().repeat(lengths) for name in KEY]
+        yield pa.record_batch([*keys, tokens], [*KEY, "token"])
 
-def _with_rare(keyed: DataFrame, counts: DataFrame, head: _Head, n_tasks: int) -> DataFrame:
-    """Give each text, as ``rare``, the entries of its tokens that are outside the head."""
+
+def _with_rare(keyed: DataFrame, counts: DataFrame, head: Broadcast, n_tasks: int) -> DataFrame:
+    """Encode each text, and give it, as ``rare``, the entries of its tokens outside the head."""
+    coded = map_texts(
+        keyed,
+        lambda texts, chunk: head.value.encode(texts, chunk),
+        "n_bytes long, codes binary, outside binary",
+    ).repartition(n_tasks, *KEY)
+    # Both sides read all columns of that shuffle, so Spark runs it, and the encoding, only once.
     # The tokens are dealt out for this join alone, so Spark can split one that is hot only here.
     rare = (
-        map_texts(keyed, head.outside, "token long")
+        coded.mapInArrow(_outside_tokens, "doc_id long, text_hash long, token long")
         .join(counts, "token")
         .repartition(n_tasks, *KEY)
         .groupBy(KEY)
         .agg(F.collect_set(F.struct(*_ENTRY)).alias("rare"))
     )
-    return keyed.repartition(n_tasks, *KEY).join(rare, KEY, "left")
+    return coded.join(rare, KEY, "left")
 
 
 def _histories(
@@ -192,17 +270,18 @@ def _histories(
     return np.vstack([history_hashes(tokens, lengths, features), by_symbol])
 
 
-def _update(first: int, task: int, moves: np.ndarray, squares: np.ndarray) -> pa.RecordBatch:
-    columns = [[first], [task], [moves.astype(np.float16).tobytes()], [squares.tobytes()]]
-    return pa.record_batch(columns, ["first", "task", "moves", "squares"])
-
-
-def _moves(update: dict) -> np.ndarray:
-    return widened(np.frombuffer(update["moves"], np.float16).reshape(-1, WIDTH))
+def _updates(first: int, task: int, moves: np.ndarray, squares: np.ndarray) -> pa.RecordBatch:
+    """The blocks that changed among the rows of weights from ``first`` on."""
+    starts = np.arange(0, len(squares), _BLOCK_ROWS)
+    edges, changed = np.append(starts, len(squares)), np.logical_or.reduceat(squares, starts)
+    blocks = _packed(narrowed(moves), edges * WIDTH), _packed(squares, edges)
+    columns = [first + starts, np.full(len(starts), task), *blocks]
+    updates = pa.record_batch(columns, ["first", "task", "moves", "squares"])
+    return updates if changed.all() else updates.filter(changed)
 
 
 def _train_share(
-    head: _Head,
+    head: Broadcast,
     mass: np.ndarray,
     trees: Broadcast,
     features: Features,
@@ -214,27 +293,30 @@ def _train_share(
     # A plain copy would keep the unpickled dtype, for which numpy scatters many times slower.
     weights, squares = widened(start.value[0]), start.value[1].astype(np.float32)
     model, random = MaxEnt(weights, mass, trees.value), np.random.default_rng(0)
-    for texts, chunk in text_chunks(batches):
-        tokens, symbols, places, _, lengths = head.read(texts, chunk)
+    for chunk in _coded_chunks(batches):
+        tokens, symbols, places, _, lengths = head.value.read(chunk)
         order = random.permutation(len(symbols))
         histories = _histories(tokens, symbols, lengths, features).take(order, axis=1)
         model.learn(symbols[order], histories, places[order], squares, rate, random)
     squares -= start.value[1]
-    for first in range(0, len(squares), _BLOCK_ROWS):
-        rows = slice(first, first + _BLOCK_ROWS)
+    for first in range(0, len(squares), _SENT_ROWS):
+        rows = slice(first, first + _SENT_ROWS)
         if squares[rows].any():
             moves = weights[rows] - widened(start.value[0][rows])
-            yield _update(first, TaskContext.get().partitionId(), moves, squares[rows])
+            yield _updates(first, TaskContext.get().partitionId(), moves, squares[rows])
 
 
 def _mix_shares(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Average the tasks' moves of one block, row by row in proportion to what each task saw."""
     moved, seen = 0.0, 0.0
-    for share in (row for batch in shares for row in batch.to_pylist()):
-        squares = np.frombuffer(share["squares"], np.float32)
-        moved += _moves(share) * squares[:, None]
-        seen += squares
-    yield _update(share["first"], share["task"], moved / np.maximum(seen, 1e-20)[:, None], seen)
+    for batch in shares:
+        moves = widened(_unpacked(batch["moves"], np.float16)[0].reshape(-1, WIDTH))
+        squares, _ = _unpacked(batch["squares"], np.float32)
+        moves *= squares[:, None]
+        moved = sum(moves.reshape(len(batch), -1, WIDTH), moved)
+        seen = sum(squares.reshape(len(batch), -1), seen)
+    first, task = (batch[name][0].as_py() for name in ("first", "task"))
+    yield _updates(first, task, moved / np.maximum(seen, 1e-20)[:, None], seen)
 
 
 @contextmanager
@@ -293,43 +375,53 @@ def train_language_model(
         share = keyed.where(F.pmod(F.xxhash64(*KEY), rounds) == turn)
         updates = (
             _with_rare(share, counts, head, n_tasks)
-            .select("text", "rare")
+            .drop(*KEY)
             .coalesce(n_tasks)
             .mapInArrow(partial(_train_share, head, mass, trees, features, rate, start), _UPDATE)
         )
         for block in _mixed_blocks(updates, n_tasks):
             rows = slice(block["first"], block["first"] + _BLOCK_ROWS)
-            weights[rows] += _moves(block)
+            weights[rows] += widened(np.frombuffer(block["moves"], np.float16).reshape(-1, WIDTH))
             squares[rows] += np.frombuffer(block["squares"], np.float32)
         start.destroy()
     return LanguageModel(counts, n_tokens, n_distinct, head, mass, trees, weights, features)
 
 
 @dataclass
-class _Scorer:
-    """Scores a task's chunks. The weights travel at half precision, as they do in training."""
+class _SentWeights:
+    """Weights at half precision, as they travel in training. A worker widens them only once."""
 
-    head: _Head
-    mass: np.ndarray
-    trees: Broadcast
-    features: Features
-    weights: Broadcast
+    halves: np.ndarray
 
     @cached_property
-    def _model(self) -> MaxEnt:
-        return MaxEnt(widened(self.weights.value), self.mass, self.trees.value)
+    def floats(self) -> np.ndarray:
+        return widened(self.halves)
 
-    def __call__(self, texts: list[bytes], chunk: pa.RecordBatch) -> dict:
-        tokens, symbols, places, counts, lengths = self.head.read(texts, chunk)
-        histories = _histories(tokens, symbols, lengths, self.features)
-        logs = self._model.log10_probabilities(symbols, histories, places)
+
+def _score_share(
+    head: Broadcast,
+    mass: np.ndarray,
+    trees: Broadcast,
+    features: Features,
+    weights: Broadcast,
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Score one task's texts."""
+    model = MaxEnt(weights.value.floats, mass, trees.value)
+    for chunk in _coded_chunks(batches):
+        tokens, symbols, places, counts, lengths = head.value.read(chunk)
+        histories = _histories(tokens, symbols, lengths, features)
+        logs = model.log10_probabilities(symbols, histories, places)
         starts = offsets_of(lengths)[:-1]
-        return {
-            "n_tokens": lengths,
-            "n_known": np.add.reduceat(counts > 0, starts, dtype=int),
-            "log_counts": np.add.reduceat(np.log10(counts + _PSEUDO_COUNT), starts),
-            "score": np.add.reduceat(logs, starts),
-        }
+        yield pa.record_batch(
+            {
+                "doc_id": chunk["doc_id"],
+                "n_tokens": lengths,
+                "n_known": np.add.reduceat(counts > 0, starts, dtype=int),
+                "log_counts": np.add.reduceat(np.log10(counts + _PSEUDO_COUNT), starts),
+                "score": np.add.reduceat(logs, starts),
+            }
+        )
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -338,14 +430,12 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's, and ``base_score`` that of the smoothed counts alone. A null or blank
     text is scored as one end mark. See :mod:`pricepanel.llm.corpus` for other odd input.
     """
-    weights = docs.sparkSession.sparkContext.broadcast(model.weights.astype(np.float16))
-    scored = map_texts(
-        _with_rare(keyed_texts(docs), model.counts, model.head, shuffle_width(docs)),
-        _Scorer(model.head, model.mass, model.trees, model.features, weights),
-        "n_tokens long, n_known long, log_counts double, score double",
-        keep=["doc_id"],
+    weights = docs.sparkSession.sparkContext.broadcast(
+        _SentWeights(model.weights.astype(np.float16))
     )
-    scored = materialize(scored, "scores")
+    score = partial(_score_share, model.head, model.mass, model.trees, model.features, weights)
+    coded = _with_rare(keyed_texts(docs), model.counts, model.head, shuffle_width(docs))
+    scored = materialize(coded.mapInArrow(score, _SCORES), "scores")
     weights.destroy()
     log_total = math.log10(model.n_tokens + _PSEUDO_COUNT * (model.n_distinct + 1))
     base_score = F.col("log_counts") - F.col("n_tokens") * log_total

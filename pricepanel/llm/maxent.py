@@ -25,18 +25,19 @@ _HEIGHTS = np.repeat(np.arange(8), [12, 8, 6, 2, 1, 1, 1, 1])
 _FIRST_PLACES = offsets_of(WIDTH**_HEIGHTS)
 _BEFORE_TEXT = -1
 _BATCH = 2048
-_UP_AND_DOWN = np.array([[1], [-1]], np.float32)
+# This many rows of weights are read at a time, so that they fit in the cache beside their sums.
+_PIECE = 1024
 
 Features = Sequence[Sequence[int]]
 
 
 def history_hashes(tokens: np.ndarray, lengths: np.ndarray, features: Features) -> np.ndarray:
     """A hash per feature and token. A feature lists how far back its tokens lie in the text."""
-    place = ranges(0, lengths)
-    earlier = {
-        back: np.where(place >= back, np.roll(tokens, back), _BEFORE_TEXT).astype(np.uint64)
-        for back in set().union(*features)
-    }
+    starts, earlier = offsets_of(lengths)[:-1], {}
+    for back in set().union(*features):
+        shifted = np.roll(tokens.astype(np.int64, copy=False), back)
+        shifted[ranges(starts, np.minimum(lengths, back))] = _BEFORE_TEXT
+        earlier[back] = shifted.view(np.uint64)
     hashes = np.empty((len(features), len(tokens)), np.uint64)
     for number, feature in enumerate(features):
         combined = mix(np.full(1, number + 1, np.uint64))
@@ -93,6 +94,21 @@ class TokenTrees:
             yield shared[tokens], hashes, self._uneven.get_indexer(nodes), branches
 
 
+def _steps(squares: np.ndarray, rows: np.ndarray, rate: float) -> np.ndarray:
+    """Count the ``rows`` of each feature into ``squares``, and give their steps up and down."""
+    before, after = np.empty((2, *rows.shape), np.float32)
+    for feature_rows, feature_before, feature_after in zip(rows, before, after):
+        squares.take(feature_rows, out=feature_before, mode="clip")
+        np.add.at(squares, feature_rows, np.float32(2))
+        squares.take(feature_rows, out=feature_after, mode="clip")
+    sizes = np.subtract(after, before, out=before)
+    sizes *= 0.5
+    sizes *= sizes
+    sizes += after
+    np.divide(rate, np.sqrt(sizes, out=sizes), out=sizes)
+    return np.concatenate([sizes, np.negative(sizes, out=after)], axis=1)
+
+
 class MaxEnt:
     """``weights`` has a power of two of rows. At zero, symbols are as likely as their ``mass``.
 
@@ -102,19 +118,27 @@ class MaxEnt:
     def __init__(self, weights: np.ndarray, mass: np.ndarray, trees: TokenTrees | None = None):
         self.weights = weights
         self._trees = trees
+        # Every sixteenth of these pairs is the middle of a row, and lies in both its cache lines.
+        self._pairs = weights.reshape(-1)[WIDTH // 2 - 1 : -1].reshape(-1, 2)
         by_class = mass.reshape(WIDTH, WIDTH) / mass.sum()
         # Softmax 0 chooses the class, and softmax 1 + c the symbol within class c.
         with np.errstate(divide="ignore"):
             self._bias = np.log(np.vstack([by_class.sum(axis=1), by_class])).astype(np.float32)
 
     def _factors(self, symbols: np.ndarray, places: np.ndarray | None) -> Iterator[tuple]:
-        classes, members = np.divmod(symbols, WIDTH)
+        classes, members = symbols >> _BITS, symbols & (WIDTH - 1)
         for softmax, outcomes in ((0 * classes, classes), (1 + classes, members)):
             yield self._bias, np.arange(len(symbols)), softmax, softmax, outcomes
         if self._trees is not None:
             for step in self._trees.steps(symbols, places):
                 yield self._trees.bias, *step
 
+    def _add_votes(self, rows: np.ndarray, sums: np.ndarray, buffer: np.ndarray) -> None:
+        for feature_rows, middles in zip(rows, rows << (_BITS - 1)):
+            # Short reads wait for memory many at a time, and then the rows are in the cache.
+            self._pairs.take(middles, axis=0, mode="clip")
+            sums += self.weights.take(feature_rows, axis=0, out=buffer, mode="clip")
+
     def _softmaxes(
         self, symbols: np.ndarray, histories: np.ndarray, places: np.ndarray | None
     ) -> Iterator[tuple]:
@@ -122,7 +146,7 @@ class MaxEnt:
 
         The odds of all batches share one buffer, which thus stays in the processor's cache.
         """
-        buffers = aligned_floats(_BATCH, WIDTH), aligned_floats(_BATCH, WIDTH)
+        buffer, votes = aligned_floats(_BATCH, WIDTH), aligned_floats(_PIECE, WIDTH)
         for bias, *columns in self._factors(symbols, places):
             is_for_all = len(columns[0]) == len(symbols)
             for start in range(0, len(columns[0]), _BATCH):
@@ -131,20 +155,22 @@ class MaxEnt:
                 hashes = histories[:, batch] if is_for_all else histories.take(tokens, axis=1)
                 rows = hashes.view(np.int64) + softmax
                 rows &= len(self.weights) - 1
-                odds, votes = (buffer[: len(tokens)] for buffer in buffers)
-                # In its default mode, take would fill a copy of the buffer first.
-                bias.take(bias_rows, axis=0, out=odds, mode="wrap")
-                for feature_rows in rows:
-                    odds += self.weights.take(feature_rows, axis=0, out=votes, mode="wrap")
-                yield tokens, rows, np.exp(odds, out=odds), outcome
+                odds = buffer[: len(tokens)]
+                for first in range(0, len(tokens), _PIECE):
+                    piece = slice(first, first + _PIECE)
+                    # In its default mode, take would fill a copy of the buffer first.
+                    sums = bias.take(bias_rows[piece], axis=0, out=odds[piece], mode="wrap")
+                    self._add_votes(rows[:, piece], sums, votes[: len(sums)])
+                    np.exp(sums, out=sums)
+                yield tokens, rows, odds, outcome
 
     def log10_probabilities(
         self, symbols: np.ndarray, histories: np.ndarray, places: np.ndarray | None = None
     ) -> np.ndarray:
-        logs = np.zeros(len(symbols))
+        logs, firsts = np.zeros(len(symbols)), np.arange(_BATCH) * WIDTH
         for tokens, _, odds, outcome in self._softmaxes(symbols, histories, places):
-            own = odds.take(np.arange(len(outcome)) * WIDTH + outcome)
-            logs[tokens] += np.log10(np.maximum(own / np.einsum("ij->i", odds), 1e-37))
+            shares = odds.take(firsts[: len(outcome)] + outcome) / np.einsum("ij->i", odds)
+            np.add.at(logs, tokens, np.log10(np.maximum(shares, 1e-37)).astype(float))
         return logs
 
     def learn(
@@ -169,11 +195,8 @@ class MaxEnt:
             drawn = (cumulative < draw).view(np.uint8).sum(axis=0, dtype=np.uint8)
             wrong = np.flatnonzero(drawn != outcome)
             rows = rows.take(wrong, axis=1)
-            before, after = np.empty((2, *rows.shape), np.float32)
-            for feature, feature_rows in enumerate(rows):
-                squares.take(feature_rows, out=before[feature], mode="wrap")
-                np.add.at(squares, feature_rows, np.float32(2))
-                squares.take(feature_rows, out=after[feature], mode="wrap")
-            steps = rate / np.sqrt(after + np.square((after - before) / 2))
-            moved = rows[:, None] * WIDTH + np.array([outcome[wrong], drawn[wrong]])
-            np.add.at(cells, moved.ravel(), (steps[:, None] * _UP_AND_DOWN).ravel())
+            steps = _steps(squares, rows, rate)
+            rows <<= _BITS
+            moved = np.concatenate([rows, rows], axis=1)
+            moved += np.concatenate([outcome.take(wrong), drawn.take(wrong)])
+            np.add.at(cells, moved.ravel(), steps.ravel())

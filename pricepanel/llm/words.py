@@ -54,7 +54,8 @@ class Words:
         hashes[long] += np.add.reduceat(mix(rest + skip.view(np.uint64)), offsets_of(more)[:-1])
         return mix(hashes + lengths.view(np.uint64))
 
-    def last_bytes(self, n: int) -> np.ndarray:
-        """The last ``n`` bytes of each word, at most eight, as one number."""
-        taken = np.minimum(self.ends - self.starts, n)
-        return lanes(self.data)[self.ends - taken] & _LOW_BYTES[taken]
+    def last_bytes(self, n: int, which: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The last ``n`` bytes of each word, or of some, at most eight, as one number."""
+        ends = self.ends[which]
+        taken = np.minimum(ends - self.starts[which], n)
+        return lanes(self.data)[ends - taken] & _LOW_BYTES[taken]

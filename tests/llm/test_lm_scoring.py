@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from pricepanel.llm.arrays import widened
+from pricepanel.llm.arrays import narrowed, widened
 from pricepanel.llm.lm_scoring import FEATURES, score_texts, train_language_model
 from pricepanel.llm.maxent import N_SYMBOLS, WIDTH, MaxEnt, TokenTrees, history_hashes
 from pricepanel.llm.queries import language_model_scores
@@ -63,6 +63,27 @@ def test_every_finite_half_widens_exactly_into_aligned_rows():
     assert floats.ctypes.data % floats[0].nbytes == 0
 
 
+def test_floats_narrow_as_numpy_rounds_them_at_and_around_every_tie():
+    halves = np.arange(0x7C00, dtype=np.uint16).view(np.float16).astype(np.float32)
+    ties = (halves[:-1] + halves[1:]) / 2
+    sizes = np.concatenate([halves, ties, np.nextafter(ties, 0), np.nextafter(ties, np.inf)])
+    floats = np.concatenate([sizes, -sizes])
+    assert narrowed(floats).tobytes() == floats.astype(np.float16).tobytes()
+
+
+def test_many_batches_get_the_probabilities_of_two_plain_softmaxes():
+    rng = np.random.default_rng(0)
+    weights = rng.normal(size=(256, WIDTH)).astype(np.float32)
+    symbols = rng.integers(N_SYMBOLS, size=5500)
+    histories = history_hashes(symbols, np.array([1, 2, 5497]), FEATURES)
+    (classes, members), expected = np.divmod(symbols, WIDTH), 0
+    for softmax, outcomes in ((0, classes), (1 + classes, members)):
+        odds = np.exp(weights[(histories.view(np.int64) + softmax) % len(weights)].sum(axis=0))
+        expected += np.log10(odds[np.arange(len(odds)), outcomes] / odds.sum(axis=1))
+    logs = MaxEnt(weights, np.ones(N_SYMBOLS)).log10_probabilities(symbols, histories)
+    assert np.allclose(logs, expected, atol=1e-5)
+
+
 def test_the_batches_of_a_softmax_allocate_no_odds_of_their_own():
     model, symbols = MaxEnt(np.zeros((8, WIDTH), np.float32), np.ones(N_SYMBOLS)), np.arange(9000)
     histories = history_hashes(symbols, np.array([len(symbols)]), FEATURES[:1])
@@ -138,6 +159,24 @@ def test_odd_rows_with_most_tokens_outside_the_broadcast_head(spark):
     assert all(-math.inf < row.score < 0 for row in scores)
 
 
+def test_a_round_of_training_and_the_scoring_each_read_the_texts_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [(n, prose(n, 100)) for n in range(30)])
+    docs = docs.mapInArrow(counting, docs.schema)
+    model = train_language_model(docs, hash_bits=8, rounds=1, tokens_per_task=1000, head_size=20)
+    # The vocabulary is counted in a pass of its own.
+    assert n_read.value == 2 * 30
+    scores = score_texts(docs, model).collect()
+    assert n_read.value == 3 * 30
+    assert len(scores) == 30 and all(row.n_known == row.n_tokens for row in scores)
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []), hash_bits=10)
     assert score_texts(documents(spark, []), model).collect() == []
